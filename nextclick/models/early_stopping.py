@@ -1,0 +1,104 @@
+"""One click model that is judged after every tree and stops when held-out users gain nothing."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nextclick.models.boosting import BoostingSettings
+from nextclick.operators.auc import exact_auc
+from nextclick.sources import files
+from nextclick.sources.output import OutputFolder
+
+DEFAULT_PATIENCE = 150
+
+
+class CurvePoint(NamedTuple):
+    """The AUC of the first ``round_no`` trees; ``None`` where a class has no pair."""
+
+    round_no: int
+    train_auc: float | None
+    valid_auc: float | None
+
+
+@dataclass(frozen=True)
+class StoppedModel:
+    """Boosted trees of which only the first ``best_round`` are used."""
+
+    model: GBTClassificationModel
+    best_round: int
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add ``score``, the click probability after the best round."""
+        margin = F.get("margins", self.best_round - 1)
+        staged = _with_margins(self.model, pairs, self.best_round)
+        return staged.withColumn("score", 1 / (1 + F.exp(-2 * margin))).drop("margins")
+
+    def save(self, folder: OutputFolder) -> None:
+        """Write the trees and the best round."""
+        self.model.write().overwrite().save(folder.path("model"))
+        files.write_json(folder.spark, folder.path("model.json"), {"best_round": self.best_round})
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> StoppedModel:
+        """Read a model that :meth:`save` wrote."""
+        best_round = files.read_json(folder.spark, folder.path("model.json"))["best_round"]
+        return cls(GBTClassificationModel.load(folder.path("model")), best_round)
+
+
+def _with_margins(model: GBTClassificationModel, pairs: DataFrame, n_trees: int) -> DataFrame:
+    """Add ``margins``: the weighted sum of the first tree, of the first two, and so on."""
+    staged = pairs.withColumn("margins", F.array().cast("array<double>"))
+    for tree, weight in zip(model.trees[:n_trees], model.treeWeights):
+        so_far = F.coalesce(F.try_element_at("margins", F.lit(-1)), F.lit(0.0))
+        margins = F.concat("margins", F.array(so_far + weight * F.col("_tree")))
+        predicted = tree.setPredictionCol("_tree").transform(staged)
+        staged = predicted.select(*pairs.columns, margins.alias("margins"))
+    return staged
+
+
+def learning_curve(model: GBTClassificationModel, pairs: DataFrame) -> list[CurvePoint]:
+    """The exact AUC after each tree, on seen and on ``held_out`` pairs, from one scoring pass."""
+    n_trees = model.getNumTrees
+    cases = _with_margins(model, pairs, n_trees).select(
+        "held_out", "buy", F.posexplode("margins").alias("tree", "score")
+    )
+    auc = {(r.tree, r.held_out): r.auc for r in exact_auc(cases, "tree", "held_out").collect()}
+    return [CurvePoint(n + 1, auc.get((n, False)), auc.get((n, True))) for n in range(n_trees)]
+
+
+def train_until_stalled(
+    pairs: DataFrame, settings: BoostingSettings, patience: int = DEFAULT_PATIENCE
+) -> tuple[StoppedModel, list[CurvePoint]]:
+    """Learn from the pairs that aren't ``held_out``, up to ``patience`` trees past the best one.
+
+    Spark ML can't add trees to a fitted model. If the best tree is too recent, the model is
+    fitted again with at least twice as many, which in all costs less than twice the final fit.
+    The curve ends where a tree-by-tree run would have stopped.
+    """
+    if patience < 1:
+        raise ValueError(f"patience must be at least 1, not {patience}")
+    examples = settings.examples(pairs).where(~F.col("held_out"))
+    n_trees = min(settings.trees, patience + 1)
+    while True:
+        model = replace(settings, trees=n_trees).estimator().fit(examples)
+        curve = learning_curve(model, pairs)
+        best = best_round(curve, patience)
+        if n_trees >= min(settings.trees, best + patience):
+            return StoppedModel(model, best), curve[: best + patience]
+        n_trees = min(settings.trees, 2 * n_trees)
+
+
+def best_round(curve: list[CurvePoint], patience: int) -> int:
+    """The earliest round with the highest held-out AUC that is reached before patience runs out."""
+    best = curve[0]
+    for point in curve:
+        if point.round_no > best.round_no + patience:
+            break
+        if point.valid_auc is not None and point.valid_auc > best.valid_auc:
+            best = point
+    return best.round_no

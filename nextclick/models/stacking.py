@@ -1,0 +1,25 @@
+"""The second stage, which sees the first stage's score of a pair as one more input."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nextclick.models.inputs import WITH_CANDIDATE_INDICATORS, FeatureSpace, assemble
+from nextclick.scratch import materialize
+
+FIRST_SCORE = "pred_score"
+STACKED_INPUTS = (*WITH_CANDIDATE_INDICATORS, FIRST_SCORE)
+
+
+def stacked_pairs(space: FeatureSpace, users: DataFrame, scored_pairs: DataFrame) -> DataFrame:
+    """The users' pairs with their first-stage ``score`` as ``pred_score`` and among ``features``.
+
+    The scores are stored as one list per user. The first stage then runs once, and the user's
+    features still aren't stored once per pair.
+    """
+    in_catalog_order = F.sort_array(F.collect_list(F.struct("product_index", "score")))["score"]
+    scores = scored_pairs.groupBy("userid").agg(in_catalog_order.alias("first_scores"))
+    pairs = space.vector_pairs(materialize(users.join(scores, "userid"), "first-scores"))
+    first_score = F.get("first_scores", "product_index")
+    return assemble(pairs.withColumn(FIRST_SCORE, first_score), STACKED_INPUTS)

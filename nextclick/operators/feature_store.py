@@ -1,0 +1,101 @@
+"""A stored user feature table into which new shard files are merged."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nextclick.config import DEFAULT_RULES, LogRules
+from nextclick.functions.arrays import array_literal
+from nextclick.operators.events import parse_events
+from nextclick.operators.facts import FACT_KEY, SCALAR_KINDS, merge_facts, user_facts
+from nextclick.operators.features import scalar_names, user_scalars
+from nextclick.scratch import materialize
+from nextclick.sources import shards
+from nextclick.sources.keyed_table import KeyedTable
+from nextclick.sources.output import OutputFolder
+
+logger = logging.getLogger(__name__)
+
+_FACT_SCHEMA = (
+    "dataset string, userid string, kind string, value string, "
+    "n_rows bigint, first_logdate int, last_logdate int"
+)
+
+
+class FeatureStore:
+    """Scalar features per user, the facts behind them, and a ledger of the merged shards.
+
+    The stored facts stand in for the old log: with them a product that is clicked again still
+    counts once. Each merge writes one version of all three tables, the ledger last. A merge that
+    was stopped is thus missing from the ledger, and is done again from the version before it.
+
+    A user's ``status`` is ``unchanged`` until a shard brings them history, ``updated`` from then
+    on, and ``inserted`` for good if they weren't in the starting log.
+    """
+
+    def __init__(
+        self, output: OutputFolder, title_rules: DataFrame, rules: LogRules = DEFAULT_RULES
+    ) -> None:
+        self._spark = spark = output.spark
+        self._title_rules = title_rules
+        self._rules = rules
+        scalars = [f"`{name}` bigint" for name in scalar_names(rules)]
+        user_schema = ", ".join(["userid string", "status string", *scalars])
+        self._users = KeyedTable(spark, output.path("user_features"), user_schema, ["userid"])
+        self._facts = KeyedTable(spark, output.path("user_facts"), _FACT_SCHEMA, FACT_KEY)
+        self._ledger = KeyedTable(spark, output.path("merged_shards"), "shard string", ["shard"])
+
+    def read(self) -> DataFrame:
+        """The user table as of the last finished merge."""
+        return self._users.read(before=self._next_version())
+
+    def start_from(self, log: DataFrame) -> None:
+        """Write the starting table from a log, unless that has been done."""
+        if self._next_version() == 0:
+            self._facts.replace(self._facts_of(log), 0)
+            users = self._scalars_of(self._facts.read())
+            self._users.replace(users.withColumn("status", F.lit("unchanged")), 0)
+            self._ledger.replace(self._shard_rows([]), 0)
+
+    def merge_new_shards(self, folder: str, shards_per_merge: int = 256) -> list[str]:
+        """Merge the shards in ``folder`` that the ledger doesn't list, and return their names."""
+        offered = self._shard_rows(shards.list_shards(self._spark, folder))
+        unmerged = offered.join(self._ledger.read(), "shard", "left_anti")
+        pending = sorted(row.shard for row in unmerged.collect())
+        for first in range(0, len(pending), shards_per_merge):
+            self._merge(folder, pending[first : first + shards_per_merge])
+        return pending
+
+    def _merge(self, folder: str, names: list[str]) -> None:
+        version = self._next_version()
+        lines = shards.read_lines(self._spark, [f"{folder}/{name}" for name in names])
+        arrived = materialize(self._facts_of(shards.valid_rows(lines)), "arrived")
+        touched = arrived.select("userid").distinct()
+        stored = self._facts.read(before=version).join(touched, "userid", "left_semi")
+        facts = materialize(merge_facts(stored.unionByName(arrived)), "merged")
+
+        earlier = self._users.read(before=version).select("userid", "status")
+        status = F.when(F.col("status") != "inserted", "updated").otherwise("inserted")
+        users = self._scalars_of(facts).join(earlier, "userid", "left").withColumn("status", status)
+        self._facts.upsert(facts, version)
+        self._users.upsert(users, version)
+        self._ledger.upsert(self._shard_rows(names), version)
+        logger.info("merged %d shards as version %d", len(names), version)
+
+    def _next_version(self) -> int:
+        last = self._ledger.last_version()
+        return 0 if last is None else last + 1
+
+    def _facts_of(self, log: DataFrame) -> DataFrame:
+        """All rows count as one dataset, whatever folder they came from."""
+        events = parse_events(log.withColumn("dataset", F.lit("train")), self._rules)
+        return user_facts(events, SCALAR_KINDS)
+
+    def _scalars_of(self, facts: DataFrame) -> DataFrame:
+        return user_scalars(facts, self._title_rules, self._rules)
+
+    def _shard_rows(self, names: list[str]) -> DataFrame:
+        return self._spark.tvf.explode(array_literal(names, "string")).toDF("shard")
