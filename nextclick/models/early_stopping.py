@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextclick.models.boosting import BoostingSettings
+from nextclick.models.folds import as_probability
 from nextclick.operators.auc import exact_auc
 from nextclick.sources import files
 from nextclick.sources.output import OutputFolder
@@ -29,14 +30,13 @@ class CurvePoint(NamedTuple):
 class StoppedModel:
     """Boosted trees of which only the first ``best_round`` are used."""
 
-    model: GBTClassificationModel
+    model: GBTRegressionModel
     best_round: int
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``score``, the click probability after the best round."""
-        margin = F.get("margins", self.best_round - 1)
-        staged = _with_margins(self.model, pairs, self.best_round)
-        return staged.withColumn("score", 1 / (1 + F.exp(-2 * margin))).drop("margins")
+        staged, scores = _staged(self.model, pairs)
+        return staged.select(*pairs.columns, scores[self.best_round - 1].alias("score"))
 
     def save(self, folder: OutputFolder) -> None:
         """Write the trees and the best round."""
@@ -47,28 +47,26 @@ class StoppedModel:
     def load(cls, folder: OutputFolder) -> StoppedModel:
         """Read a model that :meth:`save` wrote."""
         best_round = files.read_json(folder.spark, folder.path("model.json"))["best_round"]
-        return cls(GBTClassificationModel.load(folder.path("model")), best_round)
+        return cls(GBTRegressionModel.load(folder.path("model")), best_round)
 
 
-def _with_margins(model: GBTClassificationModel, pairs: DataFrame, n_trees: int) -> DataFrame:
-    """Add ``margins``: the weighted sum of the first tree, of the first two, and so on."""
-    staged = pairs.withColumn("margins", F.array().cast("array<double>"))
-    for tree, weight in zip(model.trees[:n_trees], model.treeWeights):
-        so_far = F.coalesce(F.try_element_at("margins", F.lit(-1)), F.lit(0.0))
-        margins = F.concat("margins", F.array(so_far + weight * F.col("_tree")))
-        predicted = tree.setPredictionCol("_tree").transform(staged)
-        staged = predicted.select(*pairs.columns, margins.alias("margins"))
-    return staged
+def _staged(model: GBTRegressionModel, pairs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The pairs with helper columns, and their scores after one tree, after two, and so on."""
+    total, scores = F.lit(0.0), []
+    for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        predicted = tree.setPredictionCol("_tree").transform(pairs)
+        pairs = predicted.withColumn(f"_sum{number}", total + weight * F.col("_tree")).drop("_tree")
+        total = F.col(f"_sum{number}")
+        scores.append(as_probability(total))
+    return pairs, scores
 
 
-def learning_curve(model: GBTClassificationModel, pairs: DataFrame) -> list[CurvePoint]:
+def learning_curve(model: GBTRegressionModel, pairs: DataFrame) -> list[CurvePoint]:
     """The exact AUC after each tree, on seen and on ``held_out`` pairs, from one scoring pass."""
-    n_trees = model.getNumTrees
-    cases = _with_margins(model, pairs, n_trees).select(
-        "held_out", "buy", F.posexplode("margins").alias("tree", "score")
-    )
+    staged, scores = _staged(model, pairs)
+    cases = staged.select("held_out", "buy", F.posexplode(F.array(*scores)).alias("tree", "score"))
     auc = {(r.tree, r.held_out): r.auc for r in exact_auc(cases, "tree", "held_out").collect()}
-    return [CurvePoint(n + 1, auc.get((n, False)), auc.get((n, True))) for n in range(n_trees)]
+    return [CurvePoint(n + 1, auc.get((n, False)), auc.get((n, True))) for n in range(len(scores))]
 
 
 def train_until_stalled(
@@ -77,15 +75,16 @@ def train_until_stalled(
     """Learn from the pairs that aren't ``held_out``, up to ``patience`` trees past the best one.
 
     Spark ML can't add trees to a fitted model. If the best tree is too recent, the model is
-    fitted again with at least twice as many, which in all costs less than twice the final fit.
+    fitted again with twice as many, so all fits together cost a small multiple of the last.
     The curve ends where a tree-by-tree run would have stopped.
     """
     if patience < 1:
         raise ValueError(f"patience must be at least 1, not {patience}")
-    examples = settings.examples(pairs).where(~F.col("held_out"))
     n_trees = min(settings.trees, patience + 1)
     while True:
-        model = replace(settings, trees=n_trees).estimator().fit(examples)
+        model = replace(settings, trees=n_trees).fit(pairs.where(~F.col("held_out")))
+        if model is None:
+            raise ValueError("There are no pairs to learn from besides the held-out ones.")
         curve = learning_curve(model, pairs)
         best = best_round(curve, patience)
         if n_trees >= min(settings.trees, best + patience):

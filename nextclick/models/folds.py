@@ -1,4 +1,4 @@
-"""One classifier per fold of users, each trained without its fold."""
+"""One model per fold of users, each trained without its fold."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, PredictionModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextclick.config import N_FOLDS
@@ -26,6 +26,11 @@ Result = TypeVar("Result")
 CACHED_EXAMPLES_PER_CORE = 300_000
 
 
+def as_probability(estimate: Column) -> Column:
+    """A regression estimate of a 0/1 target, moved between 0 and 1 where it overshoots."""
+    return F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
+
+
 def _for_each_fold(
     spark: SparkSession, work: Callable[[int], Result], n_folds: int, at_once: int
 ) -> tuple[Result, ...]:
@@ -44,25 +49,31 @@ class FoldModels:
     Such a model holds all classes equally likely.
     """
 
-    models: tuple[ProbabilisticClassificationModel | None, ...]
+    models: tuple[PredictionModel | None, ...]
     n_classes: int
 
     @classmethod
     def fit(
-        cls, estimator: Estimator, examples: DataFrame, n_classes: int = 2, n_folds: int = N_FOLDS
+        cls,
+        estimator_for: Callable[[int], Estimator],
+        examples: DataFrame,
+        n_classes: int = 2,
+        n_folds: int = N_FOLDS,
     ) -> FoldModels:
-        """Train any Spark ML classifier that gives probabilities on examples with a ``fold``."""
+        """Train on examples with a ``fold``; ``estimator_for`` is told each model's number of them.
+
+        Any Spark ML classifier that gives probabilities will do, or a regressor of a 0/1 target.
+        """
         spark = examples.sparkSession
         fold_sizes = dict(examples.groupBy("fold").count().collect())
         n_examples = sum(fold_sizes.values())
         room = spark.sparkContext.defaultParallelism * CACHED_EXAMPLES_PER_CORE
         at_once = max(1, min(n_folds, room // max(n_examples, 1)))
 
-        def fit_without(fold: int) -> ProbabilisticClassificationModel | None:
-            if fold_sizes.get(fold, 0) == n_examples:
-                return None
-            model = estimator.copy().fit(examples.where(F.col("fold") != fold))
-            return model.setPredictionCol("").setRawPredictionCol("")
+        def fit_without(fold: int) -> PredictionModel | None:
+            n_others = n_examples - fold_sizes.get(fold, 0)
+            others = examples.where(F.col("fold") != fold)
+            return estimator_for(n_others).fit(others) if n_others else None
 
         return cls(_for_each_fold(spark, fit_without, n_folds, at_once), n_classes)
 
@@ -86,9 +97,12 @@ class FoldModels:
         if model is None:
             uniform = F.array_repeat(F.lit(1 / self.n_classes), self.n_classes)
             return examples.withColumn(name, uniform)
-        probability = model.getProbabilityCol()
-        scored = model.transform(examples)
-        return scored.withColumn(name, vector_to_array(F.col(probability))).drop(probability)
+        if isinstance(model, ProbabilisticClassificationModel):
+            probs = vector_to_array(F.col(model.getProbabilityCol()))
+        else:
+            positive = as_probability(F.col(model.getPredictionCol()))
+            probs = F.array(1 - positive, positive)
+        return model.transform(examples).select(*examples.columns, probs.alias(name))
 
     def save(self, folder: OutputFolder) -> None:
         """Write the models in Spark ML's own format."""
@@ -109,7 +123,7 @@ class FoldModels:
         summary = files.read_json(folder.spark, folder.path("models/folds.json"))
         trained = summary["trained"]
 
-        def load_model(fold: int) -> ProbabilisticClassificationModel | None:
+        def load_model(fold: int) -> PredictionModel | None:
             if not trained[fold]:
                 return None
             return PipelineModel.load(folder.path(f"models/fold-{fold}")).stages[0]

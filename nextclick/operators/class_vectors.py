@@ -49,11 +49,8 @@ def top_products(products: Sequence[str], k: int = TOP_K) -> Column:
 
 def class_cells(vectors: DataFrame, products: Sequence[str]) -> DataFrame:
     """One row per vector and class, with the class's ``product_id`` and its ``score``."""
-    return (
-        vectors.select("*", F.posexplode("probs").alias("_class", "score"))
-        .withColumn("product_id", F.get(array_literal(products, "string"), "_class"))
-        .drop("probs", "_class")
-    )
+    cells = F.arrays_zip(array_literal(products, "string"), "probs")
+    return vectors.select("*", F.inline(cells).alias("product_id", "score")).drop("probs")
 
 
 def precision_at_k(judged: DataFrame, products: Sequence[str], k: int = TOP_K) -> DataFrame:

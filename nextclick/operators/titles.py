@@ -39,6 +39,13 @@ def with_matching_rules(
     return matched.select(*rows.columns, F.coalesce("rules", no_rules).alias("rules"))
 
 
+def explode_rules(rows: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """One row per row and ``rule_name`` that its ``title`` matches."""
+    # Before a plain explode, Spark would run all tests twice more to filter out the empty lists.
+    matched = with_matching_rules(rows, title_rules).withColumn("rule_name", F.explode_outer("rules"))
+    return matched.where(F.col("rule_name").isNotNull()).drop("rules")
+
+
 def _match_inline(title: Column, tests: Sequence[Row], no_rules: Column) -> Column:
     passes: dict[str, Column] = defaultdict(lambda: F.lit(False))
     for name, needle, start_at in tests:
@@ -68,8 +75,7 @@ def interest_tags(events: DataFrame, title_rules: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_clicks"), F.max("logdate").alias("last_logdate"))
     )
     return (
-        with_matching_rules(clicked_titles, title_rules)
-        .withColumn("rule_name", F.explode("rules"))
+        explode_rules(clicked_titles, title_rules)
         .groupBy("dataset", "userid", "rule_name")
         .agg(
             F.count("*").alias("titles"),

@@ -13,7 +13,6 @@ from nextclick.functions.vectors import sized
 from nextclick.models import boosting, embeddings, inputs, tuning
 from nextclick.models.boosting import DEFAULT_BOOSTING, BoostingSettings, Recommender
 from nextclick.models.early_stopping import DEFAULT_PATIENCE, train_until_stalled
-from nextclick.models.folds import FoldModels
 from nextclick.models.multiclass import DEFAULT_FOREST, ForestSettings, MulticlassRecommender
 from nextclick.models.stacking import FIRST_SCORE, STACKED_INPUTS, stacked_pairs
 from nextclick.operators.auc import exact_auc
@@ -114,7 +113,7 @@ def stacked_scores(
     first = Recommender.train(data, settings)
     train = stacked_pairs(data.space, data.users, first.score_out_of_fold(data.users))
     test = stacked_pairs(data.space, test_users, first.score(test_users))
-    second = FoldModels.fit(settings.estimator(), settings.examples(train))
+    second = settings.fit_folds(train)
     scored = boosting.out_of_fold_scores(second, train).unionByName(
         boosting.averaged_scores(second, test), allowMissingColumns=True
     )
@@ -132,8 +131,7 @@ def feature_importance(
     data = read_training_data(spark, data_dir, rules)
     first = Recommender.train(data, settings)
     pairs = stacked_pairs(data.space, data.users, first.score_out_of_fold(data.users))
-    examples = settings.examples(pairs).where(F.col("fold") != boosting.EXPLAINED_FOLD)
-    model = None if examples.isEmpty() else settings.estimator().fit(examples)
+    model = settings.fit(pairs.where(F.col("fold") != boosting.EXPLAINED_FOLD))
     return boosting.most_used_inputs(model, data.space.input_names(STACKED_INPUTS))
 
 

@@ -14,7 +14,7 @@ from nextclick.operators.association import associate
 from nextclick.operators.encoding import MIN_SUPPORT
 from nextclick.operators.events import product_clicks, user_history, with_payload_status
 from nextclick.operators.labels import labelled_users
-from nextclick.operators.titles import with_matching_rules
+from nextclick.operators.titles import explode_rules
 from nextclick.plans.common import TRAIN, TRAIN_AND_TEST, read_events, store_labelled, with_cities
 from nextclick.sources import shards
 from nextclick.sources.tables import read_logs, read_table
@@ -119,8 +119,8 @@ def rule_association(
 ) -> DataFrame:
     """Measure which products users click next when their clicked titles match an interest rule."""
     clicks = user_history(read_events(spark, data_dir, TRAIN, rules)).where("is_click")
-    matched = with_matching_rules(clicks, read_table(spark, data_dir, "title_rules"))
-    traits = matched.withColumn("trait", F.explode("rules"))
+    matched = explode_rules(clicks, read_table(spark, data_dir, "title_rules"))
+    traits = matched.withColumnRenamed("rule_name", "trait")
     return associate(traits, store_labelled(spark, data_dir, rules)).withColumnsRenamed(
         {"trait": "rule_name", "trait_users": "rule_users"}
     )
