@@ -60,6 +60,8 @@ class LogRules:
     def __post_init__(self) -> None:
         if self.cutoff_plus(0) != self.cutoff:
             raise ValueError(f"cutoff must be a date in the form yyyyMMdd, not {self.cutoff!r}")
+        if not 0 <= self.module_entry < self.product_entry:
+            raise ValueError("the module's entry must come before the product's")
 
     def cutoff_plus(self, days: int) -> int:
         """The date that lies ``days`` after the cutoff, as yyyyMMdd."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence[str | float], element_type: str) -> Column:
+def array_literal(values: Sequence[object], element_type: str) -> Column:
     """A constant array. It travels as one text, where ``lit`` makes a JVM call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

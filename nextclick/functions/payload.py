@@ -14,6 +14,13 @@ def entries(payload: Column) -> Column:
     return F.split(payload, ENTRY_SEPARATOR)
 
 
+def entry_at(payload: Column, position: int) -> Column:
+    """The entry at ``position``, from 0, without splitting the rest; empty if there is none."""
+    padded = F.concat(payload, F.lit(ENTRY_SEPARATOR * position))
+    leading = F.substring_index(padded, ENTRY_SEPARATOR, position + 1)
+    return F.substring_index(leading, ENTRY_SEPARATOR, -1)
+
+
 def entry_key(entry: Column) -> Column:
     """The first piece of an entry."""
     return F.substring_index(entry, VALUE_SEPARATOR, 1)
@@ -24,12 +31,13 @@ def entry_value(entry: Column) -> Column:
     return F.get(F.split(entry, VALUE_SEPARATOR), 1)
 
 
-def value_at(payload: Column, position: int) -> Column:
-    """The value of the entry at ``position``, from 0, or null if there is none.
+def checked_value(payload: Column, position: int, pattern: str, needs_value_at: int) -> Column:
+    """The value at ``position`` if it matches ``pattern`` and an earlier entry has a value.
 
-    Only that entry is cut out of the payload. The padding gives a short payload an empty entry
-    there, which has no value.
+    This is one expression on purpose. Spark copies an expression into each filter on its result,
+    and with separate checks it would take the payload apart once for each.
     """
-    padded = F.concat(payload, F.lit(ENTRY_SEPARATOR * position))
-    leading = F.substring_index(padded, ENTRY_SEPARATOR, position + 1)
-    return entry_value(F.substring_index(leading, ENTRY_SEPARATOR, -1))
+    skipped, key = r"(?:[^\x02]*+\x02)", r"[^\x02\x03]*+\x03"
+    to_value = rf"\A{skipped}{{{needs_value_at}}}{key}{skipped}{{{position - needs_value_at}}}{key}"
+    found = F.regexp_extract_all(payload, F.lit(rf"{to_value}({pattern})(?![^\x02\x03])"), 1)
+    return F.get(found, 0)

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.functions import cleaning, payload
-from nextclick.functions.text import matches_whole
 
 
-def _with_payload_values(log: DataFrame, rules: LogRules) -> DataFrame:
-    body = F.col("eventbody")
-    return log.withColumns(
-        {
-            "_module": payload.value_at(body, rules.module_entry),
-            "_product": payload.value_at(body, rules.product_entry),
-        }
+def _value_at(position: int) -> Column:
+    return payload.entry_value(payload.entry_at(F.col("eventbody"), position))
+
+
+def _product(rules: LogRules) -> Column:
+    return payload.checked_value(
+        F.col("eventbody"), rules.product_entry, rules.product_pattern, rules.module_entry
     )
 
 
@@ -37,19 +36,15 @@ def parse_events(log: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataFrame:
     ``is_click`` is never null. ``in_history`` and ``in_label_window`` are null without a logdate.
     Filters on the three flags reach the scan as filters on eventname and logdate.
     """
-    module, product = F.col("_module"), F.col("_product")
-    is_product = module.isNotNull() & matches_whole(product, rules.product_pattern)
+    module = F.col("_module")
     in_shop = F.coalesce(module.isin(*rules.shop_modules), F.lit(False))
     parsed = {
         "module": F.when(module.startswith(rules.module_prefix), module),
-        "product_id": F.when(is_product, product),
+        "product_id": _product(rules),
         "is_click": F.col("eventname").eqNullSafe(rules.click_event) & in_shop,
     }
-    return (
-        _with_payload_values(log, rules)
-        .withColumns(parsed | _periods(rules))
-        .drop("_module", "_product")
-    )
+    with_module = log.withColumn("_module", _value_at(rules.module_entry))
+    return with_module.withColumns(parsed | _periods(rules)).drop("_module")
 
 
 def parse_json_events(
@@ -94,7 +89,7 @@ def explode_payload(log: DataFrame) -> DataFrame:
 
 def with_payload_status(log: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataFrame:
     """Add ``module_status`` and ``product_status``, which say why parsing gave what it gave."""
-    module, product = F.col("_module"), F.col("_product")
+    module = F.col("_module")
     module_status = (
         F.when(module.isNull(), "absent")
         .when(module.isin(*rules.shop_modules), "shop")
@@ -102,14 +97,14 @@ def with_payload_status(log: DataFrame, rules: LogRules = DEFAULT_RULES) -> Data
         .otherwise("foreign")
     )
     product_status = (
-        F.when(module.isNull() | product.isNull(), "absent")
-        .when(matches_whole(product, rules.product_pattern), "valid")
+        F.when(module.isNull() | _value_at(rules.product_entry).isNull(), "absent")
+        .when(_product(rules).isNotNull(), "valid")
         .otherwise("invalid")
     )
     return (
-        _with_payload_values(log, rules)
+        log.withColumn("_module", _value_at(rules.module_entry))
         .withColumns({"module_status": module_status, "product_status": product_status})
-        .drop("_module", "_product")
+        .drop("_module")
     )
 
 

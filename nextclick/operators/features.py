@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +57,10 @@ def scalar_aggregates(rules: LogRules = DEFAULT_RULES) -> dict[str, Column]:
     return scalars
 
 
-def scalar_names(rules: LogRules = DEFAULT_RULES) -> list[str]:
+@cache
+def scalar_names(rules: LogRules = DEFAULT_RULES) -> tuple[str, ...]:
     """The names of the scalar features, in column order."""
-    return list(scalar_aggregates(rules))
+    return tuple(scalar_aggregates(rules))
 
 
 def user_scalars(

@@ -6,18 +6,18 @@ it passes the test of any row with that name.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from nextclick.functions.arrays import array_literal
 from nextclick.functions.text import has_needle
 from nextclick.operators.events import user_history
 from nextclick.operators.joins import join_lookup
 from nextclick.scratch import materialize
 
-MAX_INLINE_TESTS = 100
+MAX_INLINE_TESTS = 1000
 
 
 def with_matching_rules(
@@ -30,28 +30,27 @@ def with_matching_rules(
     """
     table = title_rules.select("rule_name", "needle", "start_at")
     tests = table.take(max_inline_tests + 1)
-    no_rules = F.array().cast("array<string>")
     if len(tests) <= max_inline_tests:
-        matched = rows.withColumn("rules", _match_inline(F.col("title"), tests, no_rules))
+        matched = rows.withColumn("rules", _match_inline(F.col("title"), tests))
     else:
         matches = materialize(_match_by_join(rows.select("title").distinct(), table), "rules")
         matched = join_lookup(rows, matches, "title", "left")
-    return matched.select(*rows.columns, F.coalesce("rules", no_rules).alias("rules"))
+    return matched.select(*rows.columns, F.coalesce("rules", F.array()).alias("rules"))
 
 
 def explode_rules(rows: DataFrame, title_rules: DataFrame) -> DataFrame:
     """One row per row and ``rule_name`` that its ``title`` matches."""
+    matched = with_matching_rules(rows, title_rules)
     # Before a plain explode, Spark would run all tests twice more to filter out the empty lists.
-    matched = with_matching_rules(rows, title_rules).withColumn("rule_name", F.explode_outer("rules"))
-    return matched.where(F.col("rule_name").isNotNull()).drop("rules")
+    exploded = matched.withColumn("rule_name", F.explode_outer("rules"))
+    return exploded.where(F.col("rule_name").isNotNull()).drop("rules")
 
 
-def _match_inline(title: Column, tests: Sequence[Row], no_rules: Column) -> Column:
-    passes: dict[str, Column] = defaultdict(lambda: F.lit(False))
-    for name, needle, start_at in tests:
-        passes[name] |= has_needle(title, F.lit(needle), F.lit(start_at).cast("int"))
-    names = [F.when(passes[name], F.lit([name])).otherwise(no_rules) for name in sorted(passes)]
-    return F.when(title.isNotNull(), F.concat(no_rules, *names))
+def _match_inline(title: Column, tests: Sequence[Row]) -> Column:
+    by_name = [test.asDict() for test in sorted(tests, key=lambda test: test.rule_name)]
+    table = array_literal(by_name, "struct<rule_name: string, needle: string, start_at: int>")
+    passed = F.filter(table, lambda test: has_needle(title, test["needle"], test["start_at"]))
+    return F.when(title.isNotNull(), F.array_distinct(passed["rule_name"]))
 
 
 def _match_by_join(titles: DataFrame, tests: DataFrame) -> DataFrame:

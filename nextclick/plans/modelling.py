@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.functions.vectors import sized
 from nextclick.models import boosting, embeddings, inputs, tuning
-from nextclick.models.boosting import DEFAULT_BOOSTING, BoostingSettings, Recommender
+from nextclick.models.boosting import DEFAULT_BOOSTING, STUDY_BOOSTING, BoostingSettings, Recommender
 from nextclick.models.early_stopping import DEFAULT_PATIENCE, train_until_stalled
 from nextclick.models.multiclass import DEFAULT_FOREST, ForestSettings, MulticlassRecommender
 from nextclick.models.stacking import FIRST_SCORE, STACKED_INPUTS, stacked_pairs
@@ -140,7 +140,7 @@ def tune_parameters(
     data_dir: str,
     output_dir: str | None = None,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    settings: BoostingSettings = STUDY_BOOSTING,
     trials_per_phase: int = 2,
 ) -> DataFrame:
     """Search the click model's settings for the best out-of-fold hit rate, and keep the best."""
@@ -152,8 +152,8 @@ def tune_parameters(
     trials = tuning.search(hit_rate_of, settings, trials_per_phase)
     best = tuning.best_trial(trials)
     output = OutputFolder.at(spark, output_dir, "tune_parameters")
-    files.write_json(spark, output.path(BEST_SETTINGS), asdict(best.settings))
-    rows = [{**vars(trial), **vars(trial.settings), "is_best": trial is best} for trial in trials]
+    files.write_json(spark, output.path(BEST_SETTINGS), best.values)
+    rows = [{**vars(trial), **trial.values, "is_best": trial is best} for trial in trials]
     return spark.createDataFrame(
         rows,
         "trial_no int, phase string, learning_rate double, max_depth int, row_share double, "
@@ -165,7 +165,7 @@ def compare_feature_sets(
     spark: SparkSession,
     data_dir: str,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    settings: BoostingSettings = STUDY_BOOSTING,
 ) -> DataFrame:
     """Measure on the same folds whether device features or browsing embeddings help the model."""
     events, lookups = read_events(spark, data_dir, TRAIN, rules), Lookups.read(spark, data_dir)
@@ -200,7 +200,7 @@ def compare_negative_ratios(
     spark: SparkSession,
     data_dir: str,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    settings: BoostingSettings = STUDY_BOOSTING,
     percents: tuple[int, ...] = (10, 30, 100),
 ) -> DataFrame:
     """Measure what training on fewer negatives costs in hit rate over the whole catalog."""

@@ -65,9 +65,9 @@ def write_table(path, name, rows):
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
-def write_tables(folder, tables):
+def write_tables(folder, tables, only=SCHEMAS):
     """Write a data folder. Lookups default to ``LOOKUPS``, and other tables to no rows."""
-    for name in SCHEMAS:
+    for name in only:
         write_table(f"{folder}/{name}.parquet", name, tables.get(name, LOOKUPS.get(name, [])))
     return str(folder)
 
