@@ -98,7 +98,9 @@ class FoldModels:
             uniform = F.array_repeat(F.lit(1 / self.n_classes), self.n_classes)
             return examples.withColumn(name, uniform)
         if isinstance(model, ProbabilisticClassificationModel):
-            probs = vector_to_array(F.col(model.getProbabilityCol()))
+            # A classifier's vector ends at the highest class that it saw.
+            seen = vector_to_array(F.col(model.getProbabilityCol()))
+            probs = F.concat(seen, F.array_repeat(F.lit(0.0), self.n_classes - model.numClasses))
         else:
             positive = as_probability(F.col(model.getPredictionCol()))
             probs = F.array(1 - positive, positive)
