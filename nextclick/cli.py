@@ -13,6 +13,7 @@ from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.models.boosting import BoostingSettings
 from nextclick.plans.recommending import recommend_from_folders, recommend_from_logs
 from nextclick.plans.registry import all_jobs
+from nextclick.scratch import scratch_scope
 from nextclick.session import get_session
 from nextclick.sources import files
 from nextclick.sources.output import OutputFolder
@@ -26,7 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("nextclick").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.command(args)
+    if args.command is None:
+        for name, job in all_jobs().items():
+            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        return
+    spark = get_session()
+    with scratch_scope(spark):
+        args.command(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.set_defaults(command=_recommend)
 
     shards = commands.add_parser(
-        "recommend-from-shards", parents=[shared], help="the main job, from shard files; restartable"
+        "recommend-from-shards", parents=[shared], help="the main job, restartable, from shards"
     )
     shards.add_argument("--train", required=True, help="folder of shard files to learn from")
     shards.add_argument("--test", required=True, help="folder of shard files to recommend from")
@@ -58,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--shards", help="folder of shard files, for the jobs that load them")
     run.set_defaults(command=_run)
 
-    commands.add_parser("jobs", help="list all jobs").set_defaults(command=_list_jobs)
+    commands.add_parser("jobs", help="list all jobs").set_defaults(command=None)
     return parser
 
 
@@ -75,35 +82,29 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> BoostingSettings
     return BoostingSettings(**(files.read_json(spark, args.settings) if args.settings else {}))
 
 
-def _recommend(args: argparse.Namespace) -> None:
-    spark = get_session()
+def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     logs = combine_logs(train=spark.read.parquet(args.train), test=spark.read.parquet(args.test))
     lookups, output = Lookups.read(spark, args.lookups), OutputFolder(spark, args.output)
     recommend_from_logs(logs, lookups, output, _rules(args), _settings(spark, args))
 
 
-def _recommend_from_shards(args: argparse.Namespace) -> None:
-    spark = get_session()
+def _recommend_from_shards(spark: SparkSession, args: argparse.Namespace) -> None:
     output, settings = OutputFolder(spark, args.output), _settings(spark, args)
     recommend_from_folders(args.train, args.test, args.lookups, output, _rules(args), settings)
 
 
-def _run(args: argparse.Namespace) -> None:
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
-    parameter_of = {"cutoff": "rules", "settings": "settings", "shards": "shard_folder"}
-    for option, parameter in parameter_of.items():
-        if getattr(args, option) and parameter not in accepted:
-            raise SystemExit(f"nextclick: {args.job} doesn't take --{option}")
-
-    spark = get_session()
-    values = {"cutoff": _rules(args), "settings": _settings(spark, args), "shards": args.shards}
-    options = {parameter_of[name]: value for name, value in values.items() if getattr(args, name)}
-    if "output_dir" in accepted:
-        options["output_dir"] = args.output
+    options = {"output_dir": args.output} if "output_dir" in accepted else {}
+    for flag, parameter, value in [
+        ("cutoff", "rules", _rules(args)),
+        ("settings", "settings", _settings(spark, args)),
+        ("shards", "shard_folder", args.shards),
+    ]:
+        if getattr(args, flag) is None:
+            continue
+        if parameter not in accepted:
+            raise SystemExit(f"nextclick: {args.job} doesn't take --{flag}")
+        options[parameter] = value
     OutputFolder(spark, args.output).write_table("result", job(spark, args.data, **options))
-
-
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextclick.operators.joins import join_lookup
+
 # The character for "city" that ends a full Chinese city name.
 CITY_SUFFIX = "市"
 UNLISTED_TIER = 4
@@ -19,22 +21,16 @@ def city_dimension(tier_lists: DataFrame) -> DataFrame:
 def resolve_cities(rows: DataFrame, city_aliases: DataFrame, tier_lists: DataFrame) -> DataFrame:
     """Replace ``city`` by its clean name, and add ``resolved_by`` and ``tier``.
 
-    A name either loses its suffix or is looked up as a romanised spelling, never both. Neither
-    join can multiply rows. There are no broadcast hints: Spark broadcasts the lookups as long as
-    their files are under its size threshold, and shuffles beyond it.
+    A name either loses its suffix or is looked up as a romanised spelling, never both. Works on
+    tables and on streams.
     """
-    aliases = city_aliases.select(
-        F.col("spelling").alias("_spelling"), F.col("city").alias("_alias")
-    )
+    aliases = city_aliases.select("spelling", "city").toDF("city", "_alias")
     city, alias = F.col("city"), F.col("_alias")
     has_suffix = city.endswith(CITY_SUFFIX)
     clean = F.when(has_suffix, F.left(city, F.length(city) - 1)).otherwise(F.coalesce(alias, city))
     how = F.when(has_suffix, "suffix").when(alias.isNotNull(), "alias").otherwise("unchanged")
-    return (
-        rows.join(aliases, city == F.col("_spelling"), "left")
-        .withColumns({"city": clean, "resolved_by": how})
-        .join(city_dimension(tier_lists), "city", "left")
-        .select(
-            *rows.columns, "resolved_by", F.coalesce("tier", F.lit(UNLISTED_TIER)).alias("tier")
-        )
-    )
+    named = join_lookup(rows, aliases, "city", "left")
+    cleaned = named.withColumns({"city": clean, "resolved_by": how})
+    tiered = join_lookup(cleaned, city_dimension(tier_lists), "city", "left")
+    tier = F.coalesce("tier", F.lit(UNLISTED_TIER)).alias("tier")
+    return tiered.select(*rows.columns, "resolved_by", tier)

@@ -12,7 +12,7 @@ from nextclick.functions.arrays import array_literal
 from nextclick.operators.events import parse_events
 from nextclick.operators.facts import FACT_KEY, SCALAR_KINDS, merge_facts, user_facts
 from nextclick.operators.features import scalar_names, user_scalars
-from nextclick.scratch import materialize
+from nextclick.scratch import materialize, scratch_scope
 from nextclick.sources import shards
 from nextclick.sources.keyed_table import KeyedTable
 from nextclick.sources.output import OutputFolder
@@ -66,7 +66,8 @@ class FeatureStore:
         unmerged = offered.join(self._ledger.read(), "shard", "left_anti")
         pending = sorted(row.shard for row in unmerged.collect())
         for first in range(0, len(pending), shards_per_merge):
-            self._merge(folder, pending[first : first + shards_per_merge])
+            with scratch_scope(self._spark):
+                self._merge(folder, pending[first : first + shards_per_merge])
         return pending
 
     def _merge(self, folder: str, names: list[str]) -> None:

@@ -38,6 +38,10 @@ class FeatureMatrix:
         wanted = F.col("dataset") == dataset
         return FeatureMatrix(self.cells.where(wanted), self.users.where(wanted))
 
+    def beside(self, other: FeatureMatrix) -> FeatureMatrix:
+        """This matrix with further features of the same users."""
+        return FeatureMatrix(self.cells.unionByName(other.cells), self.users)
+
 
 def scalar_aggregates(rules: LogRules = DEFAULT_RULES) -> dict[str, Column]:
     """Each scalar feature's name and its aggregate over one user's facts."""
@@ -79,10 +83,14 @@ def user_scalars(
     return with_matching_rules(clicked, title_rules).groupBy(*USER).agg(*scalars, *extra)
 
 
-def value_list(kind: str, element_type: str = "string") -> Column:
-    """An aggregate over merged facts: a user's ascending values of one kind, named after it."""
-    value = F.when(is_kind(kind), F.col("value")).cast(element_type)
-    return F.sort_array(F.collect_list(value)).alias(kind)
+def value_lists(facts: DataFrame) -> DataFrame:
+    """One row per user with their ascending clicked products, tiers and titles."""
+    element_types = {kinds.PRODUCT: "string", kinds.TIER: "bigint", kinds.TITLE: "string"}
+    lists = []
+    for kind, element_type in element_types.items():
+        value = F.when(is_kind(kind), F.col("value")).cast(element_type)
+        lists.append(F.sort_array(F.collect_list(value)).alias(kind))
+    return facts.where(is_kind(*element_types)).groupBy(*USER).agg(*lists)
 
 
 def indicator_name() -> Column:
@@ -109,7 +117,7 @@ def device_summary(facts: DataFrame) -> DataFrame:
     for column, kind in _DEVICE_COLUMNS.items():
         value = F.when(is_kind(kind), F.col("value"))
         aggregates += [F.count(value).alias(f"{column}_cnt"), F.max(value).alias(f"{column}_mode")]
-    return facts.where(is_kind(*kinds.DEVICE_KINDS)).groupBy(*USER).agg(*aggregates)
+    return facts.groupBy(*USER).agg(*aggregates)
 
 
 def mode_cells(summary: DataFrame) -> DataFrame:
@@ -118,8 +126,9 @@ def mode_cells(summary: DataFrame) -> DataFrame:
     return indicator_cells(summary.unpivot(list(USER), modes, "kind", "value"), modes)
 
 
-def device_matrix(facts: DataFrame) -> FeatureMatrix:
-    """The network and operating-system features of stored facts that include those kinds."""
+def device_matrix(events: DataFrame) -> FeatureMatrix:
+    """The unpruned network and operating-system features of all history users."""
+    facts = materialize(user_facts(events, kinds.DEVICE_KINDS), "device-facts")
     summary = materialize(device_summary(facts), "devices")
     counts = summary.select(*USER, *[f"{column}_cnt" for column in _DEVICE_COLUMNS])
     cells = (
@@ -131,14 +140,11 @@ def device_matrix(facts: DataFrame) -> FeatureMatrix:
 
 
 def feature_matrix(
-    events: DataFrame, lookups: Lookups, rules: LogRules = DEFAULT_RULES, devices: bool = False
+    events: DataFrame, lookups: Lookups, rules: LogRules = DEFAULT_RULES
 ) -> FeatureMatrix:
     """The unpruned scalars and indicators of all history users, from one scan of the events."""
     located = resolve_cities(events, lookups.city_aliases, lookups.tier_lists)
-    wanted = kinds.FEATURE_KINDS + (kinds.DEVICE_KINDS if devices else ())
-    facts = materialize(user_facts(located, wanted), "facts")
+    facts = materialize(user_facts(located), "facts")
     scalars = materialize(user_scalars(facts, lookups.title_rules, rules), "scalars")
     cells = indicator_cells(facts).unionByName(scalar_cells(scalars))
-    if devices:
-        cells = cells.unionByName(device_matrix(facts).cells)
     return FeatureMatrix(cells, scalars.select(*USER))

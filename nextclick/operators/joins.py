@@ -40,11 +40,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Inner or left join to a table with one row per key, however skewed ``rows`` are.
 
     A small lookup is broadcast. Of a large one, only the entries of the busy keys are, so the
-    rows of those keys stay where they are and only the evenly spread rest is shuffled.
+    rows of those keys stay where they are and only the evenly spread rest is shuffled. A stream's
+    busy keys can't be known in advance, so each of its batches is shuffled whole.
+
     Both inputs are read several times and should be stored tables or cheap projections of them.
     """
     if measure(lookup).fits_broadcast:
         return rows.join(F.broadcast(lookup), key, how)
+    if rows.isStreaming:
+        return rows.join(lookup.hint("merge"), key, how)
 
     frequent = rows.freqItems([key], BUSY_SHARE).toDF("keys")
     busy = F.broadcast(materialize(frequent.select(F.explode("keys").alias("_busy")), "busy-keys"))
@@ -61,18 +65,27 @@ def task_count(spark: SparkSession, n_rows: int, max_task_rows: int = _MAX_TASK_
     return max(1, to_fill_cores, math.ceil(n_rows / max_task_rows))
 
 
+def spread_users(users: DataFrame, n_rows: int) -> DataFrame:
+    """Partition users for work that turns them into ``n_rows`` rows in all.
+
+    Each partition is sorted so that it comes back in the same order when it is computed again.
+    Spark ML relies on that: it draws rows and lines up their residuals by position.
+    """
+    tasks = task_count(users.sparkSession, n_rows)
+    return users.repartition(tasks, "userid").sortWithinPartitions("userid")
+
+
 def repeat_per_entry(users: DataFrame, entries: DataFrame, index: str) -> DataFrame:
     """One row per user and entry, for entries that ``index`` numbers from 0 without gaps.
 
-    Users are spread over tasks before they multiply, and the number of tasks follows the size of
-    the result. Every user yields the same number of rows, so tasks are even. While the entries
-    fit a broadcast, the result stays partitioned by user, and ranking it needs no shuffle.
+    Users are spread over tasks before they multiply. Every user yields the same number of rows,
+    so tasks are even. While the entries fit a broadcast, the result stays partitioned by user, and
+    ranking it needs no shuffle.
     """
     size = measure(entries)
-    tasks = task_count(users.sparkSession, users.count() * size.rows)
     numbers = F.sequence(F.lit(0), F.lit(max(size.rows - 1, 0)))
     return (
-        users.repartition(tasks, "userid")
+        spread_users(users, users.count() * size.rows)
         .withColumn(index, F.explode(numbers))
         .join(F.broadcast(entries) if size.fits_broadcast else entries.hint("merge"), index)
     )

@@ -10,7 +10,7 @@ from nextclick.config import LogRules
 from nextclick.models.inputs import TrainingData, fold_labels, scoring_users, training_data
 from nextclick.operators.cities import resolve_cities
 from nextclick.operators.events import parse_events
-from nextclick.operators.features import FeatureMatrix, feature_matrix
+from nextclick.operators.features import FeatureMatrix, device_matrix, feature_matrix
 from nextclick.operators.labels import labelled_users
 from nextclick.scratch import materialize
 from nextclick.sources import shards
@@ -80,7 +80,9 @@ def encode_train_and_test(
 ) -> tuple[TrainingData, DataFrame]:
     """The training data, and the test users encoded with what was fitted on train."""
     events = parse_events(logs, rules)
-    matrix = feature_matrix(events, lookups, rules, devices)
+    matrix = feature_matrix(events, lookups, rules)
+    if devices:
+        matrix = matrix.beside(device_matrix(events))
     data = training_data(matrix, fold_labels(events, matrix))
     return data, scoring_users(matrix, data.space)
 

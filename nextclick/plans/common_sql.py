@@ -60,7 +60,8 @@ TEST_LABELS = f"""
             AND userid IN (SELECT userid FROM history_users WHERE dataset = 'test')
     ),
     test_labelled AS (
-        SELECT userid, list_sort(list(DISTINCT product_id)) AS label FROM test_clicks GROUP BY userid
+        SELECT userid, list_sort(list(DISTINCT product_id)) AS label
+        FROM test_clicks GROUP BY userid
     )"""
 
 POPULAR = f"""
@@ -191,7 +192,8 @@ RANKED_SCORES = """
         WHERE userid IS NOT NULL AND product_id IS NOT NULL AND isfinite(score)
     ),
     ranked AS (
-        SELECT *, (row_number() OVER (PARTITION BY userid ORDER BY score DESC, product_id))::INT AS rank
+        SELECT *,
+            (row_number() OVER (PARTITION BY userid ORDER BY score DESC, product_id))::INT AS rank
         FROM (SELECT userid, product_id, max(score) AS score FROM usable GROUP BY ALL)
         QUALIFY rank <= 3
     ),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.operators import encoding, features
-from nextclick.operators.facts import DEVICE_KINDS, INDICATOR_KINDS, USER, user_facts
+from nextclick.operators.facts import DEVICE_KINDS, INDICATOR_KINDS, USER, event_facts, user_facts
 from nextclick.plans.common import TRAIN, TRAIN_AND_TEST, read_events, read_matrix, with_cities
 from nextclick.scratch import materialize
 from nextclick.sources.output import OutputFolder
@@ -37,15 +37,9 @@ def encode_log_categories(
     )
 
 
-def _stored_facts(
-    spark: SparkSession,
-    data_dir: str,
-    datasets: tuple[str, ...],
-    kinds: tuple[str, ...],
-    rules: LogRules,
-) -> DataFrame:
-    events = with_cities(read_events(spark, data_dir, datasets, rules), data_dir)
-    return materialize(user_facts(events, kinds), "facts")
+def _indicator_cells(events: DataFrame, data_dir: str) -> DataFrame:
+    facts = user_facts(with_cities(events, data_dir), INDICATOR_KINDS)
+    return features.indicator_cells(materialize(facts, "facts"))
 
 
 def multi_hot_fit(
@@ -55,7 +49,7 @@ def multi_hot_fit(
     rules: LogRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Learn and keep the vocabulary of tiers, products and titles, and encode the train users."""
-    cells = features.indicator_cells(_stored_facts(spark, data_dir, TRAIN, INDICATOR_KINDS, rules))
+    cells = _indicator_cells(read_events(spark, data_dir, TRAIN, rules), data_dir)
     output = OutputFolder.at(spark, output_dir, "multi_hot_fit")
     vocabulary = output.write_table("vocabulary", encoding.fit_vocabulary(cells))
     return encoding.index_cells(cells, vocabulary).select("userid", "feature", "feature_index")
@@ -65,8 +59,8 @@ def multi_hot_apply(
     spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES
 ) -> DataFrame:
     """Encode the test users with the train vocabulary, and count the values that it lacks."""
-    facts = _stored_facts(spark, data_dir, TRAIN_AND_TEST, INDICATOR_KINDS, rules)
-    cells, in_train = features.indicator_cells(facts), F.col("dataset") == "train"
+    cells = _indicator_cells(read_events(spark, data_dir, TRAIN_AND_TEST, rules), data_dir)
+    in_train = F.col("dataset") == "train"
     vocabulary = encoding.fit_vocabulary(cells.where(in_train))
     return encoding.multi_hot(cells.where(~in_train), vocabulary).drop("dataset")
 
@@ -85,8 +79,7 @@ def device_feature_matrix(
     spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES
 ) -> DataFrame:
     """Build the pruned network and operating-system features of train and test users."""
-    facts = user_facts(read_events(spark, data_dir, TRAIN_AND_TEST, rules), DEVICE_KINDS)
-    matrix = features.device_matrix(materialize(facts, "facts"))
+    matrix = features.device_matrix(read_events(spark, data_dir, TRAIN_AND_TEST, rules))
     dictionary = encoding.kept_dictionary(encoding.count_support(matrix.of("train")))
     return encoding.index_cells(matrix.cells, dictionary).select(*USER, "feature", "feature_value")
 
@@ -127,6 +120,8 @@ def sanitize_feature_names(
     spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES
 ) -> DataFrame:
     """Turn the feature names that are made of data values into safe, unique names for export."""
-    facts = _stored_facts(spark, data_dir, TRAIN, INDICATOR_KINDS + DEVICE_KINDS, rules)
-    cells = features.indicator_cells(facts).unionByName(features.device_matrix(facts).cells)
+    events = read_events(spark, data_dir, TRAIN, rules)
+    # Only the names matter here, so the facts needn't be merged per user first.
+    facts = event_facts(with_cities(events, data_dir), INDICATOR_KINDS)
+    cells = features.indicator_cells(facts).unionByName(features.device_matrix(events).cells)
     return encoding.export_names(encoding.fit_vocabulary(cells))

@@ -82,7 +82,9 @@ BINARY_AUC = f"WITH {_SCORED_CASES} {_rank_sum_auc('model_no')}"
 EXACT_PRODUCT_AUC = f"WITH {_SCORED_CASES} {_rank_sum_auc('product_id')}"
 
 _MEAN_CELLS = """
-    classes AS (SELECT product_id, row_number() OVER (ORDER BY class_no) AS place FROM class_products),
+    classes AS (
+        SELECT product_id, row_number() OVER (ORDER BY class_no) AS place FROM class_products
+    ),
     mean_cells AS (
         SELECT userid, place, product_id, count(*) AS vectors, sum(prob) / count(*) AS score
         FROM (

@@ -49,7 +49,8 @@ STREAM_LIVE_HIT_RATE = f"""
     SELECT as_of AS logdate, {HIT_RATE}
     FROM (
         SELECT as_of, list(DISTINCT product_id) AS label, (FROM popular) AS pred
-        FROM test_clicks JOIN (SELECT DISTINCT logdate AS as_of FROM test_clicks) ON logdate <= as_of
+        FROM test_clicks
+        JOIN (SELECT DISTINCT logdate AS as_of FROM test_clicks) ON logdate <= as_of
         GROUP BY as_of, userid
     )
     GROUP BY as_of"""

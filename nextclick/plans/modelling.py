@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.functions.vectors import sized
 from nextclick.models import boosting, embeddings, inputs, tuning
-from nextclick.models.boosting import DEFAULT_BOOSTING, STUDY_BOOSTING, BoostingSettings, Recommender
+from nextclick.models.boosting import (
+    DEFAULT_BOOSTING,
+    STUDY_BOOSTING,
+    BoostingSettings,
+    Recommender,
+)
 from nextclick.models.early_stopping import DEFAULT_PATIENCE, train_until_stalled
 from nextclick.models.multiclass import DEFAULT_FOREST, ForestSettings, MulticlassRecommender
 from nextclick.models.stacking import FIRST_SCORE, STACKED_INPUTS, stacked_pairs
 from nextclick.operators.auc import exact_auc
 from nextclick.operators.class_vectors import class_cells
 from nextclick.operators.facts import USER
-from nextclick.operators.features import feature_matrix
+from nextclick.operators.features import device_matrix, feature_matrix
 from nextclick.operators.metrics import pair_hit_rate
 from nextclick.operators.pairs import with_target
 from nextclick.plans.common import (
@@ -127,7 +132,7 @@ def feature_importance(
     rules: LogRules = DEFAULT_RULES,
     settings: BoostingSettings = DEFAULT_BOOSTING,
 ) -> DataFrame:
-    """List the inputs that the second stage splits on most. Only the one model needed is trained."""
+    """List the inputs that one fold's second-stage model splits on most."""
     data = read_training_data(spark, data_dir, rules)
     first = Recommender.train(data, settings)
     pairs = stacked_pairs(data.space, data.users, first.score_out_of_fold(data.users))
@@ -168,16 +173,16 @@ def compare_feature_sets(
     settings: BoostingSettings = STUDY_BOOSTING,
 ) -> DataFrame:
     """Measure on the same folds whether device features or browsing embeddings help the model."""
-    events, lookups = read_events(spark, data_dir, TRAIN, rules), Lookups.read(spark, data_dir)
-    matrix = feature_matrix(events, lookups, rules)
+    events = read_events(spark, data_dir, TRAIN, rules)
+    matrix = feature_matrix(events, Lookups.read(spark, data_dir), rules)
     labelled = inputs.fold_labels(events, matrix)
     main = inputs.training_data(matrix, labelled)
-    devices = inputs.training_data(feature_matrix(events, lookups, rules, devices=True), labelled)
+    devices = inputs.training_data(matrix.beside(device_matrix(events)), labelled)
 
     size = embeddings.DEFAULT_EMBEDDING.size
     embedded = embeddings.embed_users(events, embeddings.learn_product_vectors(events), size)
     browsing = embedded.select(*USER, sized(array_to_vector(F.col("embedding")), "browsing", size))
-    browsing_users = materialize(main.users.join(browsing, list(USER)), "train-users")
+    dense = replace(main, users=materialize(main.users.join(browsing, list(USER)), "train-users"))
 
     def measure(data: inputs.TrainingData, *extra: str) -> tuple[int, float | None, float | None]:
         recommender = Recommender.train(data, settings, inputs.WITH_CANDIDATE_INDICATORS + extra)
@@ -190,7 +195,7 @@ def compare_feature_sets(
         [
             ("main", n_main, *measure(main)),
             ("devices", devices.space.n_features, *measure(devices)),
-            ("embeddings", n_main + size, *measure(replace(main, users=browsing_users), "browsing")),
+            ("embeddings", n_main + size, *measure(dense, "browsing")),
         ],
         "feature_set string, n_features bigint, users bigint, auc double, hit_rate double",
     )
@@ -221,7 +226,7 @@ def multiclass_scores(
     rules: LogRules = DEFAULT_RULES,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Give every labelled user out-of-fold probabilities over the catalog, from multiclass forests."""
+    """Give every labelled user out-of-fold multiclass probabilities over the whole catalog."""
     data = read_training_data(spark, data_dir, rules)
     recommender = MulticlassRecommender.train(data, forest)
     cells = class_cells(recommender.score_out_of_fold(data.users), recommender.products)

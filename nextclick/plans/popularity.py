@@ -53,6 +53,6 @@ def events_popularity_hit_rate(
 def popularity_backtest(
     spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Score the yardstick with every day of the train log as the cutoff, to see how stable it is."""
+    """Score the yardstick with every day as the cutoff, to see how stable it is."""
     scores = widen(backtest(read_events(spark, data_dir, TRAIN, rules)))
     return scores.select("cutoff", "pred1", "pred2", "pred3", "users", "hit_rate")

@@ -10,7 +10,8 @@ RECOMMEND_POPULAR = f"""
 POPULARITY_HIT_RATE = f"""
     WITH {EVENTS}, {LABELS}, {TEST_LABELS}, {POPULAR}
     SELECT 'offline' AS stage, {HIT_RATE} FROM (SELECT *, (FROM popular) AS pred FROM labelled)
-    UNION ALL SELECT 'online', {HIT_RATE} FROM (SELECT *, (FROM popular) AS pred FROM test_labelled)"""
+    UNION ALL
+    SELECT 'online', {HIT_RATE} FROM (SELECT *, (FROM popular) AS pred FROM test_labelled)"""
 
 EVENTS_POPULARITY_HIT_RATE = f"""
     WITH dated AS (
@@ -39,7 +40,7 @@ EVENTS_POPULARITY_HIT_RATE = f"""
 POPULARITY_BACKTEST = f"""
     WITH {EVENTS},
     cutoffs AS (SELECT DISTINCT logdate AS cutoff FROM train),
-    clicks AS (SELECT userid, product_id, logdate FROM train WHERE is_click AND product_id IS NOT NULL),
+    clicks AS (SELECT * FROM train WHERE is_click AND product_id IS NOT NULL),
     leaders AS (
         SELECT cutoff, list(product_id ORDER BY n_clicks DESC, product_id)[1:3] AS leading
         FROM (

@@ -15,7 +15,8 @@ PAYLOAD_ENTRIES = """
     SELECT userid, eventtime, (number - 1)::INT AS pos,
         string_split(entry, chr(3))[1] AS entry_key, string_split(entry, chr(3))[2] AS entry_value
     FROM (
-        SELECT userid, eventtime, unnest(entries) AS entry, generate_subscripts(entries, 1) AS number
+        SELECT userid, eventtime, unnest(entries) AS entry,
+            generate_subscripts(entries, 1) AS number
         FROM (SELECT *, string_split(eventbody, chr(2)) AS entries FROM train_log)
     )"""
 

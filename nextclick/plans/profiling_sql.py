@@ -82,7 +82,8 @@ _ASSOCIATIONS = """
             FROM traits JOIN true_pairs USING (userid) GROUP BY ALL
         )
         JOIN (
-            SELECT trait, count(*) AS trait_users FROM traits JOIN labelled USING (userid) GROUP BY ALL
+            SELECT trait, count(*) AS trait_users
+            FROM traits JOIN labelled USING (userid) GROUP BY ALL
         ) USING (trait)
         JOIN catalog USING (product_id)
     )"""

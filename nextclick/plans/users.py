@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.operators import categories, facts
 from nextclick.operators.feature_store import FeatureStore
-from nextclick.operators.features import user_scalars, value_list
+from nextclick.operators.features import user_scalars, value_lists
 from nextclick.operators.labels import attach_labels, history_users, label_sets
 from nextclick.operators.sequences import ordered_products
 from nextclick.operators.titles import interest_tags
 from nextclick.plans.common import TRAIN, TRAIN_AND_TEST, read_events, with_cities
-from nextclick.scratch import new_folder
+from nextclick.scratch import materialize, new_folder
 from nextclick.sources import shards
 from nextclick.sources.output import OutputFolder
 from nextclick.sources.tables import read_table
@@ -25,21 +25,19 @@ def user_features(
     output_dir: str | None = None,
     rules: LogRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Write the user table of both logs: scalar features, value sets and, for train, labels.
+    """Write the user table of each log: scalar features, value sets and, for train, labels.
 
     Only merged facts reach the sets, so a set's size is its number of distinct values. This table
     is for people to read; the models use the facts directly and never build the sets.
     """
     events = read_events(spark, data_dir, TRAIN_AND_TEST, rules)
-    users = user_scalars(
-        facts.user_facts(with_cities(events, data_dir)),
-        read_table(spark, data_dir, "title_rules"),
-        rules,
-        extra=[value_list(facts.PRODUCT), value_list(facts.TIER, "bigint"), value_list(facts.TITLE)],
-    )
+    user_facts = materialize(facts.user_facts(with_cities(events, data_dir)), "facts")
+    scalars = user_scalars(user_facts, read_table(spark, data_dir, "title_rules"), rules)
+    users = scalars.join(value_lists(user_facts), list(facts.USER))
     labels = label_sets(events.where(F.col("dataset") == "train"))
     table = attach_labels(users, labels.withColumn("dataset", F.lit("train")), list(facts.USER))
-    return OutputFolder.at(spark, output_dir, "user_features").write_table("users", table)
+    output = OutputFolder.at(spark, output_dir, "user_features")
+    return output.write_table("users", table, per_dataset=True)
 
 
 def user_labels(spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES) -> DataFrame:

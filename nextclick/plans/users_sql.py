@@ -65,7 +65,8 @@ REPRESENTATIVE_CATEGORY = f"""
 PRODUCT_SEQUENCES = f"""
     WITH {EVENTS}
     SELECT userid,
-        row_number() OVER (PARTITION BY userid ORDER BY eventtime NULLS LAST, product_id) - 1 AS pos,
+        row_number() OVER (PARTITION BY userid ORDER BY eventtime NULLS LAST, product_id) - 1
+            AS pos,
         eventtime, product_id
     FROM history WHERE dataset = 'train' AND product_id IS NOT NULL"""
 
@@ -80,7 +81,7 @@ REFRESH_USER_FEATURES = f"""
     {SCALARS}
     SELECT userid, status, scalars.* EXCLUDE (dataset, userid)
     FROM scalars JOIN (
-        SELECT userid, CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated'
-            ELSE 'unchanged' END AS status
+        SELECT userid, CASE WHEN bool_and(is_new) THEN 'inserted'
+            WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS status
         FROM history GROUP BY userid
     ) USING (userid)"""

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextclick.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,7 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/nextclick-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/nextclick-{application}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`new_folder` named inside, and no others.
+
+    A job's result may still read them, so it has to be written or collected inside as well.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -10,24 +10,26 @@ import re
 from collections.abc import Sequence
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds a path, and the path as a Hadoop ``Path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
@@ -46,7 +48,7 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's direct entries; none if the folder doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -54,7 +56,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write a small JSON document, creating its folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(json.dumps(content, indent=2, ensure_ascii=False) + "\n", "utf-8"))
@@ -64,7 +66,7 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a document that :func:`write_json` wrote."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -74,7 +76,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
-    system, marker = _locate(spark, f"{folder}/_COMPLETE")
+    system, marker = locate(spark, f"{folder}/_COMPLETE")
     system.create(marker, True).close()
 
 

@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 RECOMMENDATIONS = "recommendations"
 REPORT = "report.json"
 
+# How the names inside an output begin. A folder that holds anything else is never replaced.
+_WRITTEN_BY_SPARK = ("part-", ".part-", "_", "._", "dataset=")
+
 # Standard CSV in which ids survive unchanged: quotes are doubled and outer spaces stay.
 _CSV_OPTIONS = {
     "header": "true",
@@ -64,10 +67,11 @@ class OutputFolder:
             files.mark_complete(self.spark, stage.root)
         return stage
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return what was written."""
-        self._replacing(name, rows).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+    def write_table(self, name: str, rows: DataFrame, per_dataset: bool = False) -> DataFrame:
+        """Write a Parquet table, optionally with a folder per dataset, and return it."""
+        writer = self._replacing(name, rows).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), partitionBy="dataset" if per_dataset else None)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def read_table(self, name: str) -> DataFrame:
         """Read a table that :meth:`write_table` wrote."""
@@ -92,7 +96,7 @@ class OutputFolder:
 
     def _replacing(self, name: str, rows: DataFrame) -> DataFrameWriter:
         present = files.list_names(self.spark, self.path(name))
-        foreign = [entry for entry in present if not entry.startswith(("part-", "_", ".part-"))]
+        foreign = [entry for entry in present if not entry.startswith(_WRITTEN_BY_SPARK)]
         if foreign:
             raise FileExistsError(f"{self.path(name)} holds more than earlier output: {foreign[0]}")
         return rows.write.mode("overwrite")

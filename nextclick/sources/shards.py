@@ -76,8 +76,8 @@ def _unescape(name: Column) -> Column:
 
 def _name(step: Column, key: str) -> Column:
     """Decode one step of a file's URL. A ``key=value`` step has been escaped once more."""
-    value = F.substring(step, len(key) + 2, F.length(step))
-    return F.when(step.startswith(f"{key}="), _unescape(_unescape(value))).otherwise(_unescape(step))
+    value = _unescape(F.substring_index(step, "=", -1))
+    return _unescape(F.when(step.startswith(f"{key}="), value).otherwise(step))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -208,12 +208,13 @@ def messy_tables(seed=7):
     def lines(rows):
         numbers = ["1e3", ".5", "5.", "+1.5E-2", "", ".", "1e", "NaN", "1d", " 1", "0x1", "１"]
         dates = ["+20200402", "020200402", "", "2147483647", "2147483648", "-5", "2020.0", "1 "]
-        broken = [line(rows[0])[:40], line(rows[1]) + line(rows[2]), line(rows[3]) + "\x01", "", " "]
+        broken = [line(rows[0])[:40], line(rows[1]) + line(rows[2]), line(rows[3]) + "\x01", " "]
         return [
             *map(line, rows),
             *[line(pick(rows), **{pick(["lat", "lgt"]): number}) for number in numbers],
             *[line(pick(rows), logdate=date) for date in dates],
             *broken,
+            "",
         ]
 
     def vector():

@@ -66,6 +66,15 @@ def test_no_model_sees_its_own_fold(spark, estimator_for):
     assert [row.score for row in scored.where("buy = 1").collect()] == [0.0] * 20
 
 
+@pytest.mark.parametrize(("balance_classes", "expected"), [(False, 0.1), (True, 0.5)])
+def test_scores_are_calibrated_unless_classes_are_balanced(spark, balance_classes, expected):
+    rows = [(fold, Vectors.dense(0), int(n == 0)) for fold in range(5) for n in range(10)]
+    pairs = spark.createDataFrame(rows, ["fold", "features", "buy"])
+    settings = BoostingSettings(trees=2, row_share=1, balance_classes=balance_classes)
+    scored = out_of_fold_scores(settings.fit_folds(pairs), pairs)
+    assert [row.score for row in scored.collect()] == pytest.approx([expected] * 50)
+
+
 def test_out_of_fold_scores_and_their_report(spark, planted_dir, tmp_path):
     weak = BoostingSettings(trees=1, max_depth=3, row_share=1, feature_share=1)
     scored = modelling.out_of_fold_scores(spark, planted_dir, settings=weak)

@@ -37,7 +37,7 @@ def stop_after_writing(table):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "mark_complete", mark_and_fail)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="by the test"):
             yield
 
 

@@ -14,7 +14,8 @@ from nextclick.operators.ordering import number_rows, number_rows_within
 from nextclick.operators.pairs import candidate_pairs
 from nextclick.operators.ranking import top_lists
 from nextclick.plans import preparation
-from nextclick.scratch import materialize, shared_folder
+from nextclick.scratch import materialize, scratch_scope, shared_folder
+from nextclick.sources import files
 from nextclick.sources.tables import read_logs
 from tests.made_up import A, B
 
@@ -94,7 +95,7 @@ def test_pairs_are_ranked_without_being_shuffled(spark, plan_of):
     plan = plan_of(top_lists(pairs.withColumn("score", F.hash("userid", "product_id"))))
     after_pairing, before_pairing = plan.split("Generate explode")
     assert "Exchange" not in after_pairing
-    assert "Exchange hashpartitioning(userid" in before_pairing
+    assert re.search(r"(?s)Sort \[userid.*Exchange hashpartitioning\(userid", before_pairing)
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
@@ -116,6 +117,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_its_own_tables(spark):
+    outside = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        inside = materialize(outside, "numbers").inputFiles()
+    assert not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

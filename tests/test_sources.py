@@ -68,7 +68,8 @@ def test_awkward_ids_survive_the_result_file(spark, tmp_path):
     ids = ["", " ", " a ", "007", "a,b", 'a"b', '"', "a\\", "\\N", "#a", "a\nb", "a\r\nb", "userid"]
     rows = [(text, text, None) for text in ids]
     frame = spark.createDataFrame(rows, "userid string, pred1 string, pred2 string")
-    assert_same_rows(OutputFolder(spark, str(tmp_path)).write_recommendations(frame).collect(), rows)
+    written = OutputFolder(spark, str(tmp_path)).write_recommendations(frame)
+    assert_same_rows(written.collect(), rows)
 
     read = []
     for part in tmp_path.glob("recommendations/part-*"):
@@ -122,7 +123,8 @@ class TestKeyedTable:
 
     def test_upserts_add_up_across_snapshots(self, spark, table, tmp_path):
         expected = {}
-        changes = [{"a": 0, "b": 0}, {"a": 1}, {"a": 2, "c": 2}, {"b": 3}, {}, {"c": None}, {"d": 6}]
+        changes = [{"a": 0, "b": 0}, {"a": 1}, {"a": 2, "c": 2}, {"b": 3}]
+        changes += [{}, {"c": None}, {"d": 6}]
         for version, change in enumerate(changes):
             table.upsert(self.rows(spark, **change), version)
             assert_same_rows(table.read(before=version).collect(), expected.items())
@@ -130,6 +132,13 @@ class TestKeyedTable:
             assert_same_rows(table.read().collect(), expected.items())
         assert len(list(tmp_path.glob("*-snapshot"))) == 3
 
+    def test_a_writer_expires_only_its_own_old_versions(self, spark, table, tmp_path):
+        table.replace(self.rows(spark, a=0), 0)
+        next_run = KeyedTable(spark, table.folder, self.SCHEMA, ["key"], snapshot_every=3)
+        for version in range(1, 8):
+            next_run.replace(self.rows(spark, a=version), version)
+        assert sorted(int(path.name[:12]) for path in tmp_path.iterdir()) == [0, 3, 4, 5, 6, 7]
+
     def test_a_repeated_version_replaces_its_first_attempt(self, spark, table):
         table.upsert(self.rows(spark, a=0), 0)
         table.upsert(self.rows(spark, b=1), 1)

@@ -67,7 +67,8 @@ def test_the_hit_rate_is_neither_precision_nor_recall(spark, worked_dir):
 
 
 def test_the_backtest_agrees_with_single_cutoffs(spark, worked_dir):
-    backtest = {row.cutoff: row for row in popularity.popularity_backtest(spark, worked_dir).collect()}
+    rows = popularity.popularity_backtest(spark, worked_dir).collect()
+    backtest = {row.cutoff: row for row in rows}
     for cutoff in (20200405, 20200421, 20200424):
         single = popularity.popularity_hit_rate(spark, worked_dir, LogRules(cutoff=cutoff)).first()
         assert backtest[cutoff].users == single.users
