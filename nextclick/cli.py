@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("--data", required=True, help="folder of the Parquet tables")
     run.add_argument("--shards", help="folder of shard files, for the jobs that load them")
+    run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list all jobs").set_defaults(command=None)
@@ -101,6 +102,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         ("cutoff", "rules", _rules(args)),
         ("settings", "settings", _settings(spark, args)),
         ("shards", "shard_folder", args.shards),
+        ("every", "every", args.every),
     ]:
         if getattr(args, flag) is None:
             continue

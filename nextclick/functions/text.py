@@ -19,7 +19,7 @@ def has_needle(text: Column, needle: Column, start_at: Column) -> Column:
     """
     has_character = F.abs(start_at).between(1, F.length(text))
     anchored = (text.substr(start_at, F.length(needle)) == needle) & has_character
-    return F.when(start_at.isNull(), text.contains(needle)).otherwise(anchored)
+    return text.contains(needle) & (start_at.isNull() | anchored)
 
 
 def safe_name(name: Column) -> Column:

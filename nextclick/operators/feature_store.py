@@ -13,7 +13,7 @@ from nextclick.operators.events import parse_events
 from nextclick.operators.facts import FACT_KEY, SCALAR_KINDS, merge_facts, user_facts
 from nextclick.operators.features import scalar_names, user_scalars
 from nextclick.scratch import materialize, scratch_scope
-from nextclick.sources import shards
+from nextclick.sources import files, shards
 from nextclick.sources.keyed_table import KeyedTable
 from nextclick.sources.output import OutputFolder
 
@@ -23,6 +23,7 @@ _FACT_SCHEMA = (
     "dataset string, userid string, kind string, value string, "
     "n_rows bigint, first_logdate int, last_logdate int"
 )
+_LEDGER_SCHEMA = "shard string, n_bytes bigint"
 
 
 class FeatureStore:
@@ -46,7 +47,7 @@ class FeatureStore:
         user_schema = ", ".join(["userid string", "status string", *scalars])
         self._users = KeyedTable(spark, output.path("user_features"), user_schema, ["userid"])
         self._facts = KeyedTable(spark, output.path("user_facts"), _FACT_SCHEMA, FACT_KEY)
-        self._ledger = KeyedTable(spark, output.path("merged_shards"), "shard string", ["shard"])
+        self._ledger = KeyedTable(spark, output.path("merged_shards"), _LEDGER_SCHEMA, ["shard"])
 
     def read(self) -> DataFrame:
         """The user table as of the last finished merge."""
@@ -58,21 +59,31 @@ class FeatureStore:
             self._facts.replace(self._facts_of(log), 0)
             users = self._scalars_of(self._facts.read())
             self._users.replace(users.withColumn("status", F.lit("unchanged")), 0)
-            self._ledger.replace(self._shard_rows([]), 0)
+            self._ledger.replace(self._ledger_rows({}), 0)
 
     def merge_new_shards(self, folder: str, shards_per_merge: int = 256) -> list[str]:
-        """Merge the shards in ``folder`` that the ledger doesn't list, and return their names."""
-        offered = self._shard_rows(shards.list_shards(self._spark, folder))
-        unmerged = offered.join(self._ledger.read(), "shard", "left_anti")
-        pending = sorted(row.shard for row in unmerged.collect())
+        """Merge the shards in ``folder`` that the ledger doesn't list, and return their names.
+
+        A shard is known by its name. A known name with another size is refused, because skipping
+        it would lose rows and merging it might count some twice.
+        """
+        names = shards.list_shards(self._spark, folder)
+        sizes = {name: files.size_of(self._spark, f"{folder}/{name}") for name in names}
+        known = dict(self._ledger.read().join(self._ledger_rows(sizes), "shard", "semi").collect())
+        changed = sorted(name for name in known if known[name] != sizes[name])
+        if changed:
+            raise ValueError(f"Other shards were merged under these names before: {changed}")
+
+        pending = [name for name in names if name not in known]
         for first in range(0, len(pending), shards_per_merge):
+            step = pending[first : first + shards_per_merge]
             with scratch_scope(self._spark):
-                self._merge(folder, pending[first : first + shards_per_merge])
+                self._merge(folder, {name: sizes[name] for name in step})
         return pending
 
-    def _merge(self, folder: str, names: list[str]) -> None:
+    def _merge(self, folder: str, sizes: dict[str, int]) -> None:
         version = self._next_version()
-        lines = shards.read_lines(self._spark, [f"{folder}/{name}" for name in names])
+        lines = shards.read_lines(self._spark, [f"{folder}/{name}" for name in sizes])
         arrived = materialize(self._facts_of(shards.valid_rows(lines)), "arrived")
         touched = arrived.select("userid").distinct()
         stored = self._facts.read(before=version).join(touched, "userid", "left_semi")
@@ -83,8 +94,8 @@ class FeatureStore:
         users = self._scalars_of(facts).join(earlier, "userid", "left").withColumn("status", status)
         self._facts.upsert(facts, version)
         self._users.upsert(users, version)
-        self._ledger.upsert(self._shard_rows(names), version)
-        logger.info("merged %d shards as version %d", len(names), version)
+        self._ledger.upsert(self._ledger_rows(sizes), version)
+        logger.info("merged %d shards as version %d", len(sizes), version)
 
     def _next_version(self) -> int:
         last = self._ledger.last_version()
@@ -98,5 +109,6 @@ class FeatureStore:
     def _scalars_of(self, facts: DataFrame) -> DataFrame:
         return user_scalars(facts, self._title_rules, self._rules)
 
-    def _shard_rows(self, names: list[str]) -> DataFrame:
-        return self._spark.tvf.explode(array_literal(names, "string")).toDF("shard")
+    def _ledger_rows(self, sizes: dict[str, int]) -> DataFrame:
+        entries = [{"shard": name, "n_bytes": size} for name, size in sizes.items()]
+        return self._spark.tvf.inline(array_literal(entries, f"struct<{_LEDGER_SCHEMA}>"))

@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +54,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write a small JSON document, creating its folder."""
     system, location = locate(spark, path)
@@ -65,8 +71,10 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a document that :func:`write_json` wrote."""
+    """Read a small JSON document, even one that was edited by hand after it was written."""
     system, location = locate(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.LocalFileSystem"):
+        system = system.getRawFileSystem()
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

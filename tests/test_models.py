@@ -1,6 +1,7 @@
 """Training and scoring, judged on held-out users of a log with a planted pattern."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -75,6 +76,14 @@ def test_scores_are_calibrated_unless_classes_are_balanced(spark, balance_classe
     assert [row.score for row in scored.collect()] == pytest.approx([expected] * 50)
 
 
+def test_fold_models_can_stop_when_there_is_nothing_to_learn(spark):
+    draw = random.Random(5)
+    rows = [(f"u{n}", n % 5, Vectors.dense(draw.random()), draw.randrange(2)) for n in range(500)]
+    noise = spark.createDataFrame(rows, ["userid", "fold", "features", "buy"])
+    fitted = BoostingSettings(trees=50, max_depth=4, stopping_percent=20).fit_folds(noise)
+    assert max(model.getNumTrees for model in fitted.models) < 15
+
+
 def test_out_of_fold_scores_and_their_report(spark, planted_dir, tmp_path):
     weak = BoostingSettings(trees=1, max_depth=3, row_share=1, feature_share=1)
     scored = modelling.out_of_fold_scores(spark, planted_dir, settings=weak)

@@ -127,3 +127,16 @@ def test_a_stopped_refresh_merges_each_shard_once(spark, messy_dir, tmp_path):
     without_the_log = write_tables(tmp_path / "data", {})
     final = users.refresh_user_features(spark, without_the_log, output.root, shard_folder=folder)
     assert_equals_sql(final, messy_dir, users_sql.REFRESH_USER_FEATURES)
+
+    write_shard(tmp_path, "test", "000000_0")
+    with pytest.raises(ValueError, match="000000_0"):
+        store.merge_new_shards(f"{tmp_path}/test")
+
+
+def test_refreshing_from_the_same_table_of_lines_again_changes_nothing(
+    spark, messy_dir, tmp_path, request
+):
+    users.refresh_user_features(spark, messy_dir, str(tmp_path))
+    request.getfixturevalue("as_if_large")
+    again = users.refresh_user_features(spark, messy_dir, str(tmp_path))
+    assert_equals_sql(again, messy_dir, users_sql.REFRESH_USER_FEATURES)
