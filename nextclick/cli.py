@@ -28,8 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("nextclick").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, job in all_jobs().items():
-            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        print("\n".join(f"{name:<30}{purpose}" for name, purpose in purposes.items()))
         return
     spark = get_session()
     with scratch_scope(spark):

@@ -40,14 +40,14 @@ class StoppedModel:
 
     def save(self, folder: OutputFolder) -> None:
         """Write the trees and the best round."""
-        self.model.write().overwrite().save(folder.path("model"))
+        folder.write_model("model", self.model)
         files.write_json(folder.spark, folder.path("model.json"), {"best_round": self.best_round})
 
     @classmethod
     def load(cls, folder: OutputFolder) -> StoppedModel:
         """Read a model that :meth:`save` wrote."""
         best_round = files.read_json(folder.spark, folder.path("model.json"))["best_round"]
-        return cls(GBTRegressionModel.load(folder.path("model")), best_round)
+        return cls(folder.read_model("model"), best_round)
 
 
 def _staged(model: GBTRegressionModel, pairs: DataFrame) -> tuple[DataFrame, list[Column]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, PipelineModel, PredictionModel
+from pyspark.ml import Estimator, PredictionModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,11 @@ Result = TypeVar("Result")
 CACHED_EXAMPLES_PER_CORE = 300_000
 
 
+def default_leaf_size(n_examples: int) -> int:
+    """A fifth of the square root, so that more data gives both more leaves and surer ones."""
+    return math.ceil(math.sqrt(n_examples) / 5)
+
+
 def as_probability(estimate: Column) -> Column:
     """A regression estimate of a 0/1 target, moved between 0 and 1 where it overshoots."""
     return F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
@@ -112,8 +118,7 @@ class FoldModels:
 
         def save_model(fold: int) -> None:
             if trained[fold]:
-                writer = PipelineModel([self.models[fold]]).write().overwrite()
-                writer.save(folder.path(f"models/fold-{fold}"))
+                folder.write_model(f"models/fold-{fold}", self.models[fold])
 
         _for_each_fold(folder.spark, save_model, len(trained), len(trained))
         summary = {"n_classes": self.n_classes, "trained": trained}
@@ -126,9 +131,7 @@ class FoldModels:
         trained = summary["trained"]
 
         def load_model(fold: int) -> PredictionModel | None:
-            if not trained[fold]:
-                return None
-            return PipelineModel.load(folder.path(f"models/fold-{fold}")).stages[0]
+            return folder.read_model(f"models/fold-{fold}") if trained[fold] else None
 
         models = _for_each_fold(folder.spark, load_model, len(trained), len(trained))
         return cls(models, summary["n_classes"])

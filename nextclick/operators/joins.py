@@ -60,9 +60,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def task_count(spark: SparkSession, n_rows: int, max_task_rows: int = _MAX_TASK_ROWS) -> int:
-    """Enough tasks to bound each one's rows, and to use all cores unless tasks would be tiny."""
+    """Enough tasks to bound each one's rows, and to use all cores unless tasks would be tiny.
+
+    There are at least two, so that a small trial run has the same plan as a large one.
+    """
     to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
-    return max(1, to_fill_cores, math.ceil(n_rows / max_task_rows))
+    return max(2, to_fill_cores, math.ceil(n_rows / max_task_rows))
 
 
 def spread_users(users: DataFrame, n_rows: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The folder into which a job writes its tables, its result file and its report."""
+"""The folder into which a job writes its tables, models, result file and report."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from nextclick.scratch import new_folder
@@ -20,7 +21,8 @@ RECOMMENDATIONS = "recommendations"
 REPORT = "report.json"
 
 # How the names inside an output begin. A folder that holds anything else is never replaced.
-_WRITTEN_BY_SPARK = ("part-", ".part-", "_", "._", "dataset=")
+_IN_A_TABLE = ("part-", ".part-", "_", "._", "dataset=")
+_IN_A_MODEL = ("metadata", "stages")
 
 # Standard CSV in which ids survive unchanged: quotes are doubled and outer spaces stay.
 _CSV_OPTIONS = {
@@ -85,6 +87,15 @@ class OutputFolder:
         reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.schema(rows.schema).csv(path)
 
+    def write_model(self, name: str, model: Transformer) -> None:
+        """Write a model of any kind in Spark ML's own format."""
+        self._refuse_foreign_files(name, _IN_A_MODEL)
+        PipelineModel([model]).write().overwrite().save(self.path(name))
+
+    def read_model(self, name: str) -> Transformer:
+        """Read a model that :meth:`write_model` wrote."""
+        return PipelineModel.load(self.path(name)).stages[0]
+
     def report(self, **figures: Any) -> None:
         """Log a run's key figures and keep them beside its outputs."""
         logger.info("report: %s", figures)
@@ -95,8 +106,10 @@ class OutputFolder:
         return files.read_json(self.spark, self.path(REPORT))
 
     def _replacing(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        present = files.list_names(self.spark, self.path(name))
-        foreign = [entry for entry in present if not entry.startswith(_WRITTEN_BY_SPARK)]
-        if foreign:
-            raise FileExistsError(f"{self.path(name)} holds more than earlier output: {foreign[0]}")
+        self._refuse_foreign_files(name, _IN_A_TABLE)
         return rows.write.mode("overwrite")
+
+    def _refuse_foreign_files(self, name: str, own_prefixes: tuple[str, ...]) -> None:
+        for entry in files.list_names(self.spark, self.path(name)):
+            if not entry.startswith(own_prefixes):
+                raise FileExistsError(f"{self.path(name)} holds more than earlier output: {entry}")

@@ -6,6 +6,13 @@ from pyspark.sql import SparkSession
 from nextclick.operators.joins import BROADCAST_BYTES_SETTING
 from tests import made_up
 
+# These make small tables take the routes of large ones: no broadcasts, and many partitions.
+LARGE_DATA_SETTINGS = {
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -57,14 +64,16 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the routes of large ones: no broadcasts, and many partitions."""
-    settings = {
-        BROADCAST_BYTES_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    for name, value in LARGE_DATA_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LARGE_DATA_SETTINGS:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def large_data_session(spark):
+    session = spark.newSession()
+    for name, value in LARGE_DATA_SETTINGS.items():
+        session.conf.set(name, value)
+    return session

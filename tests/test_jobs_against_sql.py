@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,34 +10,32 @@ from nextclick.plans.registry import all_jobs
 from tests.compare import assert_equals_sql
 
 
-def _statement_of(job):
+def statement_of(job):
     module = f"{job.__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-every_stated_job = pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        pytest.param(job, _statement_of(job), id=name)
-        for name, job in all_jobs().items()
-        if _statement_of(job)
-    ],
-)
+STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
-@every_stated_job
-def test_on_the_sample_tables(spark, sample_dir, job, statement):
-    assert_equals_sql(job(spark, sample_dir), sample_dir, statement)
+@pytest.fixture(scope="module", params=STATED_JOBS)
+def comparisons(request, spark, large_data_session, sample_dir, messy_dir, empty_dir):
+    """A job's three comparisons. They run side by side, as each leaves most cores idle."""
+    job = STATED_JOBS[request.param]
 
+    def compare(session, data_dir):
+        assert_equals_sql(job(session, data_dir), data_dir, statement_of(job))
 
-@every_stated_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_messy_tables_without_broadcasts(spark, messy_dir, job, statement):
-    assert_equals_sql(job(spark, messy_dir), messy_dir, statement)
+    with ThreadPoolExecutor() as pool:
+        return {
+            "sample": pool.submit(compare, spark, sample_dir),
+            "messy without broadcasts": pool.submit(compare, large_data_session, messy_dir),
+            "empty": pool.submit(compare, spark, empty_dir),
+        }
 
 
-@every_stated_job
-def test_on_empty_tables(spark, empty_dir, job, statement):
-    assert_equals_sql(job(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize("tables", ["sample", "messy without broadcasts", "empty"])
+def test_job_equals_its_statement(comparisons, tables):
+    comparisons[tables].result()

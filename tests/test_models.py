@@ -23,7 +23,7 @@ from nextclick.plans.common import read_training_data
 from nextclick.plans.training_sets_sql import BUILD_TRAINING_SET, TRAINING_PAIRS
 from nextclick.sources.output import OutputFolder
 from tests.compare import assert_equals_sql, assert_same_rows, sql_rows
-from tests.made_up import A, B, C, D, click, view, write_tables
+from tests.made_up import A, B, C, D, click, messy_tables, view, write_tables
 
 QUICK = BoostingSettings(trees=2, max_depth=6, feature_share=1)
 
@@ -245,3 +245,26 @@ def test_a_users_embedding_is_the_mean_of_their_known_products(spark, tmp_path):
         "t2": (0, [0.0] * 50),
         "t3": (0, [0.0] * 50),
     }
+
+
+def test_embeddings_depend_on_the_history_alone(spark, messy_dir, tmp_path, request):
+    expected = sorted(modelling.product_embeddings(spark, messy_dir).collect())
+    history = [row for row in messy_tables()["train_log"] if (row["logdate"] or 0) < 20200421]
+    request.getfixturevalue("as_if_large")
+    reordered = write_tables(tmp_path, {"train_log": history[::-1]})
+    assert sorted(modelling.product_embeddings(spark, reordered).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (modelling.cross_validate_recommender, 5),
+        (modelling.train_click_model, 0),
+        (modelling.stacked_scores, 0),
+        (modelling.feature_importance, 0),
+        (modelling.multiclass_scores, 0),
+        (modelling.sequence_embeddings, 0),
+    ],
+)
+def test_empty_logs_are_no_error(spark, empty_dir, job, n_rows):
+    assert len(job(spark, empty_dir).collect()) == n_rows

@@ -100,7 +100,7 @@ def test_pairs_are_ranked_without_being_shuffled(spark, plan_of):
 
 
 def test_tasks_grow_with_the_rows(spark):
-    assert task_count(spark, 0) == 1
+    assert task_count(spark, 0) == 2
     assert task_count(spark, 10**9, max_task_rows=10**5) == 10**4
 
 
