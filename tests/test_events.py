@@ -1,4 +1,4 @@
-"""Payloads, cities, titles and periods."""
+"""Payloads, cities, titles and periods. All of them, broken ones too, are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
