@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.models.boosting import BoostingSettings
 from nextclick.models.folds import as_probability
+from nextclick.models.trees import with_tree_steps
 from nextclick.operators.auc import exact_auc
 from nextclick.sources import files
 from nextclick.sources.output import OutputFolder
@@ -35,8 +36,9 @@ class StoppedModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``score``, the click probability after the best round."""
-        staged, scores = _staged(self.model, pairs)
-        return staged.select(*pairs.columns, scores[self.best_round - 1].alias("score"))
+        used = F.slice("steps", 1, self.best_round)
+        score = as_probability(F.aggregate(used, F.lit(0.0), lambda total, step: total + step))
+        return with_tree_steps(self.model, pairs).withColumn("score", score).drop("steps")
 
     def save(self, folder: OutputFolder) -> None:
         """Write the trees and the best round."""
@@ -50,23 +52,17 @@ class StoppedModel:
         return cls(folder.read_model("model"), best_round)
 
 
-def _staged(model: GBTRegressionModel, pairs: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The pairs with helper columns, and their scores after one tree, after two, and so on."""
-    total, scores = F.lit(0.0), []
-    for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        predicted = tree.setPredictionCol("_tree").transform(pairs)
-        pairs = predicted.withColumn(f"_sum{number}", total + weight * F.col("_tree")).drop("_tree")
-        total = F.col(f"_sum{number}")
-        scores.append(as_probability(total))
-    return pairs, scores
-
-
 def learning_curve(model: GBTRegressionModel, pairs: DataFrame) -> list[CurvePoint]:
     """The exact AUC after each tree, on seen and on ``held_out`` pairs, from one scoring pass."""
-    staged, scores = _staged(model, pairs)
-    cases = staged.select("held_out", "buy", F.posexplode(F.array(*scores)).alias("tree", "score"))
+    so_far = Window.partitionBy("userid", "product_index").orderBy("tree")
+    cases = (
+        with_tree_steps(model, pairs)
+        .select("*", F.posexplode_outer("steps").alias("tree", "step"))
+        .withColumn("score", as_probability(F.sum("step").over(so_far)))
+    )
     auc = {(r.tree, r.held_out): r.auc for r in exact_auc(cases, "tree", "held_out").collect()}
-    return [CurvePoint(n + 1, auc.get((n, False)), auc.get((n, True))) for n in range(len(scores))]
+    trees = range(model.getNumTrees)
+    return [CurvePoint(n + 1, auc.get((n, False)), auc.get((n, True))) for n in trees]
 
 
 def train_until_stalled(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.functions.vectors import sized
-from nextclick.models import boosting, embeddings, inputs, tuning
+from nextclick.models import boosting, embeddings, inputs, trees, tuning
 from nextclick.models.boosting import (
     DEFAULT_BOOSTING,
     STUDY_BOOSTING,
@@ -136,8 +136,8 @@ def feature_importance(
     data = read_training_data(spark, data_dir, rules)
     first = Recommender.train(data, settings)
     pairs = stacked_pairs(data.space, data.users, first.score_out_of_fold(data.users))
-    model = settings.fit(pairs.where(F.col("fold") != boosting.EXPLAINED_FOLD))
-    return boosting.most_used_inputs(model, data.space.input_names(STACKED_INPUTS))
+    model = settings.fit(pairs.where(F.col("fold") != trees.EXPLAINED_FOLD))
+    return trees.most_used_inputs(model, data.space.input_names(STACKED_INPUTS))
 
 
 def tune_parameters(

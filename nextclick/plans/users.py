@@ -109,7 +109,7 @@ def refresh_user_features(
         delivery = new_folder(spark, "delivery")
         shards.write_delivery(lines, delivery)
         shard_folder = shards.dataset_folder(spark, delivery, "train")
-    output = OutputFolder.at(spark, output_dir, "refresh_user_features")
+    output = OutputFolder.resuming(spark, output_dir, "refresh_user_features", rules)
     store = FeatureStore(output, read_table(spark, data_dir, "title_rules"), rules)
     store.start_from(read_table(spark, data_dir, "train_log"))
     store.merge_new_shards(shard_folder)

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from nextclick.config import LogRules
 from nextclick.scratch import new_folder
 from nextclick.sources import files
 
@@ -34,6 +35,10 @@ _CSV_OPTIONS = {
 }
 
 
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """A job's outputs, each under its own name. A rerun replaces these and touches nothing else."""
@@ -48,6 +53,22 @@ class OutputFolder:
         logger.info("%s writes to %s", job, folder.root)
         return folder
 
+    @classmethod
+    def resuming(
+        cls, spark: SparkSession, root: str | None, job: str, rules: LogRules | None = None
+    ) -> OutputFolder:
+        """Like :meth:`at`, for a job that carries on from the state of its earlier runs.
+
+        State that another job built, or the same one under another cutoff or other rules, would
+        silently give wrong results, so such a folder is refused.
+        """
+        folder = cls.at(spark, root, job)
+        owner = f"{job}-{_digest(rules)}"
+        if set(files.list_names(spark, folder.path("_owner"))) - {owner}:
+            raise ValueError(f"{folder.root} holds the state of another job or of other rules.")
+        files.make_folder(spark, folder.path(f"_owner/{owner}"))
+        return folder
+
     def path(self, name: str) -> str:
         """Where the output ``name`` lies."""
         return f"{self.root}/{name}"
@@ -59,8 +80,7 @@ class OutputFolder:
 
         A stage is reused only if it was finished, and with equal values in ``depends_on``.
         """
-        digest = hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]
-        suffix = f"-{digest}" if depends_on else ""
+        suffix = f"-{_digest(depends_on)}" if depends_on else ""
         stage = OutputFolder(self.spark, self.path(f"stages/{name}{suffix}"))
         if files.is_complete(self.spark, stage.root):
             logger.info("reusing the finished stage %s", stage.root)

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.stage.maxConsecutiveAttempts", "25")
         .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nextclick.config import LogRules
 from nextclick.operators.events import parse_events
 from nextclick.operators.feature_store import FeatureStore
 from nextclick.plans import live, live_sql, profiling, users, users_sql
@@ -64,6 +65,14 @@ def test_a_stream_ends_up_equal_to_one_batch(spark, messy_dir, tmp_path, name):
     assert_equals_sql(arrive_and_run(2), messy_dir, getattr(live_sql, name.upper()))
 
 
+def test_state_is_not_carried_on_under_other_rules_or_by_another_job(spark, worked_dir, tmp_path):
+    live.stream_user_features(spark, worked_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="other rules"):
+        live.stream_user_features(spark, worked_dir, str(tmp_path), LogRules(cutoff=20200410))
+    with pytest.raises(ValueError, match="another job"):
+        users.refresh_user_features(spark, worked_dir, str(tmp_path))
+
+
 def test_a_running_stream_follows_new_files(spark, tmp_path):
     def arrive(name, product, times):
         rows = [click("u", 20200401, product)] * times
