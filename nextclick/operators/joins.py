@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextclick.scratch import materialize
+from nextclick.functions.arrays import array_literal
 
 BROADCAST_BYTES_SETTING = "spark.nextclick.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key is busy if it holds this share of the rows, so at most 1,000 keys are.
-BUSY_SHARE = 0.001
+# A key is busy if it holds more than one in so many rows, so there are fewer busy keys than this.
+BUSY_KEYS = 1000
 
 _ROW_OVERHEAD_BYTES = 48
 _MIN_TASK_ROWS = 30_000
@@ -28,35 +30,63 @@ class Size(NamedTuple):
     fits_broadcast: bool
 
 
+_measured: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most uncompressed bytes that may be copied to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def measure(table: DataFrame) -> Size:
-    """Count a table and compare its uncompressed size with the broadcast limit."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return Size(rows, (n_bytes or 0) <= int(limit))
+    """Count a table, once, and compare its uncompressed size with the broadcast limit."""
+    if table not in _measured:
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+        _measured[table] = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    rows, n_bytes = _measured[table]
+    return Size(rows, n_bytes <= broadcast_limit(table.sparkSession))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner or left join to a table with one row per key, however skewed ``rows`` are.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a table with few rows per key, however skewed ``rows`` are.
 
-    A small lookup is broadcast. Of a large one, only the entries of the busy keys are, so the
-    rows of those keys stay where they are and only the evenly spread rest is shuffled. A stream's
-    busy keys can't be known in advance, so each of its batches is shuffled whole.
+    A small lookup is broadcast. A large one is joined in one shuffle, in which each busy key is
+    salted into as many parts as its share of the rows calls for. A stream's busy keys can't be
+    known in advance, so it should be reduced first or joined batch by batch.
 
-    Both inputs are read several times and should be stored tables or cheap projections of them.
+    The lookup and the keys of ``rows`` are read twice, and should be cheap to compute.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if measure(lookup).fits_broadcast:
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        return rows.join(lookup.hint("merge"), key, how)
-
-    frequent = rows.freqItems([key], BUSY_SHARE).toDF("keys")
-    busy = F.broadcast(materialize(frequent.select(F.explode("keys").alias("_busy")), "busy-keys"))
-    is_busy = F.col(key).eqNullSafe(F.col("_busy"))
-    busy_entries = F.broadcast(lookup.join(busy, is_busy, "left_semi"))
-    in_place = rows.join(busy, is_busy, "left_semi").join(busy_entries, key, how)
-    shuffled = rows.join(busy, is_busy, "left_anti").join(lookup.hint("merge"), key, how)
-    return in_place.unionByName(shuffled)
+        return rows.join(lookup.hint("merge"), keys, how)
+
+    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    busy = F.broadcast(_busy_keys(rows.select(digest.alias("digest"))))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    salted = rows.join(busy, digest == F.col("_busy"), "left").withColumn(
+        "_salt", F.spark_partition_id() % n_parts
+    )
+    copied = lookup.join(busy, digest == F.col("_busy"), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_parts - 1))
+    )
+    salted, copied = salted.drop(*busy.columns), copied.drop(*busy.columns)
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _busy_keys(digests: DataFrame) -> DataFrame:
+    """The digest of each ``_busy`` key, and the number of ``_parts`` that are no longer busy."""
+    n_rows, top = digests.agg(F.count("*"), F.expr(f"approx_top_k(digest, {BUSY_KEYS})")).first()
+    busy = [
+        {"_busy": digest, "_parts": math.ceil(BUSY_KEYS * count / n_rows)}
+        for digest, count in top
+        if BUSY_KEYS * count > n_rows
+    ]
+    entries = array_literal(busy, "struct<_busy: bigint, _parts: int>")
+    return digests.sparkSession.range(0, 1, 1, 1).select(F.inline(entries))
 
 
 def task_count(spark: SparkSession, n_rows: int, max_task_rows: int = _MAX_TASK_ROWS) -> int:
