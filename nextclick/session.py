@@ -1,7 +1,10 @@
-"""The Spark session that the command line uses."""
+"""The Spark session, and settings that hold only while a job needs them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -17,3 +20,16 @@ def get_session() -> SparkSession:
     if spark.conf.get(_STATE_STORE_SETTING, None) is None:
         spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session's owner hasn't chosen, and undo that after."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
