@@ -7,16 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextclick.arrow_steps import Columns, map_batches
+from nextclick.llm.documents import id_and_text
 from nextclick.llm.lattice import PieceLattice
-from nextclick.llm.tasks import Columns, id_and_text, map_batches, store_result
+from nextclick.llm.tasks import store_result
 from nextclick.llm.token_tables import distinct_tokens, sum_per_text
 from nextclick.llm.vocabularies import SentencePieceVocabulary, vocabulary_path
-from nextclick.llm.words import Words, split_words
+from nextclick.llm.words import lower_words
 from nextclick.scratch import materialize
 
 # The vocabulary's own scores weigh as much as this many pieces of training text.
@@ -54,13 +55,9 @@ def score_documents(
     return store_result(spark, "scores", lambda: _score(texts, lattice, adaptation_steps))
 
 
-def _lower_words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts))
-
-
 def _score(texts: DataFrame, lattice: Broadcast, adaptation_steps: int) -> DataFrame:
     # Words of equal length share one recursion, so they are stored side by side.
-    words = distinct_tokens(texts, _lower_words, "trains").sortWithinPartitions(F.length("token"))
+    words = distinct_tokens(texts, lower_words, "trains").sortWithinPartitions(F.length("token"))
     words = materialize(words, "words")
     training_words = words.where(F.col("flagged") > 0)
     n_ends = texts.where("trains").count()
@@ -73,7 +70,7 @@ def _score(texts: DataFrame, lattice: Broadcast, adaptation_steps: int) -> DataF
     table = materialize(_with_log10_marginals(words, lattice, weights), "word-scores").withColumns(
         {"known": (F.col("flagged") > 0).cast("int"), "log_count": F.log10(F.col("flagged") + 1)}
     )
-    sums = sum_per_text(texts, _lower_words, table, ["known", "log_count", "marginal"])
+    sums = sum_per_text(texts, lower_words, table, ["known", "log_count", "marginal"])
     n_tokens = F.col("n_parts") + 1
     log_total = math.log10(n_words + n_ends + n_distinct + min(n_ends, 1) + 1)
     score = F.col("marginal") + float(weights[-1]) / math.log(10)

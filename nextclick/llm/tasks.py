@@ -1,64 +1,30 @@
-"""Running NumPy and Arrow steps inside Spark tasks, and storing what lies between the steps."""
+"""Feeding texts to steps inside Spark tasks, and storing what lies between the steps."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
-from importlib import resources
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from nextclick.arrow_steps import Columns, map_batches
 from nextclick.operators.joins import measure
-from nextclick.scratch import new_folder, scratch_scope, shared_folder
-from nextclick.sources import files
-
-Columns = Mapping[str, Any]
+from nextclick.scratch import new_folder, scratch_scope
+from nextclick.session import default_settings
 
 # A step sees about this much text at a time, which bounds the memory of its arrays.
 CHUNK_BYTES = 3 * 1024 * 1024
+CHUNK_ROWS = 4096
 
-
-def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text`` with null read as empty, and ``more``. Other columns are left behind."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text, *more)
-
-
-def unpack(packed: DataFrame, *added: str) -> DataFrame:
-    """The fields of the struct ``row``, then the columns ``added``, which replace their namesakes.
-
-    An operator that passes its caller's columns through keeps them in that struct meanwhile, where
-    they can't clash with its own.
-    """
-    names = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
-    return packed.select(*[F.col("row")[name].alias(name) for name in names], *added)
-
-
-def map_batches(
-    rows: DataFrame,
-    step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Run ``step`` over the Arrow batches of each partition. It yields columns by name."""
-    _ship_library(rows.sparkSession.sparkContext)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        pa.default_memory_pool().release_unused()
-
-    return rows.mapInArrow(run, schema)
+# Every step of an operator ends in a stored table, so its shuffle files can go at once. Texts are
+# large, so they are handed to Python in batches of few bytes.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES),
+}
 
 
 def map_texts(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -67,21 +33,15 @@ def map_texts(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into non-empty chunks by the size of their ``text``, which is never null."""
+    """Cut batches into chunks of 1 to ``CHUNK_ROWS`` rows by the size of their non-null text."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
+        sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES // CHUNK_ROWS)
         chunk_numbers = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
         _, firsts, counts = np.unique(chunk_numbers, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
             yield batch.slice(first, count)
 
 
-def transpose(rows: Iterable[tuple], *names: str) -> Columns:
-    """Turn tuples into named columns."""
-    columns = list(zip(*rows)) or [()] * len(names)
-    return dict(zip(names, map(list, columns), strict=True))
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows it, else for a shuffle."""
     return F.broadcast(table) if measure(table).fits_broadcast else table.hint("merge")
@@ -90,30 +50,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def store_result(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns in the shared folder, and remove the tables made on the way."""
     path = new_folder(spark, purpose)
-    with scratch_scope(spark):
+    with scratch_scope(spark), default_settings(spark, _STEP_SETTINGS):
         rows = build()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Let the tasks import this library even where it isn't installed."""
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        pending = [("nextclick", resources.files("nextclick"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    spark = SparkSession.active()
-    path = f"{shared_folder(spark)}/nextclick-{context.applicationId}/nextclick-tasks.zip"
-    system, location = files.locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(bytearray(packed.getvalue()))
-    finally:
-        stream.close()
-    context.addPyFile(system.makeQualified(location).toUri().toString())

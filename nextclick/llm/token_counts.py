@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.llm.tasks import Columns, id_and_text, map_batches, store_result
+from nextclick.arrow_steps import Columns, map_batches
+from nextclick.llm.documents import id_and_text
+from nextclick.llm.tasks import store_result
 from nextclick.llm.token_tables import distinct_tokens, sum_per_text
 from nextclick.llm.vocabularies import SharedVocabulary
 from nextclick.llm.words import Words

@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.llm.tasks import Columns, map_texts
+from nextclick.arrow_steps import Columns
+from nextclick.llm.tasks import map_texts
 from nextclick.llm.words import Words, list_array
-from nextclick.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
+from nextclick.operators.joins import broadcast_limit
 from nextclick.scratch import materialize
 
 Splitter = Callable[[pa.Array], Words]
@@ -90,7 +91,7 @@ def sum_per_text(
 
 def _most_frequent(table: DataFrame, values: Sequence[str]) -> pa.Table:
     """The entries of the highest frequency classes that together fit the broadcast limit."""
-    room = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    room = broadcast_limit(table.sparkSession)
     short = table.where(F.length("token") <= _LONGEST_BROADCAST_TOKEN)
     level = F.floor(8 * F.log2("occurrences"))
     sizes = short.groupBy(level).agg(F.sum(F.length("token") + _ENTRY_OVERHEAD_BYTES)).collect()

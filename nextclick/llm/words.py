@@ -8,6 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 
@@ -115,6 +116,11 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NON_SPACE) -> Words:
     return Words(data, text_bounds, starts, np.flatnonzero(inside & ~continues[1:]) + 1)
 
 
+def lower_words(texts: pa.Array, word_bytes: np.ndarray = NON_SPACE) -> Words:
+    """Like :func:`split_words`, with A-Z in lower case. No word moves."""
+    return split_words(pc.ascii_lower(texts), word_bytes)
+
+
 def is_character_start(data: np.ndarray) -> np.ndarray:
     """Which UTF-8 bytes begin a code point."""
     return data & 0xC0 != 0x80
@@ -158,6 +164,12 @@ def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), values)
 
 
+def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of lists of numbers in one array, and each list's length. Null is empty."""
+    counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.list_flatten(lists).to_numpy(), counts
+
+
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Unite half-open spans that overlap or touch, and sort them."""
     merged: list[tuple[int, int]] = []
