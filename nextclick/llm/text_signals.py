@@ -17,6 +17,36 @@ REPEAT_WINDOW_WORDS = 8
 # Characters that are common in markup and spam, but rare in prose.
 SYMBOLS = b"#*$%&|<>"
 
+# The first code point of each stretch of Unicode, and the script that its letters belong to.
+SCRIPT_STARTS = {
+    0x0041: "latin",
+    0x0370: "greek",
+    0x0400: "cyrillic",
+    0x0530: "armenian",
+    0x0590: "hebrew",
+    0x0600: "arabic",
+    0x0900: "indic",
+    0x0E00: "southeast_asian",
+    0x10A0: "georgian",
+    0x1100: "other",
+    0x1E00: "latin",
+    0x1F00: "greek",
+    0x2000: "other",
+    0x3040: "kana",
+    0x3100: "han",
+    0xA000: "other",
+    0xAC00: "hangul",
+    0xD800: "other",
+}
+
+
+def language_or_script(languages: pa.Array, texts: pa.Array) -> list[str]:
+    """Each text's language, or where that is null, the script of most of its characters."""
+    return [
+        _main_script(texts[row].as_py()) if language is None else language
+        for row, language in enumerate(languages.to_pylist())
+    ]
+
 
 def surface_signals(texts: pa.Array) -> dict[str, np.ndarray]:
     """Counts that need no vocabulary: words, their characters, symbols and repetitions."""
@@ -55,6 +85,12 @@ def token_signals(texts: pa.Array, vocabulary: Vocabulary) -> dict[str, np.ndarr
     }
 
 
+def _main_script(text: str) -> str:
+    code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    stretches = np.searchsorted(list(SCRIPT_STARTS), code_points, "right")
+    return list(SCRIPT_STARTS.values())[np.bincount(stretches, minlength=2)[1:].argmax()]
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
