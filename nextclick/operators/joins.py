@@ -52,18 +52,26 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join to a table with few rows per key, however skewed ``rows`` are.
 
-    A small lookup is broadcast. A large one is joined in one shuffle, in which each busy key is
-    salted into as many parts as its share of the rows calls for. A stream's busy keys can't be
-    known in advance, so it should be reduced first or joined batch by batch.
+    A small lookup is broadcast, and a large one goes through :func:`salted_join`. A stream's busy
+    keys can't be known in advance, so it should be reduced first or joined batch by batch.
 
-    The lookup and the keys of ``rows`` are read twice, and should be cheap to compute.
+    The lookup is read twice, and should be cheap to compute.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if measure(lookup).fits_broadcast:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup.hint("merge"), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """One shuffled join in which each busy key is split into as many parts as its share calls for.
+
+    The keys of ``rows`` are read once before, to find the busy ones.
+    """
     digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
     busy = F.broadcast(_busy_keys(rows.select(digest.alias("digest"))))
     n_parts = F.coalesce("_parts", F.lit(1))
