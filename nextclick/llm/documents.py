@@ -40,7 +40,7 @@ def whole_row() -> Column:
 
 
 def unpack(packed: DataFrame, *added: str) -> DataFrame:
-    """The fields of the struct ``row``, then the columns ``added``, which replace their namesakes."""
+    """The fields of the struct ``row``, then the columns ``added``, which replace any namesake."""
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
     return packed.select(*[F.col("row")[name].alias(name) for name in names], *added)
 

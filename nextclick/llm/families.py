@@ -136,8 +136,8 @@ def _families(run: list[_Set], threshold: Fraction) -> Iterator[tuple]:
         members, flips = zip(*[(one, flips) for one, flips in compared if len(flips) < one.size])
         run = [one for one, flips in compared if len(flips) >= one.size]
         _, nodes, sizes, copies, shared = zip(*members)
-        differences = np.concatenate(flips), [len(own) for own in flips]
-        yield nodes, sizes, copies, pivot, *differences, *_entries(np.array(sizes), shared, threshold)
+        entries = _entries(np.array(sizes), shared, threshold)
+        yield nodes, sizes, copies, pivot, np.concatenate(flips), list(map(len, flips)), *entries
 
 
 def _entries(sizes: np.ndarray, shared: tuple[np.ndarray, ...], threshold: Fraction) -> tuple:

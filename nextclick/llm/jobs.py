@@ -79,8 +79,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that stand in the benchmark, and fingerprint the items hit."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).select(
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -40,7 +40,8 @@ WITH words AS (
     SELECT DISTINCT least(len(w), 10) AS width FROM words WHERE is_item AND len(w) > 0
 ), windows AS (
     SELECT is_item, id, width, unnest(range(1, len(w) - width + 2)) AS place,
-        unnest([array_to_string(w[i:i + width - 1], ' ') FOR i IN range(1, len(w) - width + 2)]) AS s
+        unnest([array_to_string(w[i:i + width - 1], ' ')
+                FOR i IN range(1, len(w) - width + 2)]) AS s
     FROM words JOIN widths ON NOT is_item OR width = least(len(w), 10)
 ), hits AS (
     SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.place, d.place + d.width)) AS word

@@ -127,7 +127,8 @@ _NAMED = {
 _QUOTED = {
     "copyright": r"\bcopyright (?:c |copyright )*\d{4}",
     "all-rights": r"\ball rights reserved\b",
-    "public-domain": r"(?<!not )\b(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    "public-domain": r"(?<!not )\b(?:released|placed|dedicated|is) (?:in|into|to) the "
+    r"public domain",
     "unencumbered": r"free and unencumbered software released into the public domain",
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"copyright notice and this permission notice .{0,40}shall be included in all",

@@ -45,6 +45,7 @@ def scan_licences(documents: DataFrame, book: RuleBook = STANDARD_RULES) -> Data
     its own, whatever its id, and a repeated notice counts once. Further columns pass through
     unless they have the name of an added one. No rows give no rows.
     """
+
     def identify(sentence: Column) -> Column:
         return F.struct(sentence.alias("sentence"), _identifiers(sentence, book).alias("ids"))
 
@@ -105,7 +106,7 @@ def _matched_rules(ids: Column, book: RuleBook) -> Column:
             }
             for number, rule in enumerate(book.rules)
         ],
-        "struct<licence: string, strictness: int, fallback: boolean, sequence: string, mark: string>",
+        "struct<licence string, strictness int, fallback boolean, sequence string, mark string>",
     )
     matched = F.aggregate(
         rules,

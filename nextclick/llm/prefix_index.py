@@ -22,7 +22,7 @@ _PAIRS_AT_ONCE = 200_000
 
 
 class Entry(NamedTuple):
-    """A family in a shingle's list. The later the shingle stands in its sets, the less ``reach``."""
+    """A family in a shingle's list. The later the shingle's position, the less ``reach``."""
 
     size: int
     reach: int

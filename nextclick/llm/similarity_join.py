@@ -129,7 +129,8 @@ def _verify(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[
             overlaps = left.overlaps(right)
             unions = np.add.outer(left.sizes, right.sizes) - overlaps
             is_linked = threshold.denominator * overlaps >= threshold.numerator * unions
-            a, b = np.nonzero(np.triu(is_linked, 1) if left.nodes[0] == right.nodes[0] else is_linked)
+            is_one_family = left.nodes[0] == right.nodes[0]
+            a, b = np.nonzero(np.triu(is_linked, 1) if is_one_family else is_linked)
             found.append(np.stack([left.nodes[a], right.nodes[b], right.copies[b], left.copies[a]]))
             n_found += len(a)
             if n_found + len(found) > _LINKS_AT_ONCE:
