@@ -98,7 +98,8 @@ def drop_low_quality(
     documents: DataFrame, rules: QualityRules = DEFAULT_QUALITY, vocabulary_file: str | None = None
 ) -> DataFrame:
     """The documents that :func:`judge_quality` keeps. Rows equal in id and text go together."""
-    return without_rows(documents, judge_quality(documents, rules, vocabulary_file).where("NOT kept"))
+    rejected = judge_quality(documents, rules, vocabulary_file).where("NOT kept")
+    return without_rows(documents, rejected)
 
 
 def measure_texts(documents: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -135,17 +136,22 @@ def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> Dat
     """Per group of ``PEERS``, the lower and upper quartile of each measure.
 
     Every distinct text that passes the base rules counts once, so copies can't drag a band along.
-    Quartiles are exact to three decimals, which bounds the histograms that tasks add up.
+    Quartiles come from histograms with three decimals, whose size doesn't grow with the corpus.
     """
-    quartiles = [
-        F.percentile(F.round(name, 3), [0.25, 0.75]).alias(f"{name}_quartiles") for name in MEASURES
-    ]
+    quartiles = F.percentile("value", [0.25, 0.75], F.col("count")).alias("quartiles")
     return (
         measured.where(~F.greatest(*_base_faults(rules).values()))
         .select("text_hash", *PEERS, *MEASURES)
         .distinct()
+        .unpivot(list(PEERS), list(MEASURES), "measure", "value")
+        .groupBy(*PEERS, "measure", F.round("value", 3).alias("value"))
+        .count()
+        .groupBy(*PEERS, "measure")
+        .agg(quartiles)
         .groupBy(*PEERS)
-        .agg(F.count("*").alias("n_peers"), *quartiles)
+        .pivot("measure", list(MEASURES))
+        .agg(F.first("quartiles"))
+        .toDF(*PEERS, *[f"{name}_quartiles" for name in MEASURES])
     )
 
 
