@@ -72,11 +72,24 @@ def _extend(text: Sequence[int], source: Sequence[int], edit_cost: float) -> str
         score = len(script) - edits - edit_cost * edits
         if score > best_score:
             best_score, best_edits, best = score, edits, script
-        elif edits - best_edits >= FRUITLESS_EDITS:
+        if edits - best_edits >= FRUITLESS_EDITS:
+            break
+        if edits == 0 and not _may_gain(text[len(best) :], source[len(best) :], edit_cost):
             break
     return best
 
 
+def _may_gain(text: Sequence[int], source: Sequence[int], edit_cost: float) -> bool:
+    """Edits pay off only if one is soon followed by more equal words than it costs."""
+    run = int(edit_cost) + 1
+    horizon = FRUITLESS_EDITS * run
+
+    def runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*[words[shift : shift + horizon] for shift in range(run)])
+
+    return not set(runs(text)).isdisjoint(runs(source))
+
+
 def _waves(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, tuple[int, str]]]:
     """For 0, 1, 2, ... edits, how far into the text each diagonal gets, and by which script."""
     n_text, n_source = len(text), len(source)

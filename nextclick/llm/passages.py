@@ -18,7 +18,7 @@ from nextclick.llm.chaining import close_chains
 from nextclick.llm.documents import ROW_KEY, cut_spans, keyed_texts
 from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result
 from nextclick.llm.words import Words, lower_words, ranges, window_hashes
-from nextclick.operators.joins import join_lookup
+from nextclick.operators.joins import salted_join
 from nextclick.scratch import materialize
 
 _SOURCE_KEY = ("source_doc_id", "source_hash")
@@ -59,7 +59,9 @@ class PassageRules:
 DEFAULT_PASSAGES = PassageRules()
 
 
-def find_repeated_passages(documents: DataFrame, rules: PassageRules = DEFAULT_PASSAGES) -> DataFrame:
+def find_repeated_passages(
+    documents: DataFrame, rules: PassageRules = DEFAULT_PASSAGES
+) -> DataFrame:
     """One row per passage of a document that repeats one of a document with a lower id.
 
     Each seed is joined to its first occurrence in the corpus, so a passage in n documents gives
@@ -79,8 +81,8 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = DEFAULT_P
 
     def build() -> DataFrame:
         chains = store_result(texts.sparkSession, "chains", lambda: _chains(texts, rules))
-        per_document = materialize(_with_source_words(chains, texts, rules), "alignments")
-        work = texts.join(broadcast_if_small(per_document), list(ROW_KEY))
+        per_document = _with_source_words(chains, texts, rules).hint("merge")
+        work = _named_in(chains.select(*ROW_KEY), texts).join(per_document, list(ROW_KEY))
         fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
         found = map_texts(work, partial(_passages, rules), ", ".join(fields)).distinct()
         return found.withColumn("identity", F.expr("n_equal / (n_equal + n_edits)"))
@@ -115,12 +117,12 @@ def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
         F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_id")
     )
     shared = materialize(holders.where("source_doc_id < last_id").drop("last_id"), "shared-seeds")
-    sightings = materialize(join_lookup(seeds, shared, "seed"), "sightings")
+    sightings = materialize(salted_join(seeds, shared, ["seed"]), "sightings")
     origin = F.struct(F.col("text_hash").alias("source_hash"), F.col("place").alias("source_place"))
-    origins = sightings.where("doc_id = source_doc_id").groupBy("seed").agg(F.min(origin).alias("o"))
-    origins = materialize(origins.select("seed", "o.*"), "origins")
+    in_source = sightings.where("doc_id = source_doc_id")
+    origins = in_source.groupBy("seed").agg(F.min(origin).alias("first")).select("seed", "first.*")
     matches = (
-        join_lookup(sightings.where("doc_id > source_doc_id"), origins, "seed")
+        salted_join(sightings.where("doc_id > source_doc_id"), origins, ["seed"])
         .groupBy(*_PAIR)
         .agg(F.collect_set(F.array("place", "source_place")).alias("anchors"))
     )
@@ -128,10 +130,11 @@ def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             pairs = zip(*(batch[name].to_pylist() for name in _PAIR))
+            matched = (_anchors(own.values.flatten()).tolist() for own in batch["anchors"])
             rows = (
                 (*pair, np.ravel(found))
-                for pair, anchors in zip(pairs, batch["anchors"])
-                for found in close_chains(_anchors(anchors.values.flatten()).tolist(), rules.max_gap)
+                for pair, anchors in zip(pairs, matched)
+                for found in close_chains(anchors, rules.max_gap)
             )
             yield transpose(rows, *_PAIR, "anchors")
 
@@ -144,6 +147,11 @@ def _anchors(places: pa.Array) -> np.ndarray:
     return places.to_numpy().reshape(-1, 2)
 
 
+def _named_in(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = materialize(keys.distinct().toDF(*ROW_KEY), "wanted")
+    return texts.join(broadcast_if_small(wanted), list(ROW_KEY), "left_semi")
+
+
 def _word_codes(words: Words) -> list[np.ndarray]:
     return np.split(words.hashes().astype(_CODE), words.bounds[1:-1])
 
@@ -158,8 +166,7 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, rules: PassageRules)
         codes = [own.tobytes() for own in _word_codes(lower_words(chunk["text"]))]
         return dict(zip(_SOURCE_KEY, chunk.select(ROW_KEY).columns), codes=codes)
 
-    wanted = materialize(chains.select(*_SOURCE_KEY).distinct().toDF(*ROW_KEY), "sources")
-    sources = texts.join(broadcast_if_small(wanted), list(ROW_KEY), "left_semi")
+    sources = _named_in(chains.select(*_SOURCE_KEY), texts)
     sources = map_texts(sources, encode, "source_doc_id bigint, source_hash bigint, codes binary")
     sources = materialize(sources.dropDuplicates(list(_SOURCE_KEY)), "source-words")
 
@@ -167,7 +174,7 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, rules: PassageRules)
     end = (F.element_at("anchors", -1) + rules.seed_words + rules.max_gap).cast("int")
     codes = F.substring("codes", _CODE.itemsize * first + 1, _CODE.itemsize * (end - first))
     chain = F.struct("source_doc_id", "anchors", first.alias("first"), codes.alias("codes"))
-    with_codes = join_lookup(chains, sources, _SOURCE_KEY).select(*ROW_KEY, chain.alias("chain"))
+    with_codes = salted_join(chains, sources, _SOURCE_KEY).select(*ROW_KEY, chain.alias("chain"))
     return with_codes.groupBy(*ROW_KEY).agg(F.collect_list("chain").alias("chains"))
 
 
@@ -187,7 +194,8 @@ def _passages(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
                 outermost.append((stretch, source))
         spans = words.character_spans(row, [stretch[:2] for stretch, _ in outermost])
         key = [chunk[name][row].as_py() for name in ROW_KEY]
-        rows += [(*key, source, *span, *stretch) for (stretch, source), span in zip(outermost, spans)]
+        for (stretch, source), span in zip(outermost, spans):
+            rows.append((*key, source, *span, *stretch))
     return transpose(rows, *_IDS, *_PLACES)
 
 
