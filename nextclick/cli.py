@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from nextclick.config import DEFAULT_RULES, LogRules
-from nextclick.models.boosting import BoostingSettings
+from nextclick.models.settings import BoostingSettings
 from nextclick.plans.recommending import recommend_from_folders, recommend_from_logs
 from nextclick.plans.registry import all_jobs
 from nextclick.scratch import scratch_scope

@@ -1,53 +1,24 @@
-"""One model per fold of users, each trained without its fold."""
+"""One Spark ML classifier per fold of users, each trained without its fold."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, PredictionModel
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextclick.config import N_FOLDS
-from nextclick.sources import files
-from nextclick.sources.output import OutputFolder
-
-Result = TypeVar("Result")
 
 # Tree learners cache their examples densely. Folds train side by side only while all their
 # examples together stay under this number per core.
 CACHED_EXAMPLES_PER_CORE = 300_000
 
 
-def default_leaf_size(n_examples: int) -> int:
-    """A fifth of the square root, so that more data gives both more leaves and surer ones."""
-    return math.ceil(math.sqrt(n_examples) / 5)
-
-
-def as_probability(estimate: Column) -> Column:
-    """A regression estimate of a 0/1 target, moved between 0 and 1 where it overshoots."""
-    return F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
-
-
-def _for_each_fold(
-    spark: SparkSession, work: Callable[[int], Result], n_folds: int, at_once: int
-) -> tuple[Result, ...]:
-    """Submit each fold's Spark jobs from its own thread, under the caller's job group."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [
-            pool.submit(inheritable_thread_target(spark)(work), fold) for fold in range(n_folds)
-        ]
-        return tuple(future.result() for future in running)
-
-
 @dataclass(frozen=True)
 class FoldModels:
     """The models in fold order. One that had no examples to learn from is ``None``.
@@ -55,33 +26,33 @@ class FoldModels:
     Such a model holds all classes equally likely.
     """
 
-    models: tuple[PredictionModel | None, ...]
+    models: tuple[ProbabilisticClassificationModel | None, ...]
     n_classes: int
 
     @classmethod
     def fit(
         cls,
-        estimator_for: Callable[[int], Estimator],
+        estimator: ProbabilisticClassifier,
         examples: DataFrame,
         n_classes: int = 2,
         n_folds: int = N_FOLDS,
     ) -> FoldModels:
-        """Train on examples with a ``fold``; ``estimator_for`` is told each model's number of them.
-
-        Any Spark ML classifier that gives probabilities will do, or a regressor of a 0/1 target.
-        """
+        """Train on examples with a ``fold``. Any classifier that gives probabilities will do."""
         spark = examples.sparkSession
         fold_sizes = dict(examples.groupBy("fold").count().collect())
         n_examples = sum(fold_sizes.values())
         room = spark.sparkContext.defaultParallelism * CACHED_EXAMPLES_PER_CORE
-        at_once = max(1, min(n_folds, room // max(n_examples, 1)))
 
-        def fit_without(fold: int) -> PredictionModel | None:
-            n_others = n_examples - fold_sizes.get(fold, 0)
+        def fit_without(fold: int) -> ProbabilisticClassificationModel | None:
             others = examples.where(F.col("fold") != fold)
-            return estimator_for(n_others).fit(others) if n_others else None
+            return estimator.copy().fit(others) if n_examples > fold_sizes.get(fold, 0) else None
 
-        return cls(_for_each_fold(spark, fit_without, n_folds, at_once), n_classes)
+        with ThreadPoolExecutor(max(1, min(n_folds, room // max(n_examples, 1)))) as pool:
+            running = [
+                pool.submit(inheritable_thread_target(spark)(fit_without), fold)
+                for fold in range(n_folds)
+            ]
+            return cls(tuple(future.result() for future in running), n_classes)
 
     def out_of_fold(self, examples: DataFrame) -> DataFrame:
         """Add ``probs``, the class probabilities from the model that never saw the row's fold."""
@@ -103,35 +74,7 @@ class FoldModels:
         if model is None:
             uniform = F.array_repeat(F.lit(1 / self.n_classes), self.n_classes)
             return examples.withColumn(name, uniform)
-        if isinstance(model, ProbabilisticClassificationModel):
-            # A classifier's vector ends at the highest class that it saw.
-            seen = vector_to_array(F.col(model.getProbabilityCol()))
-            probs = F.concat(seen, F.array_repeat(F.lit(0.0), self.n_classes - model.numClasses))
-        else:
-            positive = as_probability(F.col(model.getPredictionCol()))
-            probs = F.array(1 - positive, positive)
+        # A classifier's vector ends at the highest class that it saw.
+        seen = vector_to_array(F.col(model.getProbabilityCol()))
+        probs = F.concat(seen, F.array_repeat(F.lit(0.0), self.n_classes - model.numClasses))
         return model.transform(examples).select(*examples.columns, probs.alias(name))
-
-    def save(self, folder: OutputFolder) -> None:
-        """Write the models in Spark ML's own format."""
-        trained = [model is not None for model in self.models]
-
-        def save_model(fold: int) -> None:
-            if trained[fold]:
-                folder.write_model(f"models/fold-{fold}", self.models[fold])
-
-        _for_each_fold(folder.spark, save_model, len(trained), len(trained))
-        summary = {"n_classes": self.n_classes, "trained": trained}
-        files.write_json(folder.spark, folder.path("models/folds.json"), summary)
-
-    @classmethod
-    def load(cls, folder: OutputFolder) -> FoldModels:
-        """Read models that :meth:`save` wrote."""
-        summary = files.read_json(folder.spark, folder.path("models/folds.json"))
-        trained = summary["trained"]
-
-        def load_model(fold: int) -> PredictionModel | None:
-            return folder.read_model(f"models/fold-{fold}") if trained[fold] else None
-
-        models = _for_each_fold(folder.spark, load_model, len(trained), len(trained))
-        return cls(models, summary["n_classes"])

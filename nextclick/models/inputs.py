@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.functions.vectors import indicator_vector, sized, sparse_vector
+from nextclick.functions.vectors import sized, sparse_vector
+from nextclick.models.fitting import Layout
 from nextclick.operators import encoding
+from nextclick.operators.class_vectors import class_list
 from nextclick.operators.features import FeatureMatrix
+from nextclick.operators.joins import measure
 from nextclick.operators.labels import build_catalog, label_sets
-from nextclick.operators.pairs import candidate_pairs, with_folds, with_target
+from nextclick.operators.pairs import candidate_pairs, with_folds
 from nextclick.scratch import materialize
 from nextclick.sources.output import OutputFolder
 
 USER_VECTOR = "user_vector"
-CANDIDATE_VECTOR = "candidate_vector"
-CANDIDATE_NUMBER = "product_index"
-
-# The two ways to tell a model which product a pair is about.
-WITH_CANDIDATE_INDICATORS = (USER_VECTOR, CANDIDATE_VECTOR)
-WITH_CANDIDATE_NUMBER = (USER_VECTOR, CANDIDATE_NUMBER)
 
 
 @dataclass(frozen=True)
@@ -37,12 +32,12 @@ class FeatureSpace:
     @cached_property
     def n_features(self) -> int:
         """The number of kept user features."""
-        return self.dictionary.count()
+        return measure(self.dictionary).rows
 
     @cached_property
-    def n_products(self) -> int:
-        """The number of catalog products."""
-        return self.catalog.count()
+    def layout(self) -> Layout:
+        """The kept features and one indicator per catalog product, as a click model's inputs."""
+        return Layout(self.n_features, class_list(self.catalog, "product_index"))
 
     def save(self, folder: OutputFolder) -> None:
         """Write the dictionary and the catalog as tables."""
@@ -54,9 +49,9 @@ class FeatureSpace:
         """Read a space that :meth:`save` wrote."""
         return cls(folder.read_table("feature_dictionary"), folder.read_table("catalog"))
 
-    def encode(self, cells: DataFrame) -> DataFrame:
-        """One row per user with the ``feature_indices`` and ``feature_values`` of kept cells."""
-        return encoding.sparse_rows(encoding.index_cells(cells, self.dictionary))
+    def encode(self, matrix: FeatureMatrix) -> DataFrame:
+        """Every user with the ``feature_indices`` and ``feature_values`` of their kept cells."""
+        return encoding.sparse_rows(encoding.index_cells(matrix.cells, self.dictionary), matrix.users)
 
     def sparse_pairs(self, users: DataFrame) -> DataFrame:
         """Encoded users with each product, whose indicator is appended to their feature lists."""
@@ -74,37 +69,6 @@ class FeatureSpace:
         named = users.select("*", sized(vector, USER_VECTOR, self.n_features))
         return named.drop("feature_indices", "feature_values")
 
-    def vector_pairs(self, users: DataFrame) -> DataFrame:
-        """Encoded users with each product, ready for :func:`assemble`, and ``buy`` if labelled.
-
-        Each user's and each product's vector is built once, before they are paired.
-        """
-        one_hot = indicator_vector(self.n_products, F.array("product_index"))
-        candidates = self.catalog.select("*", sized(one_hot, CANDIDATE_VECTOR, self.n_products))
-        pairs = candidate_pairs(self.with_user_vector(users), candidates)
-        return with_target(pairs) if "label" in users.columns else pairs
-
-    def input_names(self, inputs: Sequence[str]) -> DataFrame:
-        """The ``feature`` name at each ``position`` of the vector assembled from ``inputs``."""
-        blocks, start = [], 0
-        for name in inputs:
-            if name == USER_VECTOR:
-                block, size = self.dictionary.select("feature", "feature_index"), self.n_features
-            elif name == CANDIDATE_VECTOR:
-                indicator = F.concat(F.lit("label_"), "product_id")
-                block, size = self.catalog.select(indicator, "product_index"), self.n_products
-            else:
-                block, size = self.catalog.sparkSession.range(1).select(F.lit(name), "id"), 1
-            named = block.toDF("feature", "position")
-            blocks.append(named.withColumn("position", F.col("position") + start))
-            start += size
-        return reduce(DataFrame.unionByName, blocks)
-
-
-def assemble(pairs: DataFrame, inputs: Sequence[str] = WITH_CANDIDATE_INDICATORS) -> DataFrame:
-    """Add ``features``, the given vector and number columns in one vector."""
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(pairs)
-
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -113,15 +77,16 @@ class TrainingData:
     space: FeatureSpace
     users: DataFrame
 
-    def pairs(self, inputs: Sequence[str] = WITH_CANDIDATE_INDICATORS) -> DataFrame:
-        """All training pairs with ``features``, ``buy`` and ``fold``. They are never stored."""
-        return assemble(self.space.vector_pairs(self.users), inputs)
+
+def train_labels(events: DataFrame, matrix: FeatureMatrix) -> DataFrame:
+    """``label`` of the matrix's train users who have labels in the train events."""
+    labels = label_sets(events.where(F.col("dataset") == "train"))
+    return labels.join(matrix.of("train").users, "userid", "left_semi")
 
 
 def fold_labels(events: DataFrame, matrix: FeatureMatrix) -> DataFrame:
-    """``label`` and ``fold`` of the matrix's train users who have labels in the train events."""
-    labels = label_sets(events.where(F.col("dataset") == "train"))
-    return with_folds(labels.join(matrix.of("train").users, "userid", "left_semi"))
+    """The same with each user's ``fold``."""
+    return with_folds(train_labels(events, matrix))
 
 
 def fit_space(matrix: FeatureMatrix, labelled: DataFrame) -> FeatureSpace:
@@ -137,10 +102,10 @@ def training_data(matrix: FeatureMatrix, labelled: DataFrame) -> TrainingData:
     features and products exist.
     """
     space = fit_space(matrix, labelled)
-    users = space.encode(matrix.of("train").cells).join(labelled, "userid")
+    users = space.encode(matrix.of("train")).join(labelled, "userid")
     return TrainingData(space, materialize(users, "train-users"))
 
 
 def scoring_users(matrix: FeatureMatrix, space: FeatureSpace) -> DataFrame:
     """The test users, encoded exactly like the train users."""
-    return materialize(space.encode(matrix.of("test").cells), "test-users")
+    return materialize(space.encode(matrix.of("test")), "test-users")

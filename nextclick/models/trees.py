@@ -1,55 +1,200 @@
-"""A look inside fitted boosted trees, through the table of nodes that Spark ML saves them as."""
+"""Decision trees over the pairs of some users and all products, without building the pairs.
+
+An input describes the user, the product or the pair. So a node holds some users times some
+products, and its gradients are summed per user before they meet the users' sparse features.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from nextclick.functions.arrays import array_literal
-from nextclick.scratch import new_folder
-
-# The fold whose model is explained by its splits, and how many of its inputs are listed.
-EXPLAINED_FOLD = 1
-EXPLAINED_INPUTS = 30
-
-
-def _nodes(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
-    """One row per node. Within a ``tree``, ``id`` runs depth first from left to right."""
-    path = new_folder(spark, "model")
-    model.save(path)
-    return spark.read.parquet(f"{path}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
-
-
-def with_tree_steps(model: GBTRegressionModel, pairs: DataFrame) -> DataFrame:
-    """Add ``steps``: what each tree adds to the pair's score. The plan doesn't grow with trees."""
-    leaves = _nodes(pairs.sparkSession, model).where(F.col("leftChild") < 0)
-    weights = model.treeWeights
-    leaf_steps: list[list[float]] = [[] for _ in weights]
-    for tree, _, prediction in sorted(leaves.select("tree", "id", "prediction").collect()):
-        leaf_steps[tree].append(weights[tree] * prediction)
-    steps = F.zip_with(
-        array_literal(leaf_steps, "array<double>"),
-        vector_to_array(F.col("_leaves")),
-        lambda of_tree, leaf: F.get(of_tree, leaf.cast("int")),
-    )
-    located = model.transform(pairs, {model.leafCol: "_leaves"})
-    return located.select(*pairs.columns, steps.alias("steps"))
-
-
-def most_used_inputs(
-    model: GBTRegressionModel | None, names: DataFrame, n: int = EXPLAINED_INPUTS
-) -> DataFrame:
-    """The ``n`` inputs that the model splits on most: ``feature``, ``rank`` and ``splits``."""
-    spark = names.sparkSession
-    if model is None:
-        return spark.createDataFrame([], "feature string, rank int, splits bigint")
-    splits = _nodes(spark, model).groupBy(F.col("split.featureIndex").alias("position")).count()
-    most_first = [F.desc("splits"), "feature"]
-    return (
-        names.join(splits.withColumnRenamed("count", "splits"), "position")
-        .orderBy(*most_first)
-        .limit(n)
-        .select("feature", F.row_number().over(Window.orderBy(*most_first)).alias("rank"), "splits")
-    )
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from nextclick.models.settings import BoostingSettings
+
+
+class Cells:
+    """A sparse matrix. An absent cell counts as less than any value."""
+
+    def __init__(self, counts: np.ndarray, inputs: np.ndarray, values: np.ndarray) -> None:
+        self.counts, self.inputs, self.values = counts, inputs, values
+        self.starts = np.cumsum(counts) - counts
+        self._rows = np.repeat(np.arange(len(counts)), counts)
+        order = np.argsort(inputs, kind="stable")
+        present, firsts = np.unique(inputs[order], return_index=True)
+        self.by_input = dict(zip(present.tolist(), np.split(order, firsts[1:])))
+
+    def reach(self, number: int, threshold: float) -> np.ndarray:
+        """Which rows have at least ``threshold`` for an input."""
+        reached = np.zeros(len(self.counts), bool)
+        if (cells := self.by_input.get(number)) is not None:
+            reached[self._rows[cells]] = self.values[cells] >= threshold
+        return reached
+
+
+class Node(NamedTuple):
+    """The pairs of these users and products; after a split on a pair's input, those in ``mask``."""
+
+    users: np.ndarray
+    products: np.ndarray
+    mask: np.ndarray | None = None
+
+    @property
+    def size(self) -> int:
+        """The number of pairs."""
+        whole = len(self.users) * len(self.products)
+        return whole if self.mask is None else np.count_nonzero(self.mask)
+
+    def of(self, matrix: np.ndarray) -> np.ndarray:
+        """This node's part of a matrix whose last axes are products and users."""
+        picks = (self.users, -1), (self.products, -2)
+        for kept, axis in sorted(picks, key=lambda pick: len(pick[0]) * matrix.shape[-3 - pick[1]]):
+            matrix = matrix.take(kept, axis) if len(kept) < matrix.shape[axis] else matrix
+        return matrix
+
+
+class Tree(NamedTuple):
+    """Split ``n`` moves those pairs of a leaf that reach its threshold into leaf ``n + 1``."""
+
+    leaves: list[int]
+    inputs: list[int]
+    thresholds: list[float]
+    values: list[float]
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The inputs of users, of products and, as number ``pair_input``, of each product and user."""
+
+    users: Cells
+    products: Cells
+    pair_input: int
+    pair_values: np.ndarray | None
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The number of products and of users."""
+        return len(self.products.counts), len(self.users.counts)
+
+    def root(self) -> Node:
+        """All pairs."""
+        return Node(np.arange(self.shape[1]), np.arange(self.shape[0]))
+
+    def split(self, node: Node, number: int, threshold: float) -> list[Node]:
+        """The pairs that stay below a threshold, and those that reach it."""
+        users, products, mask = node
+        if number == self.pair_input:
+            reached = node.of(self.pair_values) >= threshold
+            sides = ~reached, reached
+            return [Node(users, products, side if mask is None else side & mask) for side in sides]
+        if number in self.products.by_input:
+            reached = self.products.reach(number, threshold)[products]
+            sides = ~reached, reached
+            return [Node(users, products[x], None if mask is None else mask[x]) for x in sides]
+        reached = self.users.reach(number, threshold)[users]
+        sides = ~reached, reached
+        return [Node(users[x], products, None if mask is None else mask[:, x]) for x in sides]
+
+    def add(self, tree: Tree, margins: np.ndarray) -> None:
+        """Add a tree's leaf values to the log odds of all pairs."""
+        nodes = [self.root()]
+        for leaf, number, threshold in zip(tree.leaves, tree.inputs, tree.thresholds):
+            nodes[leaf], moved = self.split(nodes[leaf], number, threshold)
+            nodes.append(moved)
+        per_product, per_user = (np.zeros((len(nodes), size)) for size in self.shape)
+        for leaf, (node, value) in enumerate(zip(nodes, tree.values)):
+            if node.mask is None:
+                per_product[leaf, node.products], per_user[leaf][node.users] = value, 1
+            else:
+                margins[node.products[:, None], node.users] += value * node.mask
+        margins += per_product.T @ per_user
+
+
+class _Leaf(NamedTuple):
+    node: Node
+    sums: np.ndarray
+    gain: float
+    cut: int
+    depth: int
+
+
+class TreeGrower:
+    """Grows trees on a grid, always splitting the leaf that lowers the penalised loss most."""
+
+    def __init__(self, grid: Grid, settings: BoostingSettings) -> None:
+        self._grid, self._settings = grid, settings
+        self._cuts: list[tuple[int, float]] = []
+        self._bins = [np.zeros(len(cells.values), np.intp) for cells in (grid.users, grid.products)]
+        for cells, bins in zip((grid.users, grid.products), self._bins):
+            for number, own in cells.by_input.items():
+                bins[own] = self._bin(number, cells.values[own])
+        if grid.pair_values is not None:
+            self._pair_bins = self._bin(grid.pair_input, grid.pair_values)
+        self._inputs = np.array([number for number, _ in self._cuts])
+        self._ends = np.searchsorted(self._inputs, self._inputs, "right") - 1
+
+    def grow(self, slopes: np.ndarray, draws: np.random.Generator) -> Tree:
+        """A tree for ``slopes``, the first and second derivative of each pair's loss."""
+        settings = self._settings
+        n_inputs = self._grid.pair_input + 1
+        usable = (draws.permutation(n_inputs) < settings.feature_share * n_inputs)[self._inputs]
+        root, tree = self._grid.root(), Tree([], [], [], [])
+        leaves = [self._leaf(root, self._sums(root, slopes), 0, usable)]
+        while len(leaves) < settings.max_leaves:
+            place = max(range(len(leaves)), key=lambda number: leaves[number].gain)
+            node, sums, gain, cut, depth = leaves[place]
+            if gain <= 1e-9:
+                break
+            halves = self._grid.split(node, *self._cuts[cut])
+            smaller = int(halves[1].size < halves[0].size)
+            counted = self._sums(halves[smaller], slopes)
+            parts = (sums - counted, counted) if smaller else (counted, sums - counted)
+            leaves[place], moved = (self._leaf(*x, depth + 1, usable) for x in zip(halves, parts))
+            leaves.append(moved)
+            for column, value in zip(tree, (place, *self._cuts[cut])):
+                column.append(value)
+        steps = self._step(np.array([leaf.sums[:, -1] for leaf in leaves]).T)
+        return tree._replace(values=(settings.learning_rate * steps).tolist())
+
+    def _bin(self, number: int, values: np.ndarray) -> np.ndarray:
+        edges = np.unique(values)
+        if len(edges) > self._settings.max_bins:
+            shares = np.arange(self._settings.max_bins) / self._settings.max_bins
+            edges = np.unique(np.quantile(values, shares, method="lower"))
+        first = len(self._cuts)
+        self._cuts += [(number, edge) for edge in edges.tolist()]
+        return first + np.searchsorted(edges, values, "right") - 1
+
+    def _sums(self, node: Node, slopes: np.ndarray) -> np.ndarray:
+        """Both slopes summed over the pairs that reach each cut, and at the end over all."""
+        own, size = node.of(slopes), len(self._cuts)
+        per_bin = np.zeros((2, size))
+        if self._grid.pair_values is not None:
+            own = own if node.mask is None else own * node.mask
+            bins = node.of(self._pair_bins).ravel()
+            per_bin += [np.bincount(bins, slope.ravel(), size) for slope in own]
+        sides, totals = (self._grid.users, self._grid.products), (own.sum(1), own.sum(2))
+        for cells, rows, per_row, bins in zip(sides, node, totals, self._bins):
+            counts = cells.counts[rows]
+            if len(rows) < len(cells.counts):
+                shifts = np.repeat(cells.starts[rows] - np.cumsum(counts) + counts, counts)
+                bins = bins[shifts + np.arange(len(shifts))]
+            per_bin += [np.bincount(bins, np.repeat(slope, counts), size) for slope in per_row]
+        running = np.cumsum(per_bin, axis=1)
+        return np.column_stack([running[:, self._ends] - running + per_bin, totals[1].sum(1)])
+
+    def _leaf(self, node: Node, sums: np.ndarray, depth: int, usable: np.ndarray) -> _Leaf:
+        """A leaf with its best cut. A side's pairs are estimated from its share of curvature."""
+        sides = np.stack([sums, sums[:, -1:] - sums], axis=1)
+        drops = self._step(sides) ** 2 * (sides[1] + self._settings.lambda_l2)
+        share = self._settings.min_leaf_pairs / max(node.size, 1)
+        allowed = usable & (sides[1, :, :-1].min(0) >= max(share * sums[1, -1], 1e-3))
+        gains = (drops.sum(0)[:-1] - drops[0, -1]) * allowed * (depth < self._settings.max_depth)
+        cut = int(gains.argmax())
+        return _Leaf(node, sums, gains[cut], cut, depth)
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        """The leaf value that minimises the second-order loss with both penalties."""
+        l1, l2 = self._settings.lambda_l1, self._settings.lambda_l2
+        return (np.minimum(np.maximum(sums[0], -l1), l1) - sums[0]) / np.maximum(sums[1] + l2, 1e-3)

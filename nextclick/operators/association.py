@@ -7,9 +7,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextclick.config import TOP_K
+from nextclick.functions.arrays import array_literal
 from nextclick.functions.vectors import indicator_vector
+from nextclick.operators.encoding import MIN_SUPPORT
+from nextclick.operators.events import product_clicks, user_history
 from nextclick.operators.joins import join_lookup
-from nextclick.operators.labels import build_catalog, positive_pairs
+from nextclick.operators.labels import (
+    build_catalog,
+    history_users,
+    label_counts,
+    labelled_users,
+    positive_pairs,
+)
+from nextclick.operators.ranking import top_k
+from nextclick.scratch import materialize
 
 
 def associate(traits: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -55,3 +67,34 @@ def associate(traits: DataFrame, labelled: DataFrame) -> DataFrame:
             (confidence / base_rate).alias("lift"),
         )
     )
+
+
+def recommend_associated(train: DataFrame, test: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each test history user's ``k`` best products, with ``rank``, ``score`` and ``because_of``.
+
+    A product scores its share among all labelled train users, or more: its confidence after a
+    product that the user clicked, if that is common enough to be a feature. Only a source's own
+    ``k`` best products can be among a user's, so users are never paired with the catalog.
+    """
+
+    def sources(events: DataFrame) -> DataFrame:
+        clicks = product_clicks(user_history(events))
+        return clicks.select("userid", F.col("product_id").alias("trait")).distinct()
+
+    labelled, traits = materialize(labelled_users(train), "labelled"), sources(train)
+    most_dropped = int(MIN_SUPPORT * history_users(train).count())
+    kept = traits.groupBy("trait").count().where(F.col("count") > most_dropped)
+    n_labelled = labelled.count()
+    lifting = associate(traits, labelled).where(F.expr(f"confidence > label_users / {n_labelled}"))
+    best = top_k(lifting.join(kept, "trait", "left_semi"), "trait", "confidence", k)
+    rules = materialize(best.selectExpr("trait", "product_id", "confidence AS score"), "rules")
+
+    leaders = label_counts(labelled).orderBy(F.desc("positives"), "product_id").take(k)
+    shares = [{"product_id": product, "score": users / n_labelled} for product, users in leaders]
+    for_all = F.inline(array_literal(shares, "struct<product_id: string, score: double>"))
+    offers = join_lookup(sources(test), rules, "trait").unionByName(
+        history_users(test).select("userid", for_all), allowMissingColumns=True
+    )
+    strongest = F.min(F.struct(-F.col("score"), "trait"))["trait"].alias("because_of")
+    scored = offers.groupBy("userid", "product_id").agg(F.max("score").alias("score"), strongest)
+    return top_k(scored, k=k).select("userid", "rank", "product_id", "score", "because_of")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.functions.arrays import array_literal
@@ -24,6 +24,9 @@ from nextclick.scratch import materialize
 # A feature survives pruning if more than this share of the train users have it.
 MIN_SUPPORT = Fraction(1, 1000)
 
+# The columns whose codes are written with the column's name before the number.
+NAMED_CODES = ("title",)
+
 
 def count_support(
     matrix: FeatureMatrix, min_support: Fraction = MIN_SUPPORT, always_listed: Sequence[str] = ()
@@ -48,9 +51,12 @@ def fit_vocabulary(cells: DataFrame) -> DataFrame:
 
 
 def kept_dictionary(support: DataFrame) -> DataFrame:
-    """Every kept ``feature``, with a ``feature_index`` from 0 in name order."""
-    numbered = number_rows(support.where("kept").select("feature"), ["feature"], "feature_index")
-    return numbered.withColumn("feature_index", F.col("feature_index").cast("int"))
+    """Every kept ``feature``, with a ``feature_index`` from 0 in name order.
+
+    One task numbers them: there are at most a user's mean number of features over ``MIN_SUPPORT``.
+    """
+    index = (F.row_number().over(Window.orderBy("feature")) - 1).alias("feature_index")
+    return materialize(support.where("kept").select("feature", index), "dictionary")
 
 
 def index_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -61,14 +67,16 @@ def index_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     return join_lookup(cells, dictionary, "feature")
 
 
-def sparse_rows(indexed_cells: DataFrame) -> DataFrame:
-    """One row per user with ascending ``feature_indices`` and their ``feature_values``.
+def sparse_rows(indexed_cells: DataFrame, users: DataFrame) -> DataFrame:
+    """Each of the users with ascending ``feature_indices`` and their ``feature_values``.
 
-    A row has at most one entry per feature of the pruned dictionary.
+    A row has at most one entry per feature of the pruned dictionary, and may have none.
     """
-    cells = F.sort_array(F.collect_list(F.struct("feature_index", "feature_value")))
+    cell = F.when(F.isnotnull("feature_index"), F.struct("feature_index", "feature_value"))
+    cells = F.sort_array(F.collect_list(cell))
     return (
-        indexed_cells.groupBy(*USER)
+        indexed_cells.unionByName(users.select(*USER), allowMissingColumns=True)
+        .groupBy(*USER)
         .agg(cells.alias("cells"))
         .select(
             *USER,
@@ -78,15 +86,16 @@ def sparse_rows(indexed_cells: DataFrame) -> DataFrame:
     )
 
 
-def multi_hot(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per user, the ``feature_indices`` of known indicators and the number of ``unseen`` ones."""
-    return (
-        join_lookup(cells, vocabulary, "feature", "left")
-        .groupBy(*USER)
-        .agg(
-            F.sort_array(F.collect_list("feature_index")).alias("feature_indices"),
-            F.count_if(F.col("feature_index").isNull()).alias("unseen"),
-        )
+def multi_hot_rows(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per user and indicator, with its ``feature_index``, or null if it is unseen."""
+    return join_lookup(cells, vocabulary, "feature", "left").select(*USER, "feature_index")
+
+
+def multi_hot_lists(rows: DataFrame) -> DataFrame:
+    """Per user, those rows as ``feature_indices`` and the number of ``unseen`` indicators."""
+    return rows.groupBy(*USER).agg(
+        F.sort_array(F.collect_list("feature_index")).alias("feature_indices"),
+        F.count_if(F.col("feature_index").isNull()).alias("unseen"),
     )
 
 
@@ -151,23 +160,33 @@ def category_dictionary(logs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.select("column_name", "category", "code", "in_train", "in_test")
 
 
-def _codes_of(dictionary: DataFrame, column: str) -> DataFrame:
-    return dictionary.where(F.col("column_name") == column).select(
-        F.col("category").alias(column), F.col("code").alias(f"{column}_code")
-    )
+def _written_code(column: str) -> Column:
+    """A dictionary's ``code`` as it stands in coded rows: a number, or text such as ``title_7``."""
+    code = F.col("code")
+    written = F.concat(F.lit(f"{column}_"), code.cast("string")) if column in NAMED_CODES else code
+    return written.alias(f"{column}_code")
 
 
 def encode_categories(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by ``<column>_code``, which is null for a value the dictionary lacks."""
     for column in columns:
+        entries = dictionary.where(F.col("column_name") == column)
+        codes = entries.select(F.col("category").alias(column), _written_code(column))
         categories = rows.withColumn(column, category(F.col(column)))
-        rows = join_lookup(categories, _codes_of(dictionary, column), column, "left").drop(column)
+        rows = join_lookup(categories, codes, column, "left").drop(column)
     return rows
 
 
 def decode_categories(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Undo :func:`encode_categories`. A value that was null comes back as the missing marker."""
+    """Undo :func:`encode_categories`. A value that was null comes back as the missing marker.
+
+    Codes are compared as written, so a malformed or unlisted one gives null. Of several entries
+    for a code, the least category counts.
+    """
+    least = dictionary.groupBy("column_name", "code").agg(F.min("category").alias("category"))
+    least = materialize(least, "categories")
     for column in columns:
-        code = f"{column}_code"
-        rows = join_lookup(rows, _codes_of(dictionary, column), code, "left").drop(code)
+        entries = least.where(F.col("column_name") == column)
+        categories = entries.select(_written_code(column), F.col("category").alias(column))
+        rows = join_lookup(rows, categories, f"{column}_code", "left").drop(f"{column}_code")
     return rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +57,18 @@ def parse_json_events(
     The product is the integer under ``item_key``. That is all that labels, popularity and the
     metrics need, so they work on such a log too.
     """
-    props = F.from_json("props", f"`{item_key}` bigint", {"allowSingleQuotes": "false"})
+    # The parser ignores what follows a value. Only a lone value has this marker next in the list.
+    marker = uuid.uuid4().hex
+    values = F.from_json(
+        F.concat(F.lit("["), "props", F.lit(f', {{"{marker}": true}}]')),
+        f"array<struct<`{item_key}`: bigint, `{marker}`: boolean>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    is_json = F.get(values, 1)[marker]
     split = F.lit(cutoff).cast(log.schema["ts"].dataType)
     return log.select(
         F.col("user_id").alias("userid"),
-        props[item_key].alias("product_id"),
+        F.when(is_json, F.get(values, 0)[item_key]).alias("product_id"),
         F.col("event_type").eqNullSafe(click_type).alias("is_click"),
         (F.col("ts") < split).alias("in_history"),
         (F.col("ts") >= split).alias("in_label_window"),

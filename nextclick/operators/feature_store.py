@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES, LogRules
@@ -23,7 +23,7 @@ _FACT_SCHEMA = (
     "dataset string, userid string, kind string, value string, "
     "n_rows bigint, first_logdate int, last_logdate int"
 )
-_LEDGER_SCHEMA = "shard string, n_bytes bigint"
+_LEDGER_SCHEMA = "shard string, n_bytes bigint, modified bigint, digest string"
 
 
 class FeatureStore:
@@ -59,43 +59,53 @@ class FeatureStore:
             self._facts.replace(self._facts_of(log), 0)
             users = self._scalars_of(self._facts.read())
             self._users.replace(users.withColumn("status", F.lit("unchanged")), 0)
-            self._ledger.replace(self._ledger_rows({}), 0)
+            self._ledger.replace(self._ledger_rows([], {}), 0)
 
     def merge_new_shards(self, folder: str, shards_per_merge: int = 256) -> list[str]:
         """Merge the shards in ``folder`` that the ledger doesn't list, and return their names.
 
-        A shard is known by its name. A known name with another size is refused, because skipping
-        it would lose rows and merging it might count some twice.
+        A shard is known by its name. A known name with other lines is refused, because skipping it
+        would lose rows and merging it might count some twice. Merged shards are read for that only
+        if their size or modification time has changed.
         """
-        names = shards.list_shards(self._spark, folder)
-        sizes = {name: files.size_of(self._spark, f"{folder}/{name}") for name in names}
-        known = dict(self._ledger.read().join(self._ledger_rows(sizes), "shard", "semi").collect())
-        changed = sorted(name for name in known if known[name] != sizes[name])
+        if not files.exists(self._spark, folder):
+            return []
+        ledger = self._ledger.read()
+        listed = shards.list_shards(self._spark, folder)
+        unsure = listed.join(ledger, ["shard", "n_bytes", "modified"], "left_anti")
+        unsure = sorted(unsure.join(ledger.select("shard", "digest"), "shard", "left").collect())
+        if not unsure:
+            return []
+        digest = F.sum(F.xxhash64("raw_line").cast("decimal(38)")).cast("string")
+        digests = dict(self._lines(folder, unsure).groupBy("shard").agg(digest).collect())
+        changed = [row.shard for row in unsure if row.digest not in (None, digests[row.shard])]
         if changed:
             raise ValueError(f"Other shards were merged under these names before: {changed}")
 
-        pending = [name for name in names if name not in known]
+        pending = [row for row in unsure if row.digest is None]
         for first in range(0, len(pending), shards_per_merge):
             step = pending[first : first + shards_per_merge]
             with scratch_scope(self._spark):
-                self._merge(folder, {name: sizes[name] for name in step})
-        return pending
+                self._merge(self._lines(folder, step), self._ledger_rows(step, digests))
+        return [row.shard for row in pending]
 
-    def _merge(self, folder: str, sizes: dict[str, int]) -> None:
+    def _lines(self, folder: str, listed: list[Row]) -> DataFrame:
+        return shards.read_lines(self._spark, [f"{folder}/{row.entry}" for row in listed])
+
+    def _merge(self, lines: DataFrame, ledger_rows: DataFrame) -> None:
         version = self._next_version()
-        lines = shards.read_lines(self._spark, [f"{folder}/{name}" for name in sizes])
         arrived = materialize(self._facts_of(shards.valid_rows(lines)), "arrived")
         touched = arrived.select("userid").distinct()
-        stored = self._facts.read(before=version).join(touched, "userid", "left_semi")
+        stored = self._facts.read_matching(touched, before=version)
         facts = materialize(merge_facts(stored.unionByName(arrived)), "merged")
 
-        earlier = self._users.read(before=version).select("userid", "status")
+        earlier = self._users.read_matching(touched, before=version).select("userid", "status")
         status = F.when(F.col("status") != "inserted", "updated").otherwise("inserted")
         users = self._scalars_of(facts).join(earlier, "userid", "left").withColumn("status", status)
         self._facts.upsert(facts, version)
         self._users.upsert(users, version)
-        self._ledger.upsert(self._ledger_rows(sizes), version)
-        logger.info("merged %d shards as version %d", len(sizes), version)
+        self._ledger.upsert(ledger_rows, version)
+        logger.info("merged new shards as version %d", version)
 
     def _next_version(self) -> int:
         last = self._ledger.last_version()
@@ -109,6 +119,6 @@ class FeatureStore:
     def _scalars_of(self, facts: DataFrame) -> DataFrame:
         return user_scalars(facts, self._title_rules, self._rules)
 
-    def _ledger_rows(self, sizes: dict[str, int]) -> DataFrame:
-        entries = [{"shard": name, "n_bytes": size} for name, size in sizes.items()]
+    def _ledger_rows(self, listed: list[Row], digests: dict[str, str]) -> DataFrame:
+        entries = [row.asDict() | {"digest": digests[row.shard]} for row in listed]
         return self._spark.tvf.inline(array_literal(entries, f"struct<{_LEDGER_SCHEMA}>"))

@@ -83,14 +83,10 @@ def user_scalars(
     return with_matching_rules(clicked, title_rules).groupBy(*USER).agg(*scalars, *extra)
 
 
-def value_lists(facts: DataFrame) -> DataFrame:
-    """One row per user with their ascending clicked products, tiers and titles."""
-    element_types = {kinds.PRODUCT: "string", kinds.TIER: "bigint", kinds.TITLE: "string"}
-    lists = []
-    for kind, element_type in element_types.items():
-        value = F.when(is_kind(kind), F.col("value")).cast(element_type)
-        lists.append(F.sort_array(F.collect_list(value)).alias(kind))
-    return facts.where(is_kind(*element_types)).groupBy(*USER).agg(*lists)
+def value_list(kind: str, element_type: str = "string") -> Column:
+    """An aggregate over one user's facts: their ascending values of one kind."""
+    value = F.when(is_kind(kind), F.col("value")).cast(element_type)
+    return F.sort_array(F.collect_list(value)).alias(kind)
 
 
 def indicator_name() -> Column:

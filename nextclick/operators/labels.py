@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.operators.events import product_clicks, user_history
-from nextclick.operators.ordering import number_rows
+from nextclick.scratch import materialize
 
 
 def history_users(events: DataFrame) -> DataFrame:
@@ -51,5 +51,5 @@ def label_counts(labelled: DataFrame) -> DataFrame:
 
 def build_catalog(labelled: DataFrame) -> DataFrame:
     """The products that may be recommended: all labels, with a ``product_index`` in id order."""
-    numbered = number_rows(label_counts(labelled), ["product_id"], "product_index")
-    return numbered.select("product_id", F.col("product_index").cast("int"), "positives")
+    index = (F.row_number().over(Window.orderBy("product_id")) - 1).alias("product_index")
+    return materialize(label_counts(labelled).select("product_id", index, "positives"), "catalog")

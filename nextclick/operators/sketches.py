@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.operators.events import product_clicks
+from nextclick.operators.joins import join_lookup
+from nextclick.scratch import materialize
 
 LOG2_SKETCH_SIZE = 14
 
@@ -61,8 +63,12 @@ def product_reach(events: DataFrame) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: Fraction) -> DataFrame:
-    """The values of ``column`` with estimated ``users`` above ``min_share`` of all users."""
+    """The values of ``column`` with estimated ``users`` above ``min_share`` of all users.
+
+    A value has no more users than rows, so only those with enough rows get a sketch.
+    """
     users = F.hll_sketch_estimate(_user_sketch()).alias("users")
-    all_users = rows.agg(users).scalar()
-    per_value = rows.groupBy(column).agg(users)
-    return per_value.where(F.col("users") * min_share.denominator > all_users * min_share.numerator)
+    too_few = int(min_share * rows.agg(users).first()[0])
+    candidates = rows.groupBy(column).count().where(F.col("count") > too_few).select(column)
+    sketched = join_lookup(rows, materialize(candidates, "candidates"), column)
+    return sketched.groupBy(column).agg(users).where(F.col("users") > too_few)

@@ -6,36 +6,27 @@ it passes the test of any row with that name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextclick.functions.arrays import array_literal
 from nextclick.functions.text import has_needle
 from nextclick.operators.events import user_history
-from nextclick.operators.joins import join_lookup
-from nextclick.scratch import materialize
-
-MAX_INLINE_TESTS = 1000
 
 
-def with_matching_rules(
-    rows: DataFrame, title_rules: DataFrame, max_inline_tests: int = MAX_INLINE_TESTS
-) -> DataFrame:
+def with_matching_rules(rows: DataFrame, title_rules: DataFrame) -> DataFrame:
     """Add ``rules``, the sorted names of the rules that ``title`` matches; never null.
 
-    A short rule table becomes one expression, which needs no shuffle and also runs on streams.
-    A longer one is joined to the distinct titles, with the same result.
+    The rules are kept by hand and don't grow with the log. However many there are, they become one
+    expression, which needs no shuffle and also runs on streams.
     """
-    table = title_rules.select("rule_name", "needle", "start_at")
-    tests = table.take(max_inline_tests + 1)
-    if len(tests) <= max_inline_tests:
-        matched = rows.withColumn("rules", _match_inline(F.col("title"), tests))
-    else:
-        matches = materialize(_match_by_join(rows.select("title").distinct(), table), "rules")
-        matched = join_lookup(rows, matches, "title", "left")
-    return matched.select(*rows.columns, F.coalesce("rules", F.array()).alias("rules"))
+    tests = title_rules.select("rule_name", "needle", "start_at").collect()
+    by_name = [test.asDict() for test in sorted(tests, key=lambda test: test.rule_name)]
+    table = array_literal(by_name, "struct<rule_name: string, needle: string, start_at: int>")
+    title = F.col("title")
+    passed = F.filter(table, lambda test: has_needle(title, test["needle"], test["start_at"]))
+    names = F.when(title.isNotNull(), F.array_distinct(passed["rule_name"]))
+    return rows.withColumn("rules", F.coalesce(names, F.array()))
 
 
 def explode_rules(rows: DataFrame, title_rules: DataFrame) -> DataFrame:
@@ -46,25 +37,6 @@ def explode_rules(rows: DataFrame, title_rules: DataFrame) -> DataFrame:
     return exploded.where(F.col("rule_name").isNotNull()).drop("rules")
 
 
-def _match_inline(title: Column, tests: Sequence[Row]) -> Column:
-    by_name = [test.asDict() for test in sorted(tests, key=lambda test: test.rule_name)]
-    table = array_literal(by_name, "struct<rule_name: string, needle: string, start_at: int>")
-    passed = F.filter(table, lambda test: has_needle(title, test["needle"], test["start_at"]))
-    return F.when(title.isNotNull(), F.array_distinct(passed["rule_name"]))
-
-
-def _match_by_join(titles: DataFrame, tests: DataFrame) -> DataFrame:
-    """A title meets only the needles that start with one of its characters, and the empty one."""
-    characters = F.array_union(F.split("title", ""), F.lit([""]))
-    return (
-        titles.withColumn("initial", F.explode(characters))
-        .join(tests.withColumn("initial", F.substring("needle", 1, 1)), "initial")
-        .where(has_needle(F.col("title"), F.col("needle"), F.col("start_at")))
-        .groupBy("title")
-        .agg(F.sort_array(F.collect_set("rule_name")).alias("rules"))
-    )
-
-
 def interest_tags(events: DataFrame, title_rules: DataFrame) -> DataFrame:
     """One row per user and rule that a title they clicked in history matches, with the evidence."""
     clicked_titles = (

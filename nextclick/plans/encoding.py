@@ -11,7 +11,7 @@ from nextclick.operators.facts import DEVICE_KINDS, INDICATOR_KINDS, USER, event
 from nextclick.plans.common import TRAIN, TRAIN_AND_TEST, read_events, read_matrix, with_cities
 from nextclick.scratch import materialize
 from nextclick.sources.output import OutputFolder
-from nextclick.sources.tables import read_logs
+from nextclick.sources.tables import read_logs, read_table
 
 CODED_COLUMNS = ("title", "uaos", "nettype")
 
@@ -31,12 +31,28 @@ def encode_log_categories(
     """Replace title, operating system and network by their codes, and keep the dictionaries."""
     dictionary = shared_vocabulary(spark, data_dir, output_dir)
     logs = read_logs(spark, data_dir, *TRAIN_AND_TEST)
-    title_code = F.concat(F.lit("title_"), F.col("title_code").cast("string")).alias("title_code")
     return encoding.encode_categories(logs, dictionary, CODED_COLUMNS).select(
-        "dataset", "userid", "eventtime", title_code, "uaos_code", "nettype_code"
+        "dataset", "userid", "eventtime", "title_code", "uaos_code", "nettype_code"
     )
 
 
+def decode_log_categories(
+    spark: SparkSession,
+    data_dir: str,
+    coded: DataFrame | None = None,
+    dictionary: DataFrame | None = None,
+) -> DataFrame:
+    """Turn coded events back into titles, operating systems and networks.
+
+    It reads the tables ``coded_log`` and ``category_codes``, unless it is given the rows and the
+    kept dictionaries of :func:`encode_log_categories`.
+    """
+    coded = coded or read_table(spark, data_dir, "coded_log")
+    dictionary = dictionary or read_table(spark, data_dir, "category_codes")
+    decoded = encoding.decode_categories(coded, dictionary, CODED_COLUMNS)
+    return decoded.select("dataset", "userid", "eventtime", *CODED_COLUMNS)
+
+
 def _indicator_cells(events: DataFrame, data_dir: str) -> DataFrame:
     facts = user_facts(with_cities(events, data_dir), INDICATOR_KINDS)
     return features.indicator_cells(materialize(facts, "facts"))
@@ -56,13 +72,17 @@ def multi_hot_fit(
 
 
 def multi_hot_apply(
-    spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES, as_lists: bool = True
 ) -> DataFrame:
-    """Encode the test users with the train vocabulary, and count the values that it lacks."""
+    """Encode the test users with the train vocabulary, and count the values that it lacks.
+
+    A very active user's list grows with the log. Without ``as_lists`` there is a row per indicator.
+    """
     cells = _indicator_cells(read_events(spark, data_dir, TRAIN_AND_TEST, rules), data_dir)
     in_train = F.col("dataset") == "train"
     vocabulary = encoding.fit_vocabulary(cells.where(in_train))
-    return encoding.multi_hot(cells.where(~in_train), vocabulary).drop("dataset")
+    rows = encoding.multi_hot_rows(cells.where(~in_train), vocabulary)
+    return (encoding.multi_hot_lists(rows) if as_lists else rows).drop("dataset")
 
 
 def one_hot_devices(

@@ -99,3 +99,14 @@ SAFE_FEATURE_NAMES = rf"""
             UNION SELECT feature FROM device_cells WHERE dataset = 'train'
         )
     )"""
+
+DECODE_LOG_CATEGORIES = """
+SELECT dataset, userid, eventtime,
+    (SELECT min(category) FROM category_codes
+     WHERE column_name = 'title' AND 'title_' || code = title_code) AS title,
+    (SELECT min(category) FROM category_codes
+     WHERE column_name = 'uaos' AND code = uaos_code) AS uaos,
+    (SELECT min(category) FROM category_codes
+     WHERE column_name = 'nettype' AND code = nettype_code) AS nettype
+FROM coded_log
+"""

@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextclick.config import DEFAULT_RULES, LogRules
-from nextclick.functions.vectors import sized
-from nextclick.models import boosting, embeddings, inputs, trees, tuning
-from nextclick.models.boosting import (
-    DEFAULT_BOOSTING,
-    STUDY_BOOSTING,
-    BoostingSettings,
-    Recommender,
-)
-from nextclick.models.early_stopping import DEFAULT_PATIENCE, train_until_stalled
+from nextclick.config import DEFAULT_RULES, N_FOLDS, LogRules
+from nextclick.models import embeddings, inputs, tuning
+from nextclick.models.boosting import EXPLAINED_FOLD, Recommender, fold_report
 from nextclick.models.multiclass import DEFAULT_FOREST, ForestSettings, MulticlassRecommender
-from nextclick.models.stacking import FIRST_SCORE, STACKED_INPUTS, stacked_pairs
+from nextclick.models.settings import DEFAULT_BOOSTING, BoostingSettings
 from nextclick.operators.auc import exact_auc
 from nextclick.operators.class_vectors import class_cells
 from nextclick.operators.facts import USER
 from nextclick.operators.features import device_matrix, feature_matrix
-from nextclick.operators.metrics import pair_hit_rate
 from nextclick.operators.pairs import with_target
 from nextclick.plans.common import (
     TRAIN,
@@ -33,7 +24,7 @@ from nextclick.plans.common import (
     read_train_and_test,
     read_training_data,
 )
-from nextclick.scratch import materialize
+from nextclick.scratch import materialize, scratch_scope
 from nextclick.sources import files
 from nextclick.sources.output import OutputFolder
 from nextclick.sources.tables import Lookups
@@ -52,10 +43,9 @@ def cross_validate_recommender(
     data = read_training_data(spark, data_dir, rules)
     output = OutputFolder.at(spark, output_dir, "cross_validate_recommender")
     output.write_table("folds", data.users.select("userid", "fold"))
-    recommender = Recommender.train(data, settings)
-    folds = output.write_table("fold_report", recommender.fold_report(data.users))
-    overall = F.try_divide(F.sum(F.col("hit_rate") * F.col("users")), F.sum("users"))
-    output.report(out_of_fold_hit_rate=folds.agg(overall).first()[0])
+    report = fold_report([Recommender.train(data, settings)], data.users)
+    folds = output.write_table("fold_report", report.drop("variant"))
+    output.report(out_of_fold_hit_rate=folds.agg(_overall_hit_rate()).first()[0])
     return folds
 
 
@@ -65,22 +55,53 @@ def train_click_model(
     output_dir: str | None = None,
     rules: LogRules = DEFAULT_RULES,
     settings: BoostingSettings = DEFAULT_BOOSTING,
-    tree_limit: int = 15,
-    patience: int = DEFAULT_PATIENCE,
+    tree_limit: int | None = None,
+    patience: int | None = None,
 ) -> DataFrame:
-    """Train and keep one click model, stopped early on one fold, and return its learning curve."""
-    schema = "round_no int, train_auc double, valid_auc double, is_best boolean"
+    """Train and keep one click model, stopped early on one fold, and return its learning curve.
+
+    ``tree_limit`` and ``patience`` replace those of the settings.
+    """
+    given = {"trees": tree_limit, "patience": patience}
+    settings = replace(settings, **{name: n for name, n in given.items() if n is not None})
     data = read_training_data(spark, data_dir, rules)
-    held_out = F.col("fold") == 0
-    if data.users.where(~held_out).isEmpty():
-        return spark.createDataFrame([], schema)
-    pairs = data.pairs().withColumn("held_out", held_out)
-    model, curve = train_until_stalled(pairs, replace(settings, trees=tree_limit), patience)
-    output = OutputFolder.at(spark, output_dir, "train_click_model")
-    data.space.save(output)
-    model.save(output)
-    rows = [(*point, point.round_no == model.best_round) for point in curve]
-    return spark.createDataFrame(rows, schema)
+    recommender = Recommender.train(data, settings, folds=[0], stop_on_fold=True)
+    recommender.save(OutputFolder.at(spark, output_dir, "train_click_model"))
+    points = F.posexplode(F.arrays_zip("train_curve", "valid_curve"))
+    return recommender.models.select("best_round", points).selectExpr(
+        "pos + 1 AS round_no",
+        "col.train_curve AS train_auc",
+        "col.valid_curve AS valid_auc",
+        "pos + 1 = best_round AS is_best",
+    )
+
+
+def train_fold_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: LogRules = DEFAULT_RULES,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """Grow each fold's model until its held-out AUC stalls, and keep them as one ensemble.
+
+    ``Recommender.load`` reads the ensemble back, to score other users with the models' mean.
+    """
+    data = read_training_data(spark, data_dir, rules)
+    output = OutputFolder.at(spark, output_dir, "train_fold_ensemble")
+    sizes = output.write_table("folds", data.users.select("userid", "fold")).groupBy("fold").count()
+    ensemble = Recommender.train(data, settings, stop_on_fold=True).at_best_rounds()
+    ensemble.save(output)
+    curve = F.coalesce("valid_curve", F.array())
+    folds = spark.range(N_FOLDS).select(F.col("id").cast("int").alias("fold"))
+    return folds.join(sizes, "fold", "left").join(ensemble.models, "fold", "left").select(
+        "fold",
+        F.zeroifnull("count").alias("users"),
+        F.size(curve).alias("rounds"),
+        "best_round",
+        F.array_max(curve).alias("valid_auc"),
+        curve.alias("auc_curve"),
+    )
 
 
 def out_of_fold_scores(
@@ -116,13 +137,10 @@ def stacked_scores(
     """Train a second stage on the same folds, and return both stages' scores of all pairs."""
     data, test_users = read_train_and_test(spark, data_dir, rules)
     first = Recommender.train(data, settings)
-    train = stacked_pairs(data.space, data.users, first.score_out_of_fold(data.users))
-    test = stacked_pairs(data.space, test_users, first.score(test_users))
-    second = settings.fit_folds(train)
-    scored = boosting.out_of_fold_scores(second, train).unionByName(
-        boosting.averaged_scores(second, test), allowMissingColumns=True
-    )
-    scores = [F.col(FIRST_SCORE).alias("first_score"), F.col("score").alias("stacked_score")]
+    train, test = first.with_first_scores(data.users), first.with_first_scores(test_users)
+    second = Recommender.train(replace(data, users=train), settings)
+    scored = second.score_out_of_fold(train).unionByName(second.score(test), True)
+    scores = ["first_score", F.col("score").alias("stacked_score")]
     return scored.select("dataset", "userid", "product_id", "buy", *scores)
 
 
@@ -134,10 +152,8 @@ def feature_importance(
 ) -> DataFrame:
     """List the inputs that one fold's second-stage model splits on most."""
     data = read_training_data(spark, data_dir, rules)
-    first = Recommender.train(data, settings)
-    pairs = stacked_pairs(data.space, data.users, first.score_out_of_fold(data.users))
-    model = settings.fit(pairs.where(F.col("fold") != trees.EXPLAINED_FOLD))
-    return trees.most_used_inputs(model, data.space.input_names(STACKED_INPUTS))
+    stacked = replace(data, users=Recommender.train(data, settings).with_first_scores(data.users))
+    return Recommender.train(stacked, settings, folds=[EXPLAINED_FOLD]).most_used_inputs()
 
 
 def tune_parameters(
@@ -145,32 +161,78 @@ def tune_parameters(
     data_dir: str,
     output_dir: str | None = None,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = STUDY_BOOSTING,
-    trials_per_phase: int = 2,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+    trials_per_phase: int = tuning.TRIALS_PER_PHASE,
 ) -> DataFrame:
     """Search the click model's settings for the best out-of-fold hit rate, and keep the best."""
     data = read_training_data(spark, data_dir, rules)
 
-    def hit_rate_of(candidate: BoostingSettings) -> float | None:
-        return Recommender.train(data, candidate).out_of_fold_hit_rate(data.users)
+    def judge(wave: list[BoostingSettings]) -> list[tuning.Metrics]:
+        with scratch_scope(spark):
+            trained = Recommender.train_each(data, wave)
+            return [{"hit_rate": one.out_of_fold_hit_rate(data.users)} for one in trained]
 
-    trials = tuning.search(hit_rate_of, settings, trials_per_phase)
-    best = tuning.best_trial(trials)
-    output = OutputFolder.at(spark, output_dir, "tune_parameters")
-    files.write_json(spark, output.path(BEST_SETTINGS), best.values)
-    rows = [{**vars(trial), **trial.values, "is_best": trial is best} for trial in trials]
-    return spark.createDataFrame(
-        rows,
-        "trial_no int, phase string, learning_rate double, max_depth int, row_share double, "
-        "feature_share double, hit_rate double, is_best boolean",
+    return _keep_best(
+        tuning.search(judge, settings, trials_per_phase),
+        OutputFolder.at(spark, output_dir, "tune_parameters"),
+        "learning_rate double, max_depth int, row_share double, feature_share double",
+        first_no=1,
     )
 
 
+def tune_regularization(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: LogRules = DEFAULT_RULES,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+    trials_per_phase: int = tuning.TRIALS_PER_PHASE,
+) -> DataFrame:
+    """Search the L1 and L2 penalties, and show how much an unpenalised model overfits."""
+    data = read_training_data(spark, data_dir, rules)
+    means = [F.avg(name).alias(name) for name in ("train_auc", "valid_auc")]
+
+    def judge(wave: list[BoostingSettings]) -> list[tuning.Metrics]:
+        with scratch_scope(spark):
+            folds = fold_report(Recommender.train_each(data, wave), data.users)
+            summary = folds.groupBy("variant").agg(*means, _overall_hit_rate())
+            return [row.asDict() for row in sorted(summary.collect())]
+
+    plain = replace(settings, lambda_l1=0.0, lambda_l2=0.0)
+    return _keep_best(
+        tuning.search(judge, settings, trials_per_phase, tuning.PENALTY_RANGES, plain),
+        OutputFolder.at(spark, output_dir, "tune_regularization"),
+        "lambda_l1 double, lambda_l2 double, train_auc double, valid_auc double",
+        first_no=0,
+    )
+
+
+def _overall_hit_rate() -> Column:
+    rates = F.sum(F.col("hit_rate") * F.col("users"))
+    return F.try_divide(rates, F.sum("users")).alias("hit_rate")
+
+
+def _keep_best(
+    trials: list[tuning.Trial], output: OutputFolder, shown: str, first_no: int
+) -> DataFrame:
+    """Write all settings of the best trial, and list the trials with the columns ``shown``."""
+    best = tuning.best_trial(trials)
+    files.write_json(output.spark, output.path(BEST_SETTINGS), asdict(best.settings))
+    rows = [
+        {"trial_no": number, "phase": trial.phase, "is_best": trial is best}
+        | asdict(trial.settings)
+        | trial.metrics
+        for number, trial in enumerate(trials, first_no)
+    ]
+    schema = f"trial_no int, phase string, {shown}, hit_rate double, is_best boolean"
+    return output.spark.createDataFrame(rows, schema)
+
+
 def compare_feature_sets(
     spark: SparkSession,
     data_dir: str,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = STUDY_BOOSTING,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Measure on the same folds whether device features or browsing embeddings help the model."""
     events = read_events(spark, data_dir, TRAIN, rules)
@@ -179,23 +241,27 @@ def compare_feature_sets(
     main = inputs.training_data(matrix, labelled)
     devices = inputs.training_data(matrix.beside(device_matrix(events)), labelled)
 
-    size = embeddings.DEFAULT_EMBEDDING.size
+    size, n_main = embeddings.DEFAULT_EMBEDDING.size, main.space.n_features
     embedded = embeddings.embed_users(events, embeddings.learn_product_vectors(events), size)
-    browsing = embedded.select(*USER, sized(array_to_vector(F.col("embedding")), "browsing", size))
-    dense = replace(main, users=materialize(main.users.join(browsing, list(USER)), "train-users"))
+    places = F.sequence(F.lit(n_main), F.lit(n_main + size - 1))
+    appended = {
+        "feature_indices": F.concat("feature_indices", places),
+        "feature_values": F.concat(F.col("feature_values").cast("array<double>"), "embedding"),
+    }
+    dense = main.users.join(embedded, list(USER)).withColumns(appended).select(main.users.columns)
+
+    def measure(data: inputs.TrainingData, n_added: int = 0) -> tuple:
+        layout = replace(data.space.layout, n_user_inputs=data.space.n_features + n_added)
+        recommender = Recommender.train(data, settings, layout)
+        auc = exact_auc(recommender.score_out_of_fold(data.users)).first().auc
+        hit_rate = recommender.out_of_fold_hit_rate(data.users)
+        return layout.n_user_inputs, data.users.count(), auc, hit_rate
 
-    def measure(data: inputs.TrainingData, *extra: str) -> tuple[int, float | None, float | None]:
-        recommender = Recommender.train(data, settings, inputs.WITH_CANDIDATE_INDICATORS + extra)
-        scored = recommender.score_out_of_fold(data.users)
-        summary = pair_hit_rate(scored).first()
-        return summary.users, exact_auc(scored).first().auc, summary.hit_rate
-
-    n_main = main.space.n_features
     return spark.createDataFrame(
         [
-            ("main", n_main, *measure(main)),
-            ("devices", devices.space.n_features, *measure(devices)),
-            ("embeddings", n_main + size, *measure(dense, "browsing")),
+            ("main", *measure(main)),
+            ("devices", *measure(devices)),
+            ("embeddings", *measure(replace(main, users=materialize(dense, "train-users")), size)),
         ],
         "feature_set string, n_features bigint, users bigint, auc double, hit_rate double",
     )
@@ -205,17 +271,17 @@ def compare_negative_ratios(
     spark: SparkSession,
     data_dir: str,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = STUDY_BOOSTING,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
     percents: tuple[int, ...] = (10, 30, 100),
 ) -> DataFrame:
     """Measure what training on fewer negatives costs in hit rate over the whole catalog."""
     data = read_training_data(spark, data_dir, rules)
-    pairs, rows = data.pairs(), []
-    for percent in percents:
-        thinned = replace(settings, negative_percent=percent)
-        sizes = dict(thinned.examples(pairs).groupBy("buy").count().collect())
-        hit_rate = Recommender.train(data, thinned).out_of_fold_hit_rate(data.users)
-        rows.append((percent, sizes.get(1, 0), sizes.get(0, 0), hit_rate))
+    variants = [replace(settings, negative_percent=percent) for percent in percents]
+    unclicked, rows = len(data.space.layout.products) - F.size("label"), []
+    for percent, recommender in zip(percents, Recommender.train_each(data, variants)):
+        per_user = F.size("label"), F.floor(unclicked * percent / 100)
+        sizes = data.users.agg(*[F.zeroifnull(F.sum(count)) for count in per_user]).first()
+        rows.append((percent, *sizes, recommender.out_of_fold_hit_rate(data.users)))
     schema = "ratio_percent int, positives bigint, negatives bigint, hit_rate double"
     return spark.createDataFrame(rows, schema)
 

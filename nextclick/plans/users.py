@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.operators import categories, facts
 from nextclick.operators.feature_store import FeatureStore
-from nextclick.operators.features import user_scalars, value_lists
+from nextclick.operators.features import user_scalars, value_list
 from nextclick.operators.labels import attach_labels, history_users, label_sets
 from nextclick.operators.sequences import ordered_products
 from nextclick.operators.titles import interest_tags
@@ -24,20 +24,25 @@ def user_features(
     data_dir: str,
     output_dir: str | None = None,
     rules: LogRules = DEFAULT_RULES,
+    with_title_list: bool = True,
 ) -> DataFrame:
     """Write the user table of each log: scalar features, value sets and, for train, labels.
 
-    Only merged facts reach the sets, so a set's size is its number of distinct values. This table
-    is for people to read; the models use the facts directly and never build the sets.
+    Titles are written first, as the table ``titles`` with one row per user and title. A very active
+    user's ``title_list`` grows with the log, so it can be left out. The models never build it.
     """
     events = read_events(spark, data_dir, TRAIN_AND_TEST, rules)
     user_facts = materialize(facts.user_facts(with_cities(events, data_dir)), "facts")
-    scalars = user_scalars(user_facts, read_table(spark, data_dir, "title_rules"), rules)
-    users = scalars.join(value_lists(user_facts), list(facts.USER))
+    output = OutputFolder.at(spark, output_dir, "user_features")
+    titles = user_facts.where(facts.is_kind(facts.TITLE)).withColumnRenamed("value", "title")
+    output.write_table("titles", titles.select(*facts.USER, "title"))
+
+    lists = [value_list(facts.PRODUCT), value_list(facts.TIER, "bigint")]
+    lists += [value_list(facts.TITLE)] if with_title_list else []
+    users = user_scalars(user_facts, read_table(spark, data_dir, "title_rules"), rules, lists)
     labels = label_sets(events.where(F.col("dataset") == "train"))
     table = attach_labels(users, labels.withColumn("dataset", F.lit("train")), list(facts.USER))
-    output = OutputFolder.at(spark, output_dir, "user_features")
-    return output.write_table("users", table, per_dataset=True)
+    return output.write_table("users", table, partition_by="dataset")
 
 
 def user_labels(spark: SparkSession, data_dir: str, rules: LogRules = DEFAULT_RULES) -> DataFrame:

@@ -7,19 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Per-user stream state outgrows the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def get_session() -> SparkSession:
-    """Join or start a session. Master, memory and partition counts are left to spark-submit.
-
-    Per-user stream state outgrows the heap, so it goes to RocksDB unless a store has been chosen.
-    """
-    spark = SparkSession.builder.appName("nextclick").getOrCreate()
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    return spark
+    """Join or start a session. Master, memory and partition counts are left to spark-submit."""
+    return SparkSession.builder.appName("nextclick").getOrCreate()
 
 
 @contextmanager

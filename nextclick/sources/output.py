@@ -9,7 +9,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from nextclick.config import LogRules
@@ -22,8 +21,7 @@ RECOMMENDATIONS = "recommendations"
 REPORT = "report.json"
 
 # How the names inside an output begin. A folder that holds anything else is never replaced.
-_IN_A_TABLE = ("part-", ".part-", "_", "._", "dataset=")
-_IN_A_MODEL = ("metadata", "stages")
+_IN_A_TABLE = ("part-", ".part-", "_", "._", "dataset=", "outcome=")
 
 # Standard CSV in which ids survive unchanged: quotes are doubled and outer spaces stay.
 _CSV_OPTIONS = {
@@ -89,10 +87,10 @@ class OutputFolder:
             files.mark_complete(self.spark, stage.root)
         return stage
 
-    def write_table(self, name: str, rows: DataFrame, per_dataset: bool = False) -> DataFrame:
-        """Write a Parquet table, optionally with a folder per dataset, and return it."""
+    def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a Parquet table, optionally with a folder per value of a column, and return it."""
         writer = self._replacing(name, rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy="dataset" if per_dataset else None)
+        writer.parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def read_table(self, name: str) -> DataFrame:
@@ -107,15 +105,6 @@ class OutputFolder:
         reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.schema(rows.schema).csv(path)
 
-    def write_model(self, name: str, model: Transformer) -> None:
-        """Write a model of any kind in Spark ML's own format."""
-        self._refuse_foreign_files(name, _IN_A_MODEL)
-        PipelineModel([model]).write().overwrite().save(self.path(name))
-
-    def read_model(self, name: str) -> Transformer:
-        """Read a model that :meth:`write_model` wrote."""
-        return PipelineModel.load(self.path(name)).stages[0]
-
     def report(self, **figures: Any) -> None:
         """Log a run's key figures and keep them beside its outputs."""
         logger.info("report: %s", figures)
@@ -126,10 +115,7 @@ class OutputFolder:
         return files.read_json(self.spark, self.path(REPORT))
 
     def _replacing(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        self._refuse_foreign_files(name, _IN_A_TABLE)
-        return rows.write.mode("overwrite")
-
-    def _refuse_foreign_files(self, name: str, own_prefixes: tuple[str, ...]) -> None:
         for entry in files.list_names(self.spark, self.path(name)):
-            if not entry.startswith(own_prefixes):
+            if not entry.startswith(_IN_A_TABLE):
                 raise FileExistsError(f"{self.path(name)} holds more than earlier output: {entry}")
+        return rows.write.mode("overwrite")

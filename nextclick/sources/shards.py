@@ -23,6 +23,9 @@ FIELD_SEPARATOR = "\x01"
 BAD_FIELDS = "bad_fields"
 BAD_NUMBERS = "bad_numbers"
 
+# The table of loaded lines, with the folders ``outcome=events`` and ``outcome=quarantine``.
+INGESTED = "lines"
+
 # What a field of each type may hold, null included.
 _FIELD_PATTERNS = {
     "string": r"[^\x01]*+",
@@ -52,10 +55,19 @@ def dataset_folder(spark: SparkSession, root: str, dataset: str) -> str:
     return folder
 
 
-def list_shards(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the shards in a dataset's folder, without hidden and unfinished files."""
-    names = files.list_names(spark, folder)
-    return [name for name in names if name[0] not in "._" and not name.endswith("._COPYING_")]
+def list_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ``shard`` of a dataset's folder, its ``entry`` there, ``n_bytes`` and ``modified``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    step = F.when(_in_parts(), _step(2)).otherwise(_step(1))
+    return (
+        reader.load(files.escape_glob(folder))
+        .select(_name(step, "shard").alias("shard"), _unescape(step).alias("entry"), "*")
+        .groupBy("shard", "entry")
+        .agg(
+            F.sum("length").alias("n_bytes"),
+            F.max(F.unix_millis("modificationTime")).alias("modified"),
+        )
+    )
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -80,14 +92,18 @@ def _name(step: Column, key: str) -> Column:
     return _unescape(F.when(step.startswith(f"{key}="), value).otherwise(step))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    def step(from_end: int) -> Column:
-        return F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1)
+def _step(from_end: int) -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1)
+
 
-    in_parts = step(2).startswith("shard=")
+def _in_parts() -> Column:
+    return _step(2).startswith("shard=")
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        _name(F.when(in_parts, step(3)).otherwise(step(2)), "dataset").alias("dataset"),
-        _name(F.when(in_parts, step(2)).otherwise(step(1)), "shard").alias("shard"),
+        _name(F.when(_in_parts(), _step(3)).otherwise(_step(2)), "dataset").alias("dataset"),
+        _name(F.when(_in_parts(), _step(2)).otherwise(_step(1)), "shard").alias("shard"),
         F.col("value").alias("raw_line"),
     )
 
@@ -123,16 +139,40 @@ def valid_rows(lines: DataFrame) -> DataFrame:
     return valid.select("dataset", "shard", *LOG_COLUMNS)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The other non-empty lines, unchanged, with their file and the ``reason``."""
-    invalid = parse_lines(lines).where(F.col("reason").isNotNull())
+def sort_out(lines: DataFrame) -> DataFrame:
+    """Give each non-empty line an ``outcome``, in one pass. Works on tables and on streams.
+
+    A valid line keeps only its fields. Any other keeps only its ``reason`` and its ``raw_line``.
+    """
+    is_valid = F.col("reason").isNull()
+    return parse_lines(lines).withColumns(
+        {name: F.when(is_valid, F.col(name)) for name in LOG_COLUMNS}
+        | {"raw_line": F.when(~is_valid, F.col("raw_line"))}
+        | {"outcome": F.when(is_valid, "events").otherwise("quarantine")}
+    )
+
+
+def events_of(ingested: DataFrame) -> DataFrame:
+    """The typed events among loaded lines."""
+    return ingested.where(F.col("outcome") == "events").drop("outcome", "reason", "raw_line")
+
+
+def quarantine_of(ingested: DataFrame) -> DataFrame:
+    """The other lines, unchanged, with their file and the ``reason``."""
+    invalid = ingested.where(F.col("outcome") == "quarantine")
     return invalid.select("dataset", "shard", "reason", "raw_line")
 
 
+def read_ingested(output: OutputFolder) -> DataFrame:
+    """The table that :func:`ingest` wrote."""
+    texts = dict.fromkeys(["dataset", "shard", "raw_line", "reason", "outcome"], "string")
+    schema = ", ".join(f"{name} {kind}" for name, kind in (texts | LOG_COLUMNS).items())
+    return output.spark.read.schema(schema).parquet(output.path(INGESTED))
+
+
 def ingest(lines: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write the tables ``events`` and ``quarantine``, report their sizes and return the events."""
-    events = output.write_table("events", valid_rows(lines))
-    quarantine = output.write_table("quarantine", rejected_lines(lines))
-    rejected = dict(quarantine.groupBy("reason").count().collect())
-    output.report(valid_lines=events.count(), **{BAD_FIELDS: 0, BAD_NUMBERS: 0, **rejected})
-    return events
+    """Write events and quarantine in one pass, report their sizes and return the events."""
+    ingested = output.write_table(INGESTED, sort_out(lines), partition_by="outcome")
+    counts = dict(ingested.groupBy(F.coalesce("reason", F.lit("valid_lines"))).count().collect())
+    output.report(**{name: counts.get(name, 0) for name in ("valid_lines", BAD_FIELDS, BAD_NUMBERS)})
+    return events_of(ingested)

@@ -46,8 +46,7 @@ def live_hit_rate(
         hit = F.array_contains("pred", F.col("product_id")).cast("int")
         judged = batch.distinct().join(published, "userid").withColumn("hit", hit)
         clicks = materialize(judged.select(*first_clicks.schema.names), "arrived")
-        stored = first_clicks.read(before=version)
-        old = materialize(stored.join(clicks, "userid", "left_semi"), "touched")
+        old = materialize(first_clicks.read_matching(clicks, before=version), "touched")
         merged = old.unionByName(clicks).groupBy("userid", "product_id", "hit")
         new = merged.agg(F.min("logdate").alias("logdate"))
         first_clicks.upsert(new, version)

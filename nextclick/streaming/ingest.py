@@ -17,18 +17,13 @@ def append_shards(
     rules: LogRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> LiveTable:
-    """Append valid lines to the table ``events``, and all others to ``quarantine``.
+    """Append valid lines to the events, and all others to the quarantine, in one pass.
 
     Spark's file sink lists each batch's files in a log of its own, so readers see every line
     exactly once however often a batch is repeated.
     """
-    events = parse_events(shards.valid_rows(lines), rules).drop("in_history", "in_label_window")
-    tables = {"events": events, "quarantine": shards.rejected_lines(lines)}
-    queries = [
-        restartable_writer(rows, output.path(f"{name}-checkpoint"), every)
-        .format("parquet")
-        .start(output.path(name))
-        for name, rows in tables.items()
-    ]
-    reader = output.spark.read.schema(events.schema)
-    return LiveTable(queries, lambda: reader.parquet(output.path("events")))
+    parsed = parse_events(shards.sort_out(lines), rules).drop("in_history", "in_label_window")
+    path = output.path(shards.INGESTED)
+    writer = restartable_writer(parsed, f"{path}-checkpoint", every).partitionBy("outcome")
+    reader = output.spark.read.schema(parsed.schema)
+    return LiveTable([writer.start(path, "parquet")], lambda: shards.events_of(reader.parquet(path)))

@@ -27,8 +27,7 @@ def best_products(
     def merge(batch: DataFrame, version: int) -> None:
         arrived = materialize(top_k(best_pair_scores(batch), k=k).drop("rank"), "arrived")
         held = (
-            table.read(before=version)
-            .join(arrived, "userid", "left_semi")
+            table.read_matching(arrived, before=version)
             .select("userid", F.inline(F.arrays_zip("pred", "scores")))
             .toDF("userid", "product_id", "score")
         )

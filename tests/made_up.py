@@ -31,6 +31,11 @@ SCHEMAS = {
     "tier_lists": {"tier": pa.int64(), "cities": pa.list_(TEXT)},
     "title_rules": {"rule_name": TEXT, "needle": TEXT, "start_at": pa.int32()},
     "events": {"ts": pa.timestamp("us"), "user_id": pa.int64(), "event_type": TEXT, "props": TEXT},
+    "coded_log": {
+        **dict.fromkeys(["dataset", "userid", "eventtime", "title_code"], TEXT),
+        **dict.fromkeys(["uaos_code", "nettype_code"], pa.int64()),
+    },
+    "category_codes": {"column_name": TEXT, "category": TEXT, "code": pa.int64()},
 }
 
 A, B, C, D, E = "201800000001", "201900000002", "202000000003", "202000000004", "202000000005"
@@ -226,6 +231,9 @@ def messy_tables(seed=7):
     props = [None, "", "{", "[1]", '[{"k": 1}]', "{'k': 1}", '{"k": "1"}', '{"k": 1.5}', '{"K": 1}']
     props += ['{"k": null}', '{"a": {"k": 1}}', *[f'{{"k": {k}}}' for k in (-1, 2, 9, 10, 11)] * 2]
     moments = [None, datetime(2024, 1, 20, 23, 59, 59), datetime(2024, 1, 21), datetime(2024, 2, 1)]
+    codes = [None, -1, 0, 7, 2**40]
+    title_codes = [None, "", "7", "title_07", "TITLE_7", "title_7 ", "title_７", f"title_{2**70}"]
+    title_codes += [f"title_{code}" for code in codes]
     return {
         "train_log": log("u", 900),
         "test_log": log("t", 300),
@@ -240,4 +248,11 @@ def messy_tables(seed=7):
             (pick(moments), pick([None, *range(30)]), pick(["click", "click", "Click", None]), prop)
             for prop in props * 30
         ],
+        "coded_log": [
+            ("train", user("u"), pick(times), code, pick(codes), pick(codes))
+            for code in title_codes * 9
+        ],
+        "category_codes": [
+            (column, pick(titles[1:]), pick(codes[1:])) for column in ["title", "uaos", "nettype"] * 6
+        ],
     }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nextclick.config import LogRules
 from nextclick.functions.cleaning import event_hour
 from nextclick.operators.cities import resolve_cities
-from nextclick.operators.events import parse_events, with_clean_devices
+from nextclick.operators.events import parse_events, parse_json_events, with_clean_devices
 from nextclick.operators.titles import with_matching_rules
 from nextclick.plans import preparation
 from nextclick.sources.tables import LOG_COLUMNS, Lookups, read_table
@@ -97,8 +97,7 @@ def test_a_city_loses_its_suffix_or_is_looked_up_but_never_both(spark, worked_di
     assert {row[0]: row[1:] for row in resolved} == expected
 
 
-@pytest.mark.parametrize("max_inline_tests", [1000, 0], ids=["inline", "joined"])
-def test_title_rules_match_at_character_positions(spark, worked_dir, max_inline_tests):
+def test_title_rules_match_at_character_positions(spark, worked_dir):
     expected = {
         "综合意外险": ["accident", "long"],
         "境内旅游意外险": ["accident", "long", "travel"],
@@ -116,7 +115,7 @@ def test_title_rules_match_at_character_positions(spark, worked_dir, max_inline_
     rules = read_table(spark, worked_dir, "title_rules")
     rules = rules.union(spark.createDataFrame([("long", "", 5), ("never", "意", 0)], rules.schema))
     titles = spark.createDataFrame([(title,) for title in expected], "title string")
-    assert dict(with_matching_rules(titles, rules, max_inline_tests).collect()) == expected
+    assert dict(with_matching_rules(titles, rules).collect()) == expected
 
 
 def test_cleaning_devices_twice_changes_nothing(spark, messy_dir):
@@ -152,3 +151,14 @@ def test_the_enriched_table_keeps_all_source_columns(spark, worked_dir, tmp_path
     table = spark.read.parquet(f"{tmp_path}/enriched_log").where("dataset = 'train'")
     source = table.withColumn("city", F.col("raw_city")).select(*LOG_COLUMNS)
     assert source.collect() == read_table(spark, worked_dir, "train_log").collect()
+
+
+def test_only_a_whole_json_object_names_an_item(spark):
+    # The broken properties are made up for the test.
+    broken = ['{"k":5} junk', '{"k":5}{"k":6}', '{"k":5,"x":NaN}', '{"k":5},{"k":6}]', '{"k":5}]']
+    broken += ['{"k":5,}', '{"k":5,"x":[Infinity]}', '{"k":5', '[{"k":5}]']
+    whole = [' {"k": 5}\n', '{"x": {"k": [1]}, "k": 5, "y": "NaN}"}']
+    log = spark.createDataFrame([(text, text) for text in broken + whole], ["user_id", "props"])
+    events = parse_json_events(log.selectExpr("*", "now() AS ts", "'' AS event_type"), "2024-01-21")
+    expected = dict.fromkeys(broken) | dict.fromkeys(whole, 5)
+    assert dict(events.select("userid", "product_id").collect()) == expected

@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from nextclick.models.boosting import BoostingSettings
+from nextclick.models.settings import BoostingSettings
 from nextclick.plans import evaluation, modelling, training_sets, users
 from tests.compare import assert_same_rows
 

@@ -1,23 +1,24 @@
 """Training and scoring, judged on held-out users of a log with a planted pattern."""
 
 import json
-import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import mean
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Word2Vec
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES
-from nextclick.models import tuning
-from nextclick.models.boosting import BoostingSettings, out_of_fold_scores
-from nextclick.models.early_stopping import CurvePoint, StoppedModel, best_round
+from nextclick.models import boosting, tuning
+from nextclick.models.boosting import Recommender
 from nextclick.models.folds import FoldModels
-from nextclick.models.inputs import WITH_CANDIDATE_INDICATORS
+from nextclick.models.multiclass import ForestSettings
+from nextclick.models.settings import BoostingSettings
 from nextclick.plans import modelling, training_sets, users
 from nextclick.plans.common import read_training_data
 from nextclick.plans.training_sets_sql import BUILD_TRAINING_SET, TRAINING_PAIRS
@@ -26,6 +27,13 @@ from tests.compare import assert_equals_sql, assert_same_rows, sql_rows
 from tests.made_up import A, B, C, D, click, messy_tables, view, write_tables
 
 QUICK = BoostingSettings(trees=2, max_depth=6, feature_share=1)
+IMPATIENT = BoostingSettings(patience=10)
+SMALL_FOREST = ForestSettings(trees=12)
+
+
+@pytest.fixture(scope="module")
+def sample_data(spark, sample_dir):
+    return read_training_data(spark, sample_dir, DEFAULT_RULES)
 
 
 def hit_rate(pairs, score):
@@ -43,45 +51,54 @@ def auc_by_spark_ml(scored):
 
 def test_model_inputs_are_the_training_set(spark, messy_dir):
     data = read_training_data(spark, messy_dir, DEFAULT_RULES)
-    vectors = data.pairs().select("userid", "product_id", "buy", "features").collect()
-    dense = [(*row[:3], row.features.toArray()) for row in vectors]
-    sparse = [(*key, x.nonzero()[0].tolist(), x[x != 0].astype(int).tolist()) for *key, x in dense]
-    assert_same_rows(sparse, sql_rows(messy_dir, BUILD_TRAINING_SET))
-
-    inputs = data.space.input_names(WITH_CANDIDATE_INDICATORS)
-    names = dict(inputs.select("position", "feature").collect())
-    assert all(names[indices[-1]] == f"label_{product}" for _, product, _, indices, _ in sparse)
+    encoded, layout, pairs = data.users.toArrow(), data.space.layout, []
+    grid, buy = layout.grid(encoded), layout.targets(encoded)
+    for row, userid in enumerate(encoded["userid"].to_pylist()):
+        own = slice(grid.users.starts[row], grid.users.starts[row] + grid.users.counts[row])
+        indices, values = grid.users.inputs[own].tolist(), grid.users.values[own].tolist()
+        for product, indicator, target in zip(layout.products, grid.products.inputs, buy[:, row]):
+            pairs.append((userid, product, int(target), [*indices, int(indicator)], [*values, 1]))
+    assert_same_rows(pairs, sql_rows(messy_dir, BUILD_TRAINING_SET))
+
     recorded = training_sets.group_folds(spark, messy_dir).select("userid", "fold")
     assert_same_rows(data.users.select("userid", "fold").collect(), recorded.collect())
 
 
-@pytest.mark.parametrize(
-    "estimator_for",
-    [QUICK.estimator, lambda _: DecisionTreeClassifier(labelCol="buy")],
-    ids=["boosting", "any classifier"],
-)
-def test_no_model_sees_its_own_fold(spark, estimator_for):
+def test_no_classifier_sees_its_own_fold(spark):
     rows = [(fold, Vectors.dense(fold), int(fold == 2)) for fold in range(5)] * 20
     examples = spark.createDataFrame(rows, ["fold", "features", "buy"])
-    scored = out_of_fold_scores(FoldModels.fit(estimator_for, examples), examples)
-    assert [row.score for row in scored.where("buy = 1").collect()] == [0.0] * 20
+    scored = FoldModels.fit(DecisionTreeClassifier(labelCol="buy"), examples).out_of_fold(examples)
+    assert [row.probs[1] for row in scored.where("buy = 1").collect()] == [0.0] * 20
+
+
+def test_a_fold_shapes_neither_the_trees_that_score_it_nor_their_number(sample_data):
+    other_labels = F.lit(list(sample_data.space.layout.products[:2]))
+    label = F.when(F.col("fold") == 2, other_labels).otherwise(F.col("label"))
+    relabelled = replace(sample_data, users=sample_data.users.withColumn("label", label))
+    before, after = (
+        Recommender.train(data, IMPATIENT).models.sort("fold").collect()
+        for data in (sample_data, relabelled)
+    )
+    assert [one == other for one, other in zip(before, after)] == [False, False, True, False, False]
+    for model in before:
+        best = 1 + model.valid_curve.index(max(model.valid_curve))
+        assert (len(model.trees), len(model.valid_curve)) == (best, best + IMPATIENT.patience)
 
 
-@pytest.mark.parametrize(("balance_classes", "expected"), [(False, 0.1), (True, 0.5)])
-def test_scores_are_calibrated_unless_classes_are_balanced(spark, balance_classes, expected):
-    rows = [(fold, Vectors.dense(0), int(n == 0)) for fold in range(5) for n in range(10)]
-    pairs = spark.createDataFrame(rows, ["fold", "features", "buy"])
-    settings = BoostingSettings(trees=2, row_share=1, balance_classes=balance_classes)
-    scored = out_of_fold_scores(settings.fit_folds(pairs), pairs)
-    assert [row.score for row in scored.collect()] == pytest.approx([expected] * 50)
+@pytest.mark.parametrize("balance_classes", [False, True])
+def test_scores_are_calibrated_unless_classes_are_balanced(sample_data, balance_classes):
+    recommender = Recommender.train(sample_data, replace(QUICK, balance_classes=balance_classes))
+    score, rate = recommender.score_out_of_fold(sample_data.users).groupBy().avg("score", "buy").first()
+    assert score == pytest.approx(0.5 if balance_classes else rate, rel=0.1)
 
 
-def test_fold_models_can_stop_when_there_is_nothing_to_learn(spark):
-    draw = random.Random(5)
-    rows = [(f"u{n}", n % 5, Vectors.dense(draw.random()), draw.randrange(2)) for n in range(500)]
-    noise = spark.createDataFrame(rows, ["userid", "fold", "features", "buy"])
-    fitted = BoostingSettings(trees=50, max_depth=4, stopping_percent=20).fit_folds(noise)
-    assert max(model.getNumTrees for model in fitted.models) < 15
+def test_the_bound_on_users_limits_only_the_fit(sample_data):
+    n_users = sample_data.users.count()
+    for bound, fitted in ((100, 100), (100_000, n_users)):
+        recommender = Recommender.train(sample_data, replace(QUICK, max_fit_users=bound))
+        assert recommender.models.groupBy().sum("fit_users").first()[0] == 4 * fitted
+        n_pairs = recommender.score_out_of_fold(sample_data.users).count()
+        assert n_pairs == n_users * len(sample_data.space.layout.products)
 
 
 def test_out_of_fold_scores_and_their_report(spark, planted_dir, tmp_path):
@@ -125,56 +142,69 @@ def test_the_second_stage_leans_on_the_first(spark, sample_dir):
     assert "pred_score" in [row.feature for row in rows[:5]]
 
 
-def test_the_kept_model_scores_as_in_its_best_round(spark, sample_dir, tmp_path):
-    overfitting = BoostingSettings(max_depth=8, learning_rate=0.5, min_leaf_pairs=1)
-    curve = modelling.train_click_model(
-        spark, sample_dir, str(tmp_path), settings=overfitting, tree_limit=40, patience=1
-    ).collect()
+def test_training_stops_where_its_curve_says(spark, sample_dir, sample_data, tmp_path):
+    curve = modelling.train_click_model(spark, sample_dir, str(tmp_path), patience=3).collect()
     (best,) = [row for row in curve if row.is_best]
     assert best == max(curve, key=lambda row: row.valid_auc)
-    assert [row.round_no for row in curve] == list(range(1, best.round_no + 2))
+    assert [row.round_no for row in curve] == list(range(1, best.round_no + 4))
 
-    held_out = read_training_data(spark, sample_dir, DEFAULT_RULES).pairs().where("fold = 0")
-    scored = StoppedModel.load(OutputFolder(spark, str(tmp_path))).score(held_out)
-    assert auc_by_spark_ml(scored) == pytest.approx(best.valid_auc)
+    kept = Recommender.load(OutputFolder(spark, str(tmp_path)))
+    assert len(kept.models.first().trees) == len(curve)
+    for users, auc in (("fold = 0", best.valid_auc), ("fold != 0", best.train_auc)):
+        assert auc_by_spark_ml(kept.score(sample_data.users.where(users))) == pytest.approx(auc)
 
 
-@pytest.mark.parametrize(
-    ("aucs", "patience", "expected"),
-    [
-        ([0.6, 0.7, 0.7, 0.65], 5, 2),
-        ([0.7, 0.6, 0.6, 0.9], 2, 1),
-        ([0.7, 0.6, 0.6, 0.9], 3, 4),
-        ([None, None], 1, 1),
-    ],
-)
-def test_best_round(aucs, patience, expected):
-    curve = [CurvePoint(number + 1, 0.5, auc) for number, auc in enumerate(aucs)]
-    assert best_round(curve, patience) == expected
+def test_the_ensemble_is_kept_as_of_its_best_rounds(spark, sample_dir, sample_data, tmp_path):
+    folds = modelling.train_fold_ensemble(spark, sample_dir, str(tmp_path)).sort("fold").collect()
+    assert sum(row.users for row in folds) == spark.read.parquet(f"{tmp_path}/folds").count()
+    kept = Recommender.load(OutputFolder(spark, str(tmp_path)))
+    report = boosting.fold_report([kept], sample_data.users).sort("fold").collect()
+    for row, model, judged in zip(folds, kept.models.sort("fold").collect(), report, strict=True):
+        assert row.rounds == len(row.auc_curve) == min(2000, row.best_round + 150)
+        assert row.best_round == 1 + row.auc_curve.index(row.valid_auc) == len(model.trees)
+        assert row.valid_auc == max(row.auc_curve) == pytest.approx(judged.valid_auc)
 
 
 def test_guided_trials_follow_the_results():
     def guided_rates(target):
-        trials = tuning.search(lambda s: 1 - abs(s.learning_rate - target), QUICK, 16)
+        def judge(wave):
+            return [{"hit_rate": 1 - abs(one.learning_rate - target)} for one in wave]
+
+        trials = tuning.search(judge, QUICK, 16)
         assert [trial.phase for trial in trials] == ["random"] * 16 + ["guided"] * 16
         assert len({trial.settings for trial in trials}) == 32
         for name, (low, high) in tuning.SEARCH_RANGES.items():
-            assert all(low <= trial.values[name] <= high for trial in trials)
+            assert all(low <= getattr(trial.settings, name) <= high for trial in trials)
         return mean(trial.settings.learning_rate for trial in trials[16:])
 
     assert guided_rates(0.08) == pytest.approx(0.08, abs=0.02)
     assert guided_rates(0.22) == pytest.approx(0.22, abs=0.02)
 
 
-def test_tuning_keeps_the_best_settings(spark, planted_dir, tmp_path):
-    trials = modelling.tune_parameters(
-        spark, planted_dir, str(tmp_path), settings=BoostingSettings(trees=1)
-    ).collect()
-    assert [row.trial_no for row in trials] == [1, 2, 3, 4]
+def kept_settings(folder, trials):
     (best,) = [row for row in trials if row.is_best]
     assert best == max(trials, key=lambda row: row.hit_rate)
-    kept = json.loads((tmp_path / modelling.BEST_SETTINGS).read_text())
-    assert kept == {name: best[name] for name in tuning.SEARCH_RANGES}
+    return best, BoostingSettings(**json.loads((folder / modelling.BEST_SETTINGS).read_text()))
+
+
+def test_the_kept_settings_repeat_the_best_trial(spark, sample_dir, sample_data, tmp_path):
+    options = {"settings": IMPATIENT, "trials_per_phase": 2}
+    trials = modelling.tune_parameters(spark, sample_dir, str(tmp_path), **options).collect()
+    assert [row.trial_no for row in trials] == [1, 2, 3, 4]
+    best, kept = kept_settings(tmp_path, trials)
+    again = Recommender.train(sample_data, kept).out_of_fold_hit_rate(sample_data.users)
+    assert (kept.learning_rate, again) == pytest.approx((best.learning_rate, best.hit_rate))
+
+
+def test_penalties_lessen_overfitting(spark, sample_dir, tmp_path):
+    fixed = BoostingSettings(trees=25, stopping_percent=0)
+    options = {"settings": fixed, "trials_per_phase": 2}
+    trials = modelling.tune_regularization(spark, sample_dir, str(tmp_path), **options).collect()
+    assert [row[:2] for row in trials] == list(enumerate(["plain", *["random"] * 2, *["guided"] * 2]))
+    plain, *penalised = [row.train_auc - row.valid_auc for row in trials]
+    assert trials[0][2:4] == (0, 0) and plain > max(penalised)
+    best, kept = kept_settings(tmp_path, trials)
+    assert kept == replace(fixed, lambda_l1=best.lambda_l1, lambda_l2=best.lambda_l2)
 
 
 def test_feature_sets_are_compared_on_all_users(spark, planted_dir):
@@ -183,8 +213,16 @@ def test_feature_sets_are_compared_on_all_users(spark, planted_dir):
     assert all(row.users == 300 and row.hit_rate >= 0.9 for row in (main, devices, embedded))
 
 
-def test_negative_ratios_are_compared_on_the_whole_catalog(spark, planted_dir):
+def test_negative_ratios_are_compared_on_the_whole_catalog(spark, planted_dir, monkeypatch):
+    fit_models, used = boosting.fit_models, set()
+
+    def recording(users, layout, fits):
+        used.update(replace(fit.settings, negative_percent=100) for fit in fits)
+        return fit_models(users, layout, fits)
+
+    monkeypatch.setattr(boosting, "fit_models", recording)
     rows = modelling.compare_negative_ratios(spark, planted_dir).collect()
+    assert used == {BoostingSettings()}
     assert [row[:3] for row in rows] == [(10, 900, 0), (30, 900, 600), (100, 900, 2700)]
     # A tenth of nine negatives is none, so all scores tie and everyone gets the lowest ids.
     assert rows[0].hit_rate == pytest.approx(0.25)
@@ -192,7 +230,7 @@ def test_negative_ratios_are_compared_on_the_whole_catalog(spark, planted_dir):
 
 
 def test_multiclass_probabilities(spark, planted_dir):
-    scored = modelling.multiclass_scores(spark, planted_dir)
+    scored = modelling.multiclass_scores(spark, planted_dir, forest=SMALL_FOREST)
     assert_equals_sql(scored.drop("fold", "prob"), planted_dir, TRAINING_PAIRS)
     totals = [row[1] for row in scored.groupBy("userid").sum("prob").collect()]
     assert totals == pytest.approx([1.0] * 300)
@@ -247,12 +285,19 @@ def test_a_users_embedding_is_the_mean_of_their_known_products(spark, tmp_path):
     }
 
 
-def test_embeddings_depend_on_the_history_alone(spark, messy_dir, tmp_path, request):
-    expected = sorted(modelling.product_embeddings(spark, messy_dir).collect())
+def test_word2vec_sees_the_history_alone_and_in_several_tasks(spark, messy_dir, tmp_path, monkeypatch):
+    fit, corpora = Word2Vec.fit, []
+
+    def recording(estimator, corpus):
+        corpora.append(corpus.collect())
+        assert estimator.getNumPartitions() == corpus.rdd.getNumPartitions() > 1
+        return fit(estimator, corpus)
+
+    monkeypatch.setattr(Word2Vec, "fit", recording)
     history = [row for row in messy_tables()["train_log"] if (row["logdate"] or 0) < 20200421]
-    request.getfixturevalue("as_if_large")
-    reordered = write_tables(tmp_path, {"train_log": history[::-1]})
-    assert sorted(modelling.product_embeddings(spark, reordered).collect()) == expected
+    for data_dir in (messy_dir, write_tables(tmp_path, {"train_log": history[::-1]})):
+        modelling.product_embeddings(spark, data_dir)
+    assert corpora[0] == corpora[1] != []
 
 
 @pytest.mark.parametrize(
@@ -260,6 +305,7 @@ def test_embeddings_depend_on_the_history_alone(spark, messy_dir, tmp_path, requ
     [
         (modelling.cross_validate_recommender, 5),
         (modelling.train_click_model, 0),
+        (modelling.train_fold_ensemble, 5),
         (modelling.stacked_scores, 0),
         (modelling.feature_importance, 0),
         (modelling.multiclass_scores, 0),

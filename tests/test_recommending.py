@@ -8,14 +8,15 @@ import pytest
 
 from nextclick import cli
 from nextclick.config import DEFAULT_RULES
-from nextclick.models.boosting import BoostingSettings, Recommender
+from nextclick.models.boosting import Recommender
+from nextclick.models.settings import BoostingSettings
 from nextclick.plans import live, recommending
 from nextclick.plans.common import read_matrix
 from nextclick.sources import shards
 from nextclick.sources.output import OutputFolder
 from tests import made_up
 from tests.compare import assert_same_rows
-from tests.made_up import A, B, D, click, planted_product, view, write_table, write_tables
+from tests.made_up import A, B, C, D, click, planted_product, view, write_table, write_tables
 
 QUICK = BoostingSettings(trees=2, max_depth=6, feature_share=1)
 
@@ -52,10 +53,48 @@ def command(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_the_model_beats_popularity_on_the_sample_tables(spark, large_sample_dir):
-    scores = recommending.recommender_scorecard(spark, large_sample_dir).collect()
-    assert [row.stage for row in scores] == ["offline", "online"]
-    assert all(row.hit_rate > 1.25 * row.popular_hit_rate for row in scores)
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommending.recommend_top_three,
+        recommending.recommend_with_devices,
+        recommending.recommend_multiclass,
+        recommending.recommend_from_shards,
+        live.stream_recommend,
+    ],
+)
+def test_no_test_user_is_lost_when_the_train_log_has_no_history(spark, tmp_path, job):
+    train, test = [click("u", 20200425, A)], [view("t1", 20200401), click("t2", 20200402, A)]
+    lines = made_up.as_lines(train=map(made_up.line, train), test=map(made_up.line, test))
+    data_dir = write_tables(tmp_path, {"train_log": train, "test_log": test, "log_lines": lines})
+    assert dict(job(spark, data_dir).select("userid", "pred1").collect()) == {"t1": None, "t2": None}
+
+
+def test_associations_explain_their_recommendations(spark, tmp_path):
+    clicks = {"u1": ([A, B], [C]), "u2": ([A, B], [C, D]), "u3": ([C], [A, D]), "u4": ([C], [B])}
+    train = [
+        click(user, day, product)
+        for user, periods in clicks.items()
+        for day, products in zip((20200401, 20200425), periods)
+        for product in products * 2
+    ]
+    test = [click("t1", 20200402, B), click("t1", 20200402, A), click("t2", 20200402, C)]
+    test += [view("t3", 20200402), click("t3", 20200425, C)]
+    data_dir = write_tables(tmp_path / "data", {"train_log": train, "test_log": test})
+    ranked = recommending.recommend_by_association(spark, data_dir, f"{tmp_path}/out")
+    expected = {
+        "t1": [(C, 1.0, A), (D, 0.5, None), (A, 0.25, None)],
+        "t2": [(A, 0.5, C), (B, 0.5, C), (C, 0.5, None)],
+        "t3": [(C, 0.5, None), (D, 0.5, None), (A, 0.25, None)],
+    }
+    rows = [(user, rank, *row) for user in expected for rank, row in enumerate(expected[user], 1)]
+    assert_same_rows(ranked.collect(), rows)
+    lines = [(user, *[row[0] for row in expected[user]]) for user in expected]
+    assert_same_rows(read_result(spark, tmp_path / "out"), lines)
+
+
+def test_without_labels_nothing_is_associated(spark, empty_dir):
+    assert recommending.recommend_by_association(spark, empty_dir).isEmpty()
 
 
 def test_the_main_job_from_the_command_line(spark, planted_dir, tmp_path, command):
@@ -146,7 +185,8 @@ def test_the_shard_job_on_a_table_of_lines(spark, planted_dir):
 
 
 def test_streamed_recommendations_equal_those_of_one_batch(spark, messy_dir, tmp_path, monkeypatch):
-    tables = made_up.messy_tables()
+    rules = made_up.LOOKUPS["title_rules"] + [("pet", f"only {n}", None) for n in range(1000)]
+    tables = made_up.messy_tables() | {"title_rules": rules}
     data_dir = write_tables(tmp_path / "data", tables, only=set(made_up.SCHEMAS) - {"test_log"})
     output = OutputFolder(spark, f"{tmp_path}/out")
     for part in range(2):
@@ -156,7 +196,7 @@ def test_streamed_recommendations_equal_those_of_one_batch(spark, messy_dir, tmp
         monkeypatch.setattr(Recommender, "train", must_not_run)
 
     recommender = Recommender.load(output.stage("models", must_not_run))
-    users = recommender.space.encode(read_matrix(spark, messy_dir, ("test",), DEFAULT_RULES).cells)
+    users = recommender.space.encode(read_matrix(spark, messy_dir, ("test",), DEFAULT_RULES))
     in_one_batch = recommender.recommend(users).collect()
     assert_same_rows(streamed.drop("history_rows").collect(), in_one_batch)
     history = [row for row in tables["test_log"] if (row["logdate"] or 99999999) < 20200421]

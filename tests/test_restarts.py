@@ -10,12 +10,12 @@ from nextclick.config import LogRules
 from nextclick.operators.events import parse_events
 from nextclick.operators.feature_store import FeatureStore
 from nextclick.plans import live, live_sql, profiling, users, users_sql
-from nextclick.sources import files
+from nextclick.sources import files, shards
 from nextclick.sources.output import OutputFolder
 from nextclick.sources.tables import read_table, stream_table
 from nextclick.streaming.clicks import leading_products
 from tests.compare import assert_equals_sql, assert_same_rows
-from tests.made_up import SCHEMAS, A, B, click, messy_tables, write_table, write_tables
+from tests.made_up import LOOKUPS, SCHEMAS, A, B, click, messy_tables, write_table, write_tables
 
 STREAMS = {
     "stream_hourly_product_clicks": ("train_log", "hourly_clicks"),
@@ -65,6 +65,15 @@ def test_a_stream_ends_up_equal_to_one_batch(spark, messy_dir, tmp_path, name):
     assert_equals_sql(arrive_and_run(2), messy_dir, getattr(live_sql, name.upper()))
 
 
+def test_user_state_lies_on_disk_and_takes_any_number_of_rules(spark, tmp_path):
+    more = [("pet", f"only {number}", None) for number in range(1000)] + [("car", "only u", 1)]
+    tables = messy_tables() | {"title_rules": LOOKUPS["title_rules"] + more}
+    data_dir = write_tables(tmp_path / "data", tables)
+    streamed = live.stream_user_features(spark, data_dir, f"{tmp_path}/out")
+    assert_equals_sql(streamed, data_dir, live_sql.STREAM_USER_FEATURES)
+    assert "RocksDB" in (tmp_path / "out/user_features-checkpoint/offsets/0").read_text()
+
+
 def test_state_is_not_carried_on_under_other_rules_or_by_another_job(spark, worked_dir, tmp_path):
     live.stream_user_features(spark, worked_dir, str(tmp_path))
     with pytest.raises(ValueError, match="other rules"):
@@ -109,7 +118,7 @@ def test_each_landing_shard_is_appended_once(spark, messy_dir, tmp_path):
     assert_equals_sql(run(), messy_dir, live_sql.STREAM_INGEST_SHARDS)
     audit = profiling.shard_audit(spark, messy_dir).collect()
     invalid = sum(row.bad_fields + row.bad_numbers for row in audit)
-    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == invalid
+    assert shards.quarantine_of(spark.read.parquet(f"{tmp_path}/out/lines")).count() == invalid
 
 
 def test_streaming_the_same_table_of_lines_again_adds_nothing(spark, messy_dir, tmp_path):
@@ -140,6 +149,10 @@ def test_a_stopped_refresh_merges_each_shard_once(spark, messy_dir, tmp_path):
     write_shard(tmp_path, "test", "000000_0")
     with pytest.raises(ValueError, match="000000_0"):
         store.merge_new_shards(f"{tmp_path}/test")
+    merged = tmp_path / "train/000001_0"
+    merged.write_bytes(merged.read_bytes().replace(b"guest", b"ghost"))
+    with pytest.raises(ValueError, match="000001_0"):
+        store.merge_new_shards(folder)
 
 
 def test_refreshing_from_the_same_table_of_lines_again_changes_nothing(

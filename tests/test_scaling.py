@@ -13,9 +13,10 @@ from nextclick.operators.labels import build_catalog, history_users
 from nextclick.operators.ordering import number_rows, number_rows_within
 from nextclick.operators.pairs import candidate_pairs
 from nextclick.operators.ranking import top_lists
-from nextclick.plans import preparation
+from nextclick.plans import encoding, preparation, users
 from nextclick.scratch import materialize, scratch_scope, shared_folder
 from nextclick.sources import files
+from nextclick.sources.output import OutputFolder
 from nextclick.sources.tables import read_logs
 from tests.made_up import A, B
 
@@ -38,6 +39,15 @@ def skewed(spark):
     return spark.range(0, N_ROWS, 1, 16).select("id", key.alias("key"))
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """More tasks than a share of a tenth needs."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def largest_share(rows, part):
     sizes = [row[1] for row in rows.groupBy(part.alias("part")).count().collect()]
     return max(sizes) / sum(sizes)
@@ -61,11 +71,24 @@ def test_a_huge_group_is_numbered_in_many_tasks(skewed):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_large_lookup_leaves_busy_keys_where_they_are(spark, skewed, how):
+def test_a_large_lookup_splits_busy_keys_in_one_join(spark, skewed, how, plan_of, many_tasks):
     lookup = spark.range(N_ROWS // 2).select(F.col("id").alias("key"), (-F.col("id")).alias("code"))
     joined = join_lookup(skewed, lookup, "key", how)
     assert joined.sort("id").collect() == skewed.join(lookup, "key", how).sort("id").collect()
     assert largest_share(joined, F.spark_partition_id()) < 0.1
+    assert plan_of(joined).count(f"Range (0, {N_ROWS},") == 1
+
+
+def test_the_long_routes_build_no_list_of_titles(spark, worked_dir, plan_of, monkeypatch):
+    written = {}
+    monkeypatch.setattr(
+        OutputFolder, "write_table", lambda _, name, rows, **__: written.setdefault(name, rows)
+    )
+    plan = plan_of(users.user_features(spark, worked_dir, with_title_list=False), "formatted")
+    assert set(re.findall(r"collect_list\(.{0,40}? = (\w+)\)", plan)) == {"ever_buy", "city_sort"}
+    assert len(re.findall(r"Location: .*/facts-", plan)) == 1
+    assert written["titles"].columns == ["dataset", "userid", "title"]
+    assert "collect_list" not in plan_of(encoding.multi_hot_apply(spark, worked_dir, as_lists=False))
 
 
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark):
@@ -90,8 +113,8 @@ def test_the_facts_of_one_user_are_spread_over_tasks(spark, plan_of):
 
 def test_pairs_are_ranked_without_being_shuffled(spark, plan_of):
     labelled = spark.createDataFrame([("u", [A, B])], "userid string, label array<string>")
-    users = spark.range(100_000).select(F.col("id").alias("userid"))
-    pairs = candidate_pairs(users, build_catalog(labelled))
+    everyone = spark.range(100_000).select(F.col("id").alias("userid"))
+    pairs = candidate_pairs(everyone, build_catalog(labelled))
     plan = plan_of(top_lists(pairs.withColumn("score", F.hash("userid", "product_id"))))
     after_pairing, before_pairing = plan.split("Generate explode")
     assert "Exchange" not in after_pairing
@@ -105,9 +128,9 @@ def test_tasks_grow_with_the_rows(spark):
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, plan_of):
-    users = plan_of(history_users(parse_events(read_logs(spark, sample_dir, "train"))), "formatted")
-    assert "LessThan(logdate,20200421)" in users
-    assert "ReadSchema: struct<userid:string,logdate:int>" in users
+    plan = plan_of(history_users(parse_events(read_logs(spark, sample_dir, "train"))), "formatted")
+    assert "LessThan(logdate,20200421)" in plan
+    assert "ReadSchema: struct<userid:string,logdate:int>" in plan
     clicks = plan_of(preparation.qualifying_clicks(spark, sample_dir), "formatted")
     assert "EqualNullSafe(eventname,h320057)" in clicks
 

@@ -5,12 +5,10 @@ import json
 
 import pytest
 
-from nextclick.operators.encoding import decode_categories, encode_categories
 from nextclick.plans import encoding, evaluation, preparation
 from nextclick.sources import shards
 from nextclick.sources.keyed_table import KeyedTable
 from nextclick.sources.output import OutputFolder
-from nextclick.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.made_up import A, click, line, messy_tables
 
@@ -42,7 +40,7 @@ def test_plain_shard_files_are_loaded_and_bad_lines_set_aside(spark, tmp_path):
         ],
     )
     assert_same_rows(
-        spark.read.parquet(f"{out}/quarantine").collect(),
+        shards.quarantine_of(shards.read_ingested(OutputFolder(spark, str(out)))).collect(),
         [
             ("train", "000000_0", "bad_fields", cut),
             ("train", "a b+c%20[1]", "bad_numbers", bad_number),
@@ -99,14 +97,15 @@ def test_foreign_files_are_never_replaced(spark, tmp_path):
 
 
 def test_category_codes_decode_to_their_values(spark, messy_dir, tmp_path):
-    encoding.encode_log_categories(spark, messy_dir, str(tmp_path))
+    coded = encoding.encode_log_categories(spark, messy_dir, str(tmp_path))
     dictionary, columns = spark.read.parquet(f"{tmp_path}/dictionaries"), encoding.CODED_COLUMNS
-    coded = encode_categories(read_table(spark, messy_dir, "test_log"), dictionary, columns)
     assert_same_rows(
-        decode_categories(coded, dictionary, columns).select(*columns).collect(),
+        encoding.decode_log_categories(spark, "unused", coded, dictionary).collect(),
         [
-            ["\\N" if row[name] is None else row[name] for name in columns]
-            for row in messy_tables()["test_log"]
+            [dataset, row["userid"], row["eventtime"]]
+            + ["\\N" if row[name] is None else row[name] for name in columns]
+            for dataset in ("train", "test")
+            for row in messy_tables()[f"{dataset}_log"]
         ],
     )
 
@@ -150,3 +149,18 @@ class TestKeyedTable:
         self.rows(spark, a=1).write.parquet(f"{tmp_path}/{1:012d}-changes")
         assert table.last_version() == 0
         assert dict(table.read().collect()) == {"a": 0}
+
+    def test_one_key_is_read_without_reading_the_table(self, spark, table):
+        many = spark.range(0, 400_000, 1, 1).selectExpr("string(id) AS key", "1 AS value")
+        table.replace(many, 0)
+        found = table.read_matching(self.rows(spark, **{"77": 0}))
+        assert found.collect() == [("77", 1)]
+
+        nodes, rows_read = [found._jdf.queryExecution().executedPlan().finalPhysicalPlan()], 0
+        for node in nodes:
+            if "QueryStage" in node.nodeName():
+                nodes.append(node.plan())
+            elif node.nodeName().startswith("Scan parquet"):
+                rows_read += node.metrics().apply("numOutputRows").value()
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+        assert 0 < rows_read <= 40_000

@@ -1,12 +1,13 @@
 """Results on a tiny log, against values that were worked out by hand."""
 
 import json
+import math
 import random
 
 import pytest
 
 from nextclick.config import LogRules
-from nextclick.plans import encoding, popularity, profiling, training_sets, users
+from nextclick.plans import encoding, evaluation, popularity, profiling, training_sets, users
 from tests.compare import assert_same_rows
 from tests.made_up import A, B, C, D, E, click, messy_tables, view, worked_tables, write_tables
 
@@ -109,3 +110,52 @@ def test_random_choices_depend_neither_on_row_order_nor_on_partitions(
     expected = job(spark, messy_dir).collect()
     request.getfixturevalue("as_if_large")
     assert_same_rows(job(spark, write_tables(tmp_path, {"train_log": rows})).collect(), expected)
+
+
+def test_associations(spark, worked_dir):
+    # Of the two labelled users only u1 has history clicks, and both have the labels A and D.
+    by_product = [(source, label, 1, 1, 2, 1.0, 1.0) for source in (A, B) for label in (A, D)]
+    assert_same_rows(profiling.product_association(spark, worked_dir).collect(), by_product)
+    by_rule = profiling.rule_association(spark, worked_dir).select("rule_name", "product_id", "lift")
+    expected = [(rule, label, 1.0) for rule in ("accident", "travel") for label in (A, D)]
+    assert_same_rows(by_rule.collect(), expected)
+
+
+def test_representative_devices(spark, worked_dir):
+    columns = ["userid", "uaos_mode", "nettype_mode", "uaos_frequent", "nettype_frequent"]
+    assert_same_rows(
+        users.representative_category(spark, worked_dir).select(columns).collect(),
+        [
+            ("u1", "iOS", "wifi", "Android", "wifi"),
+            ("u2", "Win", "4G", "Win", "4G"),
+            ("u3", "Android", "\\N", "Android", "\\N"),
+        ],
+    )
+    flags = encoding.one_hot_devices(spark, worked_dir).where("userid IN ('u1', 't1')").collect()
+    assert len(flags) == 2 * 6
+    assert {(row.userid, row.feature) for row in flags if row.flag} == {
+        ("u1", "uaos_mode_iOS"),
+        ("u1", "nettype_mode_wifi"),
+        ("t1", "nettype_mode_\\N"),
+    }
+
+
+def test_test_users_are_encoded_with_the_train_vocabulary(spark, worked_dir):
+    # Tiers 1 to 4 are numbered first, then product A. No test title occurs in train.
+    encoded = encoding.multi_hot_apply(spark, worked_dir).collect()
+    assert_same_rows(encoded, [("t1", [0, 4], 1), ("t2 ", [3], 1)])
+
+
+def test_delivered_scores_are_judged(spark, tmp_path):
+    # The labels are A and D for u1, and A to D for u2. The classes are C, A, a retired one, and B.
+    scores = {
+        "pair_scores": [("u1", product, 0, score) for product, score in zip((A, B, C, D), (4, 3, 2, 1))],
+        "class_scores": [("u1", 0, [0.1, 0.7, 0.0, 0.2]), ("u1", 1, [0.1, 0.3, 0.4, 0.2])],
+    }
+    data_dir = write_tables(tmp_path, worked_tables() | scores)
+    assert_same_rows(evaluation.precision_at_3(spark, data_dir).collect(), [(1, 1, 1 / 3)])
+    assert_same_rows(evaluation.multiclass_log_loss(spark, data_dir).collect(), [(1, 1, math.log(2))])
+    assert_same_rows(
+        evaluation.product_hit_report(spark, data_dir).collect(),
+        [(A, 1, 2, 1, 1.0, 0.5), (B, 1, 1, 0, 0.0, 0.0), (C, 1, 1, 0, 0.0, 0.0), (D, 0, 2, 0, None, 0.0)],
+    )
