@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.functions.arrays import array_literal
 from nextclick.operators.events import parse_events
-from nextclick.operators.facts import FACT_KEY, SCALAR_KINDS, merge_facts, user_facts
+from nextclick.operators.facts import SCALAR_KINDS, merge_facts, user_facts
 from nextclick.operators.features import scalar_names, user_scalars
 from nextclick.scratch import materialize, scratch_scope
 from nextclick.sources import files, shards
@@ -23,6 +23,8 @@ _FACT_SCHEMA = (
     "dataset string, userid string, kind string, value string, "
     "n_rows bigint, first_logdate int, last_logdate int"
 )
+# A merge looks facts up by their user, so the user comes first. There is only one dataset.
+_FACT_KEY = ("userid", "kind", "value")
 _LEDGER_SCHEMA = "shard string, n_bytes bigint, modified bigint, digest string"
 
 
@@ -46,7 +48,7 @@ class FeatureStore:
         scalars = [f"`{name}` bigint" for name in scalar_names(rules)]
         user_schema = ", ".join(["userid string", "status string", *scalars])
         self._users = KeyedTable(spark, output.path("user_features"), user_schema, ["userid"])
-        self._facts = KeyedTable(spark, output.path("user_facts"), _FACT_SCHEMA, FACT_KEY)
+        self._facts = KeyedTable(spark, output.path("user_facts"), _FACT_SCHEMA, _FACT_KEY)
         self._ledger = KeyedTable(spark, output.path("merged_shards"), _LEDGER_SCHEMA, ["shard"])
 
     def read(self) -> DataFrame:
