@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextclick.functions.arrays import array_literal
@@ -48,7 +48,11 @@ def measure(table: DataFrame) -> Size:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    salt: Column | None = None,
 ) -> DataFrame:
     """Inner or left join to a table with few rows per key, however skewed ``rows`` are.
 
@@ -62,21 +66,26 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup.hint("merge"), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, salt)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt: Column | None = None,
 ) -> DataFrame:
     """One shuffled join in which each busy key is split into as many parts as its share calls for.
 
-    The keys of ``rows`` are read once before, to find the busy ones.
+    The keys of ``rows`` are read once before, to find the busy ones. Their rows are dealt out by
+    ``salt``, an integer that a repeated task computes alike; by default their partition's number.
     """
     digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
     busy = F.broadcast(_busy_keys(rows.select(digest.alias("digest"))))
     n_parts = F.coalesce("_parts", F.lit(1))
     salted = rows.join(busy, digest == F.col("_busy"), "left").withColumn(
-        "_salt", F.spark_partition_id() % n_parts
+        "_salt", F.pmod(F.spark_partition_id() if salt is None else salt, n_parts)
     )
     copied = lookup.join(busy, digest == F.col("_busy"), "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_parts - 1))

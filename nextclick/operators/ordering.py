@@ -47,6 +47,6 @@ def number_rows_within(
     """
     numbered = number_rows(rows, [group, *order_by], name)
     starts = materialize(numbered.groupBy(group).agg(F.min(name).alias("_start")), "starts")
-    return join_lookup(numbered, starts, group).select(
+    return join_lookup(numbered, starts, group, salt=F.col(name)).select(
         *rows.columns, (F.col(name) - F.col("_start")).alias(name)
     )
