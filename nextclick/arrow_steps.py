@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
@@ -20,6 +21,8 @@ from nextclick.sources import files
 
 Columns = Mapping[str, Any]
 
+_SHIPPING = threading.Lock()
+
 
 def map_batches(
     rows: DataFrame,
@@ -27,7 +30,8 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Run ``step`` over the Arrow batches of each partition. It yields columns by name."""
-    _ship_library(rows.sparkSession.sparkContext)
+    with _SHIPPING:
+        _ship_library(rows.sparkSession.sparkContext)
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +44,8 @@ def map_batches(
 
 def map_groups(groups: GroupedData, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``step`` on each group as a whole. The caller must bound the size of the groups."""
-    _ship_library(groups.session.sparkContext)
+    with _SHIPPING:
+        _ship_library(groups.session.sparkContext)
     arrow_schema = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
