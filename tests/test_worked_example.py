@@ -116,9 +116,22 @@ def test_associations(spark, worked_dir):
     # Of the two labelled users only u1 has history clicks, and both have the labels A and D.
     by_product = [(source, label, 1, 1, 2, 1.0, 1.0) for source in (A, B) for label in (A, D)]
     assert_same_rows(profiling.product_association(spark, worked_dir).collect(), by_product)
-    by_rule = profiling.rule_association(spark, worked_dir).select("rule_name", "product_id", "lift")
+    by_rule = profiling.rule_association(spark, worked_dir)
     expected = [(rule, label, 1.0) for rule in ("accident", "travel") for label in (A, D)]
-    assert_same_rows(by_rule.collect(), expected)
+    assert_same_rows(by_rule.select("rule_name", "product_id", "lift").collect(), expected)
+
+
+def test_labels_are_set_beside_past_popularity(spark, worked_dir):
+    # The second event with B in history is on a banner, so it is no click.
+    assert_same_rows(
+        profiling.label_distribution(spark, worked_dir).collect(),
+        [
+            (A, 2, 1, 2 / 6, 2 / 6, 2, 1),
+            (D, 2, 2, 2 / 6, 4 / 6, 0, 4),
+            (B, 1, 3, 1 / 6, 5 / 6, 1, 2),
+            (C, 1, 4, 1 / 6, 6 / 6, 1, 3),
+        ],
+    )
 
 
 def test_representative_devices(spark, worked_dir):
@@ -146,16 +159,34 @@ def test_test_users_are_encoded_with_the_train_vocabulary(spark, worked_dir):
     assert_same_rows(encoded, [("t1", [0, 4], 1), ("t2 ", [3], 1)])
 
 
-def test_delivered_scores_are_judged(spark, tmp_path):
-    # The labels are A and D for u1, and A to D for u2. The classes are C, A, a retired one, and B.
-    scores = {
-        "pair_scores": [("u1", product, 0, score) for product, score in zip((A, B, C, D), (4, 3, 2, 1))],
-        "class_scores": [("u1", 0, [0.1, 0.7, 0.0, 0.2]), ("u1", 1, [0.1, 0.3, 0.4, 0.2])],
-    }
-    data_dir = write_tables(tmp_path, worked_tables() | scores)
-    assert_same_rows(evaluation.precision_at_3(spark, data_dir).collect(), [(1, 1, 1 / 3)])
-    assert_same_rows(evaluation.multiclass_log_loss(spark, data_dir).collect(), [(1, 1, math.log(2))])
-    assert_same_rows(
-        evaluation.product_hit_report(spark, data_dir).collect(),
-        [(A, 1, 2, 1, 1.0, 0.5), (B, 1, 1, 0, 0.0, 0.0), (C, 1, 1, 0, 0.0, 0.0), (D, 0, 2, 0, None, 0.0)],
-    )
+# The labels are A and D for u1, and A to D for u2. The classes are C, A, a retired one, and B.
+DELIVERED_SCORES = {
+    "pair_scores": [
+        *[("u1", product, 0, score) for product, score in zip((A, B, C, D), (4, 3, 2, 1))],
+        ("u1", A, 1, None),
+    ],
+    "class_scores": [("u1", 0, [0.1, 0.7, 0.0, 0.2]), ("u1", 1, [0.1, 0.3, 0.4, 0.2])],
+}
+JUDGEMENTS = {
+    evaluation.precision_at_3: [(1, 1, 1 / 3)],
+    evaluation.multiclass_log_loss: [(1, 1, math.log(2))],
+    evaluation.hit_rate_by_segment: [(1, True, 1, 0.5, 0.5), (2, False, 1, 0.0, 1.0)],
+    evaluation.fold_positives: [
+        (0, "u1", A, True),
+        (0, "u1", D, True),
+        (1, "u1", A, False),
+        (1, "u1", D, False),
+    ],
+    evaluation.product_hit_report: [
+        (A, 1, 2, 1, 1.0, 0.5),
+        (B, 1, 1, 0, 0.0, 0.0),
+        (C, 1, 1, 0, 0.0, 0.0),
+        (D, 0, 2, 0, None, 0.0),
+    ],
+}
+
+
+@pytest.mark.parametrize("job", JUDGEMENTS)
+def test_delivered_scores_are_judged(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, worked_tables() | DELIVERED_SCORES)
+    assert_same_rows(job(spark, data_dir).collect(), JUDGEMENTS[job])
