@@ -20,22 +20,26 @@ def statement_of(job):
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
-@pytest.fixture(scope="module", params=STATED_JOBS)
+@pytest.fixture(scope="module")
 def comparisons(request, spark, large_data_session, sample_dir, messy_dir, empty_dir):
-    """A job's three comparisons. They run side by side, as each leaves most cores idle."""
-    job = STATED_JOBS[request.param]
-
-    def compare(session, data_dir):
+    """The selected comparisons. They run side by side, as each leaves most cores idle."""
+    inputs = {
+        "sample": (spark, sample_dir),
+        "messy without broadcasts": (large_data_session, messy_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(name, tables):
+        job, (session, data_dir) = STATED_JOBS[name], inputs[tables]
         assert_equals_sql(job(session, data_dir), data_dir, statement_of(job))
 
-    with ThreadPoolExecutor() as pool:
-        return {
-            "sample": pool.submit(compare, spark, sample_dir),
-            "messy without broadcasts": pool.submit(compare, large_data_session, messy_dir),
-            "empty": pool.submit(compare, spark, empty_dir),
-        }
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy without broadcasts", "empty"])
-def test_job_equals_its_statement(comparisons, tables):
-    comparisons[tables].result()
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_equals_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
