@@ -51,7 +51,8 @@ class FeatureSpace:
 
     def encode(self, matrix: FeatureMatrix) -> DataFrame:
         """Every user with the ``feature_indices`` and ``feature_values`` of their kept cells."""
-        return encoding.sparse_rows(encoding.index_cells(matrix.cells, self.dictionary), matrix.users)
+        indexed = encoding.index_cells(matrix.cells, self.dictionary)
+        return encoding.sparse_rows(indexed, matrix.users)
 
     def sparse_pairs(self, users: DataFrame) -> DataFrame:
         """Encoded users with each product, whose indicator is appended to their feature lists."""

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextclick.config import TOP_K
-from nextclick.operators.ranking import top_k
 
 
 def count_hits(label: Column | str, pred: Column | str) -> Column:
@@ -45,17 +44,6 @@ def hit_rate_summary() -> list[Column]:
     ]
 
 
-def pair_hit_rate(scored_pairs: DataFrame, *per: str, k: int = TOP_K) -> DataFrame:
-    """The hit rate summary of scored training pairs, overall or per group of users."""
-    users = (
-        top_k(scored_pairs.withColumn("n_labels", F.size("label")), k=k)
-        .groupBy("userid", "n_labels", *per)
-        .agg(F.sum("buy").alias("hits"))
-        .withColumn("rate", rate(F.col("hits"), F.col("n_labels"), k))
-    )
-    return users.groupBy(*per).agg(*hit_rate_summary())
-
-
 def product_hits(judged: DataFrame) -> DataFrame:
     """Per product, how many judged users got it, wanted it, and both."""
     recommended = F.array_contains("pred", F.col("product_id"))

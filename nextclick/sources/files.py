@@ -54,12 +54,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files in a folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write a small JSON document, creating its folder."""
     system, location = locate(spark, path)

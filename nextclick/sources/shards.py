@@ -174,5 +174,5 @@ def ingest(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Write events and quarantine in one pass, report their sizes and return the events."""
     ingested = output.write_table(INGESTED, sort_out(lines), partition_by="outcome")
     counts = dict(ingested.groupBy(F.coalesce("reason", F.lit("valid_lines"))).count().collect())
-    output.report(**{name: counts.get(name, 0) for name in ("valid_lines", BAD_FIELDS, BAD_NUMBERS)})
+    output.report(**dict.fromkeys(["valid_lines", BAD_FIELDS, BAD_NUMBERS], 0) | counts)
     return events_of(ingested)

@@ -26,4 +26,5 @@ def append_shards(
     path = output.path(shards.INGESTED)
     writer = restartable_writer(parsed, f"{path}-checkpoint", every).partitionBy("outcome")
     reader = output.spark.read.schema(parsed.schema)
-    return LiveTable([writer.start(path, "parquet")], lambda: shards.events_of(reader.parquet(path)))
+    query = writer.start(path, "parquet")
+    return LiveTable([query], lambda: shards.events_of(reader.parquet(path)))

@@ -253,6 +253,7 @@ def messy_tables(seed=7):
             for code in title_codes * 9
         ],
         "category_codes": [
-            (column, pick(titles[1:]), pick(codes[1:])) for column in ["title", "uaos", "nettype"] * 6
+            (column, pick(titles[1:]), pick(codes[1:]))
+            for column in ["title", "uaos", "nettype"] * 6
         ],
     }

@@ -88,7 +88,8 @@ def test_a_fold_shapes_neither_the_trees_that_score_it_nor_their_number(sample_d
 @pytest.mark.parametrize("balance_classes", [False, True])
 def test_scores_are_calibrated_unless_classes_are_balanced(sample_data, balance_classes):
     recommender = Recommender.train(sample_data, replace(QUICK, balance_classes=balance_classes))
-    score, rate = recommender.score_out_of_fold(sample_data.users).groupBy().avg("score", "buy").first()
+    scored = recommender.score_out_of_fold(sample_data.users)
+    score, rate = scored.groupBy().avg("score", "buy").first()
     assert score == pytest.approx(0.5 if balance_classes else rate, rel=0.1)
 
 
@@ -200,7 +201,8 @@ def test_penalties_lessen_overfitting(spark, sample_dir, tmp_path):
     fixed = BoostingSettings(trees=25, stopping_percent=0)
     options = {"settings": fixed, "trials_per_phase": 2}
     trials = modelling.tune_regularization(spark, sample_dir, str(tmp_path), **options).collect()
-    assert [row[:2] for row in trials] == list(enumerate(["plain", *["random"] * 2, *["guided"] * 2]))
+    phases = ["plain", "random", "random", "guided", "guided"]
+    assert [row[:2] for row in trials] == list(enumerate(phases))
     plain, *penalised = [row.train_auc - row.valid_auc for row in trials]
     assert trials[0][2:4] == (0, 0) and plain > max(penalised)
     best, kept = kept_settings(tmp_path, trials)
@@ -285,7 +287,9 @@ def test_a_users_embedding_is_the_mean_of_their_known_products(spark, tmp_path):
     }
 
 
-def test_word2vec_sees_the_history_alone_and_in_several_tasks(spark, messy_dir, tmp_path, monkeypatch):
+def test_word2vec_sees_the_history_alone_and_in_several_tasks(
+    spark, messy_dir, tmp_path, monkeypatch
+):
     fit, corpora = Word2Vec.fit, []
 
     def recording(estimator, corpus):

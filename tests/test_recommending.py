@@ -67,7 +67,8 @@ def test_no_test_user_is_lost_when_the_train_log_has_no_history(spark, tmp_path,
     train, test = [click("u", 20200425, A)], [view("t1", 20200401), click("t2", 20200402, A)]
     lines = made_up.as_lines(train=map(made_up.line, train), test=map(made_up.line, test))
     data_dir = write_tables(tmp_path, {"train_log": train, "test_log": test, "log_lines": lines})
-    assert dict(job(spark, data_dir).select("userid", "pred1").collect()) == {"t1": None, "t2": None}
+    first_places = job(spark, data_dir).select("userid", "pred1")
+    assert dict(first_places.collect()) == {"t1": None, "t2": None}
 
 
 def test_associations_explain_their_recommendations(spark, tmp_path):

@@ -88,7 +88,8 @@ def test_the_long_routes_build_no_list_of_titles(spark, worked_dir, plan_of, mon
     assert set(re.findall(r"collect_list\(.{0,40}? = (\w+)\)", plan)) == {"ever_buy", "city_sort"}
     assert len(re.findall(r"Location: .*/facts-", plan)) == 1
     assert written["titles"].columns == ["dataset", "userid", "title"]
-    assert "collect_list" not in plan_of(encoding.multi_hot_apply(spark, worked_dir, as_lists=False))
+    indicators = encoding.multi_hot_apply(spark, worked_dir, as_lists=False)
+    assert "collect_list" not in plan_of(indicators)
 
 
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark):
