@@ -7,6 +7,8 @@ repeated rows in the second, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from nextclick.llm.decontamination import drop_contaminated, find_contamination
 from nextclick.llm.jobs import N_SHARDS, standard_mix
 from nextclick.llm.quality import drop_low_quality
-from nextclick.llm.sharding import assign_shards
+from nextclick.llm.sharding import assign_shards, write_shards
 from nextclick.llm.similarity_join import drop_near_duplicates
 from nextclick.llm.tasks import store_result
+from nextclick.scratch import scratch_scope
+from nextclick.session import get_session
 from nextclick.sources.tables import read_table
 
 
@@ -60,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and keep nothing but the shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = get_session()
+    with scratch_scope(spark):
+        write_shards(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
