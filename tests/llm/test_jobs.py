@@ -12,6 +12,7 @@ import corpus_pipeline
 from nextclick.llm import jobs, jobs_sql
 from nextclick.scratch import materialize
 from tests.llm.corpora import bag, edited, frame, numbered, odd_rows, prose, table
+from tests.test_lost_work import losing_work
 
 QUESTION = prose(900, 25)
 
@@ -76,3 +77,19 @@ def test_each_stage_takes_effect(spark, folder):
 def test_an_empty_corpus_stays_empty(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.isEmpty() and result.columns[-3:] == ["size", "shard", "slot"]
+
+
+def test_the_command_line_writes_the_shards(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    rows = [(n, prose(100 + n, 150), "en", "web") for n in range(20)] + [(20, "short", "en", "web")]
+    pq.write_table(table(rows), f"{folder}/documents.parquet")
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/shards"])
+    written = spark.read.parquet(f"{folder}/shards").collect()
+    assert len(written) == 30 and {row[:4] for row in written} == set(rows[:20])
+
+
+@pytest.mark.parametrize("job", [jobs.source_mix, jobs.shard_plan, jobs.similar_documents])
+def test_lost_work_changes_no_result(spark, sample_dir, job):
+    undisturbed = bag(job(spark, sample_dir).collect())
+    with losing_work(spark, seconds_apart=0.25):
+        assert bag(job(spark, sample_dir).collect()) == undisturbed
