@@ -6,7 +6,6 @@ import re
 import string
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 
 SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string())]

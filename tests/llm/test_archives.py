@@ -44,11 +44,14 @@ def zipped(members, comment=b"", deflated=()):
 
 def foreign_members(offset=5):
     """An uncompressed WARC with a damaged first record, and a gzipped index with numbers."""
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:x\r\nContent-Length: 2\r\n\r\nhi"
+    record = (
+        b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:x\r\n"
+        b"Content-Length: 2\r\n\r\nhi"
+    )
     entries = [("urn:bad", 0, 5), ("urn:x", offset, len(record))]
     lines = [
-        "key 2020 " + json.dumps({"url": url, "filename": "a.warc", "offset": start, "length": size})
-        for url, start, size in entries
+        "key 2020 " + json.dumps({"url": url, "filename": "a.warc", "offset": at, "length": size})
+        for url, at, size in entries
     ]
     index = b"".join(gzip.compress(f"{line}\n".encode()) for line in ["!meta 0 {}", *lines])
     return {"archive/a.warc": b"junk!" + record, "indexes/index.cdx.gz": index}
@@ -98,7 +101,8 @@ def test_only_the_chosen_records_of_a_foreign_archive_are_read(spark, tmp_path):
     (tmp_path / "x.zip").write_bytes(zipped(foreign_members(), deflated=["indexes/index.cdx.gz"]))
     index = read_index(spark, str(tmp_path))
     (row,) = read_records(index.where("url = 'urn:x'")).collect()
-    assert (row.record_type, row.url, row.page_id, row.payload) == ("resource", "urn:x", None, b"hi")
+    assert (row.record_type, row.url, row.page_id) == ("resource", "urn:x", None)
+    assert row.payload == b"hi"
     with pytest.raises(Exception, match=r"x\.zip: there is no WARC record"):
         read_records(index).collect()
 

@@ -46,14 +46,19 @@ def test_hits_equal_brute_force(spark, automaton_states):
         quoted = terms(draws.choice(ITEMS)[1])[draws.randint(0, 3) : draws.randint(8, 35)]
         texts.append(f"{prose(n, n % 4)} {draws.choice([' ', ', ', '_']).join(quoted).title()}")
     halves = prose(52, 12).split()
-    rows = numbered([*texts, " ".join(halves[:6]), " ".join(halves[6:]), "someone ones"]) + odd_rows()
-    found = find_contamination(frame(spark, rows), benchmark(spark), automaton_states=automaton_states)
+    rows = numbered([*texts, " ".join(halves[:6]), " ".join(halves[6:]), "someone ones"])
+    rows += odd_rows()
+    found = find_contamination(
+        frame(spark, rows), benchmark(spark), automaton_states=automaton_states
+    )
     actual = found.select("doc_id", "n_words", "n_hit", "item_ids").collect()
     assert bag(actual) == bag((row[0], *brute_force(row[1])) for row in rows)
 
 
 def test_spans_point_into_the_original_text(spark):
-    quiz = spark.createDataFrame([(1, "What is 2+2?", "It is four")], "item_id question answer".split())
+    quiz = spark.createDataFrame(
+        [(1, "What is 2+2?", "It is four")], ["item_id", "question", "answer"]
+    )
     texts = ["😀 é WHAT  is\n2 + 2 … well, it is FOUR.", "Nothing here", None]
     documents = frame(spark, numbered(texts))
     report = find_contamination(documents, quiz, ["question", "answer"])

@@ -13,7 +13,9 @@ BSD_HEAD = """ * Copyright (c) 2020 Example Inc. All rights reserved.
 ENDORSEMENT = """ * 3. Neither the name of Example Inc. nor the names of its contributors may be
  *    used to endorse or promote products derived from this software without permission.
 """
-DISCLAIMER = ' * THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.'
+DISCLAIMER = (
+    ' * THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.'
+)
 FOREIGN = " * 3. Redistribution to competitors is forbidden.\n"
 MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 # a copy of this software, to deal in it without restriction.
@@ -30,7 +32,11 @@ CASES = [
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Available under Creative Commons Attribution-ShareAlike.", ["CC-BY-SA"], "copyleft"),
     ("License: CC-BY-3.0", ["CC-BY-3.0"], "permissive"),
-    ("It is licensed under the GNU General Public License, version 2.", ["GPL-2.0-only"], "copyleft"),
+    (
+        "It is licensed under the GNU General Public License, version 2.",
+        ["GPL-2.0-only"],
+        "copyleft",
+    ),
     ("// SPDX-License-Identifier: LGPL-2.1+\nint x;", ["LGPL-2.1-or-later"], "copyleft"),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("Dual licensed under MIT or GPLv3.", ["GPL-3.0-only", "MIT"], "copyleft"),

@@ -12,7 +12,8 @@ from tests.llm.corpora import bag, frame, numbered, odd_rows, prose, words_of
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_cap():
-    weights, caps = {"a": 6, "b": 3, "c": 1, None: 2}, {"a": 10, "b": 40, "c": 500, None: 500, "d": 9}
+    weights = {"a": 6, "b": 3, "c": 1, None: 2}
+    caps = {"a": 10, "b": 40, "c": 500, None: 500, "d": 9}
     expected = {"a": 10, "b": 40, "c": 20, None: 40, "d": 0}
     assert capped_targets(weights, caps, Fraction(110)) == expected
 
@@ -43,7 +44,8 @@ def test_sources_that_compete_fall_short_alike():
 
 def test_overlapping_sources_get_their_targets_without_repeats(spark, as_if_large):
     documents = frame(spark, numbered([prose(n, 10) for n in range(300)]))
-    sources = F.get(F.lit([["web"], ["web", "books"], ["books", "web", "web"]]), F.col("doc_id") % 3)
+    memberships = F.lit([["web"], ["web", "books"], ["books", "web", "web"]])
+    sources = F.get(memberships, F.col("doc_id") % 3)
     mix = mix_sources(documents, {"web": 1, "books": 1}, sources=sources)
     rows = mix.decisions().collect()
     assert {row.copies for row in rows} == {1}
@@ -57,7 +59,8 @@ def test_odd_rows_are_mixed_to_their_targets_whatever_the_partitions(spark):
     weights = {"s0": 3, "s1": 1, "s2": 2, None: 1}
     mix = mix_sources(documents, weights, budget=0.6)
     decided = mix.decisions().collect()
-    assert bag((r.doc_id, r.size) for r in decided) == bag((r[0], len(words_of(r[1]))) for r in rows)
+    word_counts = bag((row[0], len(words_of(row[1]))) for row in rows)
+    assert bag((row.doc_id, row.size) for row in decided) == word_counts
     assert all(0 <= row.copies <= 2 and row["draw"] == "mine" for row in decided)
     for quota in mix.quotas.collect():
         own = [row for row in decided if row.source == quota.source]

@@ -13,7 +13,7 @@ from tests.llm.corpora import bag, frame, numbered, odd_rows, prose, vocabulary,
 
 CLEAN = [prose(n, 110 + n % 40) for n in range(80)]
 
-# Deliberately corrupted texts, each about as long in tokens as the clean ones.
+# Corrupted texts that are made up for the test, each about as long in tokens as the clean ones.
 CORRUPTED = {
     "chars_per_token": " ".join(f"{random.Random(n).getrandbits(32):x}" for n in range(45)),
     "fallback_share": " ".join(f"{word}\ue123" for word in prose(100, 70).split()),
@@ -28,7 +28,8 @@ def plain_measures(text, model):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[first : first + 8]) for first in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    starts = [first for first, window in enumerate(windows) if seen[window] > 1]
+    repeated = {first + step for first in starts for step in range(8)}
     ids = model.encode(text)
     return (
         *(len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text))),
@@ -40,9 +41,11 @@ def plain_measures(text, model):
 
 def test_measures_equal_a_plain_computation(spark):
     model = SentencePieceProcessor(model_file=vocabulary())
-    rows = numbered([*CORRUPTED.values(), "a\na\r\n \n \na\n#1 <b>", "a " * 9, "a " * 8]) + odd_rows()
+    rows = numbered([*CORRUPTED.values(), "a\na\r\n \n \na\n#1 <b>", "a " * 9, "a " * 8])
+    rows += odd_rows()
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words n_tokens n_fallback"
-    judged = judge_quality(frame(spark, rows)).select(*columns.split(), "base_failed", "token_entropy")
+    columns += " base_failed token_entropy"
+    judged = judge_quality(frame(spark, rows)).select(*columns.split())
     assert_same_rows(judged.collect(), [(row[0], *plain_measures(row[1], model)) for row in rows])
 
 
@@ -70,7 +73,8 @@ def test_copies_do_not_drag_the_bands_along(spark):
 
 
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, large_sample_dir):
-    judged = judge_quality(read_table(spark, large_sample_dir, "documents")).where("NOT base_failed")
+    documents = read_table(spark, large_sample_dir, "documents")
+    judged = judge_quality(documents).where("NOT base_failed")
     labelled = judged.join(read_table(spark, large_sample_dir, "labels"), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] == pytest.approx(1, abs=0.003) and kept[0] < 0.3

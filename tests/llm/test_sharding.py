@@ -31,10 +31,13 @@ def test_cuts_reach_the_least_capacity(sizes, n_shards):
 
 
 @pytest.mark.parametrize("extra", [[], numbered(["a hot text"] * 400, 2000) + odd_rows()])
-def test_shards_are_minimax_though_only_some_groups_are_fetched(spark, monkeypatch, as_if_large, extra):
+def test_shards_are_minimax_though_only_some_groups_are_fetched(
+    spark, monkeypatch, as_if_large, extra
+):
     monkeypatch.setattr(sharding, "GROUPS_PER_PAGE", 3)
     draws = random.Random(1)
-    rows = numbered([f"{n} " + "é" * int(draws.paretovariate(1.2) * 20) for n in range(800)]) + extra
+    texts = [f"{n} " + "é" * int(draws.paretovariate(1.2) * 20) for n in range(800)]
+    rows = numbered(texts) + extra
     placed = assign_shards(frame(spark, rows), 7).collect()
     placed.sort(key=lambda row: (row.shard, row.slot))
 

@@ -10,7 +10,16 @@ from nextclick.llm import prefix_index
 from nextclick.llm.components import connected_components
 from nextclick.llm.prefix_index import Entry, matching_entries
 from nextclick.llm.similarity_join import drop_near_duplicates, jaccard_join
-from tests.llm.corpora import bag, edited, frame, invented_words, lower, numbered, odd_rows, words_of
+from tests.llm.corpora import (
+    bag,
+    edited,
+    frame,
+    invented_words,
+    lower,
+    numbered,
+    odd_rows,
+    words_of,
+)
 
 
 def corpus():

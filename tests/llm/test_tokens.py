@@ -70,7 +70,8 @@ def segmentations(rest, numbers):
         yield []
     for length in range(1, len(rest) + 1):
         if rest[:length] in numbers:
-            yield from ([numbers[rest[:length]], *more] for more in segmentations(rest[length:], numbers))
+            for more in segmentations(rest[length:], numbers):
+                yield [numbers[rest[:length]], *more]
 
 
 def test_lattice_sums_over_every_segmentation(lattice):
@@ -111,9 +112,10 @@ def test_scores_equal_a_plain_computation(spark, lattice, few_tokens_broadcast):
 
 def test_training_helps_on_held_out_prose_but_not_on_noise(spark):
     noise = " ".join("".join(random.Random(n).choices("qwxzjfgh", k=5)) for n in range(100))
-    documents = frame(spark, numbered([prose(0, 100), noise] + [prose(n, 300) for n in range(1, 60)]))
+    texts = [prose(0, 100), noise] + [prose(n, 300) for n in range(1, 60)]
+    documents, held_out = frame(spark, numbered(texts)), F.col("doc_id") < 2
     before, after = (
-        dict(score_documents(documents, F.col("doc_id") < 2, None, steps)["doc_id", "score"].collect())
+        dict(score_documents(documents, held_out, None, steps)["doc_id", "score"].collect())
         for steps in (0, 2)
     )
     assert after[0] > 0.7 * before[0] and after[1] < before[1] and after[0] > after[1]
