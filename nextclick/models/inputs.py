@@ -8,14 +8,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextclick.functions.arrays import array_literal
 from nextclick.functions.vectors import sized, sparse_vector
 from nextclick.models.fitting import Layout
 from nextclick.operators import encoding
 from nextclick.operators.class_vectors import class_list
 from nextclick.operators.features import FeatureMatrix
-from nextclick.operators.joins import measure
+from nextclick.operators.joins import measure, spread_users
 from nextclick.operators.labels import build_catalog, label_sets
-from nextclick.operators.pairs import candidate_pairs, with_folds
+from nextclick.operators.pairs import with_folds
 from nextclick.scratch import materialize
 from nextclick.sources.output import OutputFolder
 
@@ -55,9 +56,15 @@ class FeatureSpace:
         return encoding.sparse_rows(indexed, matrix.users)
 
     def sparse_pairs(self, users: DataFrame) -> DataFrame:
-        """Encoded users with each product, whose indicator is appended to their feature lists."""
+        """Encoded users with each product, whose indicator is appended to their feature lists.
+
+        The layout already lists the products, so the pairs are made without a join.
+        """
+        products = self.layout.products
+        each = F.posexplode(array_literal(products, "string")).alias("product_index", "product_id")
+        pairs = spread_users(users, users.count() * len(products)).select("*", each)
         candidate = F.col("product_index") + self.n_features
-        return candidate_pairs(users, self.catalog).withColumns(
+        return pairs.withColumns(
             {
                 "feature_indices": F.concat("feature_indices", F.array(candidate)),
                 "feature_values": F.concat("feature_values", F.array(F.lit(1).cast("bigint"))),

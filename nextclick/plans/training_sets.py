@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from nextclick.config import DEFAULT_RULES, SEED, LogRules
 from nextclick.models.inputs import fit_space, scoring_users, train_labels, training_data
 from nextclick.operators import pairs
+from nextclick.operators.features import feature_matrix
 from nextclick.operators.labels import build_catalog, label_counts
-from nextclick.plans.common import (
-    TRAIN,
-    TRAIN_AND_TEST,
-    read_events,
-    read_labelled,
-    read_matrix,
-    store_labelled,
-)
+from nextclick.plans.common import TRAIN, TRAIN_AND_TEST, read_events, read_labelled, store_labelled
 from nextclick.scratch import materialize
 from nextclick.sources.output import OutputFolder
+from nextclick.sources.tables import Lookups
 
 
 def _training_pairs(spark: SparkSession, data_dir: str, rules: LogRules) -> DataFrame:
@@ -84,9 +79,9 @@ def build_training_set(
     rules: LogRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write all training pairs with target and sparse features, the dictionary and the catalog."""
-    matrix = read_matrix(spark, data_dir, TRAIN, rules)
-    labelled = train_labels(read_events(spark, data_dir, TRAIN, rules), matrix)
-    data = training_data(matrix, materialize(labelled, "labelled"))
+    events = read_events(spark, data_dir, TRAIN, rules)
+    matrix = feature_matrix(events, Lookups.read(spark, data_dir), rules)
+    data = training_data(matrix, materialize(train_labels(events, matrix), "labelled"))
     output = OutputFolder.at(spark, output_dir, "build_training_set")
     data.space.save(output)
     rows = pairs.with_target(data.space.sparse_pairs(data.users))
@@ -101,8 +96,9 @@ def build_scoring_set(
     rules: LogRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write every test user with every catalog product, encoded exactly as the training set."""
-    matrix = read_matrix(spark, data_dir, TRAIN_AND_TEST, rules)
-    space = fit_space(matrix, train_labels(read_events(spark, data_dir, TRAIN, rules), matrix))
+    events = read_events(spark, data_dir, TRAIN_AND_TEST, rules)
+    matrix = feature_matrix(events, Lookups.read(spark, data_dir), rules)
+    space = fit_space(matrix, train_labels(events, matrix))
     rows = space.sparse_pairs(scoring_users(matrix, space))
     columns = ["userid", "product_id", "feature_indices", "feature_values"]
     output = OutputFolder.at(spark, output_dir, "build_scoring_set")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from nextclick.models.inputs import FeatureSpace
 from nextclick.operators.events import parse_events
 from nextclick.operators.facts import SCALAR_KINDS, user_facts
 from nextclick.operators.joins import join_lookup, measure, task_count
@@ -123,6 +124,17 @@ def test_pairs_are_ranked_without_being_shuffled(spark, plan_of):
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_encoded_pairs_need_no_join_and_no_shuffle(spark, plan_of):
+    labelled = spark.createDataFrame([("u", [A, B])], "userid string, label array<string>")
+    dictionary = spark.sql("SELECT 'title_cnt' AS feature, 0 AS feature_index")
+    user = spark.sql("SELECT 'u' userid, array(0) feature_indices, array(7L) feature_values")
+    pairs = FeatureSpace(dictionary, build_catalog(labelled)).sparse_pairs(user)
+    plan = plan_of(pairs)
+    assert "Join" not in plan and "Exchange" not in plan.split("Generate posexplode")[0]
+    rows = pairs.select("product_id", "feature_indices", "feature_values").collect()
+    assert sorted(rows) == [(min(A, B), [0, 1], [7, 1]), (max(A, B), [0, 2], [7, 1])]
+
+
 def test_tasks_grow_with_the_rows(spark):
     assert task_count(spark, 0) == 2
     assert task_count(spark, 10**9, max_task_rows=10**5) == 10**4
