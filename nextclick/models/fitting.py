@@ -46,14 +46,15 @@ class Layout:
     def grid(self, users: pa.Table) -> Grid:
         """The inputs of all pairs of some encoded users."""
         counts = pc.list_value_length(users["feature_indices"]).to_numpy()
-        own = Cells(counts, _flat(users["feature_indices"]), _flat(users["feature_values"]))
+        own = counts, _flat(users["feature_indices"]), _flat(users["feature_values"])
         places, ones = np.arange(len(self.products)), np.ones(len(self.products), int)
         inputs, values = (0 * places, places) if self.candidate_as_number else (places, ones)
         first = None
         if FIRST_SCORES in users.column_names:
             first = _flat(users[FIRST_SCORES]).reshape(len(users), len(places)).T.copy()
-        candidates = Cells(ones, self.n_user_inputs + inputs, values)
-        return Grid(own, candidates, self.first_score_input, first)
+        candidates = ones, self.n_user_inputs + inputs, values
+        cells = Cells(*map(np.concatenate, zip(candidates, own)))
+        return Grid(cells, len(places), range(self.n_user_inputs, self.first_score_input), first)
 
     def targets(self, users: pa.Table) -> np.ndarray:
         """Per product and user, whether it is a label."""

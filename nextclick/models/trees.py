@@ -6,20 +6,25 @@ products, and its gradients are summed per user before they meet the users' spar
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from nextclick.models.settings import BoostingSettings
 
+# A leaf's summed second derivatives count as at least this much, which keeps its value finite.
+_MIN_CURVATURE = 1e-3
+
+# Trees keep returning to the same cuts, so a grid remembers the sides of this many.
+_REMEMBERED_CUTS = 512
+
 
 class Cells:
     """A sparse matrix. An absent cell counts as less than any value."""
 
     def __init__(self, counts: np.ndarray, inputs: np.ndarray, values: np.ndarray) -> None:
         self.counts, self.inputs, self.values = counts, inputs, values
-        self.starts = np.cumsum(counts) - counts
+        self.ends = np.cumsum(counts)
         self._rows = np.repeat(np.arange(len(counts)), counts)
         order = np.argsort(inputs, kind="stable")
         present, firsts = np.unique(inputs[order], return_index=True)
@@ -34,24 +39,13 @@ class Cells:
 
 
 class Node(NamedTuple):
-    """The pairs of these users and products; after a split on a pair's input, those in ``mask``."""
-
-    users: np.ndarray
-    products: np.ndarray
-    mask: np.ndarray | None = None
+    """The pairs of the products and users that ``rows`` marks.
 
-    @property
-    def size(self) -> int:
-        """The number of pairs."""
-        whole = len(self.users) * len(self.products)
-        return whole if self.mask is None else np.count_nonzero(self.mask)
+    After a split on a pair's input, only those that ``mask`` marks as well.
+    """
 
-    def of(self, matrix: np.ndarray) -> np.ndarray:
-        """This node's part of a matrix whose last axes are products and users."""
-        picks = (self.users, -1), (self.products, -2)
-        for kept, axis in sorted(picks, key=lambda pick: len(pick[0]) * matrix.shape[-3 - pick[1]]):
-            matrix = matrix.take(kept, axis) if len(kept) < matrix.shape[axis] else matrix
-        return matrix
+    rows: np.ndarray
+    mask: np.ndarray | None = None
 
 
 class Tree(NamedTuple):
@@ -63,38 +57,46 @@ class Tree(NamedTuple):
     values: list[float]
 
 
-@dataclass(frozen=True)
 class Grid:
-    """The inputs of users, of products and, as number ``pair_input``, of each product and user."""
-
-    users: Cells
-    products: Cells
-    pair_input: int
-    pair_values: np.ndarray | None
-
-    @property
-    def shape(self) -> tuple[int, int]:
-        """The number of products and of users."""
-        return len(self.products.counts), len(self.users.counts)
+    """The inputs of all pairs of some products and users.
+
+    Attributes:
+        cells: A row for each product, then one for each user.
+        shape: The number of products and of users.
+        product_inputs: The inputs that describe a product. Lower ones describe a user.
+        pair_input: The input after those, which describes a pair.
+        pair_values: That input by product and user, if the pairs have it.
+    """
+
+    def __init__(
+        self, cells: Cells, n_products: int, product_inputs: range, pair_values: np.ndarray | None
+    ) -> None:
+        self.cells, self.shape = cells, (n_products, len(cells.counts) - n_products)
+        self.product_inputs, self.pair_input = product_inputs, product_inputs.stop
+        self.pair_values = pair_values
+        self._sides: dict[tuple[int, float], tuple[np.ndarray, np.ndarray]] = {}
 
     def root(self) -> Node:
         """All pairs."""
-        return Node(np.arange(self.shape[1]), np.arange(self.shape[0]))
+        return Node(np.ones(sum(self.shape), bool))
 
-    def split(self, node: Node, number: int, threshold: float) -> list[Node]:
+    def split(self, node: Node, number: int, threshold: float) -> tuple[Node, Node]:
         """The pairs that stay below a threshold, and those that reach it."""
-        users, products, mask = node
+        rows, mask = node
         if number == self.pair_input:
-            reached = node.of(self.pair_values) >= threshold
-            sides = ~reached, reached
-            return [Node(users, products, side if mask is None else side & mask) for side in sides]
-        if number in self.products.by_input:
-            reached = self.products.reach(number, threshold)[products]
-            sides = ~reached, reached
-            return [Node(users, products[x], None if mask is None else mask[x]) for x in sides]
-        reached = self.users.reach(number, threshold)[users]
-        sides = ~reached, reached
-        return [Node(users[x], products, None if mask is None else mask[:, x]) for x in sides]
+            reached = self.pair_values >= threshold
+            if mask is None:
+                return Node(rows, ~reached), Node(rows, reached)
+            return Node(rows, mask & ~reached), Node(rows, mask & reached)
+        below, reached = self._sides.get((number, threshold)) or self._find_sides(number, threshold)
+        return Node(rows & below, mask), Node(rows & reached, mask)
+
+    def count(self, node: Node) -> int:
+        """The number of a node's pairs."""
+        products, users = node.rows[: self.shape[0]], node.rows[self.shape[0] :]
+        if node.mask is None:
+            return int(np.count_nonzero(products) * np.count_nonzero(users))
+        return int(np.count_nonzero(node.mask[products] & users))
 
     def add(self, tree: Tree, margins: np.ndarray) -> None:
         """Add a tree's leaf values to the log odds of all pairs."""
@@ -102,20 +104,29 @@ class Grid:
         for leaf, number, threshold in zip(tree.leaves, tree.inputs, tree.thresholds):
             nodes[leaf], moved = self.split(nodes[leaf], number, threshold)
             nodes.append(moved)
-        per_product, per_user = (np.zeros((len(nodes), size)) for size in self.shape)
-        for leaf, (node, value) in enumerate(zip(nodes, tree.values)):
-            if node.mask is None:
-                per_product[leaf, node.products], per_user[leaf][node.users] = value, 1
-            else:
-                margins[node.products[:, None], node.users] += value * node.mask
-        margins += per_product.T @ per_user
+        rows, values = np.array([node.rows for node in nodes]), np.array(tree.values)
+        products, users = rows[:, : self.shape[0]], rows[:, self.shape[0] :]
+        for leaf, node in enumerate(nodes):
+            if node.mask is not None:
+                margins[node.mask & users[leaf] & products[leaf, :, None]] += values[leaf]
+                values[leaf] = 0
+        margins += (products.T * values) @ users.astype(float)
+
+    def _find_sides(self, number: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows on each side of a cut. One that parts the users leaves all products on both."""
+        reached = self.cells.reach(number, threshold)
+        below, first_user = ~reached, self.shape[0]
+        uncut = slice(first_user, None) if number in self.product_inputs else slice(first_user)
+        below[uncut] = reached[uncut] = True
+        if len(self._sides) < _REMEMBERED_CUTS:
+            self._sides[number, threshold] = below, reached
+        return below, reached
 
 
 class _Leaf(NamedTuple):
     node: Node
+    size: int
     sums: np.ndarray
-    gain: float
-    cut: int
     depth: int
 
 
@@ -125,36 +136,34 @@ class TreeGrower:
     def __init__(self, grid: Grid, settings: BoostingSettings) -> None:
         self._grid, self._settings = grid, settings
         self._cuts: list[tuple[int, float]] = []
-        self._bins = [np.zeros(len(cells.values), np.intp) for cells in (grid.users, grid.products)]
-        for cells, bins in zip((grid.users, grid.products), self._bins):
-            for number, own in cells.by_input.items():
-                bins[own] = self._bin(number, cells.values[own])
+        self._bins = np.zeros(len(grid.cells.values), np.intp)
+        for number, own in grid.cells.by_input.items():
+            self._bins[own] = self._bin(number, grid.cells.values[own])
         if grid.pair_values is not None:
             self._pair_bins = self._bin(grid.pair_input, grid.pair_values)
         self._inputs = np.array([number for number, _ in self._cuts])
-        self._ends = np.searchsorted(self._inputs, self._inputs, "right") - 1
+        last_of_input = np.searchsorted(self._inputs, self._inputs, "right") - 1
+        self._ends = np.append(last_of_input, len(self._cuts))
 
     def grow(self, slopes: np.ndarray, draws: np.random.Generator) -> Tree:
         """A tree for ``slopes``, the first and second derivative of each pair's loss."""
-        settings = self._settings
-        n_inputs = self._grid.pair_input + 1
+        grid, settings = self._grid, self._settings
+        n_inputs = grid.pair_input + 1
         usable = (draws.permutation(n_inputs) < settings.feature_share * n_inputs)[self._inputs]
-        root, tree = self._grid.root(), Tree([], [], [], [])
-        leaves = [self._leaf(root, self._sums(root, slopes), 0, usable)]
-        while len(leaves) < settings.max_leaves:
-            place = max(range(len(leaves)), key=lambda number: leaves[number].gain)
-            node, sums, gain, cut, depth = leaves[place]
-            if gain <= 1e-9:
-                break
-            halves = self._grid.split(node, *self._cuts[cut])
-            smaller = int(halves[1].size < halves[0].size)
-            counted = self._sums(halves[smaller], slopes)
-            parts = (sums - counted, counted) if smaller else (counted, sums - counted)
-            leaves[place], moved = (self._leaf(*x, depth + 1, usable) for x in zip(halves, parts))
-            leaves.append(moved)
-            for column, value in zip(tree, (place, *self._cuts[cut])):
+        root, tree = grid.root(), Tree([], [], [], [])
+        leaves = [_Leaf(root, grid.count(root), self._sums(root, slopes), 0)]
+        gains, cuts = map(list, zip(self._best_cut(leaves[0], usable)))
+        while len(leaves) < settings.max_leaves and (gain := max(gains)) > 1e-9:
+            place = gains.index(gain)
+            cut = self._cuts[cuts[place]]
+            leaves[place], moved = self._halves(leaves[place], cut, slopes)
+            gains[place], cuts[place] = self._best_cut(leaves[place], usable)
+            added = moved, *self._best_cut(moved, usable), place, *cut
+            for column, value in zip((leaves, gains, cuts, *tree), added):
                 column.append(value)
-        steps = self._step(np.array([leaf.sums[:, -1] for leaf in leaves]).T)
+        pulls, curvatures = np.array([leaf.sums[:, -1] for leaf in leaves]).T
+        shrunk = pulls.clip(-settings.lambda_l1, settings.lambda_l1) - pulls
+        steps = shrunk / np.maximum(curvatures + settings.lambda_l2, _MIN_CURVATURE)
         return tree._replace(values=(settings.learning_rate * steps).tolist())
 
     def _bin(self, number: int, values: np.ndarray) -> np.ndarray:
@@ -166,35 +175,72 @@ class TreeGrower:
         self._cuts += [(number, edge) for edge in edges.tolist()]
         return first + np.searchsorted(edges, values, "right") - 1
 
+    def _halves(self, leaf: _Leaf, cut: tuple[int, float], slopes: np.ndarray) -> list[_Leaf]:
+        """Split a leaf. Only the smaller half is summed; the other has the rest."""
+        below, reached = self._grid.split(leaf.node, *cut)
+        n_reached, depth = self._grid.count(reached), leaf.depth + 1
+        if 2 * n_reached < leaf.size:
+            upper = self._sums(reached, slopes)
+            lower = leaf.sums - upper
+        else:
+            lower = self._sums(below, slopes)
+            upper = leaf.sums - lower
+        return [
+            _Leaf(below, leaf.size - n_reached, lower, depth),
+            _Leaf(reached, n_reached, upper, depth),
+        ]
+
     def _sums(self, node: Node, slopes: np.ndarray) -> np.ndarray:
         """Both slopes summed over the pairs that reach each cut, and at the end over all."""
-        own, size = node.of(slopes), len(self._cuts)
-        per_bin = np.zeros((2, size))
+        cells, first_user, size = self._grid.cells, self._grid.shape[0], len(self._ends)
+        rows = node.rows.nonzero()[0]
+        n_products = rows.searchsorted(first_user)
+        places = rows[:n_products], rows[n_products:] - first_user
+        own = _part(slopes, *places)
+        if node.mask is not None:
+            own = own * _part(node.mask, *places)
+        per_product, counts = np.add.reduce(own, 2), cells.counts[rows]
+        per_cell = np.concatenate([per_product, np.add.reduce(own, 1)], 1).repeat(counts, 1)
+        shifts = (cells.ends[rows] - counts.cumsum()).repeat(counts)
+        bins = self._bins[shifts + np.arange(len(shifts))]
+        per_bin = np.array([np.bincount(bins, per_cell[order], size) for order in (0, 1)])
         if self._grid.pair_values is not None:
-            own = own if node.mask is None else own * node.mask
-            bins = node.of(self._pair_bins).ravel()
+            bins = _part(self._pair_bins, *places).ravel()
             per_bin += [np.bincount(bins, slope.ravel(), size) for slope in own]
-        sides, totals = (self._grid.users, self._grid.products), (own.sum(1), own.sum(2))
-        for cells, rows, per_row, bins in zip(sides, node, totals, self._bins):
-            counts = cells.counts[rows]
-            if len(rows) < len(cells.counts):
-                shifts = np.repeat(cells.starts[rows] - np.cumsum(counts) + counts, counts)
-                bins = bins[shifts + np.arange(len(shifts))]
-            per_bin += [np.bincount(bins, np.repeat(slope, counts), size) for slope in per_row]
-        running = np.cumsum(per_bin, axis=1)
-        return np.column_stack([running[:, self._ends] - running + per_bin, totals[1].sum(1)])
-
-    def _leaf(self, node: Node, sums: np.ndarray, depth: int, usable: np.ndarray) -> _Leaf:
-        """A leaf with its best cut. A side's pairs are estimated from its share of curvature."""
-        sides = np.stack([sums, sums[:, -1:] - sums], axis=1)
-        drops = self._step(sides) ** 2 * (sides[1] + self._settings.lambda_l2)
-        share = self._settings.min_leaf_pairs / max(node.size, 1)
-        allowed = usable & (sides[1, :, :-1].min(0) >= max(share * sums[1, -1], 1e-3))
-        gains = (drops.sum(0)[:-1] - drops[0, -1]) * allowed * (depth < self._settings.max_depth)
-        cut = int(gains.argmax())
-        return _Leaf(node, sums, gains[cut], cut, depth)
-
-    def _step(self, sums: np.ndarray) -> np.ndarray:
-        """The leaf value that minimises the second-order loss with both penalties."""
-        l1, l2 = self._settings.lambda_l1, self._settings.lambda_l2
-        return (np.minimum(np.maximum(sums[0], -l1), l1) - sums[0]) / np.maximum(sums[1] + l2, 1e-3)
+        running = per_bin.cumsum(1)
+        per_bin += running.take(self._ends, 1) - running
+        per_bin[:, -1] = np.add.reduce(per_product, 1)
+        return per_bin
+
+    def _best_cut(self, leaf: _Leaf, usable: np.ndarray) -> tuple[float, int]:
+        """The greatest gain and its cut. A side's pairs are estimated from its curvature."""
+        settings = self._settings
+        pull, curvature = leaf.sums[:, -1].tolist()
+        least = max(settings.min_leaf_pairs / max(leaf.size, 1) * curvature, _MIN_CURVATURE)
+        if leaf.depth >= settings.max_depth or curvature < 2 * least:
+            return 0.0, 0
+        upper = leaf.sums[1, :-1]
+        cuts = (usable & (upper >= least) & (upper <= curvature - least)).nonzero()[0]
+        if not len(cuts):
+            return 0.0, 0
+        reached = leaf.sums.take(cuts, 1)
+        sides = np.concatenate([reached, leaf.sums[:, -1:] - reached], 1)
+        drops = self._drop(sides[0], sides[1])
+        both = drops[: len(cuts)] + drops[len(cuts) :]
+        best = both.argmax()
+        return both.item(best) - self._drop(pull, curvature), cuts.item(best)
+
+    def _drop(self, pull: np.ndarray | float, curvature: np.ndarray | float) -> np.ndarray | float:
+        """Twice what the best leaf value takes off the second-order loss with both penalties."""
+        excess = np.maximum(abs(pull) - self._settings.lambda_l1, 0.0)
+        return excess * excess / (curvature + self._settings.lambda_l2)
+
+
+def _part(matrix: np.ndarray, products: np.ndarray, users: np.ndarray) -> np.ndarray:
+    """Some products and users of a matrix with these last axes. The rarer pick is made first."""
+    n_products, n_users = matrix.shape[-2:]
+    if len(users) * n_products < len(products) * n_users:
+        matrix = matrix.take(users, -1)
+    if len(products) < n_products:
+        matrix = matrix.take(products, -2)
+    return matrix.take(users, -1) if len(users) < matrix.shape[-1] else matrix

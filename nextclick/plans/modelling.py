@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES, N_FOLDS, LogRules
 from nextclick.models import embeddings, inputs, tuning
-from nextclick.models.boosting import EXPLAINED_FOLD, Recommender, fold_report
+from nextclick.models.boosting import (
+    EXPLAINED_FOLD,
+    Recommender,
+    fold_report,
+    out_of_fold_hit_rates,
+)
 from nextclick.models.multiclass import DEFAULT_FOREST, ForestSettings, MulticlassRecommender
 from nextclick.models.settings import DEFAULT_BOOSTING, BoostingSettings
 from nextclick.operators.auc import exact_auc
@@ -169,8 +174,8 @@ def tune_parameters(
 
     def judge(wave: list[BoostingSettings]) -> list[tuning.Metrics]:
         with scratch_scope(spark):
-            trained = Recommender.train_each(data, wave)
-            return [{"hit_rate": one.out_of_fold_hit_rate(data.users)} for one in trained]
+            rates = out_of_fold_hit_rates(Recommender.train_each(data, wave), data.users)
+            return [{"hit_rate": rate} for rate in rates]
 
     return _keep_best(
         tuning.search(judge, settings, trials_per_phase),
@@ -277,11 +282,12 @@ def compare_negative_ratios(
     """Measure what training on fewer negatives costs in hit rate over the whole catalog."""
     data = read_training_data(spark, data_dir, rules)
     variants = [replace(settings, negative_percent=percent) for percent in percents]
+    rates = out_of_fold_hit_rates(Recommender.train_each(data, variants), data.users)
     unclicked, rows = len(data.space.layout.products) - F.size("label"), []
-    for percent, recommender in zip(percents, Recommender.train_each(data, variants)):
+    for percent, rate in zip(percents, rates):
         per_user = F.size("label"), F.floor(unclicked * percent / 100)
         sizes = data.users.agg(*[F.zeroifnull(F.sum(count)) for count in per_user]).first()
-        rows.append((percent, *sizes, recommender.out_of_fold_hit_rate(data.users)))
+        rows.append((percent, *sizes, rate))
     schema = "ratio_percent int, positives bigint, negatives bigint, hit_rate double"
     return spark.createDataFrame(rows, schema)
 
