@@ -1,0 +1,85 @@
+"""The exact check after chaining, for repeats whose seeds all first occur somewhere else.
+
+Two equal windows of words have the same seeds. So only a window whose seeds are all shared can
+repeat, and of those only the few that no chained passage touches need to be compared.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from nextclick.llm.documents import ROW_KEY
+from nextclick.llm.words import Words, bounds_of, is_character_start, ranges, scramble
+from nextclick.operators.joins import join_lookup
+from nextclick.scratch import materialize
+
+
+def leftover_windows(
+    words: Words, is_found: np.ndarray, is_suspect: np.ndarray, width: int
+) -> np.ndarray:
+    """The first words of the windows that begin at a suspect word and hold no found one."""
+    firsts = ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
+    firsts = firsts[is_suspect[firsts]]
+    return firsts[~any_within(is_found, width)[firsts]]
+
+
+def any_within(flags: np.ndarray, width: int) -> np.ndarray:
+    """For each position that has ``width`` flags from there on, whether one of them is set."""
+    totals = bounds_of(flags)
+    return totals[width:] > totals[:-width]
+
+
+def describe_windows(
+    words: Words, hashes: np.ndarray, firsts: np.ndarray, width: int
+) -> dict[str, np.ndarray]:
+    """A ``digest`` of each window's word ``hashes``, and its words and code points in its text."""
+    digests = np.zeros(len(firsts), np.uint64)
+    for shift in range(width):
+        digests = scramble(digests + hashes[firsts + shift])
+    rows, trailing = words.rows[firsts], np.flatnonzero(~is_character_start(words.data))
+    edges = words.text_bounds[rows], words.starts[firsts], words.ends[firsts + width - 1]
+    origins, starts, ends = (edge - np.searchsorted(trailing, edge) for edge in edges)
+    return {
+        "digest": digests.view(np.int64),
+        "start": starts - origins,
+        "end": ends - origins,
+        "first_word": firsts - words.bounds[rows],
+        "end_word": firsts - words.bounds[rows] + width,
+    }
+
+
+def repeated_windows(windows: DataFrame) -> DataFrame:
+    """The described windows that a lower id holds too, fused into passages without edits."""
+    windows = windows.select(*ROW_KEY, "digest", "start", "end", "first_word", "end_word")
+    holders = windows.groupBy("digest").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    shared = materialize(holders.where("is_shared").select("digest"), "shared-windows")
+    windows = materialize(join_lookup(windows, shared, "digest").distinct(), "repeated-windows")
+    source = F.min(F.struct(*ROW_KEY, "first_word")).alias("source")
+    sources = materialize(windows.groupBy("digest").agg(source), "window-sources")
+    diagonal = {
+        "source_doc_id": F.col("source.doc_id"),
+        "source_hash": F.col("source.text_hash"),
+        "shift": F.col("source.first_word") - F.col("first_word"),
+    }
+    rank = F.row_number().over(Window.partitionBy(*ROW_KEY, *diagonal).orderBy("first_word"))
+    return (
+        join_lookup(windows, sources, "digest")
+        .withColumns(diagonal)
+        .where("doc_id > source_doc_id")
+        .withColumn("run", F.col("first_word") - rank)
+        .groupBy(*ROW_KEY, *diagonal, "run")
+        .agg(
+            *[F.min(name).alias(name) for name in ("start", "first_word")],
+            *[F.max(name).alias(name) for name in ("end", "end_word")],
+        )
+        .withColumns(
+            {
+                "source_first_word": F.col("first_word") + F.col("shift"),
+                "source_end_word": F.col("end_word") + F.col("shift"),
+                "n_equal": F.col("end_word") - F.col("first_word"),
+                "n_edits": F.lit(0),
+            }
+        )
+    )

@@ -9,15 +9,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.arrow_steps import Columns, map_batches, transpose
 from nextclick.llm.alignment import Stretch, align
 from nextclick.llm.chaining import close_chains
 from nextclick.llm.documents import ROW_KEY, cut_spans, keyed_texts
-from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result
-from nextclick.llm.words import Words, lower_words, ranges, window_hashes
+from nextclick.llm.leftovers import any_within, describe_windows, leftover_windows, repeated_windows
+from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result, text_chunks
+from nextclick.llm.words import Words, flat_lists, lower_words, ranges, window_hashes
 from nextclick.operators.joins import salted_join
 from nextclick.scratch import materialize
 
@@ -66,8 +67,10 @@ def find_repeated_passages(
 
     Each seed is joined to its first occurrence in the corpus, so a passage in n documents gives
     n - 1 rows and never all pairs. The matches of two documents are chained, and every chain is
-    aligned and extended. A passage is missed only if it has no seed whose first holder shares it.
-    Of a document's passages, those that lie within another are left out.
+    aligned and extended. Of a document's passages, those that lie within another are left out.
+    An exact check follows, so that no two ids share ``min_words`` consecutive words outside the
+    passages returned. An edited passage without so many equal words in a row is found only if it
+    has a seed whose first holder shares it.
 
     Returns the document's ``ROW_KEY``, ``source_doc_id``, the code points from ``start`` up to
     ``end``, the fields of :class:`Stretch`, and ``identity``. Words are split at ASCII white space
@@ -77,17 +80,18 @@ def find_repeated_passages(
     an id take no part. Rows with the same id aren't compared with each other, and repeated rows
     count once. Further columns are ignored. No rows give no rows.
     """
-    texts = keyed_texts(documents).dropna(subset="doc_id")
+    spark, texts = documents.sparkSession, keyed_texts(documents).dropna(subset="doc_id")
 
     def build() -> DataFrame:
-        chains = store_result(texts.sparkSession, "chains", lambda: _chains(texts, rules))
-        per_document = _with_source_words(chains, texts, rules).hint("merge")
-        work = _named_in(chains.select(*ROW_KEY), texts).join(per_document, list(ROW_KEY))
-        fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
-        found = map_texts(work, partial(_passages, rules), ", ".join(fields)).distinct()
-        return found.withColumn("identity", F.expr("n_equal / (n_equal + n_edits)"))
+        sightings = store_result(spark, "sightings", lambda: _sightings(texts, rules))
+        chains = store_result(spark, "chains", lambda: _chains(sightings, rules))
+        aligned = store_result(spark, "aligned", lambda: _aligned(texts, sightings, chains, rules))
+        chained = aligned.where("digest IS NULL").drop("digest").distinct()
+        checked = repeated_windows(aligned.where("digest IS NOT NULL")).select(chained.columns)
+        identity = F.expr("n_equal / (n_equal + n_edits)")
+        return _outermost(chained.union(checked)).withColumn("identity", identity)
 
-    return store_result(texts.sparkSession, "passages", build)
+    return store_result(spark, "passages", build)
 
 
 def cut_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -109,15 +113,19 @@ def _seeds(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
     return keys | {"seed": hashes[least], "place": least - words.bounds[rows]}
 
 
-def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """One row per chain of a document and a source, with its ``anchors``."""
+def _sightings(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every ``place`` of a ``seed`` that several ids hold; the least is its ``source_doc_id``."""
     schema = "doc_id bigint, text_hash bigint, seed bigint, place int"
     seeds = materialize(map_texts(texts, partial(_seeds, rules), schema), "seeds")
     holders = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_id")
     )
     shared = materialize(holders.where("source_doc_id < last_id").drop("last_id"), "shared-seeds")
-    sightings = materialize(salted_join(seeds, shared, ["seed"]), "sightings")
+    return salted_join(seeds, shared, ["seed"])
+
+
+def _chains(sightings: DataFrame, rules: PassageRules) -> DataFrame:
+    """One row per chain of a document and a source, with its ``anchors``."""
     origin = F.struct(F.col("text_hash").alias("source_hash"), F.col("place").alias("source_place"))
     in_source = sightings.where("doc_id = source_doc_id")
     origins = in_source.groupBy("seed").agg(F.min(origin).alias("first")).select("seed", "first.*")
@@ -152,8 +160,8 @@ def _named_in(keys: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(wanted), list(ROW_KEY), "left_semi")
 
 
-def _word_codes(words: Words) -> list[np.ndarray]:
-    return np.split(words.hashes().astype(_CODE), words.bounds[1:-1])
+def _word_codes(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
+    return np.split(hashes.astype(_CODE), words.bounds[1:-1])
 
 
 def _with_source_words(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -163,7 +171,8 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, rules: PassageRules)
     """
 
     def encode(chunk: pa.RecordBatch) -> Columns:
-        codes = [own.tobytes() for own in _word_codes(lower_words(chunk["text"]))]
+        words = lower_words(chunk["text"])
+        codes = [own.tobytes() for own in _word_codes(words, words.hashes())]
         return dict(zip(_SOURCE_KEY, chunk.select(ROW_KEY).columns), codes=codes)
 
     sources = _named_in(chains.select(*_SOURCE_KEY), texts)
@@ -178,34 +187,87 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, rules: PassageRules)
     return with_codes.groupBy(*ROW_KEY).agg(F.collect_list("chain").alias("chains"))
 
 
-def _passages(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
+def _aligned(
+    texts: DataFrame, sightings: DataFrame, chains: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The passages along all chains and, with a ``digest``, the windows that are left to check."""
+    places = sightings.groupBy(*ROW_KEY).agg(F.collect_set("place").alias("shared_places"))
+    work = (
+        _named_in(sightings.select(*ROW_KEY), texts)
+        .join(places.hint("merge"), list(ROW_KEY))
+        .join(_with_source_words(chains, texts, rules).hint("merge"), list(ROW_KEY), "left")
+    )
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in text_chunks(batches):
+            yield from _passages_and_leftovers(chunk, rules)
+
+    fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
+    return map_batches(work, examine, ", ".join([*fields, "digest bigint"]))
+
+
+def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
     words = lower_words(chunk["text"])
-    rows = []
-    for row, (codes, chains) in enumerate(zip(_word_codes(words), chunk["chains"])):
+    hashes, is_found, rows = words.hashes(), np.zeros(len(words.starts), bool), []
+    for row, (codes, chains) in enumerate(zip(_word_codes(words, hashes), chunk["chains"])):
         found = [
-            (stretch, chain["source_doc_id"].as_py())
-            for chain in chains.values
-            for stretch in _stretches(codes, chain, rules)
+            (stretch, is_whole, chain["source_doc_id"].as_py())
+            for chain in chains.values or ()
+            for stretch, is_whole in _stretches(codes, chain, rules)
         ]
-        found.sort(key=lambda one: (one[0].first_word, -one[0].end_word, one[1], one[0]))
-        outermost = []
-        for stretch, source in found:
-            if not outermost or stretch.end_word > outermost[-1][0].end_word:
-                outermost.append((stretch, source))
-        spans = words.character_spans(row, [stretch[:2] for stretch, _ in outermost])
+        if not found:
+            continue
+        spans = words.character_spans(row, [stretch[:2] for stretch, *_ in found])
         key = [chunk[name][row].as_py() for name in ROW_KEY]
-        for (stretch, source), span in zip(outermost, spans):
-            rows.append((*key, source, *span, *stretch))
-    return transpose(rows, *_IDS, *_PLACES)
-
-
-def _stretches(codes: np.ndarray, chain: pa.StructScalar, rules: PassageRules) -> Iterator[Stretch]:
-    """The stretches along one chain that are long enough, in the positions of the whole texts."""
+        for (stretch, is_whole, source), span in zip(found, spans):
+            rows.append((*key, source, *span, *stretch, None))
+            if is_whole:
+                is_found[words.bounds[row] :][stretch.first_word : stretch.end_word] = True
+    yield transpose(rows, *_IDS, *_PLACES, "digest")
+
+    is_suspect = _may_repeat(words, chunk["shared_places"], rules)
+    firsts = leftover_windows(words, is_found, is_suspect, rules.min_words)
+    yield {
+        **{name: pa.nulls(len(firsts)) for name in (*_IDS, *_PLACES)},
+        **{name: chunk[name].take(words.rows[firsts]) for name in ROW_KEY},
+        **describe_windows(words, hashes, firsts, rules.min_words),
+    }
+
+
+def _may_repeat(words: Words, shared_places: pa.Array, rules: PassageRules) -> np.ndarray:
+    """For each word, whether shared seeds lie as densely from there on as in a repeated passage."""
+    places, counts = flat_lists(shared_places)
+    is_shared = np.zeros(len(words.starts), bool)
+    is_shared[np.repeat(words.bounds[:-1], counts) + places] = True
+    n_seed_windows = rules.min_words - rules.seed_words - rules.seed_window + 2
+    return ~any_within(~any_within(is_shared, rules.seed_window), n_seed_windows)
+
+
+def _stretches(
+    codes: np.ndarray, chain: pa.StructScalar, rules: PassageRules
+) -> Iterator[tuple[Stretch, bool]]:
+    """The stretches along one chain that are long enough, in the positions of the whole texts.
+
+    With each comes whether it is whole. One that runs up to ``max_gap`` may go on beyond it.
+    """
     anchors = _anchors(chain["anchors"].values)
     here, there = max(int(anchors[0, 0]) - rules.max_gap, 0), chain["first"].as_py()
     text = codes[here : anchors[-1, 0] + rules.seed_words + rules.max_gap].tolist()
     source = np.frombuffer(chain["codes"].as_py(), _CODE).tolist()
     edit_cost = rules.min_identity / (1 - rules.min_identity)
-    for stretch in align(text, source, (anchors - (here, there)).tolist(), edit_cost):
-        if stretch.end_word - stretch.first_word >= rules.min_words:
-            yield Stretch(*np.add(stretch, (here, here, there, there, 0, 0)).tolist())
+    anchors = (anchors - (here, there)).tolist()
+    for stretch in align(text, source, anchors, edit_cost):
+        first, end, source_first, source_end, *counts = stretch
+        if end - first >= rules.min_words:
+            head = max(anchors[0][0] - first, anchors[0][1] - source_first)
+            tail = max(end - anchors[-1][0], source_end - anchors[-1][1]) - rules.seed_words
+            places = here + first, here + end, there + source_first, there + source_end
+            yield Stretch(*places, *counts), max(head, tail) < rules.max_gap
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other of their text. Of equals, the least source's stays."""
+    order = ["first_word", F.desc("end_word"), "source_doc_id", *Stretch._fields[2:]]
+    before = Window.partitionBy(*ROW_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = passages.withColumn("reached", F.zeroifnull(F.max("end_word").over(before)))
+    return reached.where("end_word > reached").drop("reached")
