@@ -1,7 +1,7 @@
 """The exact check after chaining, for repeats whose seeds all first occur somewhere else.
 
 Two equal windows of words have the same seeds. So only a window whose seeds are all shared can
-repeat, and of those only the few that no chained passage touches need to be compared.
+repeat, and of those only the ones that no chained passage touches need to be compared.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextclick.llm.documents import ROW_KEY
 from nextclick.llm.words import Words, bounds_of, is_character_start, ranges, scramble
-from nextclick.operators.joins import join_lookup
+from nextclick.operators.joins import salted_join
 from nextclick.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def any_within(flags: np.ndarray, width: int) -> np.ndarray:
 def describe_windows(
     words: Words, hashes: np.ndarray, firsts: np.ndarray, width: int
 ) -> dict[str, np.ndarray]:
-    """A ``digest`` of each window's word ``hashes``, and its words and code points in its text."""
+    """A ``digest`` of each window's word ``hashes``, its first word and its code points."""
     digests = np.zeros(len(firsts), np.uint64)
     for shift in range(width):
         digests = scramble(digests + hashes[firsts + shift])
@@ -46,33 +46,31 @@ def describe_windows(
         "start": starts - origins,
         "end": ends - origins,
         "first_word": firsts - words.bounds[rows],
-        "end_word": firsts - words.bounds[rows] + width,
     }
 
 
-def repeated_windows(windows: DataFrame) -> DataFrame:
+def repeated_windows(windows: DataFrame, width: int) -> DataFrame:
     """The described windows that a lower id holds too, fused into passages without edits."""
-    windows = windows.select(*ROW_KEY, "digest", "start", "end", "first_word", "end_word")
-    holders = windows.groupBy("digest").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
-    shared = materialize(holders.where("is_shared").select("digest"), "shared-windows")
-    windows = materialize(join_lookup(windows, shared, "digest").distinct(), "repeated-windows")
-    source = F.min(F.struct(*ROW_KEY, "first_word")).alias("source")
-    sources = materialize(windows.groupBy("digest").agg(source), "window-sources")
-    diagonal = {
-        "source_doc_id": F.col("source.doc_id"),
-        "source_hash": F.col("source.text_hash"),
-        "shift": F.col("source.first_word") - F.col("first_word"),
-    }
-    rank = F.row_number().over(Window.partitionBy(*ROW_KEY, *diagonal).orderBy("first_word"))
+    windows = windows.select(*ROW_KEY, "digest", "start", "end", "first_word")
+    holders = windows.groupBy("digest").agg(
+        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_id")
+    )
+    shared = materialize(holders.where("source_doc_id < last_id").drop("last_id"), "shared-windows")
+    windows = materialize(salted_join(windows, shared, ["digest"]), "repeated-windows")
+    source = F.min(F.struct("text_hash", "first_word")).alias("source")
+    sources = windows.where("doc_id = source_doc_id").groupBy("digest").agg(source)
+    diagonal = [*ROW_KEY, "source_doc_id", "source_hash", "shift"]
+    rank = F.row_number().over(Window.partitionBy(*diagonal).orderBy("first_word"))
     return (
-        join_lookup(windows, sources, "digest")
-        .withColumns(diagonal)
-        .where("doc_id > source_doc_id")
+        salted_join(windows.where("doc_id > source_doc_id"), sources, ["digest"])
+        .withColumn("source_hash", F.col("source.text_hash"))
+        .withColumn("shift", F.col("source.first_word") - F.col("first_word"))
         .withColumn("run", F.col("first_word") - rank)
-        .groupBy(*ROW_KEY, *diagonal, "run")
+        .groupBy(*diagonal, "run")
         .agg(
             *[F.min(name).alias(name) for name in ("start", "first_word")],
-            *[F.max(name).alias(name) for name in ("end", "end_word")],
+            F.max("end").alias("end"),
+            (F.max("first_word") + width).alias("end_word"),
         )
         .withColumns(
             {

@@ -86,8 +86,9 @@ def find_repeated_passages(
         sightings = store_result(spark, "sightings", lambda: _sightings(texts, rules))
         chains = store_result(spark, "chains", lambda: _chains(sightings, rules))
         aligned = store_result(spark, "aligned", lambda: _aligned(texts, sightings, chains, rules))
-        chained = aligned.where("digest IS NULL").drop("digest").distinct()
-        checked = repeated_windows(aligned.where("digest IS NOT NULL")).select(chained.columns)
+        chained = aligned.where("digest IS NULL").drop("digest")
+        leftovers = aligned.where("digest IS NOT NULL")
+        checked = repeated_windows(leftovers, rules.min_words).select(chained.columns)
         identity = F.expr("n_equal / (n_equal + n_edits)")
         return _outermost(chained.union(checked)).withColumn("identity", identity)
 
@@ -100,13 +101,21 @@ def cut_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFram
     return cut_spans(documents, spans)
 
 
+def _minimizers(word_hashes: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the hash of its k-mer, and the place of the least in the window from there."""
+    padded = np.append(word_hashes, np.zeros(rules.seed_window, np.uint64))
+    hashes = window_hashes(padded, rules.seed_words).view(np.int64)
+    # The search copies its windows, so it takes them in blocks no larger than the hashes.
+    blocks = np.array_split(sliding_window_view(hashes, rules.seed_window), rules.seed_window)
+    offsets = np.concatenate([block.argmin(axis=1) for block in blocks])
+    return hashes, np.arange(len(offsets)) + offsets
+
+
 def _seeds(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
     words = lower_words(chunk["text"])
-    padded = np.append(words.hashes(), np.zeros(rules.seed_window, np.uint64))
-    hashes = window_hashes(padded, rules.seed_words).view(np.int64)
+    hashes, least = _minimizers(words.hashes(), rules)
     n_windows = np.maximum(words.counts - rules.seed_words - rules.seed_window + 2, 0)
-    firsts = ranges(words.bounds[:-1], n_windows)
-    least = firsts + sliding_window_view(hashes, rules.seed_window).argmin(axis=1)[firsts]
+    least = least[ranges(words.bounds[:-1], n_windows)]
     least = least[np.diff(least, prepend=-1) > 0]
     rows = words.rows[least]
     keys = {name: chunk[name].take(rows) for name in ROW_KEY}
@@ -196,6 +205,7 @@ def _aligned(
         _named_in(sightings.select(*ROW_KEY), texts)
         .join(places.hint("merge"), list(ROW_KEY))
         .join(_with_source_words(chains, texts, rules).hint("merge"), list(ROW_KEY), "left")
+        .dropDuplicates(list(ROW_KEY))
     )
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -225,7 +235,7 @@ def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Itera
                 is_found[words.bounds[row] :][stretch.first_word : stretch.end_word] = True
     yield transpose(rows, *_IDS, *_PLACES, "digest")
 
-    is_suspect = _may_repeat(words, chunk["shared_places"], rules)
+    is_suspect = _may_repeat(words, hashes, chunk["shared_places"], rules)
     firsts = leftover_windows(words, is_found, is_suspect, rules.min_words)
     yield {
         **{name: pa.nulls(len(firsts)) for name in (*_IDS, *_PLACES)},
@@ -234,13 +244,16 @@ def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Itera
     }
 
 
-def _may_repeat(words: Words, shared_places: pa.Array, rules: PassageRules) -> np.ndarray:
-    """For each word, whether shared seeds lie as densely from there on as in a repeated passage."""
+def _may_repeat(
+    words: Words, word_hashes: np.ndarray, shared_places: pa.Array, rules: PassageRules
+) -> np.ndarray:
+    """For each word, whether all seeds of the ``min_words`` words from there on are shared."""
+    hashes, least = _minimizers(word_hashes, rules)
     places, counts = flat_lists(shared_places)
-    is_shared = np.zeros(len(words.starts), bool)
+    is_shared = np.zeros(len(hashes), bool)
     is_shared[np.repeat(words.bounds[:-1], counts) + places] = True
     n_seed_windows = rules.min_words - rules.seed_words - rules.seed_window + 2
-    return ~any_within(~any_within(is_shared, rules.seed_window), n_seed_windows)
+    return ~any_within(~is_shared[least], n_seed_windows)
 
 
 def _stretches(
