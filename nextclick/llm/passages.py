@@ -8,7 +8,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from nextclick.llm.chaining import close_chains
 from nextclick.llm.documents import ROW_KEY, cut_spans, keyed_texts
 from nextclick.llm.leftovers import any_within, describe_windows, leftover_windows, repeated_windows
 from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result, text_chunks
-from nextclick.llm.words import Words, flat_lists, lower_words, ranges, window_hashes
+from nextclick.llm.words import Words, flat_lists, lower_words
 from nextclick.operators.joins import salted_join
 from nextclick.scratch import materialize
 
@@ -38,23 +37,31 @@ class PassageRules:
     Attributes:
         min_words: Shorter passages are left alone.
         min_identity: Least share of equal words among equal words and edits.
-        seed_words: Length of the k-mers that are matched exactly.
-        seed_window: Of so many consecutive k-mers, the one with the least hash is a seed. Two texts
-            share a seed wherever they share ``seed_words + seed_window - 1`` words.
         max_gap: Most words between two seeds of a chain, and beyond its ends, that are aligned.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 16
     max_gap: int = 64
 
     def __post_init__(self) -> None:
         if not 0 < self.min_identity < 1:
             raise ValueError("min_identity must lie between 0 and 1")
-        if self.seed_words + self.seed_window - 1 > min(self.min_words, self.max_gap):
-            raise ValueError("a seed and its window must fit into min_words and max_gap")
+        if self.seed_words > self.max_gap:
+            raise ValueError("a seed must fit into max_gap")
+
+    @property
+    def edit_cost(self) -> float:
+        """How many equal words make up for an edit."""
+        return self.min_identity / (1 - self.min_identity)
+
+    @property
+    def seed_words(self) -> int:
+        """Length of the k-mers that are matched exactly. Every passage begins with one.
+
+        A passage is trimmed to its best score, so its first words outweigh its first edit.
+        """
+        return min(int(self.edit_cost) + 1, self.min_words)
 
 
 DEFAULT_PASSAGES = PassageRules()
@@ -65,7 +72,7 @@ def find_repeated_passages(
 ) -> DataFrame:
     """One row per passage of a document that repeats one of a document with a lower id.
 
-    Each seed is joined to its first occurrence in the corpus, so a passage in n documents gives
+    Every k-mer is a seed and is joined to its first occurrence, so a passage in n documents gives
     n - 1 rows and never all pairs. The matches of two documents are chained, and every chain is
     aligned and extended. Of a document's passages, those that lie within another are left out.
     An exact check follows, so that no two ids share ``min_words`` consecutive words outside the
@@ -101,25 +108,12 @@ def cut_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFram
     return cut_spans(documents, spans)
 
 
-def _minimizers(word_hashes: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the hash of its k-mer, and the place of the least in the window from there."""
-    padded = np.append(word_hashes, np.zeros(rules.seed_window, np.uint64))
-    hashes = window_hashes(padded, rules.seed_words).view(np.int64)
-    # The search copies its windows, so it takes them in blocks no larger than the hashes.
-    blocks = np.array_split(sliding_window_view(hashes, rules.seed_window), rules.seed_window)
-    offsets = np.concatenate([block.argmin(axis=1) for block in blocks])
-    return hashes, np.arange(len(offsets)) + offsets
-
-
 def _seeds(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
     words = lower_words(chunk["text"])
-    hashes, least = _minimizers(words.hashes(), rules)
-    n_windows = np.maximum(words.counts - rules.seed_words - rules.seed_window + 2, 0)
-    least = least[ranges(words.bounds[:-1], n_windows)]
-    least = least[np.diff(least, prepend=-1) > 0]
-    rows = words.rows[least]
+    firsts, hashes = words.windows(rules.seed_words)
+    rows = words.rows[firsts]
     keys = {name: chunk[name].take(rows) for name in ROW_KEY}
-    return keys | {"seed": hashes[least], "place": least - words.bounds[rows]}
+    return keys | {"seed": hashes.view(np.int64), "place": firsts - words.bounds[rows]}
 
 
 def _sightings(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -147,11 +141,11 @@ def _chains(sightings: DataFrame, rules: PassageRules) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             pairs = zip(*(batch[name].to_pylist() for name in _PAIR))
-            matched = (_anchors(own.values.flatten()).tolist() for own in batch["anchors"])
+            matched = (_anchors(own.values.flatten()) for own in batch["anchors"])
             rows = (
                 (*pair, np.ravel(found))
                 for pair, anchors in zip(pairs, matched)
-                for found in close_chains(anchors, rules.max_gap)
+                for found in close_chains(_without_implied(anchors, rules), rules.max_gap)
             )
             yield transpose(rows, *_PAIR, "anchors")
 
@@ -164,6 +158,16 @@ def _anchors(places: pa.Array) -> np.ndarray:
     return places.to_numpy().reshape(-1, 2)
 
 
+def _without_implied(anchors: np.ndarray, rules: PassageRules) -> list[list[int]]:
+    """Of each run of overlapping matches, just enough to cover the same words."""
+    if len(anchors) <= 2:
+        return anchors.tolist()
+    anchors = anchors[np.lexsort((anchors[:, 0], anchors[:, 1] - anchors[:, 0]))]
+    follows = (np.diff(anchors, axis=0) == 1).all(axis=1)
+    is_inner = np.concatenate([[False], follows[:-1] & follows[1:], [False]])
+    return anchors[~is_inner | (anchors[:, 0] % rules.seed_words == 0)].tolist()
+
+
 def _named_in(keys: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = materialize(keys.distinct().toDF(*ROW_KEY), "wanted")
     return texts.join(broadcast_if_small(wanted), list(ROW_KEY), "left_semi")
@@ -235,7 +239,7 @@ def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Itera
                 is_found[words.bounds[row] :][stretch.first_word : stretch.end_word] = True
     yield transpose(rows, *_IDS, *_PLACES, "digest")
 
-    is_suspect = _may_repeat(words, hashes, chunk["shared_places"], rules)
+    is_suspect = _may_repeat(words, chunk["shared_places"], rules)
     firsts = leftover_windows(words, is_found, is_suspect, rules.min_words)
     yield {
         **{name: pa.nulls(len(firsts)) for name in (*_IDS, *_PLACES)},
@@ -244,16 +248,12 @@ def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Itera
     }
 
 
-def _may_repeat(
-    words: Words, word_hashes: np.ndarray, shared_places: pa.Array, rules: PassageRules
-) -> np.ndarray:
+def _may_repeat(words: Words, shared_places: pa.Array, rules: PassageRules) -> np.ndarray:
     """For each word, whether all seeds of the ``min_words`` words from there on are shared."""
-    hashes, least = _minimizers(word_hashes, rules)
     places, counts = flat_lists(shared_places)
-    is_shared = np.zeros(len(hashes), bool)
+    is_shared = np.zeros(len(words.starts), bool)
     is_shared[np.repeat(words.bounds[:-1], counts) + places] = True
-    n_seed_windows = rules.min_words - rules.seed_words - rules.seed_window + 2
-    return ~any_within(~is_shared[least], n_seed_windows)
+    return ~any_within(~is_shared, rules.min_words - rules.seed_words + 1)
 
 
 def _stretches(
@@ -267,9 +267,8 @@ def _stretches(
     here, there = max(int(anchors[0, 0]) - rules.max_gap, 0), chain["first"].as_py()
     text = codes[here : anchors[-1, 0] + rules.seed_words + rules.max_gap].tolist()
     source = np.frombuffer(chain["codes"].as_py(), _CODE).tolist()
-    edit_cost = rules.min_identity / (1 - rules.min_identity)
     anchors = (anchors - (here, there)).tolist()
-    for stretch in align(text, source, anchors, edit_cost):
+    for stretch in align(text, source, anchors, rules.edit_cost):
         first, end, source_first, source_end, *counts = stretch
         if end - first >= rules.min_words:
             head = max(anchors[0][0] - first, anchors[0][1] - source_first)
