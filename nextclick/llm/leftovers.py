@@ -1,7 +1,7 @@
 """The exact check after chaining, for repeats whose seeds all first occur somewhere else.
 
 Two equal windows of words have the same seeds. So only a window whose seeds are all shared can
-repeat, and of those only the ones that no chained passage touches need to be compared.
+repeat. Any of them may be a source, and those that no chained passages cover are reported.
 """
 
 from __future__ import annotations
@@ -16,13 +16,10 @@ from nextclick.operators.joins import salted_join
 from nextclick.scratch import materialize
 
 
-def leftover_windows(
-    words: Words, is_found: np.ndarray, is_suspect: np.ndarray, width: int
-) -> np.ndarray:
-    """The first words of the windows that begin at a suspect word and hold no found one."""
+def leftover_windows(words: Words, is_suspect: np.ndarray, width: int) -> np.ndarray:
+    """The first words of the windows that begin at a suspect word."""
     firsts = ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
-    firsts = firsts[is_suspect[firsts]]
-    return firsts[~any_within(is_found, width)[firsts]]
+    return firsts[is_suspect[firsts]]
 
 
 def any_within(flags: np.ndarray, width: int) -> np.ndarray:
@@ -50,10 +47,11 @@ def describe_windows(
 
 
 def repeated_windows(windows: DataFrame, width: int) -> DataFrame:
-    """The described windows that a lower id holds too, fused into passages without edits."""
-    windows = windows.select(*ROW_KEY, "digest", "start", "end", "first_word")
+    """The uncovered windows that a lower id holds too, fused into passages without edits."""
+    windows = windows.select(*ROW_KEY, "digest", "start", "end", "first_word", "is_covered")
     holders = windows.groupBy("digest").agg(
-        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_id")
+        F.min("doc_id").alias("source_doc_id"),
+        F.max(F.when(~F.col("is_covered"), F.col("doc_id"))).alias("last_id"),
     )
     shared = materialize(holders.where("source_doc_id < last_id").drop("last_id"), "shared-windows")
     windows = materialize(salted_join(windows, shared, ["digest"]), "repeated-windows")
@@ -62,7 +60,7 @@ def repeated_windows(windows: DataFrame, width: int) -> DataFrame:
     diagonal = [*ROW_KEY, "source_doc_id", "source_hash", "shift"]
     rank = F.row_number().over(Window.partitionBy(*diagonal).orderBy("first_word"))
     return (
-        salted_join(windows.where("doc_id > source_doc_id"), sources, ["digest"])
+        salted_join(windows.where("doc_id > source_doc_id AND NOT is_covered"), sources, ["digest"])
         .withColumn("source_hash", F.col("source.text_hash"))
         .withColumn("shift", F.col("source.first_word") - F.col("first_word"))
         .withColumn("run", F.col("first_word") - rank)

@@ -75,9 +75,9 @@ def find_repeated_passages(
     Every k-mer is a seed and is joined to its first occurrence, so a passage in n documents gives
     n - 1 rows and never all pairs. The matches of two documents are chained, and every chain is
     aligned and extended. Of a document's passages, those that lie within another are left out.
-    An exact check follows, so that no two ids share ``min_words`` consecutive words outside the
-    passages returned. An edited passage without so many equal words in a row is found only if it
-    has a seed whose first holder shares it.
+    An exact check follows, so that the passages cover all ``min_words`` consecutive words that
+    occur earlier. An edited passage without so many equal words in a row is found only if it has a
+    seed whose first holder shares it.
 
     Returns the document's ``ROW_KEY``, ``source_doc_id``, the code points from ``start`` up to
     ``end``, the fields of :class:`Stretch`, and ``identity``. Words are split at ASCII white space
@@ -93,7 +93,7 @@ def find_repeated_passages(
         sightings = store_result(spark, "sightings", lambda: _sightings(texts, rules))
         chains = store_result(spark, "chains", lambda: _chains(sightings, rules))
         aligned = store_result(spark, "aligned", lambda: _aligned(texts, sightings, chains, rules))
-        chained = aligned.where("digest IS NULL").drop("digest")
+        chained = aligned.where("digest IS NULL").drop("digest", "is_covered")
         leftovers = aligned.where("digest IS NOT NULL")
         checked = repeated_windows(leftovers, rules.min_words).select(chained.columns)
         identity = F.expr("n_equal / (n_equal + n_edits)")
@@ -217,12 +217,13 @@ def _aligned(
             yield from _passages_and_leftovers(chunk, rules)
 
     fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
-    return map_batches(work, examine, ", ".join([*fields, "digest bigint"]))
+    return map_batches(work, examine, ", ".join([*fields, "digest bigint", "is_covered boolean"]))
 
 
 def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
     words = lower_words(chunk["text"])
     hashes, is_found, rows = words.hashes(), np.zeros(len(words.starts), bool), []
+    is_suspect = _may_repeat(words, chunk["shared_places"], rules)
     for row, (codes, chains) in enumerate(zip(_word_codes(words, hashes), chunk["chains"])):
         found = [
             (stretch, is_whole, chain["source_doc_id"].as_py())
@@ -234,17 +235,21 @@ def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Itera
         spans = words.character_spans(row, [stretch[:2] for stretch, *_ in found])
         key = [chunk[name][row].as_py() for name in ROW_KEY]
         for (stretch, is_whole, source), span in zip(found, spans):
-            rows.append((*key, source, *span, *stretch, None))
+            rows.append((*key, source, *span, *stretch, None, None))
+            first, end = words.bounds[row] + stretch[:2]
             if is_whole:
-                is_found[words.bounds[row] :][stretch.first_word : stretch.end_word] = True
-    yield transpose(rows, *_IDS, *_PLACES, "digest")
+                is_found[first:end] = True
+            if is_whole and not stretch.n_edits:
+                # These windows are covered, and their source holds each of them earlier.
+                is_suspect[first : end - rules.min_words + 1] = False
+    yield transpose(rows, *_IDS, *_PLACES, "digest", "is_covered")
 
-    is_suspect = _may_repeat(words, chunk["shared_places"], rules)
-    firsts = leftover_windows(words, is_found, is_suspect, rules.min_words)
+    firsts = leftover_windows(words, is_suspect, rules.min_words)
     yield {
         **{name: pa.nulls(len(firsts)) for name in (*_IDS, *_PLACES)},
         **{name: chunk[name].take(words.rows[firsts]) for name in ROW_KEY},
         **describe_windows(words, hashes, firsts, rules.min_words),
+        "is_covered": ~any_within(~is_found, rules.min_words)[firsts],
     }
 
 
