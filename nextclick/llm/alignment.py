@@ -6,6 +6,7 @@ only the text has, and ``D`` for one that only the source has.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -35,16 +36,26 @@ class _Segment(NamedTuple):
 
 
 def align(
-    text: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], edit_cost: float
+    text: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Anchor],
+    edit_cost: float,
+    own_shift: float = math.inf,
 ) -> Iterator[Stretch]:
     """Join the anchors with the fewest edits, extend both ends, and keep what scores best.
 
-    An equal word scores 1 and an edit costs ``edit_cost``.
+    An equal word scores 1 and an edit costs ``edit_cost``. If both are cut from one document,
+    ``text[n]`` is the very word ``source[n + own_shift]``, and the two are never aligned.
     """
     (here, there), (last_here, last_there) = chain[0], chain[-1]
-    head = _extend(text[:here][::-1], source[:there][::-1], edit_cost)[::-1]
-    gaps = [edit_script(text[a:c], source[b:d]) for (a, b), (c, d) in zip(chain, chain[1:])]
-    script = "".join([head, *gaps, _extend(text[last_here:], source[last_there:], edit_cost)])
+    barred = [own_shift + a - b for a, b in chain]
+    head = _extend(text[:here][::-1], source[:there][::-1], edit_cost, -barred[0])[::-1]
+    gaps = [
+        edit_script(text[a:c], source[b:d], diagonal)
+        for (a, b), (c, d), diagonal in zip(chain, chain[1:], barred)
+    ]
+    tail = _extend(text[last_here:], source[last_there:], edit_cost, barred[-1])
+    script = "".join([head, *gaps, tail])
     here, there = here - len(head) + head.count("D"), there - len(head) + head.count("I")
     for first, end, *_ in _best_segments(script, edit_cost):
         n_equal = script.count("=", first, end)
@@ -56,18 +67,19 @@ def align(
         )
 
 
-def edit_script(text: Sequence[int], source: Sequence[int]) -> str:
-    """A script with the fewest edits that aligns all of both."""
+def edit_script(text: Sequence[int], source: Sequence[int], barred: float = math.inf) -> str:
+    """A script with the fewest edits that aligns all of both, off the ``barred`` diagonal."""
     if text == source:
         return "=" * len(text)
-    corners = (wave.get(len(source) - len(text), (-1, "")) for wave in _waves(text, source))
+    waves = _waves(text, source, barred)
+    corners = (wave.get(len(source) - len(text), (-1, "")) for wave in waves)
     return next(script for place, script in corners if place == len(text))
 
 
-def _extend(text: Sequence[int], source: Sequence[int], edit_cost: float) -> str:
+def _extend(text: Sequence[int], source: Sequence[int], edit_cost: float, barred: float) -> str:
     """The best-scoring script that aligns a beginning of both."""
     best_score, best_edits, best = 0.0, 0, ""
-    for edits, wave in enumerate(_waves(text, source)):
+    for edits, wave in enumerate(_waves(text, source, barred)):
         script = max((script for _, script in wave.values()), key=len)
         score = len(script) - edits - edit_cost * edits
         if score > best_score:
@@ -90,7 +102,9 @@ def _may_gain(text: Sequence[int], source: Sequence[int], edit_cost: float) -> b
     return not set(runs(text)).isdisjoint(runs(source))
 
 
-def _waves(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, tuple[int, str]]]:
+def _waves(
+    text: Sequence[int], source: Sequence[int], barred: float
+) -> Iterator[dict[int, tuple[int, str]]]:
     """For 0, 1, 2, ... edits, how far into the text each diagonal gets, and by which script."""
     n_text, n_source = len(text), len(source)
     starts = {0: (0, "")}
@@ -109,7 +123,7 @@ def _waves(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, tup
                 ("I", diagonal - 1, place + 1),
                 ("D", diagonal + 1, place),
             ):
-                is_inside = start <= n_text and start + target <= n_source
+                is_inside = start <= n_text and start + target <= n_source and target != barred
                 if is_inside and (target not in starts or starts[target][0] < start):
                     starts[target] = start, script + edit
 

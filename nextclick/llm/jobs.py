@@ -109,7 +109,7 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the passages of 50 words or more that repeat an earlier document, edited or not."""
+    """List the passages of 50 words or more that repeat earlier text, edited or not."""
     return find_repeated_passages(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 

@@ -7,7 +7,7 @@ repeat. Any of them may be a source, and those that no chained passages cover ar
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.llm.documents import ROW_KEY
@@ -46,23 +46,44 @@ def describe_windows(
     }
 
 
+def recurs(place: str) -> Column:
+    """Whether the rows of a group lie in several documents, or at several places of one."""
+    return (F.min("doc_id") < F.max("doc_id")) | (F.min(place) < F.max(place))
+
+
+def with_first_occurrence(rows: DataFrame, key: str, place: str, width: int) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs earlier, with its ``source_hash`` and ``source_place``.
+
+    Each row names the least id with its key, ``source_doc_id``. A text with that id is compared
+    only with itself. Where it loops within ``width`` words, each turn points to the one before, so
+    that the loop makes one passage.
+    """
+    in_source = rows.where("doc_id = source_doc_id")
+    origin = F.struct(F.col("text_hash").alias("source_hash"), F.col(place).alias("source_place"))
+    origins = in_source.groupBy(key).agg(F.min(origin).alias("first")).select(key, "first.*")
+    in_text = Window.partitionBy(key, *ROW_KEY).orderBy(place)
+    last_turn = F.max(place).over(in_text.rangeBetween(1 - width, -1))
+    earlier = F.coalesce(last_turn, F.min(place).over(in_text))
+    within = in_source.withColumns({"source_hash": F.col("text_hash"), "source_place": earlier})
+    across = salted_join(rows.where("doc_id > source_doc_id"), origins, [key])
+    return across.unionByName(within.where(F.col(place) > F.col("source_place")))
+
+
 def repeated_windows(windows: DataFrame, width: int) -> DataFrame:
-    """The uncovered windows that a lower id holds too, fused into passages without edits."""
+    """The uncovered windows that occur earlier too, fused into passages without edits."""
     windows = windows.select(*ROW_KEY, "digest", "start", "end", "first_word", "is_covered")
     holders = windows.groupBy("digest").agg(
         F.min("doc_id").alias("source_doc_id"),
-        F.max(F.when(~F.col("is_covered"), F.col("doc_id"))).alias("last_id"),
+        (recurs("first_word") & ~F.every("is_covered")).alias("is_open"),
     )
-    shared = materialize(holders.where("source_doc_id < last_id").drop("last_id"), "shared-windows")
+    shared = materialize(holders.where("is_open").drop("is_open"), "shared-windows")
     windows = materialize(salted_join(windows, shared, ["digest"]), "repeated-windows")
-    source = F.min(F.struct("text_hash", "first_word")).alias("source")
-    sources = windows.where("doc_id = source_doc_id").groupBy("digest").agg(source)
     diagonal = [*ROW_KEY, "source_doc_id", "source_hash", "shift"]
     rank = F.row_number().over(Window.partitionBy(*diagonal).orderBy("first_word"))
     return (
-        salted_join(windows.where("doc_id > source_doc_id AND NOT is_covered"), sources, ["digest"])
-        .withColumn("source_hash", F.col("source.text_hash"))
-        .withColumn("shift", F.col("source.first_word") - F.col("first_word"))
+        with_first_occurrence(windows, "digest", "first_word", width)
+        .where("NOT is_covered")
+        .withColumn("shift", F.col("source_place") - F.col("first_word"))
         .withColumn("run", F.col("first_word") - rank)
         .groupBy(*diagonal, "run")
         .agg(

@@ -1,7 +1,8 @@
-"""Find passages that repeat an earlier document, word for word or with a few edits."""
+"""Find passages that repeat earlier text, word for word or with a few edits."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,14 @@ from nextclick.arrow_steps import Columns, map_batches, transpose
 from nextclick.llm.alignment import Stretch, align
 from nextclick.llm.chaining import close_chains
 from nextclick.llm.documents import ROW_KEY, cut_spans, keyed_texts
-from nextclick.llm.leftovers import any_within, describe_windows, leftover_windows, repeated_windows
+from nextclick.llm.leftovers import (
+    any_within,
+    describe_windows,
+    leftover_windows,
+    recurs,
+    repeated_windows,
+    with_first_occurrence,
+)
 from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result, text_chunks
 from nextclick.llm.words import Words, flat_lists, lower_words
 from nextclick.operators.joins import salted_join
@@ -70,7 +78,7 @@ DEFAULT_PASSAGES = PassageRules()
 def find_repeated_passages(
     documents: DataFrame, rules: PassageRules = DEFAULT_PASSAGES
 ) -> DataFrame:
-    """One row per passage of a document that repeats one of a document with a lower id.
+    """One row per passage that repeats one of a lower id, or an earlier one of its own text.
 
     Every k-mer is a seed and is joined to its first occurrence, so a passage in n documents gives
     n - 1 rows and never all pairs. The matches of two documents are chained, and every chain is
@@ -81,7 +89,7 @@ def find_repeated_passages(
 
     Returns the document's ``ROW_KEY``, ``source_doc_id``, the code points from ``start`` up to
     ``end``, the fields of :class:`Stretch`, and ``identity``. Words are split at ASCII white space
-    and compared with A-Z in lower case.
+    and compared with A-Z in lower case. A passage that loops may overlap its own source.
 
     Null, empty and short texts have no passages, and long ones are searched in full. Rows without
     an id take no part. Rows with the same id aren't compared with each other, and repeated rows
@@ -117,23 +125,20 @@ def _seeds(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
 
 
 def _sightings(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every ``place`` of a ``seed`` that several ids hold; the least is its ``source_doc_id``."""
+    """Every ``place`` of a ``seed`` that recurs; the least id with it is its ``source_doc_id``."""
     schema = "doc_id bigint, text_hash bigint, seed bigint, place int"
     seeds = materialize(map_texts(texts, partial(_seeds, rules), schema), "seeds")
     holders = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_id")
+        F.min("doc_id").alias("source_doc_id"), recurs("place").alias("recurs")
     )
-    shared = materialize(holders.where("source_doc_id < last_id").drop("last_id"), "shared-seeds")
+    shared = materialize(holders.where("recurs").drop("recurs"), "shared-seeds")
     return salted_join(seeds, shared, ["seed"])
 
 
 def _chains(sightings: DataFrame, rules: PassageRules) -> DataFrame:
     """One row per chain of a document and a source, with its ``anchors``."""
-    origin = F.struct(F.col("text_hash").alias("source_hash"), F.col("place").alias("source_place"))
-    in_source = sightings.where("doc_id = source_doc_id")
-    origins = in_source.groupBy("seed").agg(F.min(origin).alias("first")).select("seed", "first.*")
     matches = (
-        salted_join(sightings.where("doc_id > source_doc_id"), origins, ["seed"])
+        with_first_occurrence(sightings, "seed", "place", rules.min_words)
         .groupBy(*_PAIR)
         .agg(F.collect_set(F.array("place", "source_place")).alias("anchors"))
     )
@@ -195,7 +200,8 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, rules: PassageRules)
     first = F.greatest(F.col("anchors")[1] - rules.max_gap, F.lit(0)).cast("int")
     end = (F.element_at("anchors", -1) + rules.seed_words + rules.max_gap).cast("int")
     codes = F.substring("codes", _CODE.itemsize * first + 1, _CODE.itemsize * (end - first))
-    chain = F.struct("source_doc_id", "anchors", first.alias("first"), codes.alias("codes"))
+    is_own = F.expr("doc_id = source_doc_id").alias("is_own")
+    chain = F.struct("source_doc_id", "anchors", first.alias("first"), codes.alias("codes"), is_own)
     with_codes = salted_join(chains, sources, _SOURCE_KEY).select(*ROW_KEY, chain.alias("chain"))
     return with_codes.groupBy(*ROW_KEY).agg(F.collect_list("chain").alias("chains"))
 
@@ -273,7 +279,8 @@ def _stretches(
     text = codes[here : anchors[-1, 0] + rules.seed_words + rules.max_gap].tolist()
     source = np.frombuffer(chain["codes"].as_py(), _CODE).tolist()
     anchors = (anchors - (here, there)).tolist()
-    for stretch in align(text, source, anchors, rules.edit_cost):
+    own_shift = here - there if chain["is_own"].as_py() else math.inf
+    for stretch in align(text, source, anchors, rules.edit_cost, own_shift):
         first, end, source_first, source_end, *counts = stretch
         if end - first >= rules.min_words:
             head = max(anchors[0][0] - first, anchors[0][1] - source_first)
