@@ -20,9 +20,20 @@ from nextclick.scratch import materialize
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
-# Texts are compared with those of their language that have as many tokens, to a factor of two.
+# Texts are compared with those of their language. Entropy grows with length, so for it they also
+# need as many tokens, to a factor of two.
 PEERS = ("language", "length_class")
 
+# Where no language has enough texts to fit a band, these stand in for its fences.
+FIXED_BANDS = {
+    "chars_per_token": (1.8, 6.0),
+    "fallback_share": (0.0, 0.05),
+    "token_entropy": (5.0, 11.0),
+}
+
+_LENGTH_CLASSES = 32
+_QUANTILES = [(step + 0.5) / 200 for step in range(200)]
+
 _COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_chars n_tokens n_fallback"
 
 
@@ -48,6 +59,7 @@ class QualityRules:
         chars_per_token: Few mean symbols, code or a wrong language; many, a few stock words.
         fallback_share: Share of tokens that are raw bytes, as in garbled or binary text.
         token_entropy: In bits. It is low for lists and spam, and high for random strings.
+        min_peers: Fewest distinct texts that a band is fitted to.
     """
 
     min_words: int = 20
@@ -56,6 +68,7 @@ class QualityRules:
     chars_per_token: Margin = Margin(below=0.1, above=0.3, noise=5.0)
     fallback_share: Margin = Margin(below=1.0, above=0.02, noise=0.5)
     token_entropy: Margin = Margin(below=0.15, above=1.5, noise=3.0)
+    min_peers: int = 10
 
 
 DEFAULT_QUALITY = QualityRules()
@@ -71,7 +84,8 @@ def judge_quality(
 
     A text is kept if it passes the base rules on length and repetition, and all ``MEASURES`` lie in
     the bands of its peers. The bands come from all the documents, unless ``bands`` gives those that
-    :func:`fit_bands` found in a trusted corpus. A text without peers is held to the base rules.
+    :func:`fit_bands` found in a trusted corpus. A language with too few texts is held to the
+    pooled bands of the others, or without any, to ``FIXED_BANDS``.
 
     A null or empty text has no words and is rejected, and a long one is measured in full. Rows
     with a null or repeated id are judged like any other. Further columns are ignored. No rows give
@@ -80,11 +94,15 @@ def judge_quality(
 
     def build() -> DataFrame:
         measured = materialize(measure_texts(documents, vocabulary_file), "text-measures")
-        fitted = materialize(fit_bands(measured, rules), "bands") if bands is None else bands
+        fitted = fit_bands(measured, rules) if bands is None else bands
+        pooled = fitted.where("language IS NULL").select(
+            "length_class", *[F.col(f"{name}_band").alias(f"{name}_pooled") for name in MEASURES]
+        )
+        banded = join_lookup(measured, fitted, PEERS, "left")
         base = _base_faults(rules)
-        faults = base | {name: _is_outside(name, rules) for name in MEASURES}
+        faults = base | {name: _is_outside(name, rules, _closest_band(name)) for name in MEASURES}
         reasons = F.array_compact(F.array(*[F.when(test, name) for name, test in faults.items()]))
-        return join_lookup(measured, fitted, PEERS, "left").select(
+        return banded.join(F.broadcast(pooled), "length_class", "left").select(
             *measured.columns,
             F.greatest(*base.values()).alias("base_failed"),
             reasons.alias("reasons"),
@@ -133,28 +151,113 @@ def measure_texts(documents: DataFrame, vocabulary_file: str | None = None) -> D
 
 
 def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> DataFrame:
-    """Per group of ``PEERS``, the lower and upper quartile of each measure.
+    """Per group of ``PEERS``, the lower and upper fence of each measure, as a stored table.
+
+    Characters per token and the fallback share are fitted over all lengths. Entropy is fitted per
+    length class, to the texts within those two bands. A class with too few texts borrows from the
+    nearest that has enough. Rows with a null language span the bands of all languages.
 
     Every distinct text that passes the base rules counts once, so copies can't drag a band along.
-    Quartiles come from histograms with three decimals, whose size doesn't grow with the corpus.
     """
-    quartiles = F.percentile("value", [0.25, 0.75], F.col("count")).alias("quartiles")
-    return (
-        measured.where(~F.greatest(*_base_faults(rules).values()))
-        .select("text_hash", *PEERS, *MEASURES)
-        .distinct()
-        .unpivot(list(PEERS), list(MEASURES), "measure", "value")
-        .groupBy(*PEERS, "measure", F.round("value", 3).alias("value"))
+    steady = [name for name in MEASURES if name != "token_entropy"]
+
+    def build() -> DataFrame:
+        passing = measured.where(~F.greatest(*_base_faults(rules).values()))
+        texts = passing.select("text_hash", "n_tokens", *PEERS, *MEASURES).distinct()
+        by_language = _fences(texts, [], steady, rules)
+        is_odd = F.greatest(*[_is_outside(name, rules, F.col(f"{name}_band")) for name in steady])
+        usual = join_lookup(texts, by_language, "language").where(~is_odd)
+        by_length = _for_all_lengths(_fences(usual, ["length_class"], ["token_entropy"], rules))
+        return (
+            by_language.withColumn("length_class", _each_length_class())
+            .unionByName(by_length, allowMissingColumns=True)
+            .groupBy(*PEERS)
+            .agg(*[F.max(f"{name}_band").alias(f"{name}_band") for name in MEASURES])
+        )
+
+    return store_result(measured.sparkSession, "bands", build)
+
+
+def _fences(
+    texts: DataFrame, keys: list[str], measures: list[str], rules: QualityRules
+) -> DataFrame:
+    """The bands of each language and ``keys`` with enough texts, and of all languages together.
+
+    They come from histograms with three decimals, whose size doesn't grow with the corpus.
+    """
+    quantiles = F.percentile("value", _QUANTILES, F.col("count")).alias("quantiles")
+    bands = (
+        texts.unpivot(["language", *keys], measures, "measure", "value")
+        .groupBy("language", *keys, "measure", F.round("value", 3).alias("value"))
         .count()
-        .groupBy(*PEERS, "measure")
-        .agg(quartiles)
+        .groupBy("language", *keys, "measure")
+        .agg(quantiles, F.sum("count").alias("n_texts"))
+        .where(F.col("n_texts") >= rules.min_peers)
+        .withColumn("core", _fenced(*_densest_half(F.col("quantiles")), rules))
+        .withColumn("bulk", F.filter("quantiles", lambda value: _is_within(value, F.col("core"))))
+        .withColumn("band", _fenced(*_quartiles(F.col("bulk")), rules))
+        .withColumn("language", F.explode(F.array("language", F.lit(None))))
+        .groupBy("language", *keys)
+        .pivot("measure", measures)
+        .agg(_band(F.min("band.lower"), F.max("band.upper")))
+        .toDF("language", *keys, *[f"{name}_band" for name in measures])
+    )
+    return materialize(bands, "fences")
+
+
+def _densest_half(quantiles: Column) -> tuple[Column, Column]:
+    """The shortest range with half of the texts. Junk can't stretch it as it does quartiles."""
+    half = len(_QUANTILES) // 2
+    spans = F.zip_with(
+        F.slice(quantiles, 1, half),
+        F.slice(quantiles, half + 1, half),
+        lambda lower, upper: F.array(upper - lower, lower, upper),
+    )
+    return F.array_min(spans)[1], F.array_min(spans)[2]
+
+
+def _quartiles(values: Column) -> tuple[Column, Column]:
+    quarter = F.floor(F.size(values) / 4).cast("int")
+    return F.get(values, quarter), F.get(values, F.size(values) - 1 - quarter)
+
+
+def _for_all_lengths(entropies: DataFrame) -> DataFrame:
+    """Each length class with the nearest entropy band, widened by a bit per doubling of tokens."""
+    longer = F.col("length_class") - F.col("fitted_class")
+    band = _band(
+        F.col("token_entropy_band.lower") + F.least(longer, F.lit(0)),
+        F.col("token_entropy_band.upper") + F.greatest(longer, F.lit(0)),
+    )
+    return (
+        entropies.withColumnRenamed("length_class", "fitted_class")
+        .withColumn("length_class", _each_length_class())
         .groupBy(*PEERS)
-        .pivot("measure", list(MEASURES))
-        .agg(F.first("quartiles"))
-        .toDF(*PEERS, *[f"{name}_quartiles" for name in MEASURES])
+        .agg(F.min_by(band, F.array(F.abs(longer), "fitted_class")).alias("token_entropy_band"))
     )
 
 
+def _each_length_class() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(_LENGTH_CLASSES - 1)))
+
+
+def _band(lower: Column, upper: Column) -> Column:
+    return F.struct(lower.alias("lower"), upper.alias("upper"))
+
+
+def _fenced(lower: Column, upper: Column, rules: QualityRules) -> Column:
+    reach = rules.fence * (upper - lower)
+    return _band(lower - reach, upper + reach)
+
+
+def _is_within(value: Column, band: Column) -> Column:
+    return value.between(band["lower"], band["upper"])
+
+
+def _closest_band(measure: str) -> Column:
+    fixed = _band(*map(F.lit, FIXED_BANDS[measure]))
+    return F.coalesce(f"{measure}_band", f"{measure}_pooled", fixed)
+
+
 def _base_faults(rules: QualityRules) -> dict[str, Column]:
     n_words = F.col("n_words")
     return {
@@ -163,9 +266,8 @@ def _base_faults(rules: QualityRules) -> dict[str, Column]:
     }
 
 
-def _is_outside(measure: str, rules: QualityRules) -> Column:
+def _is_outside(measure: str, rules: QualityRules, band: Column) -> Column:
     margin: Margin = getattr(rules, measure)
-    lower, upper = (F.col(f"{measure}_quartiles")[side] for side in (0, 1))
     chance = F.try_divide(F.lit(margin.noise), F.sqrt("n_tokens"))
-    reach = rules.fence * (upper - lower) + chance
-    return ~F.col(measure).between(lower - reach - margin.below, upper + reach + margin.above)
+    lower, upper = band["lower"] - chance - margin.below, band["upper"] + chance + margin.above
+    return ~F.col(measure).between(lower, upper)

@@ -72,6 +72,33 @@ def test_copies_do_not_drag_the_bands_along(spark):
     assert judge_quality(documents).where("kept").count() == len(CLEAN)
 
 
+def hex_junk(seed, count):
+    # Corrupted text that is made up for the test.
+    draws = random.Random(seed)
+    return " ".join(f"{draws.getrandbits(32):x}" for _ in range(count))
+
+
+def kept_ids(spark, rows):
+    return sorted(row.doc_id for row in judge_quality(frame(spark, rows)).where("kept").collect())
+
+
+def test_texts_of_a_rare_length_or_language_are_judged_too(spark):
+    rows = numbered([*CLEAN, prose(200, 9000)]) + [(81, prose(201, 120), "xx", None)]
+    rows += [(82, hex_junk(0, 9000), "en", None), (83, hex_junk(1, 45), "yy", None)]
+    assert kept_ids(spark, rows) == list(range(82))
+
+
+def test_a_table_of_two_texts_is_held_to_fixed_bands(spark):
+    assert kept_ids(spark, numbered([CLEAN[0], hex_junk(0, 45)])) == [0]
+
+
+def test_a_third_of_distinct_junk_does_not_stretch_the_bands(spark):
+    # Spam of a few words, made up for the test.
+    spam = [" ".join(random.Random(n).choices(prose(101, 6).split(), k=130)) for n in range(40)]
+    assert kept_ids(spark, numbered(CLEAN + spam)) == list(range(80))
+    assert kept_ids(spark, numbered(CLEAN + [hex_junk(n, 40) for n in range(40)])) == [*range(80)]
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, large_sample_dir):
     documents = read_table(spark, large_sample_dir, "documents")
     judged = judge_quality(documents).where("NOT base_failed")
