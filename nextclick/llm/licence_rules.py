@@ -13,7 +13,7 @@ from typing import NamedTuple
 # What a licence allows, from the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
-# A sentence is legal text if it holds one of these, in any case. Other sentences are passed over.
+# A sentence is legal text if it holds one of these, in any case, or if it fits a known pattern.
 KEYWORDS = (
     "licens",
     "licenc",
@@ -36,6 +36,18 @@ KEYWORDS = (
     "cc-by",
 )
 
+# Whatever fits a standard pattern without a keyword fits one of these, in lower case and before it
+# is normalised. They only spare other sentences the search.
+_GAP = r"[^\p{L}\p{N}]+"
+CUES = (
+    r"under(?![\p{L}\p{N}])",
+    *(f"{word}{_GAP}by" for word in ("governed", "covered", "cc")),
+    f"subject{_GAP}to",
+    f"as{_GAP}is",
+    f"copy{_GAP}of",
+    "endorse",
+)
+
 
 class Rule(NamedTuple):
     """A ``licence`` applies where these ``sentences`` follow each other with no legal text between.
@@ -53,12 +65,14 @@ class Rule(NamedTuple):
 class RuleBook:
     """Sentence patterns by identifier, and rules. An earlier rule uses up the sentences it matches.
 
-    A sentence that fits several patterns gets all their identifiers, in this order.
+    A sentence that fits several patterns gets all their identifiers, in this order. A sentence
+    without a keyword is tried if one of the ``cues`` is found in it, and by default always.
     """
 
     keywords: tuple[str, ...]
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
+    cues: tuple[str, ...] = ("",)
 
 
 _GRANT = (
@@ -183,7 +197,9 @@ def _standard_rules() -> RuleBook:
             rules.append(Rule(f"{exact}-or-later", "copyleft", (family, exact, "or-later")))
             rules.append(Rule(f"{exact}-only", "copyleft", (family, exact)))
         rules.append(Rule(family, "copyleft", (family,)))
-    sentences["or-later"] = r"\d (?:of the license )?or (?:at your option )?(?:any )?later\b"
+    # Only a licence's version counts: "needs Python 3 or later" must not widen the grant before it.
+    later = r"\d (?:of the license )?or (?:at your option )?(?:any )?later\b"
+    sentences["or-later"] = rf"^(?=.*(?:licens|gpl)).*{later}"
 
     for terms, category in _CC_CATEGORIES.items():
         family, name = "-".join(["CC-BY", *terms]), _creative_commons(terms)
@@ -194,7 +210,7 @@ def _standard_rules() -> RuleBook:
     for number in _CC_VERSIONS:
         sentences[f"cc-{number}"] = rf"\b{_CC}(?: [a-z]+){{0,6}}?{_version(number)}"
 
-    return RuleBook(KEYWORDS, sentences | _QUOTED, (*_QUOTED_RULES, *rules))
+    return RuleBook(KEYWORDS, sentences | _QUOTED, (*_QUOTED_RULES, *rules), CUES)
 
 
 STANDARD_RULES = _standard_rules()

@@ -32,10 +32,10 @@ _NORMAL_FORMS = (
 def scan_licences(documents: DataFrame, book: RuleBook = STANDARD_RULES) -> DataFrame:
     """Add what each document says about its licence, in one pass without a shuffle.
 
-    A text is cut into sentences. Those with a legal keyword are normalised and mapped to the
-    identifiers of known licence sentences, or to ``unknown``. The rules are then matched, in order,
-    against that sequence. So a licence that is only mentioned or denied, or quoted with a foreign
-    clause inside, isn't taken for granted.
+    A text is cut into sentences. These are normalised and mapped to the identifiers of known
+    licence sentences, or else, if they hold a legal keyword, to ``unknown``. The rules are then
+    matched, in order, against that sequence. So a licence that is only mentioned or denied, or
+    quoted with a foreign clause inside, isn't taken for granted.
 
     The added columns are ``sentence_ids`` (the sequence), ``licences`` (distinct and sorted, SPDX
     names where there are any), ``category`` (the most restrictive of them; ``unknown`` for legal
@@ -45,12 +45,8 @@ def scan_licences(documents: DataFrame, book: RuleBook = STANDARD_RULES) -> Data
     its own, whatever its id, and a repeated notice counts once. Further columns pass through
     unless they have the name of an added one. No rows give no rows.
     """
-
-    def identify(sentence: Column) -> Column:
-        return F.struct(sentence.alias("sentence"), _identifiers(sentence, book).alias("ids"))
-
     rows = documents.select(whole_row(), F.lower(text_or_empty()).alias("text"))
-    rows = _once(rows, "legal", F.transform(_legal_sentences(F.col("text"), book), identify))
+    rows = _once(rows, "legal", _legal_sentences(F.col("text"), book))
     rows = rows.withColumn("sentence_ids", F.flatten("legal.ids"))
     rows = _once(rows, "matched", _matched_rules(F.col("sentence_ids"), book))
 
@@ -73,19 +69,29 @@ def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _legal_sentences(text: Column, book: RuleBook) -> Column:
-    """The normalised sentences of a lower-case text that hold a keyword."""
+    """Each normalised ``sentence`` of a lower-case text that is legal text, with its ``ids``."""
+
+    def has_keyword(passage: Column) -> Column:
+        return reduce(operator.or_, map(passage.contains, book.keywords), F.lit(False))
 
-    def is_legal(passage: Column) -> Column:
-        return reduce(operator.or_, [passage.contains(keyword) for keyword in book.keywords])
+    def may_be_legal(passage: Column) -> Column:
+        return reduce(operator.or_, map(passage.rlike, book.cues), has_keyword(passage))
 
     def normalise(sentence: Column) -> Column:
         for pattern, replacement in _NORMAL_FORMS:
             sentence = F.regexp_replace(sentence, pattern, replacement)
         return F.trim(sentence)
 
+    def prepare(sentence: Column) -> Column:
+        return F.struct(normalise(sentence).alias("sentence"), has_keyword(sentence).alias("keyed"))
+
+    def identify(entry: Column) -> Column:
+        return entry.withField("ids", _identifiers(entry.sentence, book))
+
     sentences = F.split(F.regexp_replace(text, _SPDX_LINE, "\n\n$1\n\n"), _SENTENCE_END)
-    legal = F.transform(F.filter(sentences, is_legal), normalise)
-    return F.when(is_legal(text), legal).otherwise(F.array())
+    tried = F.transform(F.transform(F.filter(sentences, may_be_legal), prepare), identify)
+    legal = F.filter(tried, lambda entry: entry.keyed | ~F.array_contains(entry.ids, UNKNOWN))
+    return F.when(may_be_legal(text), legal).otherwise(F.array())
 
 
 def _identifiers(sentence: Column, book: RuleBook) -> Column:

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 from nextclick.llm.licence_rules import STANDARD_RULES
 from nextclick.llm.licences import scan_licences
 from tests.llm.corpora import frame, numbered, odd_rows, prose
@@ -62,6 +64,36 @@ def test_notices_get_their_licences(spark):
     assert rows[15].unknown_sentences == ["redistribution to competitors is forbidden"]
 
 
+def test_notices_need_no_keyword(spark):
+    # These notices are made up for the test.
+    cases = {
+        "This code is available under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "Published under the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+        "Provided under BSD-3-Clause.": (["BSD-3-Clause"], "permissive"),
+        "CC_BY_SA 4.0": (["CC-BY-SA-4.0"], "copyleft"),
+        "Licensed under GPLv2. Needs Python 3 or later.": (["GPL-2.0-only"], "copyleft"),
+        "Parking is available under the bridge.": ([], "none"),
+    }
+    rows = scan_licences(frame(spark, numbered(cases))).collect()
+    assert {row.text: (row.licences, row.category) for row in rows} == cases
+
+
+def test_cues_pass_every_sentence_that_a_pattern_accepts(spark):
+    # These notices are made up for the test.
+    verbs = ["published", "available", "provided", "offered", "shared", "modify it"]
+    grants = [f"{verb} under" for verb in verbs] + ["governed by", "covered by", "subject to"]
+    names = "MIT,Apache 2,new BSD,2 clause BSD,ISC,zlib,BSL 1,MPL 2,EPL 2,CC BY ND".split(",")
+    texts = [f"{grant} the {name}" for grant in grants for name in names]
+    texts += ["provided as is", "on an as is basis", "You may obtain a copy of the terms"]
+    texts += ["be used to endorse or promote products derived from this software", "CC BY 4.0"]
+    documents = frame(spark, numbered(t.replace(" ", gap) for t in texts for gap in " _\n"))
+    quick, plain = (
+        dict(scan_licences(documents, book).select("doc_id", "sentence_ids").collect())
+        for book in (STANDARD_RULES, replace(STANDARD_RULES, keywords=("",)))
+    )
+    assert quick == plain and ["unknown"] not in plain.values()
+
+
 def test_odd_rows_have_no_licence_and_keep_their_columns(spark):
     rows = scan_licences(frame(spark, odd_rows()).withColumnRenamed("key", "category")).collect()
     assert len(rows) == len(odd_rows())
