@@ -1,0 +1,97 @@
+"""Learning curves and early stopping over all users, for models that learn from a sample."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from nextclick.arrow_steps import Columns, map_batches
+from nextclick.models.fitting import Fit, Layout, fit_models
+from nextclick.models.trees import Tree
+from nextclick.operators.auc import weighted_auc
+from nextclick.operators.joins import measure, spread_users
+from nextclick.scratch import materialize
+
+# So many quantiles stand for a batch's scores of one class. An AUC moves by at most the inverse.
+_POINTS = 400
+_PAIRS_AT_ONCE = 1_000_000
+_POINT = "fit int, round int, held_out boolean, score double, positives double, negatives double"
+
+
+def fit_until_stalled(users: DataFrame, layout: Layout, fits: Sequence[Fit]) -> DataFrame:
+    """:func:`fit_models` for fits that stop on their fold, with curves that cover all users.
+
+    The whole fold picks the best round and the last. If it still gains where its sampled part has
+    stalled, the same trees are grown again with more patience.
+    """
+    models = fit_models(users, layout, fits)
+    if measure(users).rows <= fits[0].settings.max_fit_users:
+        return models
+    stretch = 1
+    while True:
+        table = models.toArrow()
+        aucs = _aucs(users, layout, table)
+        stopped = [_stopped(model, fits[model["fit"]], aucs) for model in table.to_pylist()]
+        if all(stopped):
+            rows = pa.Table.from_pylist(stopped, table.schema)
+            return materialize(users.sparkSession.createDataFrame(rows), "models")
+        stretch *= 2
+        patient = [replace(fit.settings, patience=stretch * fit.settings.patience) for fit in fits]
+        longer = [fit._replace(settings=settings) for fit, settings in zip(fits, patient)]
+        models = fit_models(users, layout, longer)
+
+
+def _stopped(model: dict, fit: Fit, aucs: dict[tuple, float]) -> dict | None:
+    """The model as of the round where its held-out AUC stalls, or None if it needs more trees."""
+    trees, train, valid, best = model["trees"], [], [], None
+    for size in range(1, len(trees) + 1):
+        train.append(aucs[model["fit"], size, False])
+        valid.append(aucs[model["fit"], size, True])
+        if best is None or valid[-1] > valid[best - 1]:
+            best = size
+        if size == min(best + fit.settings.patience, fit.settings.trees):
+            curves = {"train_curve": train, "valid_curve": valid}
+            return model | curves | {"trees": trees[:size], "best_round": best}
+    return None if trees else model
+
+
+def _aucs(users: DataFrame, layout: Layout, models: pa.Table) -> dict[tuple, float]:
+    """The AUC of all users' pairs by fit, round and whether they were held out."""
+    shared = users.sparkSession.sparkContext.broadcast(models)
+    size = _PAIRS_AT_ONCE // (len(layout.products) + 1) + 1
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        fitted = shared.value.to_pylist()
+        for part in (part for batch in batches for part in pa.table(batch).to_batches(size)):
+            for model in fitted:
+                yield from _points(layout, model, pa.table(part))
+
+    spread = spread_users(users, measure(users).rows * len(layout.products))
+    aucs = weighted_auc(map_batches(spread, summarise, _POINT), "fit", "round", "held_out")
+    return {tuple(key): auc for *key, auc in aucs.collect()}
+
+
+def _points(layout: Layout, model: dict, users: pa.Table) -> Iterator[Columns]:
+    """After each tree, evenly spaced scores of each class, and how many pairs each stands for."""
+    grid, buy = layout.grid(users), layout.targets(users)
+    in_fold = users["fold"].to_numpy() == model["fold"]
+    classes = [(out, hit, (in_fold == out) & (buy == hit)) for out in (0, 1) for hit in (0, 1)]
+    margins = np.full(grid.shape, model["base"])
+    for number, tree in enumerate(model["trees"], 1):
+        grid.add(Tree(**tree), margins)
+        for held_out, positive, pairs in classes:
+            scores = np.sort(margins[pairs])
+            if count := min(len(scores), _POINTS):
+                weight = len(scores) / count
+                yield {
+                    "fit": np.full(count, model["fit"]),
+                    "round": np.full(count, number),
+                    "held_out": np.full(count, bool(held_out)),
+                    "score": scores[((np.arange(count) + 0.5) * weight).astype(int)],
+                    "positives": np.full(count, weight * positive),
+                    "negatives": np.full(count, weight * (1 - positive)),
+                }

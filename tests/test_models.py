@@ -102,6 +102,22 @@ def test_the_bound_on_users_limits_only_the_fit(sample_data):
         assert n_pairs == n_users * len(sample_data.space.layout.products)
 
 
+def test_curves_and_stopping_cover_the_users_beyond_the_bound(sample_data):
+    settings = BoostingSettings(trees=40, patience=3, max_fit_users=100)
+    recommender = Recommender.train(sample_data, settings, stop_on_fold=True)
+    models = recommender.models.sort("fold").collect()
+    pairs = recommender.score(sample_data.users).select("fold", "buy", "fold_scores").collect()
+    folds, buy, scores = map(np.array, zip(*pairs))
+    for model in models:
+        for held_out, curve in ((True, model.valid_curve), (False, model.train_curve)):
+            own = (folds == model.fold) == held_out
+            hits, misses = (scores[own & (buy == value), model.fold] for value in (1, 0))
+            auc = (np.sign(hits[:, None] - misses).mean() + 1) / 2
+            assert curve[model.best_round - 1] == pytest.approx(auc, abs=0.0025)
+        assert model.best_round == np.argmax(model.valid_curve) + 1
+        assert len(model.trees) == len(model.valid_curve) == min(40, model.best_round + 3)
+
+
 def test_out_of_fold_scores_and_their_report(spark, planted_dir, tmp_path):
     weak = BoostingSettings(trees=1, max_depth=3, row_share=1, feature_share=1)
     scored = modelling.out_of_fold_scores(spark, planted_dir, settings=weak)
