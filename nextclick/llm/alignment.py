@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from nextclick.llm.chaining import Anchor
@@ -16,6 +17,8 @@ from nextclick.llm.chaining import Anchor
 # Beyond its outer anchors, an alignment ends after this many edits that gain nothing.
 FRUITLESS_EDITS = 6
 
+_ROUNDING = 1e-9
+
 
 class Stretch(NamedTuple):
     """Half-open spans of a text's and its source's words, their equal words and their edits."""
@@ -41,11 +44,13 @@ def align(
     chain: Sequence[Anchor],
     edit_cost: float,
     own_shift: float = math.inf,
+    min_words: int = 0,
 ) -> Iterator[Stretch]:
     """Join the anchors with the fewest edits, extend both ends, and keep what scores best.
 
     An equal word scores 1 and an edit costs ``edit_cost``. If both are cut from one document,
     ``text[n]`` is the very word ``source[n + own_shift]``, and the two are never aligned.
+    Stretches under ``min_words`` are joined where together they make up for the edits between.
     """
     (here, there), (last_here, last_there) = chain[0], chain[-1]
     barred = [own_shift + a - b for a, b in chain]
@@ -57,7 +62,7 @@ def align(
     tail = _extend(text[last_here:], source[last_there:], edit_cost, barred[-1])
     script = "".join([head, *gaps, tail])
     here, there = here - len(head) + head.count("D"), there - len(head) + head.count("I")
-    for first, end, *_ in _best_segments(script, edit_cost):
+    for first, end, *_ in _joined_segments(script, edit_cost, min_words):
         n_equal = script.count("=", first, end)
         yield Stretch(
             *(here + step - script.count("D", 0, step) for step in (first, end)),
@@ -128,6 +133,25 @@ def _waves(
                     starts[target] = start, script + edit
 
 
+def _joined_segments(script: str, edit_cost: float, min_words: int) -> Iterator[_Segment]:
+    """The best segments. Short ones that outweigh an edit are joined while their score lasts."""
+
+    def is_long(segment: _Segment) -> bool:
+        first, end, *_ = segment
+        return end - first - script.count("D", first, end) >= min_words
+
+    for long, segments in groupby(_best_segments(script, edit_cost), is_long):
+        if long:
+            yield from segments
+            continue
+        rest = [one for one in segments if one.end - one.first > edit_cost]
+        while rest:
+            least = rest[0].score_before - _ROUNDING
+            last = max(place for place, one in enumerate(rest) if one.score_after >= least)
+            yield rest[0]._replace(end=rest[last].end, score_after=rest[last].score_after)
+            rest = rest[last + 1 :]
+
+
 def _best_segments(script: str, edit_cost: float) -> list[_Segment]:
     """All maximal scoring segments (Ruzzo and Tompa, 1999). No run of equal words is split."""
     segments: list[_Segment] = []

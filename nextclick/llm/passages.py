@@ -67,7 +67,7 @@ class PassageRules:
     def seed_words(self) -> int:
         """Length of the k-mers that are matched exactly. Every passage begins with one.
 
-        A passage is trimmed to its best score, so its first words outweigh its first edit.
+        A passage is trimmed until the equal words at each of its ends outweigh an edit.
         """
         return min(int(self.edit_cost) + 1, self.min_words)
 
@@ -280,7 +280,7 @@ def _stretches(
     source = np.frombuffer(chain["codes"].as_py(), _CODE).tolist()
     anchors = (anchors - (here, there)).tolist()
     own_shift = here - there if chain["is_own"].as_py() else math.inf
-    for stretch in align(text, source, anchors, rules.edit_cost, own_shift):
+    for stretch in align(text, source, anchors, rules.edit_cost, own_shift, rules.min_words):
         first, end, source_first, source_end, *counts = stretch
         if end - first >= rules.min_words:
             head = max(anchors[0][0] - first, anchors[0][1] - source_first)
