@@ -6,8 +6,6 @@ The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_i
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +36,7 @@ N_SHARDS = 16
 
 def standard_mix(documents: DataFrame) -> Mix:
     """Mix sources by ``SOURCE_WEIGHTS`` to ``MIX_BUDGET`` times their words."""
-    return mix_sources(
-        documents, lambda names: dict(zip(names, cycle(SOURCE_WEIGHTS))), MIX_BUDGET, MAX_REPEATS
-    )
+    return mix_sources(documents, SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPEATS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nextclick.arrow_steps import local_table
 from nextclick.config import SEED
+from nextclick.functions.arrays import array_literal
 from nextclick.llm.documents import text_or_empty, unpack, whole_row, word_count
 from nextclick.llm.flow import route
 from nextclick.llm.offsets import with_offsets
@@ -58,7 +59,7 @@ class Mix:
 
 def mix_sources(
     documents: DataFrame,
-    weights: Weights | Callable[[list[Source]], Weights],
+    weights: Weights | Sequence[float] | Callable[[list[Source]], Weights],
     budget: float = 1.0,
     max_repeats: int = 2,
     sources: Column | None = None,
@@ -68,20 +69,22 @@ def mix_sources(
 ) -> Mix:
     """Choose documents, some more than once, so that each source gets its share of the budget.
 
-    Documents are summed by their membership pattern, the set of their sources. A minimum-cost flow
-    routes each pattern's size to the sources' quotas, repeating as little as it can. A pattern's
-    documents are then read in seeded order, pass after pass, and cut where the flow says. The cuts
-    become thresholds on the seeded draw, so no text is shuffled and reruns agree. A source that
-    shares no documents misses its target by half a document at most.
+    Documents are summed by their membership pattern, the set of their sources. A source that shares
+    no documents fills its quota from its own, and misses its target by half a document at most.
+    For the others, a minimum-cost flow routes each pattern's size to the quotas, repeating as
+    little as it can. A pattern's documents are then read in seeded order, pass after pass, and cut
+    where each share ends. The cuts become thresholds on the seeded draw, so no text is shuffled
+    and reruns agree.
 
     Args:
-        weights: Each source's weight, or a function that gives them for the sorted source names.
-            Sources without a weight get nothing.
+        weights: Each source's weight, or weights that the sorted sources get in turn, or a function
+            of the sorted source names, which are collected for it. Without one, a source gets none.
         budget: Size of the mix, as a multiple of the size of all documents.
         max_repeats: Most copies of a document. What a source can't give is shared by the others.
         sources: An array of each document's sources; by default the column ``source``.
         size: Each document's size, such as its tokens; by default its words.
         max_patterns: The flow is solved in one place, so more patterns than this are an error.
+            Sources that share no documents don't count.
 
     Null is a source of its own and sorts last. A document with a null or empty array of sources is
     never taken. A null or empty text, or a null or negative size, has size 0, and a long text is
@@ -99,21 +102,19 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id", text_or_empty()).alias("draw"),
     )
     units = materialize(rows.drop("row"), "units")
-    patterns = _collect_patterns(units, max_patterns)
-    source_sizes = _sum_per_source(patterns, [[p.size] * len(p.sources) for p in patterns])
-    targets = capped_targets(
-        weights(list(source_sizes)) if callable(weights) else weights,
-        {source: max_repeats * total for source, total in source_sizes.items()},
-        Fraction(budget) * sum(pattern.size for pattern in patterns),
-    )
-    quotas = {source: round(target) for source, target in targets.items()}
-    flows = route([p.size for p in patterns], [p.sources for p in patterns], quotas, max_repeats)
-    routed = _sum_per_source(patterns, flows)
-    summary = [(name, source_sizes[name], float(targets[name]), routed[name]) for name in targets]
-
-    cuts = store_result(spark, "cuts", lambda: _cuts(units, patterns, flows))
+    sums = units.groupBy("pattern").agg(F.sum("size").alias("size"))
+    listed = sums.select("pattern", F.from_json("pattern", "array<string>").alias("names"), "size")
+    patterns = materialize(listed, "patterns")
+    total = Fraction(budget) * (patterns.agg(F.sum("size")).first()[0] or 0)
+    weighted = materialize(_with_weights(_sum_per_source(patterns), weights), "sources")
+    targets = _with_targets(weighted, total, max_repeats)
+    shares = materialize(_shares(patterns, targets, max_repeats, max_patterns), "shares")
+    routed = shares.groupBy(_own_pattern().alias("pattern")).agg(F.sum("amount").alias("routed"))
+    quotas = targets.join(routed, "pattern").select("source", "source_size", "target", "routed")
+
+    cuts = store_result(spark, "cuts", lambda: _cuts(units, shares))
     return Mix(
-        local_table(spark, summary, "source string, source_size long, target double, routed long"),
+        materialize(quotas, "quotas"),
         join_lookup(rows, cuts, "pattern").withColumn("taken_for", _taken_for(max_repeats)),
     )
 
@@ -132,44 +133,104 @@ def capped_targets(
     return targets
 
 
-def _collect_patterns(units: DataFrame, max_patterns: int) -> list[_Pattern]:
-    sums = units.groupBy("pattern").agg(F.sum("size").alias("size"))
-    listed = sums.select("pattern", F.from_json("pattern", "array<string>"), "size")
-    patterns = listed.limit(max_patterns + 1).collect()
-    if len(patterns) > max_patterns:
-        raise ValueError(f"There are more than {max_patterns} combinations of sources.")
-    return sorted(map(_Pattern._make, patterns))
+def _own_pattern() -> Column:
+    """The pattern of a document with just this ``source``. Unlike the source, it is never null."""
+    return F.to_json(F.array("source"))
 
 
-def _sum_per_source(patterns: Sequence[_Pattern], amounts: list[list[int]]) -> dict[Source, int]:
-    """Add up one amount per pattern and source, in the order of the sources' names."""
-    names = {source for pattern in patterns for source in pattern.sources}
-    sums = dict.fromkeys(sorted(names, key=lambda name: (name is None, name)), 0)
-    for pattern, own in zip(patterns, amounts):
-        for source, amount in zip(pattern.sources, own):
-            sums[source] += amount
-    return sums
+def _sum_per_source(patterns: DataFrame) -> DataFrame:
+    """Each ``source``, its own ``pattern``, its size and whether it ``overlaps`` with another."""
+    return (
+        patterns.withColumn("source", F.explode("names"))
+        .groupBy("source")
+        .agg(F.sum("size").alias("source_size"), F.max(F.size("names") > 1).alias("overlaps"))
+        .withColumn("pattern", _own_pattern())
+    )
 
 
-def _cuts(units: DataFrame, patterns: Sequence[_Pattern], flows: list[list[int]]) -> DataFrame:
+def _with_weights(
+    sources: DataFrame, weights: Weights | Sequence[float] | Callable[[list[Source]], Weights]
+) -> DataFrame:
+    if callable(weights):
+        names = sources.select("source").sort(F.asc_nulls_last("source")).collect()
+        weights = weights([row.source for row in names])
+    is_named = isinstance(weights, Mapping)
+    values = [float(weight) for weight in (weights.values() if is_named else weights)]
+    if any(value < 0 for value in values):
+        raise ValueError("weights must not be negative")
+    if is_named or not values:
+        schema = "source string, weight double"
+        given = local_table(sources.sparkSession, zip(weights, values), schema)
+        given = given.select(_own_pattern().alias("pattern"), "weight")
+        return sources.join(given, "pattern", "left").fillna(0, ["weight"])
+    ordered = sources.withColumns({"is_null": F.isnull("source"), "size": F.col("source_size")})
+    weight = F.get(array_literal(values, "double"), (F.col("row_no") % len(values)).cast("int"))
+    numbered = with_offsets(ordered, ["is_null", "source"])
+    return numbered.select(*sources.columns, weight.alias("weight"))
+
+
+def _with_targets(sources: DataFrame, total: Fraction, max_repeats: int) -> DataFrame:
+    """Add each source's capped ``target``, and that rounded, its ``quota``.
+
+    Only the sums of two pools are collected: the sources at their cap, and the others. Sharing out
+    the excess may fill further sources, so it is repeated until it fills none.
+    """
+    cap, weight = max_repeats * F.col("source_size"), F.col("weight")
+    share, n_full = F.lit(0.0), -1
+    while True:
+        pools = sources.where(weight > 0).groupBy((cap <= share).alias("is_full"))
+        sums = pools.agg(F.sum(weight), F.sum(cap), F.count("*")).collect()
+        weights, caps, counts = (
+            {"full" if row.is_full else "open": row[place] for row in sums} for place in (1, 2, 3)
+        )
+        if "open" not in counts or counts.get("full", 0) <= n_full:
+            break
+        n_full = counts.get("full", 0)
+        share = float(capped_targets(weights, caps, total)["open"]) * weight / weights["open"]
+    target = F.least(cap, share)
+    return sources.withColumns({"target": target, "quota": F.rint(target).cast("bigint")})
+
+
+def _shares(
+    patterns: DataFrame, targets: DataFrame, max_repeats: int, max_patterns: int
+) -> DataFrame:
+    """The ``amount`` that each pattern gives to each of its sources, and its running ``end``."""
+    overlapping = targets.where("overlaps")
+    partly_alone = patterns.join(overlapping, "pattern", "left_semi")
+    found = patterns.where("size(names) > 1").union(partly_alone).limit(max_patterns + 1).collect()
+    if len(found) > max_patterns:
+        raise ValueError(f"There are more than {max_patterns} combinations of sources.")
+    shared = sorted(map(_Pattern._make, found))
+    quotas = overlapping.select("source", "quota").sort(F.asc_nulls_last("source"))
+    quotas = dict(quotas.collect()) if shared else {}
+    flows = route([p.size for p in shared], [p.sources for p in shared], quotas, max_repeats)
+
+    # Documents without sources get one empty share.
+    rows = [("[]", 0, None, 0, 0)]
+    for pattern, flow in zip(shared, flows):
+        for number, share in enumerate(zip(pattern.sources, flow, accumulate(flow))):
+            rows.append((pattern.name, number, *share))
+    schema = "pattern string, number int, source string, amount bigint, end bigint"
+    alone = targets.where("NOT overlaps").select("pattern", F.lit(0), "source", "quota", "quota")
+    return local_table(patterns.sparkSession, rows, schema).union(alone)
+
+
+def _cuts(units: DataFrame, shares: DataFrame) -> DataFrame:
     """Per pattern, where each source's share ends: after whole ``passes``, at a ``last_draw``.
 
     The document that straddles a cut goes to the side that has its middle.
     """
-    ends, offset = [], 0
-    for pattern, flow in zip(patterns, flows):
-        for number, (source, end) in enumerate(zip(pattern.sources, accumulate(flow))):
-            passes, rest = divmod(end, max(pattern.size, 1))
-            ends.append((pattern.name, number, source, passes, offset + rest))
-        if not pattern.sources:
-            ends.append((pattern.name, 0, None, 0, offset))
-        offset += pattern.size
-    schema = "pattern string, number int, source string, passes int, position bigint"
-    cuts = local_table(units.sparkSession, ends, schema)
+    ordered = with_offsets(units, ["pattern", "draw"])
+    spans = ordered.groupBy("pattern").agg(
+        F.min("offset").alias("start"), F.greatest(F.sum("size"), F.lit(1)).alias("total")
+    )
+    places = "int(end div total) AS passes", "start + end % total AS position"
+    ends = shares.join(spans, "pattern").selectExpr("pattern", "number", "source", *places)
+    cuts = materialize(ends, "ends")
     is_before = 2 * F.col("offset") + F.col("size") < 2 * F.col("position")
     cut = F.struct("number", "source", "passes", "last_draw")
     return (
-        join_lookup(with_offsets(units, ["pattern", "draw"]), cuts, "pattern")
+        join_lookup(ordered, cuts, "pattern")
         .groupBy("pattern", "number", "source", "passes")
         .agg(F.max(F.when(is_before, F.col("draw"))).alias("last_draw"))
         .groupBy("pattern")

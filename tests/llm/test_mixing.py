@@ -80,6 +80,20 @@ def test_documents_without_sources_and_empty_tables_give_nothing(spark):
     assert mix_sources(frame(spark, []), {"s0": 1}).corpus().isEmpty()
 
 
+def test_sources_that_share_no_documents_are_not_limited(spark, as_if_large):
+    rows = [(n, prose(n, 1 + n % 50), "en", f"host{n % 50:02}") for n in range(200)]
+    weights = {f"host{n:02}": (3, 1, 2)[n % 3] for n in range(50)}
+    caps = {f"host{n:02}": 8 * (n + 1) for n in range(50)}
+    targets = capped_targets(weights, caps, Fraction(3, 4) * sum(caps.values()))
+    for given in (weights, (3, 1, 2), lambda names: dict(zip(names, weights.values()))):
+        mix = mix_sources(frame(spark, rows), given, budget=1.5, max_patterns=2)
+        quotas = {row.source: (row.target, row.routed) for row in mix.quotas.collect()}
+        assert quotas == {name: (float(target), round(target)) for name, target in targets.items()}
+    for source, size, copies in mix.decisions().groupBy("source", "size").sum("copies").collect():
+        assert abs(size * copies - round(targets[source])) <= size / 2
+
+
 def test_too_many_patterns_are_refused(spark):
+    overlapping = F.array("source", F.lit("all"))
     with pytest.raises(ValueError, match="combinations of sources"):
-        mix_sources(frame(spark, numbered("abc")), {}, max_patterns=2)
+        mix_sources(frame(spark, numbered("abc")), {}, sources=overlapping, max_patterns=2)
