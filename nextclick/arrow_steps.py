@@ -66,6 +66,7 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(transpose(rows, *arrow_schema.names), arrow_schema))
 
 
+@cache
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

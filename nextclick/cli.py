@@ -6,11 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from nextclick.config import DEFAULT_RULES, LogRules
-from nextclick.models.settings import BoostingSettings
+from nextclick.models.learners import Learner, standard_learners
+from nextclick.models.settings import DEFAULT_BOOSTING, BoostingSettings
 from nextclick.plans.recommending import recommend_from_folders, recommend_from_logs
 from nextclick.plans.registry import all_jobs
 from nextclick.scratch import scratch_scope
@@ -20,6 +22,8 @@ from nextclick.sources.output import OutputFolder
 from nextclick.sources.tables import Lookups, combine_logs
 
 _LOOKUP_HELP = "folder with city_aliases.parquet, tier_lists.parquet and title_rules.parquet"
+_LEARNER_HELP = "a classifier to train instead of boosted trees"
+_OTHER_LEARNERS = ("forest", "logistic")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--train", required=True, help="Parquet log to learn from")
     tables.add_argument("--test", required=True, help="Parquet log of the users to recommend to")
     tables.add_argument("--lookups", required=True, help=_LOOKUP_HELP)
+    tables.add_argument("--learner", choices=_OTHER_LEARNERS, help=_LEARNER_HELP)
     tables.set_defaults(command=_recommend)
 
     shards = commands.add_parser(
@@ -64,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the Parquet tables")
     run.add_argument("--shards", help="folder of shard files, for the jobs that load them")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    run.add_argument("--learner", choices=_OTHER_LEARNERS, help=_LEARNER_HELP)
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list all jobs").set_defaults(command=None)
@@ -79,14 +85,22 @@ def _rules(args: argparse.Namespace) -> LogRules:
     return LogRules(cutoff=args.cutoff) if args.cutoff else DEFAULT_RULES
 
 
-def _settings(spark: SparkSession, args: argparse.Namespace) -> BoostingSettings:
-    return BoostingSettings(**(files.read_json(spark, args.settings) if args.settings else {}))
+def _settings(
+    spark: SparkSession, args: argparse.Namespace, defaults: BoostingSettings = DEFAULT_BOOSTING
+) -> BoostingSettings:
+    return replace(defaults, **(files.read_json(spark, args.settings) if args.settings else {}))
+
+
+def _learner(spark: SparkSession, args: argparse.Namespace) -> Learner:
+    if args.learner and args.settings:
+        raise SystemExit("nextclick: --settings are for boosted trees, not for another --learner")
+    return standard_learners()[args.learner] if args.learner else _settings(spark, args)
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     logs = combine_logs(train=spark.read.parquet(args.train), test=spark.read.parquet(args.test))
     lookups, output = Lookups.read(spark, args.lookups), OutputFolder(spark, args.output)
-    recommend_from_logs(logs, lookups, output, _rules(args), _settings(spark, args))
+    recommend_from_logs(logs, lookups, output, _rules(args), _learner(spark, args))
 
 
 def _recommend_from_shards(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,9 +112,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
     options = {"output_dir": args.output} if "output_dir" in accepted else {}
+    if "settings" in accepted:
+        settings = "settings", _settings(spark, args, accepted["settings"].default)
+    else:
+        settings = "learner", _learner(spark, args)
     for flag, parameter, value in [
         ("cutoff", "rules", _rules(args)),
-        ("settings", "settings", _settings(spark, args)),
+        ("settings", *settings),
+        ("learner", "learner", _learner(spark, args)),
         ("shards", "shard_folder", args.shards),
         ("every", "every", args.every),
     ]:

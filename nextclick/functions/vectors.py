@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 _SPARSE_LAYOUT = 0
 
@@ -31,6 +33,13 @@ def indicator_vector(size: int, indices: Column) -> Column:
     return sparse_vector(size, indices, F.array_repeat(F.lit(1), F.size(indices)))
 
 
+def unit_vectors(size: int) -> Column:
+    """A constant array whose element ``n`` is the sparse vector that is 1 at ``n`` alone."""
+    fields = {"type": _SPARSE_LAYOUT, "size": size, "values": [1]}
+    vectors = [fields | {"indices": [place]} for place in range(size)]
+    return F.from_json(F.lit(json.dumps(vectors)), ArrayType(VectorUDT()))
+
+
 def sized(vector: Column, name: str, size: int) -> Column:
     """Name a vector column and state its size, so that Spark ML needn't run a job to find it."""
     return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})

@@ -1,183 +1,267 @@
-"""Fit many click models side by side, each in a task of its own, on a bounded sample of users."""
+"""Gradient boosting over partitioned users, for many models at once.
+
+Spark ML's boosted trees have no leaf penalties, know only two classes and can't stop on the AUC, so
+the models here are trained by passes of their own. A pass is one Spark job:
+
+1. Every partition of the stored users tallies the open nodes of all models (``tallies``).
+2. Spark sums the tallies by model, node and cut, and finds each node's best split (``splits``).
+3. One row per node is collected, and the trees grow by it (``runs``).
+
+Folds and trials share these passes, so the users are stored and read once, however many models
+there are. What is shuffled grows with the number of partitions, and what is collected not at all.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.arrow_steps import Columns, map_batches
+from nextclick.arrow_steps import local_table, map_batches
+from nextclick.models.cuts import Cuts, find_cuts
+from nextclick.models.layout import FIRST_SCORES, Layout, in_catalog_order
+from nextclick.models.runs import Run
 from nextclick.models.settings import BoostingSettings
-from nextclick.models.trees import Cells, Grid, Tree, TreeGrower
-from nextclick.operators.joins import measure
-from nextclick.scratch import materialize
-
-# A user's first-stage scores in catalog order, which a second stage takes as one more input.
-FIRST_SCORES = "first_scores"
-
-_TREE = "leaves: array<int>, inputs: array<int>, thresholds: array<double>, values: array<double>"
-_MODEL = (
-    f"fit int, fold int, base double, trees array<struct<{_TREE}>>, best_round int, "
-    "fit_users bigint, train_curve array<double>, valid_curve array<double>"
+from nextclick.models.snapshots import Snapshots
+from nextclick.models.splits import find_splits
+from nextclick.models.tallies import LEARNED, LEVELS, TALLY, WATCHED, Grid, Request, Role
+from nextclick.operators.joins import task_count
+from nextclick.operators.labels import positive_pairs
+from nextclick.operators.pairs import draw_negatives
+from nextclick.scratch import materialize, new_folder
+from nextclick.session import default_settings
+from nextclick.sources.output import digest
+
+logger = logging.getLogger(__name__)
+
+MODEL = (
+    "fit int, fold int, best_round int, fit_users bigint, "
+    "train_curve array<double>, valid_curve array<double>"
+)
+NODE = (
+    "fit int, fold int, round int, node int, "
+    "input int, threshold double, gain double, lower int, upper int, value double"
 )
 
+# Tasks are sized by their pairs, which count once for every so many models. At the most pairs, a
+# task's log odds take 200 MB.
+_USUAL_MODELS = 10
+_MAX_TASK_PAIRS = 5_000_000
+
+# A task adds up at most so many entries of histograms, unless one node has more.
+_MAX_TASK_ENTRIES = 10_000_000
 
-@dataclass(frozen=True)
-class Layout:
-    """A model's inputs: the user's, then the candidate as indicators or as one number."""
-
-    n_user_inputs: int
-    products: Sequence[str]
-    candidate_as_number: bool = False
-
-    @property
-    def first_score_input(self) -> int:
-        """The number of the input that only a second stage has."""
-        return self.n_user_inputs + (1 if self.candidate_as_number else len(self.products))
-
-    def grid(self, users: pa.Table) -> Grid:
-        """The inputs of all pairs of some encoded users."""
-        counts = pc.list_value_length(users["feature_indices"]).to_numpy()
-        own = counts, _flat(users["feature_indices"]), _flat(users["feature_values"])
-        places, ones = np.arange(len(self.products)), np.ones(len(self.products), int)
-        inputs, values = (0 * places, places) if self.candidate_as_number else (places, ones)
-        first = None
-        if FIRST_SCORES in users.column_names:
-            first = _flat(users[FIRST_SCORES]).reshape(len(users), len(places)).T.copy()
-        candidates = ones, self.n_user_inputs + inputs, values
-        cells = Cells(*map(np.concatenate, zip(candidates, own)))
-        return Grid(cells, len(places), range(self.n_user_inputs, self.first_score_input), first)
-
-    def targets(self, users: pa.Table) -> np.ndarray:
-        """Per product and user, whether it is a label."""
-        labels = users["label"].combine_chunks()
-        places = pc.index_in(labels.flatten(), pa.array(self.products, pa.string())).to_numpy()
-        buy = np.zeros((len(self.products), len(users)), bool)
-        buy[places, labels.value_parent_indices().to_numpy()] = True
-        return buy
+# A pass is a short job whose plan needs no adapting, and a stored user is a wide row.
+_PASS_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 class Fit(NamedTuple):
-    """A model that learns from all folds but one. With ``stop_on_fold``, that one ends training."""
+    """A model that learns from all folds but one.
+
+    With ``stop_on_fold``, that fold ends the training, and both learning curves are kept. A
+    ``multiclass`` model has the products as classes, and needs the candidate as one number.
+    """
 
     settings: BoostingSettings
     fold: int
     stop_on_fold: bool = False
+    multiclass: bool = False
 
 
-def fit_models(users: DataFrame, layout: Layout, fits: Sequence[Fit]) -> DataFrame:
-    """A stored table with one model per ``fit``, or no rows if there are no users.
+class _Group(NamedTuple):
+    """So many ``users`` have the same fold, lot and number of labels."""
+
+    fold: int
+    lot: int
+    labels: int
+    users: int
+    fingerprint: int
 
-    A model's log odds are ``base`` plus its first ``best_round`` ``trees``. ``valid_curve`` is the
-    held-out AUC after each tree. With ``stop_on_fold``, there is a ``train_curve`` too, and all
-    trees that were trained are kept.
+
+class Training:
+    """The joint training of some fits on encoded users who have a ``label`` and a ``fold``.
+
+    Snapshots go to ``state_dir``, or else to the cluster's shared folder. Given the same folder,
+    users and fits again, a training goes on from its last snapshot and ends with the same trees.
     """
-    settings = fits[0].settings
-    draw = F.pmod(F.xxhash64("userid", F.lit(settings.seed)), F.lit(2**52)) / 2**52
-    generous_share = (2 * settings.max_fit_users + 100) / max(measure(users).rows, 1)
-    sample = users.withColumn("draw", draw).where(F.col("draw") < generous_share)
-    copies = (
-        sample.orderBy("draw", "userid")
-        .limit(settings.max_fit_users)
-        .withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-        .repartitionById(len(fits), "fit")
-    )
-    return materialize(map_batches(copies, partial(_fit, layout, fits), _MODEL), "models")
-
-
-def probabilities(margins: np.ndarray) -> np.ndarray:
-    """The probabilities that log odds stand for."""
-    return 1 / (1 + np.exp(-np.maximum(margins, -500)))
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
-def _fit(
-    layout: Layout, fits: Sequence[Fit], batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    if not (received := list(batches)):
-        return
-    in_drawing_order = [("draw", "ascending"), ("userid", "ascending")]
-    users = pa.Table.from_batches(received).sort_by(in_drawing_order)
-    number = users["fit"][0].as_py()
-    settings, fold, stop_on_fold = fits[number]
-    train, left_out = users.filter(pc.field("fold") != fold), users.filter(pc.field("fold") == fold)
-    run = _Run(layout, train, settings)
-    if stop_on_fold:
-        model = run.until_stalled(left_out, with_train_curve=True)
-    else:
-        model = {"best_round": settings.trees, "train_curve": [], "valid_curve": []}
-        if settings.stopping_percent:
-            n_aside = len(train) * settings.stopping_percent // 100
-            model = _Run(layout, train[n_aside:], settings).until_stalled(train[:n_aside])
-        trees = list(islice(run.rounds(), model["best_round"] or 1))
-        model |= {"trees": trees, "best_round": len(trees)}
-    model |= {"fit": number, "fold": fold, "base": run.base, "fit_users": len(train)}
-    yield {name: [value] for name, value in model.items()}
-
-
-class _Run:
-    """Boosting on some users. Without both clicked and unclicked pairs, it grows no tree."""
-
-    def __init__(self, layout: Layout, users: pa.Table, settings: BoostingSettings) -> None:
-        self._layout, self._settings = layout, settings
-        self._grid, self._buy = layout.grid(users), layout.targets(users)
-        self._draws = np.random.default_rng(settings.seed)
-        self._weights = self._pair_weights()
-        sizes = self._weights[self._buy].sum(), self._weights[~self._buy].sum()
-        self._can_learn = all(sizes)
-        self.base = float(np.log((sizes[0] + 1e-9) / (sizes[1] + 1e-9)))
-        self._margins = np.full(self._grid.shape, self.base)
-
-    def rounds(self) -> Iterator[Tree]:
-        """One tree after the other, each fitted to what the earlier ones leave unexplained."""
-        if not self._can_learn:
-            return
-        grower = TreeGrower(self._grid, self._settings)
-        for _ in range(self._settings.trees):
-            chances = probabilities(self._margins)
-            slopes = np.stack([chances - self._buy, chances * (1 - chances)])
-            slopes *= self._weights * (self._draws.random(chances.shape) < self._settings.row_share)
-            tree = grower.grow(slopes, self._draws)
-            self._grid.add(tree, self._margins)
-            yield tree
-
-    def until_stalled(self, held_out: pa.Table, with_train_curve: bool = False) -> dict:
-        """Grow trees until ``patience`` in a row have brought no new best AUC."""
-        grid, buy = self._layout.grid(held_out), self._layout.targets(held_out)
-        margins = np.full(grid.shape, self.base)
-        trees, seen, valid, best = [], [], [], None
-        for tree in self.rounds() if 0 < buy.sum() < buy.size else ():
-            grid.add(tree, margins)
-            trees.append(tree)
-            valid.append(_auc(margins, buy))
-            if with_train_curve:
-                seen.append(_auc(self._margins, self._buy))
-            if best is None or valid[-1] > valid[best - 1]:
-                best = len(trees)
-            if len(trees) == best + self._settings.patience:
-                break
-        return {"trees": trees, "best_round": best, "train_curve": seen, "valid_curve": valid}
-
-    def _pair_weights(self) -> np.ndarray:
-        buy = self._buy
-        ranks = (self._draws.random(buy.shape) + buy).argsort(0).argsort(0)
-        drawn = ranks < (~buy).sum(0) * self._settings.negative_percent // 100
-        balance = drawn.sum() / max(buy.sum(), 1) if self._settings.balance_classes else 1.0
-        return drawn + balance * buy
-
-
-def _auc(scores: np.ndarray, buy: np.ndarray) -> float:
-    negatives, positives = np.sort(scores[~buy]), scores[buy]
-    wins = sum(np.searchsorted(negatives, positives, side).sum() for side in ("left", "right"))
-    return float(wins / (2 * len(negatives) * len(positives)))
+
+    def __init__(
+        self, users: DataFrame, layout: Layout, fits: Sequence[Fit], state_dir: str | None = None
+    ) -> None:
+        if len({(fit.settings.seed, fit.settings.max_bins) for fit in fits}) != 1:
+            raise ValueError("fits that share their passes must have one seed and one max_bins")
+        if any(fit.multiclass for fit in fits) and not layout.candidate_as_number:
+            raise ValueError("a multiclass fit needs a layout with the candidate as a number")
+        self._spark, self._layout, self._fits = users.sparkSession, layout, fits
+        self._settings = settings = fits[0].settings
+        inputs = ["feature_indices", "feature_values", *{FIRST_SCORES}.intersection(users.columns)]
+        key = F.xxhash64("userid", F.lit(settings.seed))
+        lot = F.pmod(key, F.lit(100)).cast("int").alias("lot")
+        self._users = users.select("userid", "label", "fold", *inputs, key.alias("key"), lot)
+        groups = self._users.groupBy("fold", "lot", F.size("label"))
+        sizes = groups.agg(F.count("*"), F.bit_xor(F.xxhash64("userid", "label", *inputs)))
+        self._groups = sorted(map(_Group._make, sizes.collect()))
+
+        folder = state_dir or new_folder(self._spark, "training")
+        self._snapshots = Snapshots(self._spark, f"{folder}/{digest((self._groups, layout, fits))}")
+        stored = self._snapshots.resume()
+        if stored:
+            self._grid = Grid(Cuts(*stored["cuts"]), layout)
+        else:
+            self._grid = Grid(find_cuts(users, layout, settings.max_bins, settings.seed), layout)
+
+        # The first runs are those of the fits. Behind them stand the twins that pick their rounds.
+        self._runs = [self._new_run(fit) for fit in fits]
+        self._twins = {
+            number: self._new_run(fit, fit.settings.stopping_percent)
+            for number, fit in enumerate(fits)
+            if fit.settings.stopping_percent and not fit.stop_on_fold
+        }
+        self._runs += self._twins.values()
+        self.passes = stored["passes"] if stored else 0
+        for run, progress in zip(self._runs, stored["runs"] if stored else ()):
+            run.resume(progress)
+
+    def run(self) -> Training:
+        """Make passes until every model has stopped."""
+        try:
+            if self._snapshots.users is None:
+                self._store(self._first_state())
+            with default_settings(self._spark, _PASS_SETTINGS):
+                stored_at = self.passes
+                while requests := self._requests():
+                    self._make_pass(requests)
+                    if self.passes % self._settings.passes_per_snapshot == 0:
+                        stored_at = self._store(self._snapshots.users)
+                if stored_at < self.passes:
+                    self._store(self._snapshots.users)
+        finally:
+            self._snapshots.release()
+        return self
+
+    def models(self) -> DataFrame:
+        """One row of ``MODEL`` per fit. ``valid_curve`` is the curve that picked ``best_round``."""
+        rows = []
+        for number, (fit, run) in enumerate(zip(self._fits, self._runs)):
+            curves = self._twins.get(number, run).curves
+            best_round = run.best_round if fit.stop_on_fold else len(run.trees)
+            n_users = sum(group.users for group in self._groups if group.fold != fit.fold)
+            both = curves.get(LEARNED, []), curves.get(WATCHED, [])
+            rows.append((number, fit.fold, best_round, n_users, *both))
+        return local_table(self._spark, rows, MODEL)
+
+    def nodes(self) -> DataFrame:
+        """A stored table with one row of ``NODE`` per node of every tree. Round 0 is the prior.
+
+        A pair goes to the ``upper`` child if its ``input`` exceeds the ``threshold``, and else to
+        the ``lower``. Its log odds are the sum of its leaves' ``value``.
+        """
+        return materialize(local_table(self._spark, self._node_rows(), NODE), "nodes")
+
+    def scores(self) -> DataFrame:
+        """Per training user and ``fit``, the ``log_odds`` of all products after the last round.
+
+        They are read from the last snapshot, so no tree has to be applied.
+        """
+        schema = "userid string, label array<string>, fold int, fit int, levels array<int>"
+        unpack = partial(self._grid.unpack, range(len(self._fits)))
+        levels = map_batches(self._snapshots.users, unpack, schema)
+        log_odds = F.transform("levels", lambda level: level / LEVELS)
+        return levels.withColumn("log_odds", log_odds).drop("levels")
+
+    def _requests(self) -> list[Request]:
+        wanted = {number: twin.best_round or 1 for number, twin in self._twins.items()}
+        asked = (run.request(n, wanted.get(n, math.inf)) for n, run in enumerate(self._runs))
+        return [request for request in asked if request]
+
+    def _make_pass(self, requests: list[Request]) -> None:
+        tallies = map_batches(self._snapshots.users, partial(self._grid.tally, requests), TALLY)
+        n_nodes = sum(len(request.buds) + 1 for request in requests)
+        n_entries = self._n_tasks() * n_nodes * len(self._grid.cuts.inputs)
+        n_tasks = min(task_count(self._spark, n_entries, _MAX_TASK_ENTRIES), n_nodes)
+        findings = find_splits(tallies, [run.role.settings for run in self._runs], n_tasks)
+        for request in requests:
+            self._runs[request.model].advance(findings[request.model])
+        self.passes += 1
+
+    def _store(self, users: DataFrame) -> int:
+        """Add the recent trees to the users' log odds, and store them with the progress."""
+        advance = partial(self._grid.advance, [run.recent() for run in self._runs])
+        schema = ", ".join(f"{name} {kind}" for name, kind in users.dtypes)
+        runs = [run.progress() for run in self._runs]
+        progress = {"passes": self.passes, "cuts": self._grid.cuts, "runs": runs}
+        self._snapshots.store(self.passes, map_batches(users, advance, schema), progress)
+        for run in self._runs:
+            run.mark_stored()
+        rounds = max(len(run.trees) for run in self._runs)
+        logger.info("stored the training after %d passes and %d rounds", self.passes, rounds)
+        return self.passes
+
+    def _first_state(self) -> DataFrame:
+        """The partitioned users with ``levels`` of 0 and the ``draw_numbers`` of their pairs.
+
+        A clicked pair has the number 0, and the others count from 1 in a seeded random order.
+        """
+        n_tasks = self._n_tasks()
+        users = self._users.repartition(n_tasks, "userid")
+        pairs = self._layout.candidates(users.select("userid", "label"))
+        in_order = in_catalog_order(F.col("draw_no") * (1 - F.col("buy"))).alias("draw_numbers")
+        numbers = draw_negatives(pairs, 100, self._settings.seed).groupBy("userid").agg(in_order)
+        zeros = bytes(4 * len(self._runs) * len(self._layout.products))
+        return users.join(numbers.hint("merge"), "userid").withColumn("levels", F.lit(zeros))
+
+    def _n_tasks(self) -> int:
+        n_pairs = sum(group.users for group in self._groups) * len(self._layout.products)
+        weight = math.ceil(len(self._runs) / _USUAL_MODELS)
+        return task_count(self._spark, weight * n_pairs, _MAX_TASK_PAIRS)
+
+    def _new_run(self, fit: Fit, aside_percent: int = 0) -> Run:
+        settings, others = fit.settings, [one for one in self._groups if one.fold != fit.fold]
+        learned = [group for group in others if group.lot >= aside_percent]
+        clicked, unclicked = self._class_sizes(learned, settings.negative_percent)
+        needed, curves = [(clicked, unclicked)], []
+        if aside_percent or fit.stop_on_fold:
+            watched = set(others if aside_percent else self._groups).difference(learned)
+            needed.append(self._class_sizes(list(watched), 100))
+            curves = [WATCHED] if aside_percent else [WATCHED, LEARNED]
+        can_run = all(ones and (zeros or fit.multiclass) for ones, zeros in needed)
+
+        weight = unclicked / max(clicked, 1) if settings.balance_classes else 1.0
+        role = Role(settings, fit.fold, aside_percent, fit.multiclass, weight)
+        log_odds, branch_cuts = [math.log((clicked * weight + 0.5) / (unclicked + 0.5))], []
+        if fit.multiclass and self._layout.products:
+            log_odds, inputs = self._class_priors(role), enumerate(self._grid.cuts.inputs)
+            branch_cuts = [cut for cut, number in inputs if number == self._layout.n_user_inputs]
+        return Run(role, log_odds, branch_cuts, curves, settings.trees if can_run else 0)
+
+    def _class_sizes(self, groups: Sequence[_Group], percent: int) -> tuple[int, int]:
+        """The clicked pairs of some groups, and ``percent`` of each user's unclicked ones."""
+        n_products = len(self._layout.products)
+        drawn = sum(one.users * ((n_products - one.labels) * percent // 100) for one in groups)
+        return sum(one.users * one.labels for one in groups), drawn
+
+    def _class_priors(self, role: Role) -> list[float]:
+        learning = self._users.where(f"fold != {role.fold} AND lot >= {role.aside_percent}")
+        sizes = dict(positive_pairs(learning).groupBy("product_id").count().collect())
+        smoothed = [sizes.get(product, 0) + 0.5 for product in self._layout.products]
+        total = sum(smoothed)
+        return [math.log(size / total) for size in smoothed]
+
+    def _node_rows(self) -> Iterator[tuple]:
+        inputs, thresholds = self._grid.cuts
+        for number, (fit, run) in enumerate(zip(self._fits, self._runs)):
+            for round_no, tree in enumerate([run.prior, *run.trees]):
+                key = number, fit.fold, round_no
+                for n, (node, cut, gain) in enumerate(zip(tree.parents, tree.cuts, tree.gains)):
+                    yield *key, node, inputs[cut], thresholds[cut], gain, 2 * n + 1, 2 * n + 2, None
+                for leaf, value in zip(tree.leaves(), tree.values):
+                    yield *key, leaf, None, None, None, None, None, value / LEVELS

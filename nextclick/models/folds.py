@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextclick.config import N_FOLDS
+from nextclick.sources import files
+from nextclick.sources.output import OutputFolder
 
 # Tree learners cache their examples densely. Folds train side by side only while all their
 # examples together stay under this number per core.
 CACHED_EXAMPLES_PER_CORE = 300_000
 
+# A task's histograms hold every class, and all folds may train at once. Less room only adds passes.
+HISTOGRAM_MB = 32
+
+_Result = TypeVar("_Result")
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[int], _Result], folds: Sequence[int], at_once: int = N_FOLDS
+) -> tuple[_Result, ...]:
+    """The results of ``job`` for each fold, of which ``at_once`` share the cluster at a time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), fold) for fold in folds]
+        return tuple(future.result() for future in running)
+
 
 @dataclass(frozen=True)
 class FoldModels:
@@ -26,13 +45,13 @@ class FoldModels:
     Such a model holds all classes equally likely.
     """
 
-    models: tuple[ProbabilisticClassificationModel | None, ...]
+    models: tuple[Model | None, ...]
     n_classes: int
 
     @classmethod
     def fit(
         cls,
-        estimator: ProbabilisticClassifier,
+        estimator: Estimator,
         examples: DataFrame,
         n_classes: int = 2,
         n_folds: int = N_FOLDS,
@@ -43,16 +62,12 @@ class FoldModels:
         n_examples = sum(fold_sizes.values())
         room = spark.sparkContext.defaultParallelism * CACHED_EXAMPLES_PER_CORE
 
-        def fit_without(fold: int) -> ProbabilisticClassificationModel | None:
+        def fit_without(fold: int) -> Model | None:
             others = examples.where(F.col("fold") != fold)
             return estimator.copy().fit(others) if n_examples > fold_sizes.get(fold, 0) else None
 
-        with ThreadPoolExecutor(max(1, min(n_folds, room // max(n_examples, 1)))) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(spark)(fit_without), fold)
-                for fold in range(n_folds)
-            ]
-            return cls(tuple(future.result() for future in running), n_classes)
+        at_once = max(1, room // max(n_examples, 1))
+        return cls(side_by_side(spark, fit_without, range(n_folds), at_once), n_classes)
 
     def out_of_fold(self, examples: DataFrame) -> DataFrame:
         """Add ``probs``, the class probabilities from the model that never saw the row's fold."""
@@ -69,12 +84,34 @@ class FoldModels:
             examples = self._predict(fold, examples, name)
         return examples.withColumn("fold_probs", F.array(*names)).drop(*names)
 
+    def save(self, folder: OutputFolder) -> None:
+        """Write the models under new names, and then the list that replaces any earlier one."""
+        run = f"classifiers/{uuid.uuid4().hex}"
+        names = [None if model is None else f"{run}/{n}" for n, model in enumerate(self.models)]
+
+        def write(fold: int) -> None:
+            PipelineModel([self.models[fold]]).save(folder.path(names[fold]))
+
+        side_by_side(folder.spark, write, [fold for fold, name in enumerate(names) if name])
+        listed = {"models": names, "n_classes": self.n_classes}
+        files.write_json(folder.spark, folder.path("classifiers.json"), listed)
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> FoldModels:
+        """Read the models that :meth:`save` wrote, whatever their class."""
+        listed = files.read_json(folder.spark, folder.path("classifiers.json"))
+        paths = [name and folder.path(name) for name in listed["models"]]
+        models = tuple(path and PipelineModel.load(path).stages[0] for path in paths)
+        return cls(models, listed["n_classes"])
+
     def _predict(self, fold: int, examples: DataFrame, name: str) -> DataFrame:
         model = self.models[fold]
         if model is None:
             uniform = F.array_repeat(F.lit(1 / self.n_classes), self.n_classes)
             return examples.withColumn(name, uniform)
         # A classifier's vector ends at the highest class that it saw.
-        seen = vector_to_array(F.col(model.getProbabilityCol()))
-        probs = F.concat(seen, F.array_repeat(F.lit(0.0), self.n_classes - model.numClasses))
+        classifier = model.stages[-1] if isinstance(model, PipelineModel) else model
+        seen = vector_to_array(F.col(classifier.getProbabilityCol()))
+        padded = F.concat(seen, F.array_repeat(F.lit(0.0), self.n_classes))
+        probs = F.slice(padded, 1, self.n_classes)
         return model.transform(examples).select(*examples.columns, probs.alias(name))

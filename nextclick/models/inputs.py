@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nextclick.functions.arrays import array_literal
 from nextclick.functions.vectors import sized, sparse_vector
-from nextclick.models.fitting import Layout
+from nextclick.models.layout import Layout
 from nextclick.operators import encoding
 from nextclick.operators.class_vectors import class_list
 from nextclick.operators.features import FeatureMatrix

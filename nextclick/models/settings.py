@@ -1,4 +1,4 @@
-"""How a click model is trained."""
+"""How boosted trees are trained."""
 
 from __future__ import annotations
 
@@ -12,30 +12,39 @@ class BoostingSettings:
     """Settings of boosted trees on log loss. None of them depends on the size of the data.
 
     Attributes:
-        trees: Most trees. Held-out users decide how many are used.
-        patience: Training stops this many trees after the best held-out AUC.
-        stopping_percent: Share of a fold model's own training users that are held out for that.
-            The model is then fitted again on all of them. With 0, all ``trees`` are grown.
+        trees: Most rounds. Held-out users decide how many are used.
+        patience: Training stops this many rounds after the last improvement on held-out users.
+        min_improvement: An improvement counts once it exceeds the last one's result by this much.
+        stopping_percent: Share of a fold model's own training users that decide this. A twin of
+            the model learns without them, and the model itself grows as far as the twin's best
+            round. With 0, there is no twin and all ``trees`` are grown.
         max_depth: Greatest depth of a tree.
         max_leaves: Most leaves of a tree.
         learning_rate: Weight of every tree.
         lambda_l1: A leaf value w adds ``lambda_l1 * |w|`` to the summed loss.
         lambda_l2: It also adds ``lambda_l2 * w * w / 2``.
-        row_share: Share of the pairs that a tree is grown on.
-        feature_share: Share of the inputs that a tree may use.
-        min_leaf_pairs: Fewest pairs in a leaf.
-        max_bins: Most distinct thresholds per input.
+        row_share: Share of the examples that are drawn in each round to choose the splits. Leaf
+            values come from all examples, or lucky draws would wear the L1 penalty down.
+        feature_share: Share of the inputs that are drawn for each tree.
+        min_split_gain: A split has to take more than this off the penalised loss.
+        min_tree_gain: A finished tree that takes no more than this off it gets the value 0.
+        min_leaf_curvature: Least sum of the loss's second derivatives in a leaf. A pair with the
+            click probability p counts ``p * (1 - p)``.
+        max_bins: The thresholds of an input are this many quantiles of it, and 0.
         negative_percent: Share of each user's unclicked products to train on, rounded down.
         balance_classes: Weight clicked pairs up to the unclicked ones. Scores then still rank
             products, but overstate the probabilities, as they do with fewer negatives.
-        max_fit_users: Models are fitted on a seeded sample of at most this many labelled users.
-            A fit needs some 100 bytes per user and product. Features, pruning, the catalog, scores
-            and reported metrics always cover all users.
+        splits_per_pass: A pass over the users splits this many leaves of a tree, the best first.
+        trees_at_once: So many trees of a model grow in the same passes, one pass apart. Their
+            splits are chosen while earlier trees are still unfinished, but their leaf values only
+            after those. With 1 this is classic boosting, at a dozen passes per tree instead of one.
+        passes_per_snapshot: The state of the training is stored after so many passes.
         seed: Seed of all random draws.
     """
 
     trees: int = 2000
-    patience: int = 150
+    patience: int = 20
+    min_improvement: float = 0.002
     stopping_percent: int = 20
     max_depth: int = 13
     max_leaves: int = 31
@@ -44,18 +53,44 @@ class BoostingSettings:
     lambda_l2: float = 9.583
     row_share: float = 0.8365
     feature_share: float = 0.7668
-    min_leaf_pairs: int = 20
-    max_bins: int = 255
+    min_split_gain: float = 0.5
+    min_tree_gain: float = 1.0
+    min_leaf_curvature: float = 1.0
+    max_bins: int = 24
     negative_percent: int = 100
     balance_classes: bool = False
-    max_fit_users: int = 100_000
+    splits_per_pass: int = 3
+    trees_at_once: int = 16
+    passes_per_snapshot: int = 25
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.patience, self.max_fit_users) < 1:
-            raise ValueError("trees, patience and max_fit_users must be at least 1")
+        counts = ["trees", "patience", "max_depth", "max_leaves", "max_bins"]
+        for name in [*counts, "splits_per_pass", "trees_at_once", "passes_per_snapshot"]:
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
+        if self.min_leaf_curvature <= 0:
+            raise ValueError("min_leaf_curvature must be positive")
         if not (0 <= self.negative_percent <= 100 and 0 <= self.stopping_percent < 100):
             raise ValueError("negative_percent and stopping_percent must be percentages")
 
 
 DEFAULT_BOOSTING = BoostingSettings()
+
+# The exhaustive run. It takes several times the passes, for a few thousandths of AUC.
+FULL_BOOSTING = BoostingSettings(patience=150, min_improvement=0.0)
+
+# For trees whose classes are the products. A round grows one for each, so they can be small.
+MULTICLASS_BOOSTING = BoostingSettings(
+    trees=5000,
+    patience=300,
+    min_improvement=0.0,
+    max_leaves=4,
+    min_split_gain=0.01,
+    max_depth=14,
+    learning_rate=0.0629,
+    lambda_l1=9.333,
+    lambda_l2=6.921,
+    row_share=0.9544,
+    feature_share=0.7032,
+)

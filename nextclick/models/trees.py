@@ -1,246 +1,110 @@
-"""Decision trees over the pairs of some users and all products, without building the pairs.
-
-An input describes the user, the product or the pair. So a node holds some users times some
-products, and its gradients are summed per user before they meet the users' sparse features.
-"""
+"""The shape of a tree, which grows by the best splits that each pass over the users finds."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-import numpy as np
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from nextclick.models.settings import BoostingSettings
 
-# A leaf's summed second derivatives count as at least this much, which keeps its value finite.
-_MIN_CURVATURE = 1e-3
-
-# Trees keep returning to the same cuts, so a grid remembers the sides of this many.
-_REMEMBERED_CUTS = 512
-
-
-class Cells:
-    """A sparse matrix. An absent cell counts as less than any value."""
-
-    def __init__(self, counts: np.ndarray, inputs: np.ndarray, values: np.ndarray) -> None:
-        self.counts, self.inputs, self.values = counts, inputs, values
-        self.ends = np.cumsum(counts)
-        self._rows = np.repeat(np.arange(len(counts)), counts)
-        order = np.argsort(inputs, kind="stable")
-        present, firsts = np.unique(inputs[order], return_index=True)
-        self.by_input = dict(zip(present.tolist(), np.split(order, firsts[1:])))
-
-    def reach(self, number: int, threshold: float) -> np.ndarray:
-        """Which rows have at least ``threshold`` for an input."""
-        reached = np.zeros(len(self.counts), bool)
-        if (cells := self.by_input.get(number)) is not None:
-            reached[self._rows[cells]] = self.values[cells] >= threshold
-        return reached
-
-
-class Node(NamedTuple):
-    """The pairs of the products and users that ``rows`` marks.
-
-    After a split on a pair's input, only those that ``mask`` marks as well.
-    """
-
-    rows: np.ndarray
-    mask: np.ndarray | None = None
-
-
-class Tree(NamedTuple):
-    """Split ``n`` moves those pairs of a leaf that reach its threshold into leaf ``n + 1``."""
+# The way to a node: ``2 * cut`` for each cut that isn't exceeded, ``2 * cut + 1`` for each that is.
+Path = tuple[int, ...]
 
-    leaves: list[int]
-    inputs: list[int]
-    thresholds: list[float]
-    values: list[float]
 
+@dataclass
+class Tree:
+    """Split ``n`` parts node ``parents[n]`` into ``2n + 1`` and, above its cut, ``2n + 2``.
 
-class Grid:
-    """The inputs of all pairs of some products and users.
+    The trees of a multiclass round are the branches of one tree, whose first splits lead from the
+    candidate's number to its branch. Depth and leaves are limited per branch.
 
     Attributes:
-        cells: A row for each product, then one for each user.
-        shape: The number of products and of users.
-        product_inputs: The inputs that describe a product. Lower ones describe a user.
-        pair_input: The input after those, which describes a pair.
-        pair_values: That input by product and user, if the pairs have it.
+        number: Tells the random draws of a model's trees apart.
+        parents: The node of each split.
+        cuts: The cut of each split.
+        gains: What each split promised to take off the loss when it was chosen.
+        values: What each leaf adds to the log odds, in node order. Empty while the tree grows.
+        sizes: The number of leaves of each branch.
+        buds: Node, branch and depth of the leaves whose best split the next pass has to find.
+        offers: Gain and cut of the best splits that haven't been taken yet, then as in ``buds``.
     """
 
-    def __init__(
-        self, cells: Cells, n_products: int, product_inputs: range, pair_values: np.ndarray | None
-    ) -> None:
-        self.cells, self.shape = cells, (n_products, len(cells.counts) - n_products)
-        self.product_inputs, self.pair_input = product_inputs, product_inputs.stop
-        self.pair_values = pair_values
-        self._sides: dict[tuple[int, float], tuple[np.ndarray, np.ndarray]] = {}
-
-    def root(self) -> Node:
-        """All pairs."""
-        return Node(np.ones(sum(self.shape), bool))
-
-    def split(self, node: Node, number: int, threshold: float) -> tuple[Node, Node]:
-        """The pairs that stay below a threshold, and those that reach it."""
-        rows, mask = node
-        if number == self.pair_input:
-            reached = self.pair_values >= threshold
-            if mask is None:
-                return Node(rows, ~reached), Node(rows, reached)
-            return Node(rows, mask & ~reached), Node(rows, mask & reached)
-        below, reached = self._sides.get((number, threshold)) or self._find_sides(number, threshold)
-        return Node(rows & below, mask), Node(rows & reached, mask)
-
-    def count(self, node: Node) -> int:
-        """The number of a node's pairs."""
-        products, users = node.rows[: self.shape[0]], node.rows[self.shape[0] :]
-        if node.mask is None:
-            return int(np.count_nonzero(products) * np.count_nonzero(users))
-        return int(np.count_nonzero(node.mask[products] & users))
-
-    def add(self, tree: Tree, margins: np.ndarray) -> None:
-        """Add a tree's leaf values to the log odds of all pairs."""
-        nodes = [self.root()]
-        for leaf, number, threshold in zip(tree.leaves, tree.inputs, tree.thresholds):
-            nodes[leaf], moved = self.split(nodes[leaf], number, threshold)
-            nodes.append(moved)
-        rows, values = np.array([node.rows for node in nodes]), np.array(tree.values)
-        products, users = rows[:, : self.shape[0]], rows[:, self.shape[0] :]
-        for leaf, node in enumerate(nodes):
-            if node.mask is not None:
-                margins[node.mask & users[leaf] & products[leaf, :, None]] += values[leaf]
-                values[leaf] = 0
-        margins += (products.T * values) @ users.astype(float)
-
-    def _find_sides(self, number: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows on each side of a cut. One that parts the users leaves all products on both."""
-        reached = self.cells.reach(number, threshold)
-        below, first_user = ~reached, self.shape[0]
-        uncut = slice(first_user, None) if number in self.product_inputs else slice(first_user)
-        below[uncut] = reached[uncut] = True
-        if len(self._sides) < _REMEMBERED_CUTS:
-            self._sides[number, threshold] = below, reached
-        return below, reached
-
-
-class _Leaf(NamedTuple):
-    node: Node
-    size: int
-    sums: np.ndarray
-    depth: int
-
-
-class TreeGrower:
-    """Grows trees on a grid, always splitting the leaf that lowers the penalised loss most."""
-
-    def __init__(self, grid: Grid, settings: BoostingSettings) -> None:
-        self._grid, self._settings = grid, settings
-        self._cuts: list[tuple[int, float]] = []
-        self._bins = np.zeros(len(grid.cells.values), np.intp)
-        for number, own in grid.cells.by_input.items():
-            self._bins[own] = self._bin(number, grid.cells.values[own])
-        if grid.pair_values is not None:
-            self._pair_bins = self._bin(grid.pair_input, grid.pair_values)
-        self._inputs = np.array([number for number, _ in self._cuts])
-        last_of_input = np.searchsorted(self._inputs, self._inputs, "right") - 1
-        self._ends = np.append(last_of_input, len(self._cuts))
-
-    def grow(self, slopes: np.ndarray, draws: np.random.Generator) -> Tree:
-        """A tree for ``slopes``, the first and second derivative of each pair's loss."""
-        grid, settings = self._grid, self._settings
-        n_inputs = grid.pair_input + 1
-        usable = (draws.permutation(n_inputs) < settings.feature_share * n_inputs)[self._inputs]
-        root, tree = grid.root(), Tree([], [], [], [])
-        leaves = [_Leaf(root, grid.count(root), self._sums(root, slopes), 0)]
-        gains, cuts = map(list, zip(self._best_cut(leaves[0], usable)))
-        while len(leaves) < settings.max_leaves and (gain := max(gains)) > 1e-9:
-            place = gains.index(gain)
-            cut = self._cuts[cuts[place]]
-            leaves[place], moved = self._halves(leaves[place], cut, slopes)
-            gains[place], cuts[place] = self._best_cut(leaves[place], usable)
-            added = moved, *self._best_cut(moved, usable), place, *cut
-            for column, value in zip((leaves, gains, cuts, *tree), added):
-                column.append(value)
-        pulls, curvatures = np.array([leaf.sums[:, -1] for leaf in leaves]).T
-        shrunk = pulls.clip(-settings.lambda_l1, settings.lambda_l1) - pulls
-        steps = shrunk / np.maximum(curvatures + settings.lambda_l2, _MIN_CURVATURE)
-        return tree._replace(values=(settings.learning_rate * steps).tolist())
-
-    def _bin(self, number: int, values: np.ndarray) -> np.ndarray:
-        edges = np.unique(values)
-        if len(edges) > self._settings.max_bins:
-            shares = np.arange(self._settings.max_bins) / self._settings.max_bins
-            edges = np.unique(np.quantile(values, shares, method="lower"))
-        first = len(self._cuts)
-        self._cuts += [(number, edge) for edge in edges.tolist()]
-        return first + np.searchsorted(edges, values, "right") - 1
-
-    def _halves(self, leaf: _Leaf, cut: tuple[int, float], slopes: np.ndarray) -> list[_Leaf]:
-        """Split a leaf. Only the smaller half is summed; the other has the rest."""
-        below, reached = self._grid.split(leaf.node, *cut)
-        n_reached, depth = self._grid.count(reached), leaf.depth + 1
-        if 2 * n_reached < leaf.size:
-            upper = self._sums(reached, slopes)
-            lower = leaf.sums - upper
-        else:
-            lower = self._sums(below, slopes)
-            upper = leaf.sums - lower
-        return [
-            _Leaf(below, leaf.size - n_reached, lower, depth),
-            _Leaf(reached, n_reached, upper, depth),
+    number: int
+    parents: list[int] = field(default_factory=list)
+    cuts: list[int] = field(default_factory=list)
+    gains: list[float] = field(default_factory=list)
+    values: list[int] = field(default_factory=list)
+    sizes: list[int] = field(default_factory=list)
+    buds: list[tuple[int, int, int]] = field(default_factory=list)
+    offers: list[tuple[float, int, int, int, int]] = field(default_factory=list)
+
+    @classmethod
+    def planted(cls, number: int, branch_cuts: Sequence[int] = ()) -> Tree:
+        """A tree with one unsplit branch on each side of the ascending ``branch_cuts``."""
+        tree = cls(number, sizes=[1] * (len(branch_cuts) + 1))
+        pending = [(0, 0, len(branch_cuts))]
+        while pending:
+            node, first, last = pending.pop(0)
+            if first == last:
+                tree.buds.append((node, first, 0))
+            else:
+                middle = (first + last) // 2
+                lower, upper = tree._split(node, branch_cuts[middle], 0.0)
+                pending += [(lower, first, middle), (upper, middle + 1, last)]
+        return tree
+
+    @property
+    def is_grown(self) -> bool:
+        """Whether no further split will be made."""
+        return not self.buds and not self.offers
+
+    def paths(self) -> list[Path]:
+        """The path of each node."""
+        paths: list[Path] = [()]
+        for parent, cut in zip(self.parents, self.cuts):
+            paths += [(*paths[parent], 2 * cut), (*paths[parent], 2 * cut + 1)]
+        return paths
+
+    def leaves(self) -> list[int]:
+        """The nodes that aren't split, ascending."""
+        return sorted(set(range(2 * len(self.parents) + 1)).difference(self.parents))
+
+    def leaf_paths(self) -> list[Path]:
+        """The paths of the leaves, in node order."""
+        paths = self.paths()
+        return [paths[leaf] for leaf in self.leaves()]
+
+    def leaf_branches(self) -> list[int]:
+        """For each leaf, in node order, the node at which its branch begins."""
+        n_forks = len(self.sizes) - 1
+        origins = list(range(2 * n_forks + 1))
+        for parent in self.parents[n_forks:]:
+            origins += [origins[parent]] * 2
+        return [origins[leaf] for leaf in self.leaves()]
+
+    def grow(self, best: Sequence[tuple[float, int] | None], settings: BoostingSettings) -> None:
+        """Given gain and cut of each bud's ``best`` split, take the best splits now on offer."""
+        offers = self.offers + [(*split, *bud) for split, bud in zip(best, self.buds) if split]
+        self.offers, sprouted, taken = [], [], Counter()
+        for offer in sorted(offers, key=lambda offer: (-offer[0], offer[2])):
+            gain, cut, node, branch, depth = offer
+            if self.sizes[branch] == settings.max_leaves:
+                continue
+            if taken[branch] == settings.splits_per_pass:
+                self.offers.append(offer)
+                continue
+            taken[branch] += 1
+            self.sizes[branch] += 1
+            sprouted += [(child, branch, depth + 1) for child in self._split(node, cut, gain)]
+        self.buds = [
+            (node, branch, depth)
+            for node, branch, depth in sprouted
+            if depth < settings.max_depth and self.sizes[branch] < settings.max_leaves
         ]
 
-    def _sums(self, node: Node, slopes: np.ndarray) -> np.ndarray:
-        """Both slopes summed over the pairs that reach each cut, and at the end over all."""
-        cells, first_user, size = self._grid.cells, self._grid.shape[0], len(self._ends)
-        rows = node.rows.nonzero()[0]
-        n_products = rows.searchsorted(first_user)
-        places = rows[:n_products], rows[n_products:] - first_user
-        own = _part(slopes, *places)
-        if node.mask is not None:
-            own = own * _part(node.mask, *places)
-        per_product, counts = np.add.reduce(own, 2), cells.counts[rows]
-        per_cell = np.concatenate([per_product, np.add.reduce(own, 1)], 1).repeat(counts, 1)
-        shifts = (cells.ends[rows] - counts.cumsum()).repeat(counts)
-        bins = self._bins[shifts + np.arange(len(shifts))]
-        per_bin = np.array([np.bincount(bins, per_cell[order], size) for order in (0, 1)])
-        if self._grid.pair_values is not None:
-            bins = _part(self._pair_bins, *places).ravel()
-            per_bin += [np.bincount(bins, slope.ravel(), size) for slope in own]
-        running = per_bin.cumsum(1)
-        per_bin += running.take(self._ends, 1) - running
-        per_bin[:, -1] = np.add.reduce(per_product, 1)
-        return per_bin
-
-    def _best_cut(self, leaf: _Leaf, usable: np.ndarray) -> tuple[float, int]:
-        """The greatest gain and its cut. A side's pairs are estimated from its curvature."""
-        settings = self._settings
-        pull, curvature = leaf.sums[:, -1].tolist()
-        least = max(settings.min_leaf_pairs / max(leaf.size, 1) * curvature, _MIN_CURVATURE)
-        if leaf.depth >= settings.max_depth or curvature < 2 * least:
-            return 0.0, 0
-        upper = leaf.sums[1, :-1]
-        cuts = (usable & (upper >= least) & (upper <= curvature - least)).nonzero()[0]
-        if not len(cuts):
-            return 0.0, 0
-        reached = leaf.sums.take(cuts, 1)
-        sides = np.concatenate([reached, leaf.sums[:, -1:] - reached], 1)
-        drops = self._drop(sides[0], sides[1])
-        both = drops[: len(cuts)] + drops[len(cuts) :]
-        best = both.argmax()
-        return both.item(best) - self._drop(pull, curvature), cuts.item(best)
-
-    def _drop(self, pull: np.ndarray | float, curvature: np.ndarray | float) -> np.ndarray | float:
-        """Twice what the best leaf value takes off the second-order loss with both penalties."""
-        excess = np.maximum(abs(pull) - self._settings.lambda_l1, 0.0)
-        return excess * excess / (curvature + self._settings.lambda_l2)
-
-
-def _part(matrix: np.ndarray, products: np.ndarray, users: np.ndarray) -> np.ndarray:
-    """Some products and users of a matrix with these last axes. The rarer pick is made first."""
-    n_products, n_users = matrix.shape[-2:]
-    if len(users) * n_products < len(products) * n_users:
-        matrix = matrix.take(users, -1)
-    if len(products) < n_products:
-        matrix = matrix.take(products, -2)
-    return matrix.take(users, -1) if len(users) < matrix.shape[-1] else matrix
+    def _split(self, node: int, cut: int, gain: float) -> tuple[int, int]:
+        self.parents.append(node)
+        self.cuts.append(cut)
+        self.gains.append(gain)
+        return 2 * len(self.parents) - 1, 2 * len(self.parents)

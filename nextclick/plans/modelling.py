@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES, N_FOLDS, LogRules
 from nextclick.models import embeddings, inputs, tuning
-from nextclick.models.boosting import (
-    EXPLAINED_FOLD,
-    Recommender,
-    fold_report,
-    out_of_fold_hit_rates,
+from nextclick.models.fitting import Fit
+from nextclick.models.learners import Learner, standard_learners
+from nextclick.models.multiclass import (
+    DEFAULT_FOREST,
+    ForestSettings,
+    MulticlassEnsemble,
+    MulticlassRecommender,
 )
-from nextclick.models.multiclass import DEFAULT_FOREST, ForestSettings, MulticlassRecommender
-from nextclick.models.settings import DEFAULT_BOOSTING, BoostingSettings
+from nextclick.models.recommender import EXPLAINED_FOLD, Recommender
+from nextclick.models.settings import (
+    DEFAULT_BOOSTING,
+    FULL_BOOSTING,
+    MULTICLASS_BOOSTING,
+    BoostingSettings,
+)
+from nextclick.models.validation import HitRateEvaluator, Trials
 from nextclick.operators.auc import exact_auc
 from nextclick.operators.class_vectors import class_cells
 from nextclick.operators.facts import USER
@@ -48,8 +58,8 @@ def cross_validate_recommender(
     data = read_training_data(spark, data_dir, rules)
     output = OutputFolder.at(spark, output_dir, "cross_validate_recommender")
     output.write_table("folds", data.users.select("userid", "fold"))
-    report = fold_report([Recommender.train(data, settings)], data.users)
-    folds = output.write_table("fold_report", report.drop("variant"))
+    trials = Trials.run(data.users, data.space.layout, [settings], output.training_state)
+    folds = output.write_table("fold_report", trials.fold_report().drop("variant"))
     output.report(out_of_fold_hit_rate=folds.agg(_overall_hit_rate()).first()[0])
     return folds
 
@@ -59,7 +69,7 @@ def train_click_model(
     data_dir: str,
     output_dir: str | None = None,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    settings: BoostingSettings = FULL_BOOSTING,
     tree_limit: int | None = None,
     patience: int | None = None,
 ) -> DataFrame:
@@ -70,10 +80,12 @@ def train_click_model(
     given = {"trees": tree_limit, "patience": patience}
     settings = replace(settings, **{name: n for name, n in given.items() if n is not None})
     data = read_training_data(spark, data_dir, rules)
-    recommender = Recommender.train(data, settings, folds=[0], stop_on_fold=True)
-    recommender.save(OutputFolder.at(spark, output_dir, "train_click_model"))
+    output = OutputFolder.at(spark, output_dir, "train_click_model")
+    fits = [Fit(settings, fold=0, stop_on_fold=True)]
+    recommender = Recommender.boost(data, fits, state_dir=output.training_state)
+    recommender.save(output)
     points = F.posexplode(F.arrays_zip("train_curve", "valid_curve"))
-    return recommender.models.select("best_round", points).selectExpr(
+    return recommender.fitted.models.select("best_round", points).selectExpr(
         "pos + 1 AS round_no",
         "col.train_curve AS train_auc",
         "col.valid_curve AS valid_auc",
@@ -86,7 +98,7 @@ def train_fold_ensemble(
     data_dir: str,
     output_dir: str | None = None,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    settings: BoostingSettings = FULL_BOOSTING,
 ) -> DataFrame:
     """Grow each fold's model until its held-out AUC stalls, and keep them as one ensemble.
 
@@ -94,30 +106,53 @@ def train_fold_ensemble(
     """
     data = read_training_data(spark, data_dir, rules)
     output = OutputFolder.at(spark, output_dir, "train_fold_ensemble")
-    sizes = output.write_table("folds", data.users.select("userid", "fold")).groupBy("fold").count()
-    ensemble = Recommender.train(data, settings, stop_on_fold=True).at_best_rounds()
-    ensemble.save(output)
-    curve = F.coalesce("valid_curve", F.array())
-    folds = spark.range(N_FOLDS).select(F.col("id").cast("int").alias("fold"))
-    return folds.join(sizes, "fold", "left").join(ensemble.models, "fold", "left").select(
-        "fold",
-        F.zeroifnull("count").alias("users"),
-        F.size(curve).alias("rounds"),
-        "best_round",
-        F.array_max(curve).alias("valid_auc"),
-        curve.alias("auc_curve"),
-    )
+    fits = [Fit(settings, fold, stop_on_fold=True) for fold in range(N_FOLDS)]
+    ensemble = Recommender.boost(data, fits, state_dir=output.training_state)
+    aucs = "array_max(valid_curve) AS valid_auc", "valid_curve AS auc_curve"
+    folds = _keep_ensemble(ensemble, data, output)
+    return folds.selectExpr("fold", "users", "rounds", "best_round", *aucs)
+
+
+def train_multiclass_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: LogRules = DEFAULT_RULES,
+    settings: BoostingSettings = MULTICLASS_BOOSTING,
+) -> DataFrame:
+    """Boost a multiclass model per fold until its held-out log loss stalls, and keep all five.
+
+    ``MulticlassEnsemble.load`` reads them back, to give other users their mean class probabilities.
+    """
+    data = read_training_data(spark, data_dir, rules)
+    output = OutputFolder.at(spark, output_dir, "train_multiclass_ensemble")
+    ensemble = MulticlassEnsemble.train(data, settings, state_dir=output.training_state)
+    output.report(out_of_fold_hit_rate=ensemble.out_of_fold_hit_rate(data.users))
+    losses = "array_min(valid_curve) AS valid_loss", "valid_curve AS loss_curve"
+    folds = _keep_ensemble(ensemble, data, output)
+    return folds.selectExpr("fold", "users", "examples", "rounds", "best_round", *losses)
+
+
+def _keep_ensemble(
+    ensemble: Recommender, data: inputs.TrainingData, output: OutputFolder
+) -> DataFrame:
+    """Write the folds and the models as of their best rounds, and describe each fold."""
+    ensemble.at_best_rounds().save(output)
+    output.write_table("folds", data.users.select("userid", "fold"))
+    sizes = F.count("*").alias("users"), F.sum(F.size("label")).alias("examples")
+    folds = ensemble.fitted.models.join(data.users.groupBy("fold").agg(*sizes), "fold", "left")
+    return folds.fillna(0, ["users", "examples"]).withColumn("rounds", F.size("valid_curve"))
 
 
 def out_of_fold_scores(
     spark: SparkSession,
     data_dir: str,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    learner: Learner = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Score every training pair with a model that never saw its user."""
     data = read_training_data(spark, data_dir, rules)
-    scored = Recommender.train(data, settings).score_out_of_fold(data.users)
+    scored = Recommender.train(data, learner).score_out_of_fold(data.users)
     return scored.select("userid", "product_id", "buy", "fold", "score")
 
 
@@ -125,26 +160,62 @@ def fold_average_scores(
     spark: SparkSession,
     data_dir: str,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    learner: Learner = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Score every test user's candidates with all fold models, and average the scores."""
     data, test_users = read_train_and_test(spark, data_dir, rules)
-    scored = Recommender.train(data, settings).score(test_users)
+    scored = Recommender.train(data, learner).score(test_users)
     return scored.select("userid", "product_id", "fold_scores", "score")
 
 
+def score_with_learners(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: LogRules = DEFAULT_RULES,
+    learners: Mapping[str, Learner] | None = None,
+) -> DataFrame:
+    """Train several learners on the same folds, and return each one's scores of all pairs.
+
+    ``learners`` maps names to boosting settings or Spark ML classifiers; by default to boosted
+    trees, a random forest and a logistic regression. Training pairs get their out-of-fold score and
+    test pairs the models' mean. ``Recommender.load`` reads a learner's models from the folder
+    ``learners/<name>``, and the report has each one's out-of-fold hit rate.
+    """
+    data, test_users = read_train_and_test(spark, data_dir, rules)
+    output = OutputFolder.at(spark, output_dir, "score_with_learners")
+    output.write_table("folds", data.users.select("userid", "fold"))
+    learners, tables = learners or standard_learners(), []
+    for name, learner in learners.items():
+        folder = OutputFolder(spark, output.path(f"learners/{name}"))
+        recommender = Recommender.train(data, learner, state_dir=folder.training_state)
+        recommender.save(folder)
+        scored = _score_both(recommender, data.users, test_users)
+        columns = F.lit(name).alias("learner"), "dataset", "userid", "product_id", "buy", "fold"
+        tables.append(folder.write_table("scores", scored.select(*columns, "score")))
+    scores = reduce(DataFrame.union, tables)
+    summary = HitRateEvaluator().summarise(scores.where("dataset = 'train'"), "learner")
+    rates = dict(summary.select("learner", "hit_rate").collect())
+    output.report(out_of_fold_hit_rate={name: rates.get(name) for name in learners})
+    return scores
+
+
+def _score_both(recommender: Recommender, train: DataFrame, test: DataFrame) -> DataFrame:
+    held_out = recommender.score_out_of_fold(train)
+    return held_out.unionByName(recommender.score(test), allowMissingColumns=True)
+
+
 def stacked_scores(
     spark: SparkSession,
     data_dir: str,
     rules: LogRules = DEFAULT_RULES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    learner: Learner = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Train a second stage on the same folds, and return both stages' scores of all pairs."""
     data, test_users = read_train_and_test(spark, data_dir, rules)
-    first = Recommender.train(data, settings)
+    first = Recommender.train(data, learner)
     train, test = first.with_first_scores(data.users), first.with_first_scores(test_users)
-    second = Recommender.train(replace(data, users=train), settings)
-    scored = second.score_out_of_fold(train).unionByName(second.score(test), True)
+    scored = _score_both(Recommender.train(replace(data, users=train), learner), train, test)
     scores = ["first_score", F.col("score").alias("stacked_score")]
     return scored.select("dataset", "userid", "product_id", "buy", *scores)
 
@@ -158,7 +229,8 @@ def feature_importance(
     """List the inputs that one fold's second-stage model splits on most."""
     data = read_training_data(spark, data_dir, rules)
     stacked = replace(data, users=Recommender.train(data, settings).with_first_scores(data.users))
-    return Recommender.train(stacked, settings, folds=[EXPLAINED_FOLD]).most_used_inputs()
+    second = Recommender.boost(stacked, [Fit(settings, EXPLAINED_FOLD)])
+    return second.most_used_inputs().drop("gain")
 
 
 def tune_parameters(
@@ -169,17 +241,21 @@ def tune_parameters(
     settings: BoostingSettings = DEFAULT_BOOSTING,
     trials_per_phase: int = tuning.TRIALS_PER_PHASE,
 ) -> DataFrame:
-    """Search the click model's settings for the best out-of-fold hit rate, and keep the best."""
+    """Search the click model's settings for the best out-of-fold hit rate, and keep the best.
+
+    Started again on the same output, a search goes on from the last snapshot of its last wave.
+    """
     data = read_training_data(spark, data_dir, rules)
+    output = OutputFolder.at(spark, output_dir, "tune_parameters")
 
     def judge(wave: list[BoostingSettings]) -> list[tuning.Metrics]:
         with scratch_scope(spark):
-            rates = out_of_fold_hit_rates(Recommender.train_each(data, wave), data.users)
-            return [{"hit_rate": rate} for rate in rates]
+            trials = Trials.run(data.users, data.space.layout, wave, output.training_state)
+            return [{"hit_rate": rate} for rate in trials.hit_rates()]
 
     return _keep_best(
         tuning.search(judge, settings, trials_per_phase),
-        OutputFolder.at(spark, output_dir, "tune_parameters"),
+        output,
         "learning_rate double, max_depth int, row_share double, feature_share double",
         first_no=1,
     )
@@ -195,18 +271,19 @@ def tune_regularization(
 ) -> DataFrame:
     """Search the L1 and L2 penalties, and show how much an unpenalised model overfits."""
     data = read_training_data(spark, data_dir, rules)
+    output = OutputFolder.at(spark, output_dir, "tune_regularization")
     means = [F.avg(name).alias(name) for name in ("train_auc", "valid_auc")]
 
     def judge(wave: list[BoostingSettings]) -> list[tuning.Metrics]:
         with scratch_scope(spark):
-            folds = fold_report(Recommender.train_each(data, wave), data.users)
-            summary = folds.groupBy("variant").agg(*means, _overall_hit_rate())
+            trials = Trials.run(data.users, data.space.layout, wave, output.training_state)
+            summary = trials.fold_report().groupBy("variant").agg(*means, _overall_hit_rate())
             return [row.asDict() for row in sorted(summary.collect())]
 
     plain = replace(settings, lambda_l1=0.0, lambda_l2=0.0)
     return _keep_best(
         tuning.search(judge, settings, trials_per_phase, tuning.PENALTY_RANGES, plain),
-        OutputFolder.at(spark, output_dir, "tune_regularization"),
+        output,
         "lambda_l1 double, lambda_l2 double, train_auc double, valid_auc double",
         first_no=0,
     )
@@ -257,10 +334,9 @@ def compare_feature_sets(
 
     def measure(data: inputs.TrainingData, n_added: int = 0) -> tuple:
         layout = replace(data.space.layout, n_user_inputs=data.space.n_features + n_added)
-        recommender = Recommender.train(data, settings, layout)
-        auc = exact_auc(recommender.score_out_of_fold(data.users)).first().auc
-        hit_rate = recommender.out_of_fold_hit_rate(data.users)
-        return layout.n_user_inputs, data.users.count(), auc, hit_rate
+        trials = Trials.run(data.users, layout, [settings])
+        auc = exact_auc(trials.out_of_fold_pairs()).first().auc
+        return layout.n_user_inputs, data.users.count(), auc, *trials.hit_rates()
 
     return spark.createDataFrame(
         [
@@ -282,7 +358,7 @@ def compare_negative_ratios(
     """Measure what training on fewer negatives costs in hit rate over the whole catalog."""
     data = read_training_data(spark, data_dir, rules)
     variants = [replace(settings, negative_percent=percent) for percent in percents]
-    rates = out_of_fold_hit_rates(Recommender.train_each(data, variants), data.users)
+    rates = Trials.run(data.users, data.space.layout, variants).hit_rates()
     unclicked, rows = len(data.space.layout.products) - F.size("label"), []
     for percent, rate in zip(percents, rates):
         per_user = F.size("label"), F.floor(unclicked * percent / 100)

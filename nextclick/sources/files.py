@@ -54,12 +54,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+def write_json(
+    spark: SparkSession, path: str, content: dict[str, Any], indent: int | None = 2
+) -> None:
     """Write a small JSON document, creating its folder."""
+    text = json.dumps(content, indent=indent, ensure_ascii=False) + "\n"
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(content, indent=2, ensure_ascii=False) + "\n", "utf-8"))
+        stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
 

@@ -33,7 +33,8 @@ _CSV_OPTIONS = {
 }
 
 
-def _digest(value: object) -> str:
+def digest(value: object) -> str:
+    """A short name for a value, which changes with its ``repr``."""
     return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 
 
@@ -61,7 +62,7 @@ class OutputFolder:
         silently give wrong results, so such a folder is refused.
         """
         folder = cls.at(spark, root, job)
-        owner = f"{job}-{_digest(rules)}"
+        owner = f"{job}-{digest(rules)}"
         if set(files.list_names(spark, folder.path("_owner"))) - {owner}:
             raise ValueError(f"{folder.root} holds the state of another job or of other rules.")
         files.make_folder(spark, folder.path(f"_owner/{owner}"))
@@ -71,6 +72,11 @@ class OutputFolder:
         """Where the output ``name`` lies."""
         return f"{self.root}/{name}"
 
+    @property
+    def training_state(self) -> str:
+        """Where the job's trainings keep the snapshots that a rerun goes on from."""
+        return self.path("training")
+
     def stage(
         self, name: str, build: Callable[[OutputFolder], object], *depends_on: object
     ) -> OutputFolder:
@@ -78,7 +84,7 @@ class OutputFolder:
 
         A stage is reused only if it was finished, and with equal values in ``depends_on``.
         """
-        suffix = f"-{_digest(depends_on)}" if depends_on else ""
+        suffix = f"-{digest(depends_on)}" if depends_on else ""
         stage = OutputFolder(self.spark, self.path(f"stages/{name}{suffix}"))
         if files.is_complete(self.spark, stage.root):
             logger.info("reusing the finished stage %s", stage.root)
