@@ -1,7 +1,7 @@
 """Each operator applied to the whole tables of a data folder, with the settings used in production.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from nextclick.llm.archive_reader import read_index, read_records, resolve_revisits
 from nextclick.llm.archive_writer import write_archives
+from nextclick.llm.clustering import cluster_vectors, quantise
+from nextclick.llm.collocations import mine_collocations
 from nextclick.llm.decontamination import find_contamination
 from nextclick.llm.documents import text_or_empty
 from nextclick.llm.licences import scan_licences
@@ -20,8 +22,9 @@ from nextclick.llm.quality import MEASURES, judge_quality
 from nextclick.llm.scoring import score_documents
 from nextclick.llm.sharding import assign_shards
 from nextclick.llm.similarity_join import jaccard_join
-from nextclick.llm.tasks import broadcast_if_small
+from nextclick.llm.tasks import broadcast_if_small, store_result
 from nextclick.llm.token_counts import count_tokens
+from nextclick.llm.toxicity import ToxicityModel
 from nextclick.scratch import materialize, new_folder
 from nextclick.sources.tables import read_table
 
@@ -33,6 +36,11 @@ MAX_REPEATS = 2
 CONTEXT_TOKENS = 4096
 N_SHARDS = 16
 
+EMBEDDING_SIZE = 64
+N_CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+CLUSTER_SEED = 2
+
 
 def standard_mix(documents: DataFrame) -> Mix:
     """Mix sources by ``SOURCE_WEIGHTS`` to ``MIX_BUDGET`` times their words."""
@@ -136,3 +144,34 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "record_type",
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
     )
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, with the labels of a fifth of them held out for judging."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = ToxicityModel.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = store_result(spark, "toxicity", lambda: model.score(documents))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 strongest phrases of 2 to 5 words that occur 100 times or more."""
+    phrases = mine_collocations(read_table(spark, data_dir, "documents"), per="lang")
+    return phrases.withColumnRenamed("group", "lang")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the embeddings, and give each its distance, the inertias and its centroid's digest."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), EMBEDDING_SIZE)
+    clustering = cluster_vectors(vectors, N_CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    (inertia,) = clustering.centroids.agg(F.sum("inertia")).first()
+    clusters = clustering.centroids.select(
+        "cluster",
+        F.col("inertia").try_cast("bigint").alias("cluster_inertia"),
+        F.lit(inertia).try_cast("bigint").alias("inertia"),
+        F.expr("sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    described = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:], "searches")

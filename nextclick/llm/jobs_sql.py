@@ -69,3 +69,35 @@ SELECT page_id, payload_bytes, payload_digest,
     CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM payloads
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS w
+    FROM documents
+), sizes AS (
+    SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS w, count(*) AS a
+    FROM (SELECT lang, unnest([array_to_string(w[i:i + width - 1], ' ')
+                               FOR i IN range(1, len(w) - width + 2)]) AS phrase
+          FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS width FROM pieces))
+    GROUP BY lang, phrase HAVING count(*) >= 100
+), cuts AS (
+    SELECT *, unnest(range(1, len(w)))::INTEGER AS cut FROM counts c
+    WHERE NOT EXISTS (
+        FROM counts longer WHERE longer.lang = c.lang AND len(longer.w) > len(c.w)
+            AND longer.a >= c.a AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+), weakest AS (
+    SELECT c.lang, c.phrase, c.a, head.a AS l, tail.a AS r, n,
+        ((1000 * c.a::HUGEINT * n) // (head.a::HUGEINT * tail.a))::BIGINT AS score, cut
+    FROM cuts c JOIN sizes USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.w = c.w[:cut]
+    JOIN counts tail ON tail.lang = c.lang AND tail.w = c.w[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score, cut
+FROM weakest QUALIFY rank <= 2000
+"""

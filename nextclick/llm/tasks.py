@@ -14,6 +14,7 @@ from nextclick.arrow_steps import Columns, map_batches
 from nextclick.operators.joins import measure
 from nextclick.scratch import new_folder, scratch_scope
 from nextclick.session import default_settings
+from nextclick.sources import files
 
 # A step sees about this much text at a time, which bounds the memory of its arrays.
 CHUNK_BYTES = 3 * 1024 * 1024
@@ -54,3 +55,21 @@ def store_result(spark: SparkSession, purpose: str, build: Callable[[], DataFram
         rows = build()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Versions:
+    """A table that a loop rewrites again and again. Only the newest version takes up room."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder, self._count = spark, new_folder(spark, purpose), 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next version, which may read the one before, and then remove that."""
+        path = f"{self._folder}/{self._count}"
+        with default_settings(self._spark, _STEP_SETTINGS):
+            rows.write.parquet(path)
+        if self._count:
+            system, earlier = files.locate(self._spark, f"{self._folder}/{self._count - 1}")
+            system.delete(earlier, True)
+        self._count += 1
+        return self._spark.read.schema(rows.schema).parquet(path)

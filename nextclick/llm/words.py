@@ -12,13 +12,14 @@ import pyarrow.compute as pc
 import xxhash
 
 
-def _byte_class(pattern: bytes) -> np.ndarray:
+def byte_class(pattern: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it matches the pattern."""
     return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
 
 
 # The bytes that words are made of. Both classes hold every character beyond ASCII.
-NON_SPACE = _byte_class(rb"[^\x20\x09-\x0D]")
-ALPHANUMERIC = _byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
+ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -57,11 +58,7 @@ class Words:
 
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """A code for each word, and the distinct words in the order of their codes."""
-        edges = np.zeros(2 * len(self.starts) + 1, np.int64)
-        edges[1::2], edges[2::2] = self.starts, self.ends
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        gaps_and_words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        coded = gaps_and_words.take(np.arange(1, len(edges) - 1, 2)).dictionary_encode()
+        coded = byte_slices(self.data, self.starts, self.ends).dictionary_encode()
         return coded.indices.to_numpy(), coded.dictionary
 
     def hashes(self) -> np.ndarray:
@@ -105,6 +102,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def byte_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes from each start up to its end. The slices may overlap."""
+    edges = np.zeros(2 * len(starts) + 1, np.int64)
+    edges[1::2], edges[2::2] = starts, ends
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    # Every second entry leads from an end to the next start, and is never read.
+    gaps_and_slices = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return gaps_and_slices.take(np.arange(1, len(edges) - 1, 2))
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray = NON_SPACE) -> Words:
     """Find the longest runs of ``word_bytes`` in each text."""
     data, text_bounds = text_bytes(texts)
