@@ -8,14 +8,20 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
-from nextclick.llm.chaining import Anchor
+# A pair of equal words: the position in the text, and that in its source.
+Anchor = tuple[int, int]
 
 # Beyond its outer anchors, an alignment ends after this many edits that gain nothing.
-FRUITLESS_EDITS = 6
+FRUITLESS_EDITS = 5
+
+# What an edit costs there. It is far less than in a passage, whose core can pay for ragged ends.
+EXTENSION_COST = 0.45
 
 _ROUNDING = 1e-9
 
@@ -50,19 +56,20 @@ def align(
 
     An equal word scores 1 and an edit costs ``edit_cost``. If both are cut from one document,
     ``text[n]`` is the very word ``source[n + own_shift]``, and the two are never aligned.
-    Stretches under ``min_words`` are joined where together they make up for the edits between.
+    Stretches under ``min_words`` reach on as far as their score lasts, and are left out if they
+    are still too short. Every stretch begins and ends with an equal word.
     """
     (here, there), (last_here, last_there) = chain[0], chain[-1]
     barred = [own_shift + a - b for a, b in chain]
-    head = _extend(text[:here][::-1], source[:there][::-1], edit_cost, -barred[0])[::-1]
+    head = _extend(text[:here][::-1], source[:there][::-1], -barred[0])[::-1]
     gaps = [
-        edit_script(text[a:c], source[b:d], diagonal)
+        _bridge(text[a:c], source[b:d], diagonal)
         for (a, b), (c, d), diagonal in zip(chain, chain[1:], barred)
     ]
-    tail = _extend(text[last_here:], source[last_there:], edit_cost, barred[-1])
+    tail = _extend(text[last_here:], source[last_there:], barred[-1])
     script = "".join([head, *gaps, tail])
     here, there = here - len(head) + head.count("D"), there - len(head) + head.count("I")
-    for first, end, *_ in _joined_segments(script, edit_cost, min_words):
+    for first, end, *_ in _long_segments(script, edit_cost, min_words):
         n_equal = script.count("=", first, end)
         yield Stretch(
             *(here + step - script.count("D", 0, step) for step in (first, end)),
@@ -81,30 +88,34 @@ def edit_script(text: Sequence[int], source: Sequence[int], barred: float = math
     return next(script for place, script in corners if place == len(text))
 
 
-def _extend(text: Sequence[int], source: Sequence[int], edit_cost: float, barred: float) -> str:
+def _bridge(text: Sequence[int], source: Sequence[int], barred: float) -> str:
+    """A script from one anchor to the next. Many mostly unrelated words aren't worth a search."""
+    longer = max(len(text), len(source))
+    if longer > 3 * FRUITLESS_EDITS and text != source:
+        if 2 * (Counter(text) & Counter(source)).total() < longer:
+            paired = "".join("=" if ours == theirs else "X" for ours, theirs in zip(text, source))
+            return paired.ljust(longer, "I" if len(text) == longer else "D")
+    return edit_script(text, source, barred)
+
+
+def _extend(text: Sequence[int], source: Sequence[int], barred: float) -> str:
     """The best-scoring script that aligns a beginning of both."""
     best_score, best_edits, best = 0.0, 0, ""
     for edits, wave in enumerate(_waves(text, source, barred)):
         script = max((script for _, script in wave.values()), key=len)
-        score = len(script) - edits - edit_cost * edits
+        score = len(script) - edits - EXTENSION_COST * edits
         if score > best_score:
             best_score, best_edits, best = score, edits, script
         if edits - best_edits >= FRUITLESS_EDITS:
             break
-        if edits == 0 and not _may_gain(text[len(best) :], source[len(best) :], edit_cost):
+        if edits == 0 and not _may_gain(text[len(best) :], source[len(best) :]):
             break
     return best
 
 
-def _may_gain(text: Sequence[int], source: Sequence[int], edit_cost: float) -> bool:
-    """Edits pay off only if one is soon followed by more equal words than it costs."""
-    run = int(edit_cost) + 1
-    horizon = FRUITLESS_EDITS * run
-
-    def runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*[words[shift : shift + horizon] for shift in range(run)])
-
-    return not set(runs(text)).isdisjoint(runs(source))
+def _may_gain(text: Sequence[int], source: Sequence[int]) -> bool:
+    """Edits pay off only if an equal word comes soon."""
+    return not set(text[: FRUITLESS_EDITS + 1]).isdisjoint(source[: FRUITLESS_EDITS + 1])
 
 
 def _waves(
@@ -133,8 +144,8 @@ def _waves(
                     starts[target] = start, script + edit
 
 
-def _joined_segments(script: str, edit_cost: float, min_words: int) -> Iterator[_Segment]:
-    """The best segments. Short ones that outweigh an edit are joined while their score lasts."""
+def _long_segments(script: str, edit_cost: float, min_words: int) -> Iterator[_Segment]:
+    """The best segments of ``min_words``. Shorter ones are joined while their score lasts."""
 
     def is_long(segment: _Segment) -> bool:
         first, end, *_ = segment
@@ -144,12 +155,15 @@ def _joined_segments(script: str, edit_cost: float, min_words: int) -> Iterator[
         if long:
             yield from segments
             continue
-        rest = [one for one in segments if one.end - one.first > edit_cost]
-        while rest:
-            least = rest[0].score_before - _ROUNDING
-            last = max(place for place, one in enumerate(rest) if one.score_after >= least)
-            yield rest[0]._replace(end=rest[last].end, score_after=rest[last].score_after)
-            rest = rest[last + 1 :]
+        short, done = list(segments), 0
+        # How much a segment and those behind it lose at the least. It rises, so it can be searched.
+        losses = list(accumulate((-one.score_after for one in reversed(short)), min))[::-1]
+        for one in short:
+            last = short[bisect_right(losses, _ROUNDING - one.score_before) - 1]
+            joined = one._replace(end=last.end, score_after=last.score_after)
+            if one.first >= done and is_long(joined):
+                done = joined.end
+                yield joined
 
 
 def _best_segments(script: str, edit_cost: float) -> list[_Segment]:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import groupby, pairwise
+from operator import itemgetter
 
-# A seed match: the word position in the text, and that in its source.
-Anchor = tuple[int, int]
+import numpy as np
 
-_NO_ANCHOR = (float("-inf"), -1)
+# Consecutive matches: the first position in the text, that in its source, and their number.
+Run = tuple[int, int, int]
+
+_NO_RUN = (float("-inf"), -1)
 
 
 class PrefixMaxima:
     """A Fenwick tree that gives the greatest of the values stored before a place."""
 
     def __init__(self, size: int) -> None:
-        self._tree = [_NO_ANCHOR] * (size + 1)
+        self._tree = [_NO_RUN] * (size + 1)
 
     def raise_to(self, place: int, value: tuple[float, int]) -> None:
         """Store ``value`` at ``place``, unless a greater one is there."""
@@ -25,47 +31,88 @@ class PrefixMaxima:
 
     def before(self, place: int) -> tuple[float, int]:
         """The greatest value at the places from 0 up to ``place``."""
-        best = _NO_ANCHOR
+        best = _NO_RUN
         while place:
             best = max(best, self._tree[place])
             place -= place & -place
         return best
 
 
-def best_chains(anchors: Iterable[Anchor], reward: int) -> Iterator[list[Anchor]]:
-    """Partition anchors into chains that rise in both positions, the best-scored chain first.
+def best_chains(runs: Iterable[Run], reward: int) -> Iterator[list[Run]]:
+    """Partition runs into chains that rise in both positions, the best-scored chain first.
 
-    A chain earns ``reward`` per anchor and pays 1 for each word that it advances in either text.
-    That cost separates into a term of each anchor, so the best predecessor is a prefix maximum.
+    A chain earns ``reward`` per match and pays 1 for each position that it skips in either text.
+    That cost separates into a term of each run, so the best predecessor is a prefix maximum over
+    the runs that have ended.
     """
-    anchors = sorted(anchors, key=lambda anchor: (anchor[0], -anchor[1]))
-    ranks = {there: rank for rank, there in enumerate(sorted({there for _, there in anchors}))}
-    earlier = PrefixMaxima(len(ranks))
+    runs = sorted(runs)
+    source_ends = sorted({there + n for _, there, n in runs})
+    ended, unfinished = PrefixMaxima(len(source_ends)), []
     scores, predecessors = [], []
-    for number, (here, there) in enumerate(anchors):
-        value, predecessor = earlier.before(ranks[there])
-        inherited = value - here - there
-        scores.append(reward + max(inherited, 0))
+    for number, (here, there, n) in enumerate(runs):
+        while unfinished and unfinished[0][0] <= here:
+            end, source_end, earlier = heappop(unfinished)
+            worth = scores[earlier] + end + source_end
+            ended.raise_to(bisect_left(source_ends, source_end), (worth, earlier))
+        worth, predecessor = ended.before(bisect_right(source_ends, there))
+        inherited = worth - here - there
+        scores.append(reward * n + max(inherited, 0))
         predecessors.append(predecessor if inherited >= 0 else -1)
-        earlier.raise_to(ranks[there], (scores[-1] + here + there, number))
+        heappush(unfinished, (here + n, there + n, number))
 
     used = {-1}
-    for number in sorted(range(len(anchors)), key=scores.__getitem__, reverse=True):
+    for number in sorted(range(len(runs)), key=scores.__getitem__, reverse=True):
         chain = []
         while number not in used:
             used.add(number)
-            chain.append(anchors[number])
+            chain.append(runs[number])
             number = predecessors[number]
         if chain:
             yield chain[::-1]
 
 
-def close_chains(anchors: Iterable[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
-    """The best chains, cut wherever they advance by more than ``max_gap`` words in either text."""
-    for chain in best_chains(anchors, reward=2 * max_gap):
-        first = 0
-        for end, (last, anchor) in enumerate(zip(chain, chain[1:]), 1):
-            if max(anchor[0] - last[0], anchor[1] - last[1]) > max_gap:
+def close_chains(runs: list[Run], seed_words: int, max_gap: int) -> Iterator[list[Run]]:
+    """The best chains of runs of words, cut wherever they skip over ``max_gap`` in either text.
+
+    The runs are chained by their seeds, so neighbours may share a few words.
+    """
+    if len(runs) == 1:
+        yield runs
+        return
+    seeds = [(here, there, n - seed_words + 1) for here, there, n in runs]
+    for found in best_chains(seeds, reward=2 * max_gap):
+        chain, first = [(here, there, n + seed_words - 1) for here, there, n in found], 0
+        for end, (last, run) in enumerate(pairwise(chain), 1):
+            if max(run[0] - last[0], run[1] - last[1]) - last[2] > max_gap:
                 yield chain[first:end]
                 first = end
         yield chain[first:]
+
+
+def neighbourhoods(
+    runs: np.ndarray, texts: np.ndarray, max_gap: int, min_words: int
+) -> Iterator[tuple[int, list[Run]]]:
+    """Part the runs of many texts into groups that no chain can leave, each with its text.
+
+    Runs that overlap on a diagonal are fused. Groups of fewer than ``min_words`` are left out.
+    """
+    here, there, n_words = runs.T
+    order, ends, is_first = _islands(here - there, here, here + n_words)
+    here, there, texts = (values[order[is_first]] for values in (here, there, texts))
+    n_words, groups = ends[np.roll(is_first, -1)] - here, texts.copy()
+    for firsts in (there, here):
+        order, _, is_first = _islands(groups, firsts, firsts + n_words + max_gap)
+        groups[order] = np.cumsum(is_first)
+    order = order[np.bincount(groups, n_words)[groups[order]] >= min_words]
+    table = np.column_stack([groups, texts, here, there, n_words])[order].tolist()
+    for (_, text), own in groupby(table, itemgetter(0, 1)):
+        yield text, [tuple(row[2:]) for row in own]
+
+
+def _islands(keys: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The order of spans by key and beginning, their sorted ends, and which begin after a gap."""
+    order = np.lexsort((firsts, keys))
+    ends, keys, firsts = ends[np.lexsort((ends, keys))], keys[order], firsts[order]
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (keys[1:] != keys[:-1]) | (firsts[1:] > ends[:-1])
+    return order, ends, is_first

@@ -2,41 +2,28 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextclick.arrow_steps import Columns, map_batches, transpose
 from nextclick.llm.alignment import Stretch, align
-from nextclick.llm.chaining import close_chains
+from nextclick.llm.chaining import close_chains, neighbourhoods
 from nextclick.llm.documents import ROW_KEY, cut_spans, keyed_texts
-from nextclick.llm.leftovers import (
-    any_within,
-    describe_windows,
-    leftover_windows,
-    recurs,
-    repeated_windows,
-    with_first_occurrence,
-)
-from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result, text_chunks
-from nextclick.llm.words import Words, flat_lists, lower_words
-from nextclick.operators.joins import salted_join
-from nextclick.scratch import materialize
-
-_SOURCE_KEY = ("source_doc_id", "source_hash")
-_PAIR = (*ROW_KEY, *_SOURCE_KEY)
+from nextclick.llm.seed_join import matching_runs
+from nextclick.llm.tape import CODE_BYTES, Tape, unpack, word_codes
+from nextclick.llm.tasks import map_texts, store_result
+from nextclick.llm.words import flat_lists, lower_words, owners
+
 _IDS = (*ROW_KEY, "source_doc_id")
 _PLACES = ("start", "end", *Stretch._fields)
 
-# Words are aligned by hashes of this type.
-_CODE = np.dtype("<u4")
-
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -65,12 +52,14 @@ class PassageRules:
 
     @property
     def seed_words(self) -> int:
-        """Length of the k-mers that are matched exactly. Every passage begins with one.
-
-        A passage is trimmed until the equal words at each of its ends outweigh an edit.
-        """
+        """Length of the k-mers that are matched exactly: the fewest words that outweigh an edit."""
         return min(int(self.edit_cost) + 1, self.min_words)
 
+    @property
+    def min_chain_words(self) -> int:
+        """A chain is aligned if its seeds cover this many words. Single seeds match by chance."""
+        return min(2 * self.seed_words, self.min_words)
+
 
 DEFAULT_PASSAGES = PassageRules()
 
@@ -80,32 +69,33 @@ def find_repeated_passages(
 ) -> DataFrame:
     """One row per passage that repeats one of a lower id, or an earlier one of its own text.
 
-    Every k-mer is a seed and is joined to its first occurrence, so a passage in n documents gives
-    n - 1 rows and never all pairs. The matches of two documents are chained, and every chain is
-    aligned and extended. Of a document's passages, those that lie within another are left out.
-    An exact check follows, so that the passages cover all ``min_words`` consecutive words that
-    occur earlier. An edited passage without so many equal words in a row is found only if it has a
-    seed whose first holder shares it.
+    Every k-mer is a seed and is joined to its first and its latest earlier occurrence, so a passage
+    in n documents gives n - 1 rows and never all pairs. The matches of two texts are chained, and
+    the chains are aligned and extended. A passage within another of its text is left out.
+
+    Every ``min_words`` consecutive words are a seed as well, so the passages cover all that occur
+    earlier. An edited copy without such a run is missed only if its seeds are too few, or if
+    fragments of it stand both before its source and between the two.
 
     Returns the document's ``ROW_KEY``, ``source_doc_id``, the code points from ``start`` up to
     ``end``, the fields of :class:`Stretch`, and ``identity``. Words are split at ASCII white space
-    and compared with A-Z in lower case. A passage that loops may overlap its own source.
+    and compared by hashes, with A-Z in lower case. A passage that loops may overlap its own source.
 
-    Null, empty and short texts have no passages, and long ones are searched in full. Rows without
-    an id take no part. Rows with the same id aren't compared with each other, and repeated rows
-    count once. Further columns are ignored. No rows give no rows.
+    Null, empty and short texts have no passages, and long ones are searched in full. Of equally
+    good sources, the earliest is named. Rows without an id take no part. Rows with the same id
+    aren't compared with each other, and repeated rows count once. Further columns are ignored. No
+    rows give no rows.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents).dropna(subset="doc_id")
+    fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
 
     def build() -> DataFrame:
-        sightings = store_result(spark, "sightings", lambda: _sightings(texts, rules))
-        chains = store_result(spark, "chains", lambda: _chains(sightings, rules))
-        aligned = store_result(spark, "aligned", lambda: _aligned(texts, sightings, chains, rules))
-        chained = aligned.where("digest IS NULL").drop("digest", "is_covered")
-        leftovers = aligned.where("digest IS NOT NULL")
-        checked = repeated_windows(leftovers, rules.min_words).select(chained.columns)
-        identity = F.expr("n_equal / (n_equal + n_edits)")
-        return _outermost(chained.union(checked)).withColumn("identity", identity)
+        chains = store_result(spark, "chains", lambda: _chains(texts, rules))
+        # A text has no more chains than seeds, so its row is bounded by its own length.
+        per_text = chains.groupBy(*ROW_KEY).agg(F.collect_list("chain").alias("chains"))
+        work = texts.join(per_text.hint("merge"), list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
+        passages = map_texts(work, partial(_passages, rules), ", ".join(fields))
+        return passages.withColumn("identity", F.expr("n_equal / (n_equal + n_edits)"))
 
     return store_result(spark, "passages", build)
 
@@ -116,182 +106,95 @@ def cut_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFram
     return cut_spans(documents, spans)
 
 
-def _seeds(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
-    words = lower_words(chunk["text"])
-    firsts, hashes = words.windows(rules.seed_words)
-    rows = words.rows[firsts]
-    keys = {name: chunk[name].take(rows) for name in ROW_KEY}
-    return keys | {"seed": hashes.view(np.int64), "place": firsts - words.bounds[rows]}
-
-
-def _sightings(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every ``place`` of a ``seed`` that recurs; the least id with it is its ``source_doc_id``."""
-    schema = "doc_id bigint, text_hash bigint, seed bigint, place int"
-    seeds = materialize(map_texts(texts, partial(_seeds, rules), schema), "seeds")
-    holders = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_doc_id"), recurs("place").alias("recurs")
+def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """One row per ``chain`` of a text, with the ``codes`` of the source's words around it."""
+    spark = texts.sparkSession
+    tape = Tape.record(texts, gap=max(rules.max_gap, rules.min_words) + 1)
+    short, long = (
+        store_result(spark, "runs", partial(matching_runs, tape, width, rules.min_words))
+        for width in (rules.seed_words, rules.min_words)
     )
-    shared = materialize(holders.where("recurs").drop("recurs"), "shared-seeds")
-    return salted_join(seeds, shared, ["seed"])
-
-
-def _chains(sightings: DataFrame, rules: PassageRules) -> DataFrame:
-    """One row per chain of a document and a source, with its ``anchors``."""
-    matches = (
-        with_first_occurrence(sightings, "seed", "place", rules.min_words)
-        .groupBy(*_PAIR)
-        .agg(F.collect_set(F.array("place", "source_place")).alias("anchors"))
+    runs = short.union(long).groupBy("start").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    keyed = runs.join(tape.texts.select("start", *ROW_KEY), "start")
+    schema = "doc_id bigint, text_hash bigint, start bigint, there bigint, runs array<bigint>"
+    chained = map_batches(keyed, partial(map, partial(_chain, rules)), schema)
+    chains = tape.with_source(store_result(spark, "anchors", lambda: chained), "there")
+
+    first = F.greatest(F.col("there") - rules.max_gap, "source_start")
+    end = F.element_at("runs", -2) + F.element_at("runs", -1) + rules.max_gap
+    skipped = (CODE_BYTES * (first - F.col("source_start"))).cast("int")
+    codes = F.substring("codes", skipped + 1, CODE_BYTES * (end - first).cast("int")).alias("codes")
+    chain = F.struct("start", "source_doc_id", "source_start", "runs", first.alias("first"), codes)
+    comparable = chains.where("doc_id != source_doc_id OR start = source_start")
+    return comparable.select(*ROW_KEY, chain.alias("chain"))
+
+
+def _chain(rules: PassageRules, texts: pa.RecordBatch) -> Columns:
+    numbers, counts = flat_lists(texts["runs"])
+    runs, holders = numbers.reshape(-1, 3), owners(counts // 3)
+    near = neighbourhoods(runs, holders, rules.max_gap, rules.min_chain_words)
+    chains = (
+        (row, chain[0][1], [number for run in chain for number in run])
+        for row, own in near
+        for chain in close_chains(own, rules.seed_words, rules.max_gap)
+        if sum(n_words for *_, n_words in chain) >= rules.min_chain_words
     )
+    found = transpose(chains, "row", "there", "runs")
+    rows = pa.array(found["row"], pa.int64())
+    return found | {name: texts[name].take(rows) for name in (*ROW_KEY, "start")}
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            pairs = zip(*(batch[name].to_pylist() for name in _PAIR))
-            matched = (_anchors(own.values.flatten()) for own in batch["anchors"])
-            rows = (
-                (*pair, np.ravel(found))
-                for pair, anchors in zip(pairs, matched)
-                for found in close_chains(_without_implied(anchors, rules), rules.max_gap)
-            )
-            yield transpose(rows, *_PAIR, "anchors")
-
-    fields = [f"{name} bigint" for name in _PAIR]
-    return map_batches(matches, chain, ", ".join([*fields, "anchors array<bigint>"]))
-
-
-def _anchors(places: pa.Array) -> np.ndarray:
-    """Anchors are stored in one list: a place in the text, then one in the source, and so on."""
-    return places.to_numpy().reshape(-1, 2)
-
-
-def _without_implied(anchors: np.ndarray, rules: PassageRules) -> list[list[int]]:
-    """Of each run of overlapping matches, just enough to cover the same words."""
-    if len(anchors) <= 2:
-        return anchors.tolist()
-    anchors = anchors[np.lexsort((anchors[:, 0], anchors[:, 1] - anchors[:, 0]))]
-    follows = (np.diff(anchors, axis=0) == 1).all(axis=1)
-    is_inner = np.concatenate([[False], follows[:-1] & follows[1:], [False]])
-    return anchors[~is_inner | (anchors[:, 0] % rules.seed_words == 0)].tolist()
 
-
-def _named_in(keys: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = materialize(keys.distinct().toDF(*ROW_KEY), "wanted")
-    return texts.join(broadcast_if_small(wanted), list(ROW_KEY), "left_semi")
-
-
-def _word_codes(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
-    return np.split(hashes.astype(_CODE), words.bounds[1:-1])
-
-
-def _with_source_words(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, its ``chains``, each with the ``codes`` of the source's words around it.
-
-    A document has no more chains than seeds, so its row is bounded by its own length.
-    """
-
-    def encode(chunk: pa.RecordBatch) -> Columns:
-        words = lower_words(chunk["text"])
-        codes = [own.tobytes() for own in _word_codes(words, words.hashes())]
-        return dict(zip(_SOURCE_KEY, chunk.select(ROW_KEY).columns), codes=codes)
-
-    sources = _named_in(chains.select(*_SOURCE_KEY), texts)
-    sources = map_texts(sources, encode, "source_doc_id bigint, source_hash bigint, codes binary")
-    sources = materialize(sources.dropDuplicates(list(_SOURCE_KEY)), "source-words")
-
-    first = F.greatest(F.col("anchors")[1] - rules.max_gap, F.lit(0)).cast("int")
-    end = (F.element_at("anchors", -1) + rules.seed_words + rules.max_gap).cast("int")
-    codes = F.substring("codes", _CODE.itemsize * first + 1, _CODE.itemsize * (end - first))
-    is_own = F.expr("doc_id = source_doc_id").alias("is_own")
-    chain = F.struct("source_doc_id", "anchors", first.alias("first"), codes.alias("codes"), is_own)
-    with_codes = salted_join(chains, sources, _SOURCE_KEY).select(*ROW_KEY, chain.alias("chain"))
-    return with_codes.groupBy(*ROW_KEY).agg(F.collect_list("chain").alias("chains"))
+def _passages(rules: PassageRules, chunk: pa.RecordBatch) -> Columns:
+    words, rows = lower_words(chunk["text"]), []
+    texts = np.split(word_codes(words), words.bounds[1:-1])
+    keys = zip(*(chunk[name].to_pylist() for name in ROW_KEY))
+    for row, (key, codes, chains) in enumerate(zip(keys, texts, chunk["chains"].to_pylist())):
+        if found := _outermost(_aligned(codes, chains, rules)):
+            spans = words.character_spans(row, [stretch[:2] for stretch, _ in found])
+            for (stretch, source), span in zip(found, spans):
+                rows.append((*key, source, *span, *stretch))
+    return transpose(rows, *_IDS, *_PLACES)
 
 
 def _aligned(
-    texts: DataFrame, sightings: DataFrame, chains: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """The passages along all chains and, with a ``digest``, the windows that are left to check."""
-    places = sightings.groupBy(*ROW_KEY).agg(F.collect_set("place").alias("shared_places"))
-    work = (
-        _named_in(sightings.select(*ROW_KEY), texts)
-        .join(places.hint("merge"), list(ROW_KEY))
-        .join(_with_source_words(chains, texts, rules).hint("merge"), list(ROW_KEY), "left")
-        .dropDuplicates(list(ROW_KEY))
-    )
-
-    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches):
-            yield from _passages_and_leftovers(chunk, rules)
-
-    fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
-    return map_batches(work, examine, ", ".join([*fields, "digest bigint", "is_covered boolean"]))
-
-
-def _passages_and_leftovers(chunk: pa.RecordBatch, rules: PassageRules) -> Iterator[Columns]:
-    words = lower_words(chunk["text"])
-    hashes, is_found, rows = words.hashes(), np.zeros(len(words.starts), bool), []
-    is_suspect = _may_repeat(words, chunk["shared_places"], rules)
-    for row, (codes, chains) in enumerate(zip(_word_codes(words, hashes), chunk["chains"])):
-        found = [
-            (stretch, is_whole, chain["source_doc_id"].as_py())
-            for chain in chains.values or ()
-            for stretch, is_whole in _stretches(codes, chain, rules)
-        ]
-        if not found:
-            continue
-        spans = words.character_spans(row, [stretch[:2] for stretch, *_ in found])
-        key = [chunk[name][row].as_py() for name in ROW_KEY]
-        for (stretch, is_whole, source), span in zip(found, spans):
-            rows.append((*key, source, *span, *stretch, None, None))
-            first, end = words.bounds[row] + stretch[:2]
-            if is_whole:
-                is_found[first:end] = True
-            if is_whole and not stretch.n_edits:
-                # These windows are covered, and their source holds each of them earlier.
-                is_suspect[first : end - rules.min_words + 1] = False
-    yield transpose(rows, *_IDS, *_PLACES, "digest", "is_covered")
-
-    firsts = leftover_windows(words, is_suspect, rules.min_words)
-    yield {
-        **{name: pa.nulls(len(firsts)) for name in (*_IDS, *_PLACES)},
-        **{name: chunk[name].take(words.rows[firsts]) for name in ROW_KEY},
-        **describe_windows(words, hashes, firsts, rules.min_words),
-        "is_covered": ~any_within(~is_found, rules.min_words)[firsts],
-    }
-
-
-def _may_repeat(words: Words, shared_places: pa.Array, rules: PassageRules) -> np.ndarray:
-    """For each word, whether all seeds of the ``min_words`` words from there on are shared."""
-    places, counts = flat_lists(shared_places)
-    is_shared = np.zeros(len(words.starts), bool)
-    is_shared[np.repeat(words.bounds[:-1], counts) + places] = True
-    return ~any_within(~is_shared, rules.min_words - rules.seed_words + 1)
-
-
-def _stretches(
-    codes: np.ndarray, chain: pa.StructScalar, rules: PassageRules
-) -> Iterator[tuple[Stretch, bool]]:
-    """The stretches along one chain that are long enough, in the positions of the whole texts.
-
-    With each comes whether it is whole. One that runs up to ``max_gap`` may go on beyond it.
-    """
-    anchors = _anchors(chain["anchors"].values)
-    here, there = max(int(anchors[0, 0]) - rules.max_gap, 0), chain["first"].as_py()
-    text = codes[here : anchors[-1, 0] + rules.seed_words + rules.max_gap].tolist()
-    source = np.frombuffer(chain["codes"].as_py(), _CODE).tolist()
-    anchors = (anchors - (here, there)).tolist()
-    own_shift = here - there if chain["is_own"].as_py() else math.inf
-    for stretch in align(text, source, anchors, rules.edit_cost, own_shift, rules.min_words):
-        first, end, source_first, source_end, *counts = stretch
-        if end - first >= rules.min_words:
-            head = max(anchors[0][0] - first, anchors[0][1] - source_first)
-            tail = max(end - anchors[-1][0], source_end - anchors[-1][1]) - rules.seed_words
-            places = here + first, here + end, there + source_first, there + source_end
-            yield Stretch(*places, *counts), max(head, tail) < rules.max_gap
-
-
-def _outermost(passages: DataFrame) -> DataFrame:
-    """The passages that lie within no other of their text. Of equals, the least source's stays."""
-    order = ["first_word", F.desc("end_word"), "source_doc_id", *Stretch._fields[2:]]
-    before = Window.partitionBy(*ROW_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    reached = passages.withColumn("reached", F.zeroifnull(F.max("end_word").over(before)))
-    return reached.where("end_word > reached").drop("reached")
+    codes: np.ndarray, chains: list[dict[str, Any]], rules: PassageRules
+) -> Iterator[tuple[Stretch, int]]:
+    """The stretches of a text with their sources. A chain within a better one's is skipped."""
+    reaches = np.zeros(len(codes), int)
+    by_source = sorted(chains, key=lambda chain: (chain["runs"][1], chain["runs"]))
+    for chain in sorted(by_source, key=lambda chain: -sum(chain["runs"][2::3])):
+        runs, start = chain["runs"], chain["start"]
+        if reaches[runs[0] - start] < runs[-3] + runs[-1] - start:
+            for stretch in _stretches(codes, chain, rules):
+                inside = reaches[stretch.first_word : stretch.end_word]
+                np.maximum(inside, stretch.end_word, out=inside)
+                yield stretch, chain["source_doc_id"]
+
+
+def _stretches(codes: np.ndarray, chain: dict[str, Any], rules: PassageRules) -> Iterator[Stretch]:
+    """The stretches along one chain that are long enough, in the positions of the whole texts."""
+    runs, start, first = chain["runs"], chain["start"], chain["first"]
+    origin = max(runs[0] - rules.max_gap, start)
+    text = codes[origin - start : runs[-3] + runs[-1] + rules.max_gap - start].tolist()
+    source = unpack(chain["codes"], CODE_BYTES).tolist()
+    runs = [(a - origin, b - first, n) for a, b, n in zip(runs[::3], runs[1::3], runs[2::3])]
+    anchors = [(a + step, b + step) for a, b, n in runs for step in (0, n - rules.seed_words)]
+    aligned = align(text, source, anchors, rules.edit_cost, origin - first, rules.min_words)
+    # Where two runs share a few words, the alignment can follow only one of them to its end.
+    exact = [
+        Stretch(a, a + n, b, b + n, n, 0)
+        for a, b, n in runs
+        if n >= rules.min_words and text[a : a + n] == source[b : b + n]
+    ]
+    here, there = origin - start, first - chain["source_start"]
+    for a, b, c, d, *counts in [*aligned, *exact]:
+        yield Stretch(here + a, here + b, there + c, there + d, *counts)
+
+
+def _outermost(found: Iterator[tuple[Stretch, int]]) -> list[tuple[Stretch, int]]:
+    """The stretches that lie within no other. Of equals, the least source's stays."""
+    kept: list[tuple[Stretch, int]] = []
+    for one in sorted(found, key=lambda one: (one[0].first_word, -one[0].end_word, one[::-1])):
+        if not kept or one[0].end_word > kept[-1][0].end_word:
+            kept.append(one)
+    return kept
