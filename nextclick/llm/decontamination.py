@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.arrow_steps import Columns, map_batches
+from nextclick.arrow_steps import Columns
 from nextclick.llm.documents import ROW_KEY, cut_spans, keyed_texts, without_rows
-from nextclick.llm.tasks import store_result, text_chunks
-from nextclick.llm.words import ALPHANUMERIC, Words, bounds_of, lower_words, merge_spans
+from nextclick.llm.tasks import map_texts, store_result
+from nextclick.llm.word_automaton import WordAutomaton
+from nextclick.llm.words import ALPHANUMERIC, lower_words, merge_spans, owners, ranges
 from nextclick.operators.joins import join_lookup
 from nextclick.scratch import materialize
 
 WINDOW_WORDS = 10
 
-# An automaton has a state of some 50 bytes for each byte of its windows.
-AUTOMATON_STATES = 4_000_000
+# The most that is copied to every Python worker. It holds some 20 MB of questions and answers.
+MAX_AUTOMATON_BYTES = 512 * 1024 * 1024
+
+_STATE_BYTES = 13
+_WINDOW_BYTES = 12
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
 _HITS = f"doc_id bigint, text_hash bigint, n_words bigint, item_ids array<string>, spans {_SPANS}"
@@ -34,14 +38,15 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_states: int = AUTOMATON_STATES,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
 ) -> DataFrame:
     """Scan each document once for all windows of ``window`` consecutive words of a benchmark.
 
     ``benchmark`` has an ``item_id`` and the text ``fields``, such as question and answer. A field
     with fewer words is one window. Words are runs of digits, letters and non-ASCII characters, with
-    A-Z in lower case. All windows form one Aho-Corasick automaton. A benchmark that needs more than
-    ``automaton_states`` is dealt into blocks, each with its own scan; the result is the same.
+    A-Z in lower case. All windows form one Aho-Corasick automaton over word numbers. Its size is
+    measured first, and a benchmark that would exceed ``max_automaton_bytes`` is taken as several,
+    one after the other, with the same result.
 
     Returns, per document, its ``ROW_KEY``, ``n_words``, ``n_hit`` (words inside any window found),
     ``item_ids`` (distinct, sorted as text) and the hit ``spans``. A span runs from ``first_word``
@@ -57,8 +62,11 @@ def find_contamination(
     contents = F.explode(F.array(*[F.col(name).cast("string") for name in fields])).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), contents).dropna(subset="text")
     items = items.distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_blocks = math.ceil(window * n_bytes / automaton_states)
+    n_words = F.regexp_count("text", F.lit(_WORD)).cast("bigint")
+    stored = F.octet_length(F.concat_ws("", "item_id", "text"))
+    word_bytes = window * _STATE_BYTES + _WINDOW_BYTES
+    (n_bytes,) = items.agg(F.sum(n_words * word_bytes + stored)).first()
+    n_blocks = math.ceil((n_bytes or 1) / max_automaton_bytes)
 
     def scan(block: int) -> DataFrame:
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block
@@ -83,67 +91,52 @@ def cut_contamination(documents: DataFrame, report: DataFrame) -> DataFrame:
 
 
 class WindowMatcher:
-    """An automaton over the normalised windows of some benchmark items."""
+    """An automaton over the normalised windows of a benchmark's items."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
         words = lower_words(items["text"].combine_chunks(), ALPHANUMERIC)
-        line, spaces = _normalised(words)
-        ends = spaces + words.ends - words.starts + 2
-        owners: dict[tuple[str, int], set[str | None]] = defaultdict(set)
-        for item, first, count in zip(items["item_id"].to_pylist(), words.bounds, words.counts):
-            width = min(window, int(count))
-            for word in range(first, first + count - width + 1) if width else ():
-                owners[line[spaces[word] : ends[word + width - 1]], width].add(item)
-        self._widths = np.array([width for _, width in owners], np.int64)
-        self._owners = [found - {None} for found in owners.values()]
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, (pattern, _) in enumerate(owners):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
+        codes, self._vocabulary = words.encode()
+        self._item_ids = items["item_id"].combine_chunks()
+        self._widths = np.minimum(words.counts, window)
+        n_windows = np.where(words.counts > 0, words.counts - self._widths + 1, 0)
+        firsts, rows = ranges(words.bounds[:-1], n_windows), owners(n_windows)
+        self._automaton, states = WordAutomaton.build(codes + 1, firsts, self._widths[rows])
+        self._endings = np.unique(states << 32 | rows)
 
     def match(self, texts: pa.Array) -> Columns:
         """``n_words``, ``item_ids`` and ``spans`` of each text."""
         words = lower_words(texts, ALPHANUMERIC)
-        line, spaces = _normalised(words)
-        matches = self._automaton.iter(line) if self._owners else ()
-        places, windows = np.fromiter(matches, np.dtype((np.int64, 2))).T
-        ends = np.searchsorted(spaces, places)
-        rows = np.searchsorted(words.bounds, ends) - 1
+        codes, distinct = words.encode()
+        numbers = pc.index_in(distinct, self._vocabulary).fill_null(-1).to_numpy() + 1
+        # An unknown word before each text keeps windows from spanning two.
+        places, states = self._automaton.scan(np.insert(numbers[codes], words.bounds[:-1], 0))
+        origins = words.bounds[:-1] + np.arange(len(texts))
+        lower, upper = np.searchsorted(self._endings, [states << 32, states + 1 << 32])
+        hits = np.column_stack([places, lower, upper])[lower < upper]
+        hits = hits[np.argsort(hits[:, 0])]
+        rows = np.searchsorted(origins, hits[:, 0]) - 1
+
         item_ids, spans = [[]] * len(texts), [[]] * len(texts)
         for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
-            found = windows[first : first + count]
-            until = ends[first : first + count] - words.bounds[row]
-            hit = merge_spans(list(zip((until - self._widths[found]).tolist(), until.tolist())))
+            places, lower, upper = hits[first : first + count].T
+            ends, widths = places - origins[row], self._widths[self._endings[lower] & 0xFFFFFFFF]
+            hit = merge_spans(list(zip((ends - widths).tolist(), ends.tolist())))
             spans[row] = [(*a, *b) for a, b in zip(hit, words.character_spans(row, hit))]
-            item_ids[row] = sorted(set().union(*(self._owners[n] for n in np.unique(found))))
+            lower, upper = np.unique(lower), np.unique(upper)
+            items = np.unique(self._endings[ranges(lower, upper - lower)] & 0xFFFFFFFF)
+            item_ids[row] = sorted(set(self._item_ids.take(items).drop_null().to_pylist()))
         return {"n_words": words.counts, "item_ids": item_ids, "spans": spans}
 
 
-def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words on one line, a byte per character, and the place of the space before each word.
-
-    One space parts the words of a text. Two part the texts, so that no window spans them.
-    """
-    lengths = words.ends - words.starts
-    spaces = bounds_of(lengths + 1)[:-1] + words.rows
-    is_letter = np.zeros(lengths.sum() + len(lengths) + len(words.counts), np.int8)
-    is_letter[spaces + 1], is_letter[spaces + 1 + lengths] = 1, -1
-    is_letter = np.cumsum(is_letter, dtype=np.int8).view(bool)
-    letters = words.data.tobytes().translate(None, bytes(np.flatnonzero(~ALPHANUMERIC).tolist()))
-    line = np.full(len(is_letter), ord(" "), np.uint8)
-    line[is_letter] = np.frombuffer(letters, np.uint8)
-    return line.tobytes().decode("latin-1"), spaces
-
-
 def _scan(texts: DataFrame, items: pa.Table, window: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(items)
+    matcher = texts.sparkSession.sparkContext.broadcast(WindowMatcher(items, window))
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        matcher = WindowMatcher(shared.value, window)
-        for chunk in text_chunks(batches):
-            yield {name: chunk[name] for name in ROW_KEY} | matcher.match(chunk["text"])
+    def match(chunk: pa.RecordBatch) -> Columns:
+        return {name: chunk[name] for name in ROW_KEY} | matcher.value.match(chunk["text"])
 
-    return map_batches(texts, match, _HITS)
+    hits = materialize(map_texts(texts, match, _HITS), "hits")
+    matcher.destroy()
+    return hits
 
 
 def _add_hits(hits: DataFrame, more: DataFrame) -> DataFrame:

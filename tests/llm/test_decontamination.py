@@ -1,9 +1,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from nextclick.llm import decontamination
 from nextclick.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from nextclick.llm.word_automaton import WordAutomaton
 from tests.llm.corpora import bag, frame, lower, numbered, odd_rows, prose
 
 # A made-up benchmark with overlapping, short, repeated, empty and nameless items.
@@ -39,8 +44,8 @@ def benchmark(spark, items=ITEMS):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("automaton_states", [1_000_000, 1200])
-def test_hits_equal_brute_force(spark, automaton_states):
+@pytest.mark.parametrize("max_bytes", [13_000_000, 4000])
+def test_hits_equal_brute_force(spark, max_bytes):
     draws, texts = random.Random(3), []
     for n in range(150):
         quoted = terms(draws.choice(ITEMS)[1])[draws.randint(0, 3) : draws.randint(8, 35)]
@@ -48,13 +53,37 @@ def test_hits_equal_brute_force(spark, automaton_states):
     halves = prose(52, 12).split()
     rows = numbered([*texts, " ".join(halves[:6]), " ".join(halves[6:]), "someone ones"])
     rows += odd_rows()
-    found = find_contamination(
-        frame(spark, rows), benchmark(spark), automaton_states=automaton_states
-    )
+    found = find_contamination(frame(spark, rows), benchmark(spark), max_automaton_bytes=max_bytes)
     actual = found.select("doc_id", "n_words", "n_hit", "item_ids").collect()
     assert bag(actual) == bag((row[0], *brute_force(row[1])) for row in rows)
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), min_size=1), st.integers(0, 99)
+)
+def test_the_automaton_finds_all_occurrences_of_nested_patterns(patterns, seed):
+    text = random.Random(seed).choices(range(4), [1, 9, 9, 9], k=4 * seed)
+    lengths = list(map(len, patterns))
+    firsts = np.cumsum(lengths) - lengths
+    automaton, states = WordAutomaton.build(np.concatenate(patterns), firsts, np.array(lengths))
+    assert {hit for hit in zip(*automaton.scan(np.array(text))) if hit[1] in states} == {
+        (first + len(pattern) - 1, state)
+        for pattern, state in zip(patterns, states)
+        for first in range(len(text))
+        if text[first : first + len(pattern)] == pattern
+    }
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_scan(spark, monkeypatch):
+    items, scan, scans = [(n, prose(n, 100)) for n in range(8000)], decontamination._scan, []
+    assert sum(len(text) for _, text in items) > 4_000_000
+    monkeypatch.setattr(decontamination, "_scan", lambda *given: scans.append(1) or scan(*given))
+    documents = frame(spark, numbered([f"so {items[7777][1]}", prose(8001, 5000)]))
+    found = find_contamination(documents, benchmark(spark, items)).select("n_hit", "item_ids")
+    assert bag(found.collect()) == [(0, []), (100, ["7777"])] and scans == [1]
+
+
 def test_spans_point_into_the_original_text(spark):
     quiz = spark.createDataFrame(
         [(1, "What is 2+2?", "It is four")], ["item_id", "question", "answer"]
