@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nextclick.arrow_steps import Columns
 from nextclick.llm.documents import ROW_KEY, keyed_texts, without_rows
 from nextclick.llm.tasks import map_texts, store_result
-from nextclick.llm.text_signals import language_or_script, surface_signals, token_signals
+from nextclick.llm.text_signals import main_scripts, surface_signals, token_signals
 from nextclick.llm.vocabularies import SharedVocabulary
 from nextclick.operators.joins import join_lookup
 from nextclick.scratch import materialize
@@ -24,12 +24,18 @@ MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 # need as many tokens, to a factor of two.
 PEERS = ("language", "length_class")
 
-# Where no language has enough texts to fit a band, these stand in for its fences.
-FIXED_BANDS = {
+# What is usual before anything is known of a language. Public vocabularies serve Latin letters
+# best, and may spell other scripts byte by byte.
+LATIN_PRIORS = {
     "chars_per_token": (1.8, 6.0),
     "fallback_share": (0.0, 0.05),
     "token_entropy": (5.0, 11.0),
 }
+OTHER_PRIORS = {
+    "chars_per_token": (0.3, 6.0),
+    "fallback_share": (0.0, 1.0),
+    "token_entropy": (3.0, 11.0),
+}
 
 _LENGTH_CLASSES = 32
 _QUANTILES = [(step + 0.5) / 200 for step in range(200)]
@@ -59,7 +65,7 @@ class QualityRules:
         chars_per_token: Few mean symbols, code or a wrong language; many, a few stock words.
         fallback_share: Share of tokens that are raw bytes, as in garbled or binary text.
         token_entropy: In bits. It is low for lists and spam, and high for random strings.
-        min_peers: Fewest distinct texts that a band is fitted to.
+        even_peers: A band from this many distinct texts weighs as much as the script's prior.
     """
 
     min_words: int = 20
@@ -68,7 +74,7 @@ class QualityRules:
     chars_per_token: Margin = Margin(below=0.1, above=0.3, noise=5.0)
     fallback_share: Margin = Margin(below=1.0, above=0.02, noise=0.5)
     token_entropy: Margin = Margin(below=0.15, above=1.5, noise=3.0)
-    min_peers: int = 10
+    even_peers: int = 10
 
 
 DEFAULT_QUALITY = QualityRules()
@@ -84,8 +90,9 @@ def judge_quality(
 
     A text is kept if it passes the base rules on length and repetition, and all ``MEASURES`` lie in
     the bands of its peers. The bands come from all the documents, unless ``bands`` gives those that
-    :func:`fit_bands` found in a trusted corpus. A language with too few texts is held to the
-    pooled bands of the others, or without any, to ``FIXED_BANDS``.
+    :func:`fit_bands` found in a trusted corpus. Every band is blended with a wide prior for the
+    text's script, by the square of its number of texts. So other languages never decide a verdict,
+    and one text more moves a band only a little.
 
     A null or empty text has no words and is rejected, and a long one is measured in full. Rows
     with a null or repeated id are judged like any other. Further columns are ignored. No rows give
@@ -95,14 +102,11 @@ def judge_quality(
     def build() -> DataFrame:
         measured = materialize(measure_texts(documents, vocabulary_file), "text-measures")
         fitted = fit_bands(measured, rules) if bands is None else bands
-        pooled = fitted.where("language IS NULL").select(
-            "length_class", *[F.col(f"{name}_band").alias(f"{name}_pooled") for name in MEASURES]
-        )
         banded = join_lookup(measured, fitted, PEERS, "left")
         base = _base_faults(rules)
-        faults = base | {name: _is_outside(name, rules, _closest_band(name)) for name in MEASURES}
+        faults = base | {name: _is_outside(name, rules) for name in MEASURES}
         reasons = F.array_compact(F.array(*[F.when(test, name) for name, test in faults.items()]))
-        return banded.join(F.broadcast(pooled), "length_class", "left").select(
+        return banded.select(
             *measured.columns,
             F.greatest(*base.values()).alias("base_failed"),
             reasons.alias("reasons"),
@@ -123,23 +127,25 @@ def drop_low_quality(
 def measure_texts(documents: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Per document, its ``ROW_KEY``, its ``PEERS``, the ``MEASURES`` and the counts behind them.
 
-    ``language`` is the column ``lang``, or the text's main script where that is null or absent.
+    ``language`` is the column ``lang``, or the text's main ``script`` where that is null or absent.
     """
     vocabulary = SharedVocabulary(documents.sparkSession, vocabulary_file)
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
 
     def measure(chunk: pa.RecordBatch) -> Columns:
         texts = chunk["text"]
+        scripts = main_scripts(texts)
         return {
             **{name: chunk[name] for name in ROW_KEY},
-            "language": language_or_script(chunk["lang"], texts),
+            "language": pc.coalesce(chunk["lang"], scripts),
+            "script": scripts,
             "n_chars": pc.utf8_length(texts).to_numpy(),
             **surface_signals(texts),
             **token_signals(texts, vocabulary.get()),
         }
 
     fields = [f"{name} bigint" for name in (*ROW_KEY, *_COUNTS.split())]
-    schema = ", ".join([*fields, "token_entropy double", "language string"])
+    schema = ", ".join([*fields, "token_entropy double", "language string", "script string"])
     texts = keyed_texts(documents, lang.cast("string").alias("lang"))
     return map_texts(texts, measure, schema).withColumns(
         {
@@ -154,8 +160,7 @@ def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> Dat
     """Per group of ``PEERS``, the lower and upper fence of each measure, as a stored table.
 
     Characters per token and the fallback share are fitted over all lengths. Entropy is fitted per
-    length class, to the texts within those two bands. A class with too few texts borrows from the
-    nearest that has enough. Rows with a null language span the bands of all languages.
+    length class, to the texts within those two bands. Each band comes with its ``n_texts``.
 
     Every distinct text that passes the base rules counts once, so copies can't drag a band along.
     """
@@ -163,13 +168,14 @@ def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> Dat
 
     def build() -> DataFrame:
         passing = measured.where(~F.greatest(*_base_faults(rules).values()))
-        texts = passing.select("text_hash", "n_tokens", *PEERS, *MEASURES).distinct()
+        texts = passing.select("text_hash", "n_tokens", "script", *PEERS, *MEASURES).distinct()
         by_language = _fences(texts, [], steady, rules)
-        is_odd = F.greatest(*[_is_outside(name, rules, F.col(f"{name}_band")) for name in steady])
+        is_odd = F.greatest(*[_is_outside(name, rules) for name in steady])
         usual = join_lookup(texts, by_language, "language").where(~is_odd)
-        by_length = _for_all_lengths(_fences(usual, ["length_class"], ["token_entropy"], rules))
+        by_length = _fences(usual, ["length_class"], ["token_entropy"], rules)
+        each_class = F.explode(F.sequence(F.lit(0), F.lit(_LENGTH_CLASSES - 1)))
         return (
-            by_language.withColumn("length_class", _each_length_class())
+            by_language.withColumn("length_class", each_class)
             .unionByName(by_length, allowMissingColumns=True)
             .groupBy(*PEERS)
             .agg(*[F.max(f"{name}_band").alias(f"{name}_band") for name in MEASURES])
@@ -181,7 +187,7 @@ def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_QUALITY) -> Dat
 def _fences(
     texts: DataFrame, keys: list[str], measures: list[str], rules: QualityRules
 ) -> DataFrame:
-    """The bands of each language and ``keys`` with enough texts, and of all languages together.
+    """The bands of each language and ``keys``.
 
     They come from histograms with three decimals, whose size doesn't grow with the corpus.
     """
@@ -192,14 +198,12 @@ def _fences(
         .count()
         .groupBy("language", *keys, "measure")
         .agg(quantiles, F.sum("count").alias("n_texts"))
-        .where(F.col("n_texts") >= rules.min_peers)
         .withColumn("core", _fenced(*_densest_half(F.col("quantiles")), rules))
         .withColumn("bulk", F.filter("quantiles", lambda value: _is_within(value, F.col("core"))))
         .withColumn("band", _fenced(*_quartiles(F.col("bulk")), rules))
-        .withColumn("language", F.explode(F.array("language", F.lit(None))))
         .groupBy("language", *keys)
         .pivot("measure", measures)
-        .agg(_band(F.min("band.lower"), F.max("band.upper")))
+        .agg(F.max(F.col("band").withField("n_texts", F.col("n_texts"))))
         .toDF("language", *keys, *[f"{name}_band" for name in measures])
     )
     return materialize(bands, "fences")
@@ -221,41 +225,25 @@ def _quartiles(values: Column) -> tuple[Column, Column]:
     return F.get(values, quarter), F.get(values, F.size(values) - 1 - quarter)
 
 
-def _for_all_lengths(entropies: DataFrame) -> DataFrame:
-    """Each length class with the nearest entropy band, widened by a bit per doubling of tokens."""
-    longer = F.col("length_class") - F.col("fitted_class")
-    band = _band(
-        F.col("token_entropy_band.lower") + F.least(longer, F.lit(0)),
-        F.col("token_entropy_band.upper") + F.greatest(longer, F.lit(0)),
-    )
-    return (
-        entropies.withColumnRenamed("length_class", "fitted_class")
-        .withColumn("length_class", _each_length_class())
-        .groupBy(*PEERS)
-        .agg(F.min_by(band, F.array(F.abs(longer), "fitted_class")).alias("token_entropy_band"))
-    )
-
-
-def _each_length_class() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(_LENGTH_CLASSES - 1)))
-
-
-def _band(lower: Column, upper: Column) -> Column:
-    return F.struct(lower.alias("lower"), upper.alias("upper"))
-
-
 def _fenced(lower: Column, upper: Column, rules: QualityRules) -> Column:
     reach = rules.fence * (upper - lower)
-    return _band(lower - reach, upper + reach)
+    return F.struct((lower - reach).alias("lower"), (upper + reach).alias("upper"))
 
 
 def _is_within(value: Column, band: Column) -> Column:
     return value.between(band["lower"], band["upper"])
 
 
-def _closest_band(measure: str) -> Column:
-    fixed = _band(*map(F.lit, FIXED_BANDS[measure]))
-    return F.coalesce(f"{measure}_band", f"{measure}_pooled", fixed)
+def _blended_fences(measure: str, rules: QualityRules) -> list[Column]:
+    """The lower and upper fence between those of the peers, if any, and those of the script."""
+    band = F.col(f"{measure}_band")
+    prior_share = 1 / (1 + F.zeroifnull(band["n_texts"] / rules.even_peers) ** 2)
+    priors = zip(("lower", "upper"), LATIN_PRIORS[measure], OTHER_PRIORS[measure])
+    return [
+        (1 - prior_share) * F.zeroifnull(band[side])
+        + prior_share * F.when(F.col("script") == "latin", latin).otherwise(other)
+        for side, latin, other in priors
+    ]
 
 
 def _base_faults(rules: QualityRules) -> dict[str, Column]:
@@ -266,8 +254,8 @@ def _base_faults(rules: QualityRules) -> dict[str, Column]:
     }
 
 
-def _is_outside(measure: str, rules: QualityRules, band: Column) -> Column:
+def _is_outside(measure: str, rules: QualityRules) -> Column:
     margin: Margin = getattr(rules, measure)
     chance = F.try_divide(F.lit(margin.noise), F.sqrt("n_tokens"))
-    lower, upper = band["lower"] - chance - margin.below, band["upper"] + chance + margin.above
-    return ~F.col(measure).between(lower, upper)
+    lower, upper = _blended_fences(measure, rules)
+    return ~F.col(measure).between(lower - chance - margin.below, upper + chance + margin.above)

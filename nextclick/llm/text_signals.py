@@ -40,12 +40,11 @@ SCRIPT_STARTS = {
 }
 
 
-def language_or_script(languages: pa.Array, texts: pa.Array) -> list[str]:
-    """Each text's language, or where that is null, the script of most of its characters."""
-    return [
-        _main_script(texts[row].as_py()) if language is None else language
-        for row, language in enumerate(languages.to_pylist())
-    ]
+def main_scripts(texts: pa.Array) -> pa.Array:
+    """The script of most of each text's characters."""
+    beyond_latin = pc.match_substring_regex(texts, r"[^\x00-\x{036F}]")
+    counted = pa.array(map(_main_script, texts.filter(beyond_latin).to_pylist()), pa.string())
+    return pc.replace_with_mask(pa.repeat("latin", len(texts)), beyond_latin, counted)
 
 
 def surface_signals(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -1,12 +1,19 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from nextclick.llm.quality import drop_low_quality, fit_bands, judge_quality, measure_texts
+from nextclick.llm.quality import (
+    DEFAULT_QUALITY,
+    drop_low_quality,
+    fit_bands,
+    judge_quality,
+    measure_texts,
+)
 from nextclick.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import bag, frame, numbered, odd_rows, prose, vocabulary, words_of
@@ -92,6 +99,47 @@ def test_a_table_of_two_texts_is_held_to_fixed_bands(spark):
     assert kept_ids(spark, numbered([CLEAN[0], hex_junk(0, 45)])) == [0]
 
 
+def test_good_texts_of_another_script_are_kept_however_few(spark):
+    # Words of Devanagari syllables, made up for the test.
+    syllables = [letter + vowel for letter in "कगचजतदनपबमयरलवसह" for vowel in ("", *"ािीेो")]
+
+    def text(draws):
+        return " ".join("".join(draws.choices(syllables, k=draws.randint(1, 3))) for _ in range(90))
+
+    sizes = [size for size in (1, 9, 10, 11) for _ in range(size)]
+    foreign = [(80 + n, text(random.Random(n)), f"of {size}", None) for n, size in enumerate(sizes)]
+    assert kept_ids(spark, numbered(CLEAN) + foreign) == list(range(111))
+
+
+def plain_fences(values):
+    quantiles = np.quantile(np.round(values, 3), (np.arange(200) + 0.5) / 200)
+    width, lower, upper = min(zip(quantiles[100:] - quantiles[:100], quantiles, quantiles[100:]))
+    bulk = quantiles[(quantiles >= lower - width) & (quantiles <= upper + width)]
+    lower, upper = bulk[len(bulk) // 4], bulk[-1 - len(bulk) // 4]
+    return np.array([2 * lower - upper, 2 * upper - lower])
+
+
+def test_verdicts_equal_a_plain_computation(spark, sample_dir):
+    rows = judge_quality(read_table(spark, sample_dir, "documents")).collect()
+
+    def within(texts, measure, prior, *keys):
+        groups, (below, above, noise) = defaultdict(list), getattr(DEFAULT_QUALITY, measure)
+        for text in texts:
+            groups[tuple(text[key] for key in keys)].append(text)
+        for peers in groups.values():
+            weight, fences = (len(peers) / 10) ** 2, plain_fences([one[measure] for one in peers])
+            lower, upper = (weight * fences + prior) / (weight + 1)
+            for text, chance in ((one, noise / one.n_tokens**0.5) for one in peers):
+                if lower - chance - below <= text[measure] <= upper + chance + above:
+                    yield text.text_hash
+
+    texts = {row.text_hash: row for row in rows if not row.base_failed}
+    usual = set(within(texts.values(), "chars_per_token", (1.8, 6), "language"))
+    usual &= set(within(texts.values(), "fallback_share", (0, 0.05), "language"))
+    kept = set(within(map(texts.get, usual), "token_entropy", (5, 11), "language", "length_class"))
+    assert {row.text_hash for row in rows if row.kept} == kept < set(texts)
+
+
 def test_a_third_of_distinct_junk_does_not_stretch_the_bands(spark):
     # Spam of a few words, made up for the test.
     spam = [" ".join(random.Random(n).choices(prose(101, 6).split(), k=130)) for n in range(40)]
