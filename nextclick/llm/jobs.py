@@ -56,6 +56,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def source_and_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix to equal quotas for all sources and all languages, and say which each copy counts for.
+
+    Every document can serve both its source and its language, so the quotas compete for it.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    memberships = F.array(*[F.concat_ws(":", F.lit(name), name) for name in ("source", "lang")])
+    mix = mix_sources(documents, (1,), MIX_BUDGET, MAX_REPEATS, memberships)
+    return mix.decisions().select("doc_id", "source", "lang", "size", "copies", "taken_for")
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that each document states, and the legal text that no rule explains."""
     scanned = scan_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -163,7 +174,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the embeddings, and give each its distance, the inertias and its centroid's digest."""
+    """Cluster the embeddings, and list each one's distance, inertias and centroid digest."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"), EMBEDDING_SIZE)
     clustering = cluster_vectors(vectors, N_CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
     (inertia,) = clustering.centroids.agg(F.sum("inertia")).first()

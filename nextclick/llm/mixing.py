@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
-from typing import NamedTuple
+from functools import partial
+from itertools import accumulate, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.arrow_steps import local_table
+from nextclick.arrow_steps import Columns, local_table, map_groups, transpose
 from nextclick.config import SEED
 from nextclick.functions.arrays import array_literal
+from nextclick.llm.components import connected_components
 from nextclick.llm.documents import text_or_empty, unpack, whole_row, word_count
 from nextclick.llm.flow import route
 from nextclick.llm.offsets import with_offsets
@@ -27,14 +30,6 @@ Weights = Mapping[Source, float]
 MAX_PATTERNS = 100_000
 
 
-class _Pattern(NamedTuple):
-    """The documents that belong to exactly these sources, and their total size."""
-
-    name: str
-    sources: list[Source]
-    size: int
-
-
 @dataclass(frozen=True)
 class Mix:
     """Which documents a mix takes, and how often.
@@ -69,12 +64,13 @@ def mix_sources(
 ) -> Mix:
     """Choose documents, some more than once, so that each source gets its share of the budget.
 
-    Documents are summed by their membership pattern, the set of their sources. A source that shares
-    no documents fills its quota from its own, and misses its target by half a document at most.
-    For the others, a minimum-cost flow routes each pattern's size to the quotas, repeating as
-    little as it can. A pattern's documents are then read in seeded order, pass after pass, and cut
-    where each share ends. The cuts become thresholds on the seeded draw, so no text is shuffled
-    and reruns agree.
+    Documents are summed by their membership pattern, the set of their sources. A minimum-cost flow
+    routes each pattern's size to the quotas, repeating as little as it can. Sources that are linked
+    by shared documents form one network, and the networks are solved in tasks, side by side.
+
+    A pattern's documents are then read in seeded order, pass after pass, and cut within half a
+    document of where each share ends. The cuts become thresholds on the seeded draw, so no text is
+    shuffled and reruns agree.
 
     Args:
         weights: Each source's weight, or weights that the sorted sources get in turn, or a function
@@ -83,8 +79,7 @@ def mix_sources(
         max_repeats: Most copies of a document. What a source can't give is shared by the others.
         sources: An array of each document's sources; by default the column ``source``.
         size: Each document's size, such as its tokens; by default its words.
-        max_patterns: The flow is solved in one place, so more patterns than this are an error.
-            Sources that share no documents don't count.
+        max_patterns: More patterns in one network are an error. Networks aren't limited.
 
     Null is a source of its own and sorts last. A document with a null or empty array of sources is
     never taken. A null or empty text, or a null or negative size, has size 0, and a long text is
@@ -139,11 +134,11 @@ def _own_pattern() -> Column:
 
 
 def _sum_per_source(patterns: DataFrame) -> DataFrame:
-    """Each ``source``, its own ``pattern``, its size and whether it ``overlaps`` with another."""
+    """Each ``source``, its own ``pattern``, and the size of all patterns that it is in."""
     return (
         patterns.withColumn("source", F.explode("names"))
         .groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.max(F.size("names") > 1).alias("overlaps"))
+        .agg(F.sum("size").alias("source_size"))
         .withColumn("pattern", _own_pattern())
     )
 
@@ -195,24 +190,35 @@ def _shares(
     patterns: DataFrame, targets: DataFrame, max_repeats: int, max_patterns: int
 ) -> DataFrame:
     """The ``amount`` that each pattern gives to each of its sources, and its running ``end``."""
-    overlapping = targets.where("overlaps")
-    partly_alone = patterns.join(overlapping, "pattern", "left_semi")
-    found = patterns.where("size(names) > 1").union(partly_alone).limit(max_patterns + 1).collect()
-    if len(found) > max_patterns:
-        raise ValueError(f"There are more than {max_patterns} combinations of sources.")
-    shared = sorted(map(_Pattern._make, found))
-    quotas = overlapping.select("source", "quota").sort(F.asc_nulls_last("source"))
-    quotas = dict(quotas.collect()) if shared else {}
-    flows = route([p.size for p in shared], [p.sources for p in shared], quotas, max_repeats)
+    members = patterns.select("*", F.posexplode("names").alias("number", "source")).withColumns(
+        {"own": _own_pattern(), "node": F.xxhash64("source"), "other": F.expr("xxhash64(names[0])")}
+    )
+    linked = join_lookup(members, connected_components(members), "node", "left")
+    network = F.coalesce("component", "node").alias("network")
+    arcs = join_lookup(linked, targets.selectExpr("pattern AS own", "quota"), "own")
+    arcs = materialize(arcs.select(network, "pattern", "number", "source", "size", "quota"), "arcs")
+    sizes = arcs.where("number = 0").groupBy("network").count()
+    if not sizes.where(F.col("count") > max_patterns).isEmpty():
+        raise ValueError(f"More than {max_patterns} combinations of sources are linked.")
 
-    # Documents without sources get one empty share.
-    rows = [("[]", 0, None, 0, 0)]
-    for pattern, flow in zip(shared, flows):
-        for number, share in enumerate(zip(pattern.sources, flow, accumulate(flow))):
-            rows.append((pattern.name, number, *share))
     schema = "pattern string, number int, source string, amount bigint, end bigint"
-    alone = targets.where("NOT overlaps").select("pattern", F.lit(0), "source", "quota", "quota")
-    return local_table(patterns.sparkSession, rows, schema).union(alone)
+    routed = map_groups(arcs.groupBy("network"), partial(_route_network, max_repeats), schema)
+    # Documents without sources get one empty share.
+    return routed.union(local_table(patterns.sparkSession, [("[]", 0, None, 0, 0)], schema))
+
+
+def _route_network(max_repeats: int, network: pa.Table) -> Columns:
+    arcs = sorted(network.to_pylist(), key=itemgetter("pattern", "number"))
+    patterns = [list(own) for _, own in groupby(arcs, itemgetter("pattern"))]
+    members = [[arc["source"] for arc in own] for own in patterns]
+    quotas = {arc["source"]: arc["quota"] for arc in arcs}
+    flows = route([own[0]["size"] for own in patterns], members, quotas, max_repeats)
+    shares = (
+        (arc["pattern"], arc["number"], arc["source"], amount, end)
+        for own, flow in zip(patterns, flows)
+        for arc, amount, end in zip(own, flow, accumulate(flow))
+    )
+    return transpose(shares, "pattern", "number", "source", "amount", "end")
 
 
 def _cuts(units: DataFrame, shares: DataFrame) -> DataFrame:

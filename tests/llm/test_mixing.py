@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextclick.llm.flow import COST_STEPS, route
+from nextclick.llm.jobs import source_and_language_mix
 from nextclick.llm.mixing import capped_targets, mix_sources
 from tests.llm.corpora import bag, frame, numbered, odd_rows, prose, words_of
 
@@ -93,6 +94,31 @@ def test_sources_that_share_no_documents_are_not_limited(spark, as_if_large):
         assert abs(size * copies - round(targets[source])) <= size / 2
 
 
+def test_the_seeded_choice_equals_reading_each_source_in_passes(spark):
+    documents = frame(spark, numbered([prose(n, 1 + n % 37) for n in range(240)]))
+    mix = mix_sources(documents, (3, 1, 2), budget=1.2, seed=7)
+    draw = F.xxhash64(F.lit(7), "doc_id", "text")
+    rows, expected = mix.decisions().sort(draw).collect(), Counter()
+    for source, quota in mix.quotas.select("source", "routed").collect():
+        for row in 2 * [row for row in rows if row.source == source]:
+            expected[row.doc_id] += row.size / 2 < quota
+            quota -= row.size
+    assert {row.doc_id: row.copies for row in rows} == expected
+    assert set(expected.values()) == {0, 1, 2}
+
+
+def test_sources_and_languages_fill_equal_quotas(spark, sample_dir):
+    taken, sizes, rows = Counter(), Counter(), source_and_language_mix(spark, sample_dir).collect()
+    for row in rows:
+        own = [f"source:{row.source}", f"lang:{row.lang}"]
+        assert set(row.taken_for) <= set(own) and row.copies <= 2
+        sizes.update(dict.fromkeys(own, row.size))
+        taken.update({name: row.size * row.taken_for.count(name) for name in own})
+    caps = {name: 2 * size for name, size in sizes.items()}
+    targets = capped_targets(dict.fromkeys(sizes, 1), caps, Fraction(3, 4) * sizes.total())
+    assert all(taken[name] == pytest.approx(float(targets[name]), rel=0.2) for name in sizes)
+
+
 def test_too_many_patterns_are_refused(spark):
     overlapping = F.array("source", F.lit("all"))
     with pytest.raises(ValueError, match="combinations of sources"):
