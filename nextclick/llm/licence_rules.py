@@ -7,11 +7,13 @@ public licence texts and their standard notices.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# What a licence allows, from the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+UNKNOWN = "unknown"
+
+# What a document's terms allow, from the least to the most restrictive.
+CATEGORIES = ("public_domain", "permissive", "copyleft", UNKNOWN, "restricted", "proprietary")
 
 # A sentence is legal text if it holds one of these, in any case, or if it fits a known pattern.
 KEYWORDS = (
@@ -52,10 +54,11 @@ CUES = (
 class Rule(NamedTuple):
     """A ``licence`` applies where these ``sentences`` follow each other with no legal text between.
 
-    A ``fallback`` counts only in a document that no other rule matches.
+    A rule without a licence only bears on the category. A ``fallback`` counts only in a document
+    to which no other rule gives a licence.
     """
 
-    licence: str
+    licence: str | None
     category: str
     sentences: tuple[str, ...]
     fallback: bool = False
@@ -65,18 +68,19 @@ class Rule(NamedTuple):
 class RuleBook:
     """Sentence patterns by identifier, and rules. An earlier rule uses up the sentences it matches.
 
-    A sentence that fits several patterns gets all their identifiers, in this order. A sentence
-    without a keyword is tried if one of the ``cues`` is found in it, and by default always.
+    A sentence that fits several patterns gets all their identifiers, in this order, but one that
+    fits any of the ``overrides`` gets only the first of those. A sentence without a keyword is
+    tried if one of the ``cues`` is found in it, and by default always.
     """
 
     keywords: tuple[str, ...]
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
     cues: tuple[str, ...] = ("",)
+    overrides: dict[str, str] = field(default_factory=dict)
 
 
 _GRANT = (
-    r"(?<!not )(?<!never )(?<!n t )(?<!no longer )"
     r"\b(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it)"
     r"(?: \S+){0,4}? under|governed by|covered by|subject to|spdx license identifier|^license)"
 )
@@ -122,15 +126,18 @@ def _creative_commons(terms: tuple[str, ...]) -> str:
     return rf"{' '.join([_CC, *map(_CC_TERMS.get, terms)])}\b(?! (?:{any_term})\b)"
 
 
+_NAME_END = r"(?: license| or | and | with |$)"
+
 # Licences that one sentence names: their category and how they are named.
 _NAMED = {
-    "MIT": ("permissive", r"mit\b(?: style)?(?: license| or | and |$)"),
+    "MIT": ("permissive", rf"mit\b(?: style)?{_NAME_END}"),
     "Apache-2.0": ("permissive", rf"apache(?: software)?(?: license)?{_version('2.0')}"),
     "BSD-3-Clause": ("permissive", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)"),
     "BSD-2-Clause": ("permissive", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    "ISC": ("permissive", r"isc(?: license|$)"),
-    "Zlib": ("permissive", r"zlib(?: license|$)"),
+    "ISC": ("permissive", rf"isc{_NAME_END}"),
+    "Zlib": ("permissive", rf"zlib{_NAME_END}"),
     "BSL-1.0": ("permissive", rf"(?:boost software license|bsl){_version('1.0')}"),
+    "MPL-1.1": ("copyleft", rf"(?:mozilla public license|mpl){_version('1.1')}"),
     "MPL-2.0": ("copyleft", rf"(?:mozilla public license|mpl){_version('2.0')}"),
     "EPL-2.0": ("copyleft", rf"(?:eclipse public license|epl){_version('2.0')}"),
     "CC0-1.0": ("public_domain", r"(?:cc0|creative commons zero)\b"),
@@ -141,8 +148,7 @@ _NAMED = {
 _QUOTED = {
     "copyright": r"\bcopyright (?:c |copyright )*\d{4}",
     "all-rights": r"\ball rights reserved\b",
-    "public-domain": r"(?<!not )\b(?:released|placed|dedicated|is) (?:in|into|to) the "
-    r"public domain",
+    "public-domain": r"\b(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
     "unencumbered": r"free and unencumbered software released into the public domain",
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"copyright notice and this permission notice .{0,40}shall be included in all",
@@ -157,12 +163,42 @@ _QUOTED = {
     "zlib-origin": r"the origin of this software must not be misrepresented",
     "zlib-altered": r"altered source versions must be plainly marked as such",
     "zlib-notice": r"this notice may not be removed or altered from any source distribution",
+    "verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license",
     "no-warranty": r"\b(?:provided (?:\S+ ){0,8}?as is|without any warranty|on an as is basis)\b",
     "no-liability": r"\bin no event (?:shall|will) .{0,80}?\bliable\b",
     "where-to-read": r"(?:may obtain|should have received) a copy of the|\bsee the .{0,40}license",
 }
 
+# The headings of licences that are too long to follow sentence by sentence, and their categories.
+_HEADINGS = {
+    "Apache-2.0": ("permissive", r"^apache license version 2\.0 january 2004"),
+    "CC0-1.0": ("public_domain", r"^cc0 1\.0 universal$"),
+    "MPL-1.1": ("copyleft", r"^mozilla public license version 1\.1$"),
+    "MPL-2.0": ("copyleft", r"^mozilla public license version 2\.0$"),
+}
+
+# Words that deny what follows closely, and words that deny it for the subject of their sentence.
+_NEGATION = (
+    r"\b(?:(?:not|never|cannot|\w+n t|no longer)(?: \S+){0,3}?"
+    r"|(?:no|none|nothing|neither)(?: \S+){0,12}?)"
+)
+
+# A subject that is only a part of the document.
+_PART = (
+    r"\b(?:portions?|parts?|some|sections?|chapters?|excerpts?|cover|photo(?:graph)?s?|images?"
+    r"|pictures?|illustrations?|figures?|maps?|logos?|icons?|fonts?|music)(?: \S+){0,10}?"
+)
+
+# Sentences in which a licence speaks of other works or licences.
+_CROSS_REFERENCES = (
+    "permission to link or combine any covered work with a work licensed under",
+    "most gnu software including some libraries is covered by",
+    "gnu gpl refers to version",
+)
+
 _QUOTED_RULES = (
+    Rule(None, UNKNOWN, ("denial",)),
+    Rule(None, UNKNOWN, ("spdx-unknown",)),
     Rule("MIT", "permissive", ("mit-permission", "mit-notice", "no-warranty")),
     Rule("ISC", "permissive", ("isc-permission", "no-warranty")),
     Rule(
@@ -194,6 +230,8 @@ def _standard_rules() -> RuleBook:
         for number in _GNU_VERSIONS[family]:
             exact = f"{family}-{number}"
             sentences[exact] = _granted(name + _version(number))
+            sentences[f"{exact}-text"] = rf"^gnu {name}{_version(number)} (?:\d+ )?[a-z]+ \d{{4}}"
+            rules.append(Rule(exact, "copyleft", (f"{exact}-text", "copyright", "verbatim")))
             rules.append(Rule(f"{exact}-or-later", "copyleft", (family, exact, "or-later")))
             rules.append(Rule(f"{exact}-only", "copyleft", (family, exact)))
         rules.append(Rule(family, "copyleft", (family,)))
@@ -210,7 +248,36 @@ def _standard_rules() -> RuleBook:
     for number in _CC_VERSIONS:
         sentences[f"cc-{number}"] = rf"\b{_CC}(?: [a-z]+){{0,6}}?{_version(number)}"
 
-    return RuleBook(KEYWORDS, sentences | _QUOTED, (*_QUOTED_RULES, *rules), CUES)
+    for name, (category, heading) in _HEADINGS.items():
+        sentences[f"{name}-text"] = heading
+        rules.append(Rule(name, category, (f"{name}-text",)))
+
+    rules = [*_QUOTED_RULES, *rules]
+    sentences |= _QUOTED | {"spdx-unknown": _unknown_expression(rules)}
+    return RuleBook(KEYWORDS, sentences, tuple(rules), CUES, _overrides())
+
+
+def _unknown_expression(rules: list[Rule]) -> str:
+    """An SPDX line with any term that no rule names. An exception only allows more."""
+    names = sorted({rule.licence.lower().replace("-", " ") for rule in rules if rule.licence})
+    term = rf"(?:{'|'.join(names)})(?: or later)?(?: with (?:\S+ ){{1,3}}?exception(?: [\d.]+)?)?"
+    return rf"^spdx license identifier (?!{term}(?: (?:and|or) {term})*$)"
+
+
+def _overrides() -> dict[str, str]:
+    """Sentences that name a licence without granting it for the document.
+
+    A grant for a part still counts if it has conditions, since they bind whoever takes the whole.
+    """
+    conditional = [name for category, name in _NAMED.values() if category == "copyleft"]
+    conditional += [*_GNU.values(), rf"{_CC} (?:{'|'.join(_CC_TERMS.values())})\b"]
+    names = "|".join([*(name for _, name in _NAMED.values()), *_GNU.values(), _CC])
+    grant = rf"(?:{_granted(f'(?:{names})')}|(?:in|into|to) the public domain)"
+    return {
+        "cross-reference": "|".join(_CROSS_REFERENCES),
+        "denial": rf"{_NEGATION} {grant}",
+        "partial-grant": rf"^(?!.*(?:{'|'.join(conditional)}))(?:\S+ ){{0,2}}?{_PART} {grant}",
+    }
 
 
 STANDARD_RULES = _standard_rules()

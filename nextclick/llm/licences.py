@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from nextclick.functions.arrays import array_literal
 from nextclick.llm.documents import text_or_empty, unpack, whole_row
-from nextclick.llm.licence_rules import CATEGORIES, STANDARD_RULES, RuleBook
-
-UNKNOWN = "unknown"
+from nextclick.llm.licence_rules import CATEGORIES, STANDARD_RULES, UNKNOWN, RuleBook
 
 # A sentence ends with a stop that isn't part of an abbreviation, at a line without letters or
 # digits, or before and after an SPDX line. Other line breaks only wrap it.
@@ -34,12 +32,13 @@ def scan_licences(documents: DataFrame, book: RuleBook = STANDARD_RULES) -> Data
 
     A text is cut into sentences. These are normalised and mapped to the identifiers of known
     licence sentences, or else, if they hold a legal keyword, to ``unknown``. The rules are then
-    matched, in order, against that sequence. So a licence that is only mentioned or denied, or
-    quoted with a foreign clause inside, isn't taken for granted.
+    matched, in order, against that sequence. So a licence isn't taken for granted if it is only
+    mentioned, denied, given for a part such as a photo, or quoted with a foreign clause inside.
 
     The added columns are ``sentence_ids`` (the sequence), ``licences`` (distinct and sorted, SPDX
-    names where there are any), ``category`` (the most restrictive of them; ``unknown`` for legal
-    text that matches no rule, ``none`` without legal text) and ``unknown_sentences``, to review.
+    names where there are any), ``category`` and ``unknown_sentences``, to review. The category is
+    the most restrictive that applies. It is ``none`` without legal text, ``unknown`` for legal text
+    that matches no rule, and at least that after a denial or an SPDX term that no rule names.
 
     A null or empty text has no licence, and a long one is scanned in full. Every row is scanned on
     its own, whatever its id, and a repeated notice counts once. Further columns pass through
@@ -51,12 +50,13 @@ def scan_licences(documents: DataFrame, book: RuleBook = STANDARD_RULES) -> Data
     rows = _once(rows, "matched", _matched_rules(F.col("sentence_ids"), book))
 
     proper = F.filter("matched", lambda rule: ~rule.fallback)
-    counting = F.when(F.size(proper) > 0, proper).otherwise(F.col("matched"))
+    has_licence = F.exists(proper, lambda rule: rule.licence.isNotNull())
+    counting = F.when(has_licence, proper).otherwise(F.col("matched"))
     strictest = F.get(array_literal(CATEGORIES, "string"), F.array_max(counting["strictness"]))
     otherwise = F.when(F.size("legal") > 0, UNKNOWN).otherwise("none")
     unknown = F.filter("legal", lambda entry: F.array_contains(entry.ids, UNKNOWN))
     added = {
-        "licences": F.array_sort(F.array_distinct(counting["licence"])),
+        "licences": F.array_sort(F.array_distinct(F.array_compact(counting["licence"]))),
         "category": F.coalesce(strictest, otherwise),
         "unknown_sentences": unknown["sentence"],
     }
@@ -95,8 +95,11 @@ def _legal_sentences(text: Column, book: RuleBook) -> Column:
 
 
 def _identifiers(sentence: Column, book: RuleBook) -> Column:
-    tests = [F.when(sentence.rlike(pattern), name) for name, pattern in book.sentences.items()]
-    return F.split(F.regexp_replace(F.concat_ws(",", *tests), "^$", UNKNOWN), ",")
+    def tests(patterns: dict[str, str]) -> list[Column]:
+        return [F.when(sentence.rlike(pattern), name) for name, pattern in patterns.items()]
+
+    found = F.coalesce(*tests(book.overrides), F.concat_ws(",", *tests(book.sentences)))
+    return F.split(F.regexp_replace(found, "^$", UNKNOWN), ",")
 
 
 def _matched_rules(ids: Column, book: RuleBook) -> Column:

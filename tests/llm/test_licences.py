@@ -1,6 +1,9 @@
+import random
 from dataclasses import replace
 
-from nextclick.llm.licence_rules import STANDARD_RULES
+import regex
+
+from nextclick.llm.licence_rules import CATEGORIES, STANDARD_RULES
 from nextclick.llm.licences import scan_licences
 from tests.llm.corpora import frame, numbered, odd_rows, prose
 
@@ -56,6 +59,68 @@ CASES = [
     (prose(2, 50), [], "none"),
 ]
 
+VERBATIM = """
+ Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""
+COMBINING = """You have permission to link or combine any covered work with a work licensed
+under version 3 of the GNU Affero General Public License into a single combined work."""
+RESERVED = ["All-Rights-Reserved"], "proprietary"
+
+# These notices are made up for the test.
+CASES += [
+    ("This work may not be distributed under the MIT License.", [], "unknown"),
+    ("This code cannot be released under the Apache License 2.0.", [], "unknown"),
+    ("It hasn't been placed in the public domain.", [], "unknown"),
+    ("No part of this book is released under CC BY 4.0. All rights reserved.", *RESERVED),
+    ("© 2024 Acme. All rights reserved. The cover photo is in the public domain.", *RESERVED),
+    ("Licensed under MIT. The index is not available under the MIT License.", ["MIT"], "unknown"),
+    ("Icons are licensed under CC BY 4.0.", [], "unknown"),
+    ("Licensed under MIT. Parts are covered by the GPL.", ["GPL", "MIT"], "copyleft"),
+    ("This file is part of Example, which is licensed under MIT.", ["MIT"], "permissive"),
+    ("SPDX-License-Identifier: MIT AND SSPL-1.0", ["MIT"], "unknown"),
+    ("SPDX-License-Identifier: (MIT OR Zlib WITH LLVM-exception)", ["MIT", "Zlib"], "permissive"),
+    (f"GNU GENERAL PUBLIC LICENSE{VERBATIM}{COMBINING}", ["GPL-3.0"], "copyleft"),
+    (f"GNU LESSER GENERAL PUBLIC LICENSE{VERBATIM}", ["LGPL-3.0"], "copyleft"),
+    ("MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nAll Rights Reserved.", ["MPL-1.1"], "copyleft"),
+]
+
+
+def plain_scan(text, book=STANDARD_RULES):
+    """The licences and the category of a text, with every sentence tried against every pattern."""
+    ids, lines = [], regex.sub(r"(spdx-license-identifier:.*)", r"\n\n\1\n\n", (text or "").lower())
+    for raw in regex.split(r"[.!?](?<!\b(?:v|ver|inc|ltd|co|e\.g)\.)[\"')]*\s|\n[\W_]*\n", lines):
+        spelled = raw.replace("licenc", "licens").replace("©", " copyright ")
+        spelled = regex.sub(r"(?<=\d)\+", " or later ", spelled)
+        sentence = " ".join(regex.findall(r"(?:[\p{L}\p{N}]|(?<=\d)\.(?=\d))+", spelled))
+        overrides, found = (
+            [name for name, pattern in patterns.items() if regex.search(pattern, sentence)]
+            for patterns in (book.overrides, book.sentences)
+        )
+        ids += overrides[:1] or found or ["unknown"] * any(word in raw for word in book.keywords)
+    matched = []
+    for rule in book.rules:
+        for span in (slice(first, first + len(rule.sentences)) for first in range(len(ids))):
+            if tuple(ids[span]) == rule.sentences:
+                ids[span] = [None] * len(rule.sentences)
+                matched.append(rule)
+    if any(rule.licence and not rule.fallback for rule in matched):
+        matched = [rule for rule in matched if not rule.fallback]
+    categories = [rule.category for rule in matched] or ["unknown"] * bool(ids)
+    licences = sorted({rule.licence for rule in matched} - {None})
+    return licences, max(categories, key=CATEGORIES.index, default="none")
+
+
+def test_a_plain_matcher_agrees_on_notices_in_any_combination(spark):
+    draws, notices = random.Random(1), [case[0] for case in CASES if len(case[0]) < 1000]
+    gaps = [" ", "\n", "\n\n"]
+    texts = [draws.choice(gaps).join(draws.sample(notices, n % 4)) for n in range(300)]
+    rows = scan_licences(frame(spark, numbered(texts))).collect()
+    assert [(row.licences, row.category) for row in rows] == [plain_scan(row.text) for row in rows]
+
 
 def test_notices_get_their_licences(spark):
     scanned = scan_licences(frame(spark, numbered(case[0] for case in CASES))).sort("doc_id")
@@ -109,4 +174,4 @@ def test_the_scan_needs_no_python_and_no_shuffle(spark, capsys):
 
 def test_rules_name_only_known_sentences():
     named = {name for rule in STANDARD_RULES.rules for name in rule.sentences}
-    assert named <= set(STANDARD_RULES.sentences)
+    assert named <= set(STANDARD_RULES.sentences | STANDARD_RULES.overrides)
