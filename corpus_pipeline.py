@@ -1,8 +1,8 @@
 """From raw documents to the shards of a training corpus.
 
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but
-the last return the columns that they were given. Null and empty texts go in the first stage,
-repeated rows in the second, and an empty table stays empty.
+the last return the columns that they were given, whatever their names. Every stage reads long texts
+in full, takes a null id like any other, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ import argparse
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from nextclick.llm.decontamination import drop_contaminated, find_contamination
+from nextclick.llm.documents import ROW_KEY, keyed_texts, unpack, whole_row
 from nextclick.llm.jobs import N_SHARDS, standard_mix
 from nextclick.llm.quality import drop_low_quality
 from nextclick.llm.sharding import assign_shards, write_shards
@@ -25,28 +27,50 @@ from nextclick.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or unlike their language when tokenized."""
+    """Drop the documents that are too short, repetitive or unlike their language when tokenized.
+
+    Null and empty texts go. A null language is the text's script. Repeated rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose 5-word shingles agree to 80%."""
+    """Keep the first of each group of documents whose 5-word shingles agree to 80%.
+
+    Null and empty texts resemble nothing and stay. Of rows that tie in id and text, one stays.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's table ``benchmark``."""
+    """Drop the documents that quote the folder's table ``benchmark``.
+
+    Null and empty texts quote nothing and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. A repeat keeps its id."""
+    """Leave out or repeat documents until each source has its share. A repeat keeps its id.
+
+    Null is a source of its own. Null and empty texts weigh nothing, and are drawn like the others.
+    Repeated rows are taken equally often.
+    """
     return standard_mix(docs).corpus()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``, with nearly equal bytes in all shards."""
-    return assign_shards(docs, N_SHARDS)
+    """Add each row's ``size``, ``shard`` and ``slot``, with nearly equal bytes in all shards.
+
+    The three replace any columns of these names. Each copy of a repeated row is placed on its own,
+    so that a model doesn't meet them back to back. A null or empty text takes one byte.
+    """
+    other_columns = F.col("row").dropFields("text").cast("string")
+    copy_no = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(other_columns))
+    numbered = keyed_texts(docs, whole_row()).select(*ROW_KEY, "row", copy_no.alias("copy_no"))
+    size = F.zeroifnull(F.octet_length("row.text")) + 1
+    placed = assign_shards(numbered, N_SHARDS, size, group=F.struct(*ROW_KEY, "copy_no"))
+    return unpack(placed, "size", "shard", "slot")
 
 
 STAGES = [

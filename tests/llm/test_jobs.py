@@ -1,17 +1,34 @@
 """The jobs and the pipeline on whole data folders."""
 
+import math
 import random
+import zlib
 from collections import Counter
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from nextclick.llm import jobs, jobs_sql
 from nextclick.scratch import materialize
-from tests.llm.corpora import bag, edited, frame, numbered, odd_rows, prose, table
+from tests.compare import assert_same_rows
+from tests.llm.corpora import (
+    bag,
+    edited,
+    frame,
+    lower,
+    numbered,
+    odd_rows,
+    prose,
+    table,
+    vocabulary,
+    words_of,
+)
+from tests.llm.test_licences import CASES, plain_scan
+from tests.llm.test_quality import plain_measures
 from tests.test_lost_work import losing_work
 
 QUESTION = prose(900, 25)
@@ -30,8 +47,9 @@ def folder(tmp_path):
         (jobs.similar_documents, jobs_sql.SIMILAR_DOCUMENTS),
         (jobs.contamination_report, jobs_sql.CONTAMINATION_REPORT),
         (jobs.archive_pages, jobs_sql.ARCHIVE_PAGES),
+        (jobs.top_collocations, jobs_sql.TOP_COLLOCATIONS),
     ],
-    ids=["similar_documents", "contamination_report", "archive_pages"],
+    ids=["similar_documents", "contamination_report", "archive_pages", "top_collocations"],
 )
 def test_job_equals_its_sql(spark, sample_dir, job, statement):
     with duckdb.connect() as connection:
@@ -42,6 +60,50 @@ def test_job_equals_its_sql(spark, sample_dir, job, statement):
         assert bag(result.collect()) == bag(expected.fetchall())
 
 
+@pytest.fixture
+def odd_documents(folder):
+    rows = numbered(case[0] for case in CASES if len(case[0]) < 1000)
+    rows += [(100 + n, *row[1:]) for n, row in enumerate(odd_rows())]
+    pq.write_table(table(rows), f"{folder}/documents.parquet")
+    return {doc_id: text or "" for doc_id, text, *_ in rows}
+
+
+def test_licence_token_and_quality_reports_on_odd_rows(spark, folder, odd_documents):
+    model, texts = SentencePieceProcessor(model_file=vocabulary()), odd_documents.items()
+    licences = jobs.licence_report(spark, folder).select("doc_id", "licences", "category")
+    assert bag(licences.collect()) == bag((n, *plain_scan(text)) for n, text in texts)
+    sizes = [(n, len(text.encode()), len(model.encode(text))) for n, text in texts]
+    assert bag(jobs.token_report(spark, folder).collect()) == bag((*s, s[2] > 4096) for s in sizes)
+    measures = [(n, *plain_measures(text, model)) for n, text in texts]
+    judged = jobs.quality_report(spark, folder).collect()
+    assert bag(row[:7] for row in judged) == bag((*row[:6], row[8]) for row in measures)
+
+
+def test_the_likelihood_report_on_odd_rows(spark, folder, odd_documents):
+    tokens = {n: [*words_of(lower(text)), None] for n, text in odd_documents.items()}
+    held_out = {n: zlib.crc32(str(n).encode()) % 7 == 2 for n in tokens}
+    seen = Counter(token for n in tokens if not held_out[n] for token in tokens[n])
+    n_seen = seen.total()
+    expected = [
+        (n, held_out[n], len(own), sum(token in seen for token in own), n_seen, sum(scores))
+        for n, own in tokens.items()
+        for scores in [(math.log10((seen[token] + 1) / (n_seen + len(seen) + 1)) for token in own)]
+    ]
+    columns = "doc_id held_out n_tokens n_known train_tokens base_score".split()
+    assert_same_rows(jobs.likelihood_report(spark, folder).select(*columns).collect(), expected)
+
+
+def test_the_shard_plan_on_odd_rows(spark, folder, odd_documents):
+    rows = jobs.shard_plan(spark, folder).collect()
+    encoded = {n: text.encode() for n, text in odd_documents.items()}
+    digests = [(n, len(text) + 1, zlib.crc32(text)) for n, text in encoded.items()]
+    assert bag(row[:3] for row in rows) == bag(digests)
+    assert len({(row.text_crc32, row.shard) for row in rows}) == len(set(encoded.values()))
+    sizes = Counter(row.shard for row in rows)
+    slots = [(shard, slot) for shard, size in sizes.items() for slot in range(size)]
+    assert bag((row.shard, row.slot) for row in rows) == bag(slots)
+
+
 def test_sources_are_weighted_in_the_order_of_their_names(spark, folder):
     sizes = {"B": 100, "a": 400, "é": 400, None: 300}
     sources = [source for source, size in sizes.items() for _ in range(size // 10)]
@@ -74,6 +136,25 @@ def test_each_stage_takes_effect(spark, folder):
     assert kept[4] == kept[3] and docs.select("shard", "slot").distinct().count() == kept[3].total()
 
 
+def test_every_stage_takes_odd_rows(spark, folder):
+    docs, kept = frame(spark, odd_rows()), {}
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, folder).collect()
+        assert all(row["row"] == row["a.b"] == row["text_hash"] == "mine" for row in rows)
+        kept[name] = Counter(row[:4] for row in rows)
+    given, (repeated,) = Counter(odd_rows()), Counter(odd_rows()) - Counter(set(odd_rows()))
+    assert all(len(words_of(text)) >= 20 for _, text, *_ in kept["quality_rules"])
+    assert [kept["jaccard_join"][row] for row in [*odd_rows()[:5], repeated]] == [1, 1, 1, 1, 0, 1]
+    assert kept["decontamination"] == kept["sharding"] == given
+    assert all(n in (given[row], 2 * given[row]) for row, n in kept["source_mixing"].items())
+
+
+def test_repeats_are_spread_over_the_shards(spark, folder):
+    docs = frame(spark, 2 * numbered(prose(n, 20) for n in range(200)))
+    placed = corpus_pipeline.shard(spark, docs, folder)
+    assert placed.select("doc_id", "shard").distinct().count() > 360
+
+
 def test_an_empty_corpus_stays_empty(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.isEmpty() and result.columns[-3:] == ["size", "shard", "slot"]
