@@ -86,7 +86,8 @@ class Terms:
 
     def stems(self) -> pa.Array:
         """The first letters of each term, marked with a leading space to tell them from terms."""
-        return pc.binary_join_element_wise("", pc.utf8_slice_codeunits(self.plain, 0, _STEM_LETTERS), " ")
+        beginnings = pc.utf8_slice_codeunits(self.plain, 0, _STEM_LETTERS)
+        return pc.binary_join_element_wise("", beginnings, " ")
 
     def places(self, is_wanted: pa.Array | np.ndarray) -> np.ndarray:
         """The ascending numbers of the words whose spelling is wanted."""

@@ -66,9 +66,9 @@ def quantise(embeddings: DataFrame, dimensions: int, scale: int = 256) -> DataFr
 def cluster_vectors(vectors: DataFrame, k: int, rounds: int, seed: int = 0) -> Clustering:
     """Cluster the result of :func:`quantise` around ``k`` centroids, in exact arithmetic.
 
-    The centroids start as the vectors with the least SHA-256 of ``<seed>:<vec_id>``. A round assigns
-    each vector to the nearest and moves that to the floor of its vectors' mean. After the last round,
-    or one that moves nothing, the vectors are assigned once more.
+    The centroids start as the vectors with the least SHA-256 of ``<seed>:<vec_id>``. A round
+    assigns each vector to the nearest and moves that to the floor of its vectors' mean. The vectors
+    are assigned once more after the last round. One that moves nothing ends the search early.
 
     Ties go to the lower cluster, and a centroid without vectors stays, so equal vectors among the
     seeds leave clusters empty. Repeated rows count each time. Null ids are clustered too, and are

@@ -53,16 +53,17 @@ def mine_collocations(
     A-Z are read in lower case. Texts are split into pieces at ``.,;:!?`` and line breaks, and those
     into words at spaces and tabs. Every occurrence within a piece counts, overlapping ones too.
 
-    A ``phrase`` occurs ``a`` times among the group's ``n`` words. Cut after ``cut`` words, its parts
-    occur ``l`` and ``r`` times, which gives the exact ``score`` floor(1000 a n / (l r)). The weakest
-    cut counts, and of equals the first. ``rank`` runs from 1 by score and then ``a``, both
+    A ``phrase`` occurs ``a`` times among the group's ``n`` words. Cut after ``cut`` words, its
+    parts occur ``l`` and ``r`` times, which gives the exact ``score`` floor(1000 a n / (l r)). The
+    weakest cut counts, and of equals the first. ``rank`` runs from 1 by score and then ``a``, both
     descending, and then by the phrase's UTF-8 bytes.
 
     A null group is ``und``. Null and empty texts add nothing, long ones are read in full, and
     repeated rows count each time. Other columns, ids included, are ignored. No rows give no rows.
     """
     spark = documents.sparkSession
-    group = F.coalesce((F.col(per) if isinstance(per, str) else per).cast("string"), F.lit(UNKNOWN_GROUP))
+    given = F.col(per) if isinstance(per, str) else per
+    group = F.coalesce(given.cast("string"), F.lit(UNKNOWN_GROUP))
     texts = documents.select(group.alias("group"), text_or_empty().alias("text"))
 
     def build() -> DataFrame:
@@ -70,7 +71,7 @@ def mine_collocations(
         dictionary = store_result(spark, "chunks", lambda: parsed)
         tables = frequent_phrases(dictionary, rules.max_words, rules.min_count)
         counts = reduce(DataFrame.union, tables).withColumn("phrase", F.expr("string(phrase)"))
-        candidates = counts.selectExpr("group", "phrase", "count AS a", "split(phrase, ' ') AS words")
+        candidates = counts.toDF("group", "phrase", "a").withColumn("words", F.split("phrase", " "))
         kept = _unabsorbed(candidates.where("size(words) > 1"), rules)
         sizes = materialize(count_words(dictionary), "group-sizes")
         return _ranked(_weakest_cuts(materialize(kept, "candidates"), counts, sizes), rules.top)

@@ -2,7 +2,7 @@
 
 The triangle inequality allows for the whole length of the move. But a cluster lies within a sphere,
 and only a move towards that sphere gains so much (Ryšavý and Hamerly, 2016). The gain is symmetric
-around the line of the move, so it is bounded in the plane through that line and the sphere's centre.
+around the line of the move, so it is bounded in the plane through that line and the centre.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""A set of 64-bit hashes that fits a broadcast however many they are, at the price of false hits."""
+"""A set of 64-bit hashes that always fits a broadcast, at the price of false hits."""
 
 from __future__ import annotations
 

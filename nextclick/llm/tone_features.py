@@ -58,13 +58,13 @@ def tone_features(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> np.nd
     abuse = np.unique(np.concatenate([*listed, places]))
     is_long = pc.greater(pc.utf8_length(text.plain), 1)
     letters = text.places(pc.and_not(pc.utf8_is_alpha(text.plain), is_long))
-    in_a_row = (letters[2:] == letters[:-2] + 2) & (words.rows[letters[2:]] == words.rows[letters[:-2]])
+    thirds = letters[2:][letters[2:] == letters[:-2] + 2]
     marked = [
         *[text.places(pc.match_substring_regex(spellings, one)) for one in _STYLES.values()],
         readers,
         text.places(pc.and_(pc.utf8_is_upper(spellings), is_long)),
         text.places(pc.match_substring_regex(spellings, r"[a-z][A-Z]")),
-        letters[2:][in_a_row],
+        thirds[words.rows[thirds] == words.rows[thirds - 2]],
         text.places(text.is_disguised),
         abuse[text.is_disguised[text.codes[abuse]]],
     ]

@@ -24,8 +24,8 @@ _LONGEST_TERM = 64
 class Lexicon:
     """Terms and stems with their weights, the log odds that they add to a text's being toxic.
 
-    Column ``f`` of ``weights`` was learned without the texts of fold ``f``, and the last column from
-    all. So a classifier can learn how far the lexicon is to be trusted on texts that it hasn't seen.
+    Column ``f`` of ``weights`` was learned without the texts of fold ``f``, and the last from all.
+    So a classifier can learn how far the lexicon is to be trusted on texts that it hasn't seen.
     """
 
     terms: pa.Array
@@ -49,7 +49,7 @@ class Lexicon:
 def learn_lexicon(
     examples: DataFrame, n_folds: int, min_evidence: float, max_terms: int
 ) -> DataFrame:
-    """At most ``max_terms`` rows of ``term`` and ``weights``, from ``text``, ``label`` and ``fold``.
+    """Up to ``max_terms`` rows of ``term`` and ``weights``, from ``text``, ``label`` and ``fold``.
 
     A term counts once per text. It has a weight where its share of toxic texts is above the usual,
     with a log likelihood ratio of at least ``min_evidence``. The strongest evidence goes first.
@@ -62,13 +62,14 @@ def learn_lexicon(
         return F.expr(f"array({', '.join(f'sum(if({one}, {count}, 0))' for one in subsets)})")
 
     sums = per_subset("texts * label").alias("toxic"), per_subset("texts").alias("seen")
-    counts = store_result(examples.sparkSession, "terms", lambda: tallies.groupBy("term").agg(*sums))
-    n_toxic, n_seen = counts.agg(*[F.sum(F.col(name)[n_folds]) for name in ("toxic", "seen")]).first()
+    summed = tallies.groupBy("term").agg(*sums)
+    counts = store_result(examples.sparkSession, "terms", lambda: summed)
+    n_toxic, n_seen = counts.selectExpr(f"sum(toxic[{n_folds}])", f"sum(seen[{n_folds}])").first()
     usual = ((n_toxic or 0) + 1) / ((n_seen or 0) + 2)
 
     def evidence(toxic: Column, seen: Column) -> Column:
         parts = (toxic, seen * usual), (seen - toxic, seen * (1 - usual))
-        ratio = sum(F.when(found > 0, found * F.ln(found / due)).otherwise(0) for found, due in parts)
+        ratio = sum(F.when(n > 0, n * F.ln(n / expected)).otherwise(0) for n, expected in parts)
         return F.when(toxic > seen * usual, ratio).otherwise(0.0)
 
     def weight(toxic: Column, seen: Column) -> Column:

@@ -69,7 +69,8 @@ def test_no_point_of_the_sphere_gains_more_than_the_bound(dimensions):
 
 def test_bounds_spare_most_searches_on_clustered_vectors(spark):
     draws = np.random.default_rng(1)
-    points = draws.normal(0, 300, (12, 4))[draws.integers(0, 12, 900)] + draws.normal(0, 25, (900, 4))
+    centres = draws.normal(0, 300, (12, 4))
+    points = draws.normal(centres[draws.integers(0, 12, 900)], 25)
     result = clustered(spark, list(enumerate(points.astype(int).tolist())), k=12, rounds=6)
     assert 1 < result.assignments.groupBy().avg("searches").first()[0] < 3
 

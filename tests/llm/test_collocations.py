@@ -49,7 +49,7 @@ def babble(seed):
     """Few different words between all kinds of separators, with copies, loops and fixed phrases."""
     draws = random.Random(seed)
     words = ["a", "A", "b", "cd", "É", "é", "😀", "￮", "x\x00y", "new york city hall", "z" * 20]
-    gaps = [" "] * 25 + ["  ", "\t", " \t", ", ", ".", " ?! ", "\n", "\x0b", "\x0c", "\r\n", ";", ":"]
+    gaps = [" "] * 25 + ["  ", " \t", ", ", " ?! ", "\r\n", *"\t.\n\x0b\x0c;:"]
     texts = [
         "".join(draws.choice(gaps) + draws.choice(words) for _ in range(draws.randrange(90)))
         for _ in range(60)

@@ -143,7 +143,8 @@ def test_the_job_on_held_out_labels(spark, large_sample_dir, monkeypatch):
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert row.predicted == (row.score >= 0.5) and not (row.held_out and row.doc_id in taught)
-    truth = dict(spark.read.parquet(f"{large_sample_dir}/labels.parquet")["doc_id", "toxic"].collect())
+    labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
+    truth = dict(labels.select("doc_id", "toxic").collect())
     for label, least_share in ((1, 0.85), (0, 0.98)):
         judged = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in judged]) >= least_share
