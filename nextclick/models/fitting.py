@@ -7,8 +7,8 @@ the models here are trained by passes of their own. A pass is one Spark job:
 2. Spark sums the tallies by model, node and cut, and finds each node's best split (``splits``).
 3. One row per node is collected, and the trees grow by it (``runs``).
 
-Folds and trials share these passes, so the users are stored and read once, however many models
-there are. What is shuffled grows with the number of partitions, and what is collected not at all.
+Folds and trials share these passes, and the users are stored once, however many models there are.
+What is shuffled grows with the number of partitions, and what is collected not at all.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,16 @@ from nextclick.models.runs import Run
 from nextclick.models.settings import BoostingSettings
 from nextclick.models.snapshots import Snapshots
 from nextclick.models.splits import find_splits
-from nextclick.models.tallies import LEARNED, LEVELS, TALLY, WATCHED, Grid, Request, Role
+from nextclick.models.tallies import (
+    LEARNED,
+    LEVELS,
+    TALLY,
+    WATCHED,
+    Grid,
+    Request,
+    Role,
+    levels_column,
+)
 from nextclick.operators.joins import task_count
 from nextclick.operators.labels import positive_pairs
 from nextclick.operators.pairs import draw_negatives
@@ -48,16 +57,19 @@ NODE = (
     "input int, threshold double, gain double, lower int, upper int, value double"
 )
 
-# Tasks are sized by their pairs, which count once for every so many models. At the most pairs, a
-# task's log odds take 200 MB.
+# The folds of one setting, and their twins. Tasks are sized by their pairs, which count once for
+# every so many models. At the most pairs, a task's log odds take 200 MB.
 _USUAL_MODELS = 10
 _MAX_TASK_PAIRS = 5_000_000
 
 # A task adds up at most so many entries of histograms, unless one node has more.
 _MAX_TASK_ENTRIES = 10_000_000
 
-# A pass is a short job whose plan needs no adapting, and a stored user is a wide row.
+# A pass is a short job whose plan needs no adapting and whose shuffle files are never read again.
+# A stored user is a wide row.
 _PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "512",
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -127,6 +139,7 @@ class Training:
             if fit.settings.stopping_percent and not fit.stop_on_fold
         }
         self._runs += self._twins.values()
+        self._user_columns = [*self._users.columns, "draw_numbers"]
         self.passes = stored["passes"] if stored else 0
         for run, progress in zip(self._runs, stored["runs"] if stored else ()):
             run.resume(progress)
@@ -173,8 +186,8 @@ class Training:
         They are read from the last snapshot, so no tree has to be applied.
         """
         schema = "userid string, label array<string>, fold int, fit int, levels array<int>"
-        unpack = partial(self._grid.unpack, range(len(self._fits)))
-        levels = map_batches(self._snapshots.users, unpack, schema)
+        models = range(len(self._fits))
+        levels = map_batches(self._read(models), partial(self._grid.unpack, models), schema)
         log_odds = F.transform("levels", lambda level: level / LEVELS)
         return levels.withColumn("log_odds", log_odds).drop("levels")
 
@@ -184,7 +197,12 @@ class Training:
         return [request for request in asked if request]
 
     def _make_pass(self, requests: list[Request]) -> None:
-        tallies = map_batches(self._snapshots.users, partial(self._grid.tally, requests), TALLY)
+        def scan(share: list[Request]) -> DataFrame:
+            users = self._read([request.model for request in share])
+            return map_batches(users, partial(self._grid.tally, share), TALLY)
+
+        n_scans = min(self._n_scans(), len(requests))
+        tallies = reduce(DataFrame.union, [scan(requests[n::n_scans]) for n in range(n_scans)])
         n_nodes = sum(len(request.buds) + 1 for request in requests)
         n_entries = self._n_tasks() * n_nodes * len(self._grid.cuts.inputs)
         n_tasks = min(task_count(self._spark, n_entries, _MAX_TASK_ENTRIES), n_nodes)
@@ -193,6 +211,10 @@ class Training:
             self._runs[request.model].advance(findings[request.model])
         self.passes += 1
 
+    def _read(self, models: Sequence[int]) -> DataFrame:
+        """The stored users with the log odds of only some models."""
+        return self._snapshots.users.selectExpr(*self._user_columns, *map(levels_column, models))
+
     def _store(self, users: DataFrame) -> int:
         """Add the recent trees to the users' log odds, and store them with the progress."""
         advance = partial(self._grid.advance, [run.recent() for run in self._runs])
@@ -207,7 +229,7 @@ class Training:
         return self.passes
 
     def _first_state(self) -> DataFrame:
-        """The partitioned users with ``levels`` of 0 and the ``draw_numbers`` of their pairs.
+        """The partitioned users with log odds of 0 and the ``draw_numbers`` of their pairs.
 
         A clicked pair has the number 0, and the others count from 1 in a seeded random order.
         """
@@ -216,13 +238,20 @@ class Training:
         pairs = self._layout.candidates(users.select("userid", "label"))
         in_order = in_catalog_order(F.col("draw_no") * (1 - F.col("buy"))).alias("draw_numbers")
         numbers = draw_negatives(pairs, 100, self._settings.seed).groupBy("userid").agg(in_order)
-        zeros = bytes(4 * len(self._runs) * len(self._layout.products))
-        return users.join(numbers.hint("merge"), "userid").withColumn("levels", F.lit(zeros))
+        zeros = f"unhex(repeat('00000000', {len(self._layout.products)}))"
+        levels = [f"{zeros} AS {levels_column(model)}" for model in range(len(self._runs))]
+        return users.join(numbers.hint("merge"), "userid").selectExpr("*", *levels)
+
+    def _n_scans(self) -> int:
+        """Many trials fill the cores with scans, which unlike more partitions add no tallies."""
+        n_cores = self._spark.sparkContext.defaultParallelism
+        return min(math.ceil(len(self._runs) / _USUAL_MODELS), math.ceil(n_cores / 2))
 
     def _n_tasks(self) -> int:
         n_pairs = sum(group.users for group in self._groups) * len(self._layout.products)
         weight = math.ceil(len(self._runs) / _USUAL_MODELS)
-        return task_count(self._spark, weight * n_pairs, _MAX_TASK_PAIRS)
+        n_tasks = task_count(self._spark, weight * n_pairs, _MAX_TASK_PAIRS)
+        return max(math.ceil(n_tasks / self._n_scans()), 2)
 
     def _new_run(self, fit: Fit, aside_percent: int = 0) -> Run:
         settings, others = fit.settings, [one for one in self._groups if one.fold != fit.fold]

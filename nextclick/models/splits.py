@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,32 +10,34 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from nextclick.models.settings import BoostingSettings
-from nextclick.models.tallies import TOTAL, UNITS
+from nextclick.models.tallies import UNITS
 
 # A training runs this hundreds of times. As one statement it is analysed once per pass, where a
-# chain of DataFrame calls would be analysed at every link. The totals sort first within a node.
+# chain of DataFrame calls would be analysed at every link.
 _FINDINGS = """
-WITH sums AS (
-    SELECT model, node, place, sum(firsts[entry]) AS first, sum(seconds[entry]) AS second
+WITH nodes AS (
+    SELECT model, node, places, firsts, seconds,
+        sum(first_total) OVER own AS first_total, sum(second_total) OVER own AS second_total
     FROM (SELECT /*+ REPARTITION({n_tasks}, model, node) */ * FROM {{tallies}})
-    LATERAL VIEW OUTER posexplode(places) AS entry, place
+    WINDOW own AS (PARTITION BY model, node)
+), sums AS (
+    SELECT model, node, place, sum(firsts[entry]) AS first, sum(seconds[entry]) AS second,
+        max(first_total) AS first_total, max(second_total) AS second_total, min(entry) AS entry
+    FROM nodes LATERAL VIEW OUTER posexplode(places) AS entry, place
     GROUP BY model, node, place
-), running AS (
-    SELECT *, first(first) OVER so_far AS first_total, first(second) OVER so_far AS second_total,
-        sum(second) OVER so_far AS second_so_far
+), splits AS (
+    SELECT *, CASE WHEN node >= 0 AND least(second, second_total - second) >= {least_curvature}
+        THEN {gain} END AS gain
     FROM sums
-    WINDOW so_far AS (PARTITION BY model, node ORDER BY place ROWS UNBOUNDED PRECEDING)
 ), judged AS (
-    SELECT model, node, place, first_total, second_total,
-        CASE WHEN node >= 0 AND least(second, second_total - second) >= {least_curvature}
-            THEN {gain} END AS gain,
-        CASE WHEN node < 0 AND place > {total}
-            THEN first * (second_so_far - second_total - second / 2) END AS wins
-    FROM running
+    SELECT *, first * ((sum(double(second)) OVER so_far) - second / 2) AS wins
+    FROM splits
+    WHERE node < 0 OR gain > {least_gain} OR zeroifnull(entry) = 0
+    WINDOW so_far AS (PARTITION BY model, node ORDER BY place ROWS UNBOUNDED PRECEDING)
 )
-SELECT model, node, max(first_total), max(second_total), max(struct(gain, place)), sum(wins)
+SELECT model, node, max(first_total), max(second_total), sum(wins),
+    max(if(gain > {least_gain}, gain, NULL)), max(struct(gain, place)).place
 FROM judged
-WHERE place = {total} OR node < 0 OR gain > {least_gain}
 GROUP BY model, node
 """
 
@@ -60,8 +63,9 @@ def find_splits(
     """
 
     def of_model(name: str) -> str:
-        values = [f"{float(getattr(one, name) * UNITS)}D" for one in settings]
-        return values[0] if len(set(values)) == 1 else f"array({', '.join(values)})[model]"
+        values = [float(getattr(one, name) * UNITS) for one in settings]
+        listed = f"from_json('{json.dumps(values)}', 'array<double>')[model]"
+        return f"{values[0]}D" if len(set(values)) == 1 else listed
 
     def drop(first: str, second: str) -> str:
         """Twice what the best leaf value takes off the second-order loss with both penalties."""
@@ -72,13 +76,12 @@ def find_splits(
     below = drop("first_total - first", "second_total - second")
     statement = _FINDINGS.format(
         n_tasks=n_tasks,
-        total=TOTAL,
         least_curvature=of_model("min_leaf_curvature"),
         gain=f"({above} + {below} - {whole}) / 2D",
         least_gain=of_model("min_split_gain"),
     )
     found: dict[int, dict[int, Finding]] = defaultdict(dict)
     rows = tallies.sparkSession.sql(statement, tallies=tallies).collect()
-    for model, node, first, second, (gain, cut), wins in rows:
+    for model, node, first, second, wins, gain, cut in rows:
         found[model][node] = Finding(first, second, (gain / UNITS, cut) if gain else None, wins)
     return found

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +28,13 @@ from nextclick.operators.class_vectors import MIN_PROBABILITY
 LEVELS = 2**10
 UNITS = 2**20
 
-# A tally is two sums per ``place``. For a node, they are the loss's first and second derivative
-# above each cut. For the AUC, they are the clicked and unclicked pairs at each level of log odds.
-# For the multiclass loss, they are the loss and the examples, without any place but ``TOTAL``.
-TALLY = "model int, node int, places array<int>, firsts array<bigint>, seconds array<bigint>"
-TOTAL = -(2**31)
+# A tally is two sums in all, and the same two per place. For a node, they are the loss's first and
+# second derivative, and a place is the part above a cut. For the AUC, they are the clicked and the
+# unclicked pairs, and a place is a level. For the multiclass loss, they are loss and examples.
+TALLY = (
+    "model int, node int, first_total bigint, second_total bigint, "
+    "places array<int>, firsts array<bigint>, seconds array<bigint>"
+)
 
 # The tallies of the learning curves stand under these node numbers.
 WATCHED, LEARNED = -1, -2
@@ -66,7 +67,7 @@ class Request(NamedTuple):
     """What a pass sums for one model.
 
     Attributes:
-        model: The model's number, which is also the place of its stored log odds.
+        model: The model's number.
         role: Whom it learns from.
         recent: The leaves of the trees that were finished since the log odds were stored.
         rounds: The number of its finished trees.
@@ -86,6 +87,11 @@ class Request(NamedTuple):
     curves: tuple[int, ...]
 
 
+def levels_column(model: int) -> str:
+    """The column in which the stored users have a model's log odds, packed in catalog order."""
+    return f"levels_{model}"
+
+
 def path_matrix(paths: Sequence[Path], width: int) -> np.ndarray:
     """One row per path, filled up with -1, a step that leads everywhere."""
     rows = [path + (-1,) * (width - len(path)) for path in paths]
@@ -119,20 +125,22 @@ class Grid:
     def advance(
         self, recent: Sequence[Leaves], batches: Iterable[pa.RecordBatch]
     ) -> Iterator[Columns]:
-        """The users, with each model's ``recent`` leaves added to their stored ``levels``."""
+        """The users, with each model's ``recent`` leaves added to its stored log odds."""
         for block in self._blocks(batches):
-            levels = np.stack([block.levels(*each).T for each in enumerate(recent)], axis=1)
             columns = dict(zip(block.users.column_names, block.users.columns))
-            yield columns | {"levels": [row.tobytes() for row in levels]}
+            for model, leaves in enumerate(recent):
+                if len(leaves.values):
+                    columns[levels_column(model)] = _packed(block.levels(model, leaves).T)
+            yield columns
 
     def unpack(self, models: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """One row per user and ``fit``, a place in ``models``, with the list of its ``levels``."""
-        for block in self._blocks(batches):
-            keys = {name: block.users[name] for name in ("userid", "label", "fold")}
+        for users in batches:
+            keys = {name: users[name] for name in ("userid", "label", "fold")}
+            counts = np.full(len(users), len(self.layout.products))
             for fit, model in enumerate(models):
-                levels = block.stored_levels[:, model]
-                lists = _lists(levels.ravel(), np.full(len(levels), levels.shape[1]))
-                yield keys | {"fit": np.full(len(levels), fit), "levels": lists}
+                lists = _lists(_stored_levels(users, model), counts)
+                yield keys | {"fit": np.full(len(users), fit), "levels": lists}
 
     def _blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
         n_bins = self.cuts.inputs.count(self.layout.first_score_input) + 1
@@ -144,23 +152,23 @@ class Grid:
     def _histograms(self, request: Request, sums: np.ndarray) -> _Tallies:
         """Of the sums by node and cut, the totals and those that aren't empty or ruled out."""
         settings, n_open = request.role.settings, len(request.tickets)
-        keys = _scrambled(np.array(self.cuts.inputs, np.uint64))
-        sent = np.zeros(sums.shape[1:], bool)
-        sent[:n_open, :-1] = _drawn(keys, request.tickets, settings.seed, settings.feature_share)
-        sent &= sums.any(axis=0)
-        sent[:, -1] = True
-        places = np.append(np.arange(len(keys)), TOTAL)[sent.nonzero()[1]]
-        nodes = np.arange(len(sent))
-        return _Tallies(request.model, nodes, sent.sum(1), places, sums[0][sent], sums[1][sent])
+        keys, above = _scrambled(np.array(self.cuts.inputs, np.uint64)), sums[:, :n_open, :-1]
+        sent = _drawn(keys, request.tickets, settings.seed, settings.feature_share)
+        nodes, places = (sent & above.any(axis=0)).nonzero()
+        counts = np.bincount(nodes, minlength=sums.shape[1])
+        entries = counts, places, *above[:, nodes, places]
+        return _Tallies(request.model, np.arange(len(counts)), *sums[:, :, -1], *entries)
 
 
 class _Tallies(NamedTuple):
     model: int
     nodes: Sequence[int]
-    counts: Sequence[int]
-    places: Sequence[int]
-    firsts: Sequence[float]
-    seconds: Sequence[float]
+    first_totals: Sequence[float]
+    second_totals: Sequence[float]
+    counts: Sequence[int] = (0,)
+    places: Sequence[int] = ()
+    firsts: Sequence[float] = ()
+    seconds: Sequence[float] = ()
 
 
 class _Block:
@@ -202,39 +210,35 @@ class _Block:
         self._folds, self._lots = users["fold"].to_numpy(), users["lot"].to_numpy()
         self._keys = _scrambled((users["key"].to_numpy() + places[:, None]).view(np.uint64))
         scores = self._by_pair(FIRST_SCORES) if len(edges) else np.zeros(self._shape)
-        self._cells = places[:, None] * self._n_bins + np.searchsorted(edges, scores)
-
-    @cached_property
-    def stored_levels(self) -> np.ndarray:
-        """The stored log odds by user, model and product."""
-        levels = np.frombuffer(b"".join(self.users["levels"].to_pylist()), np.int32)
-        return levels.reshape(self._shape[1], -1, self._shape[0])
+        cells = places[:, None] * self._n_bins + np.searchsorted(edges, scores)
+        self._spots = cells * n_users + np.arange(n_users)
+        self._known_weights: dict[tuple[int, float], np.ndarray] = {}
 
     def levels(self, model: int, recent: Leaves) -> np.ndarray:
         """A model's present log odds of all pairs."""
         users, cells = self._members(recent.paths)
         added = (cells.T * recent.values.astype(np.float32)) @ users.astype(np.float32)
-        added = np.take_along_axis(added, self._cells, axis=0).astype(np.int32)
-        return self.stored_levels[:, model].T + added
+        stored = _stored_levels(self.users, model).reshape(self._shape[::-1]).T
+        return added.take(self._spots).astype(np.int32) + stored
 
     def sums(self, request: Request, levels: np.ndarray) -> np.ndarray:
         """Both derivatives by bud and then leaf, summed above each cut and at the end in all."""
-        role, settings = request.role, request.role.settings
+        settings, n_buds = request.role.settings, len(request.buds)
         (drawn,) = _drawn(self._keys, [request.rounds], settings.seed, settings.row_share)
-        learns, (of_users, of_products, of_bins) = self._learns(role), self._above
+        of_drawn, of_all = map(self._by_cell, self._slopes(request.role, levels, drawn))
+        users, cells = self._members(np.concatenate([request.buds, request.leaves]))
+        users, cells = (users & self._learns(request.role)).astype(float), cells.astype(float)
 
-        users, cells, slopes = self._spread(request.buds, self._slopes(role, levels, drawn), learns)
-        by_user = (cells @ slopes) * users
-        by_cell = (users @ slopes.mT) * cells
-        by_cell = by_cell.reshape(2, len(cells), self._shape[0], self._n_bins)
-        by_product, by_bin = by_cell.sum(axis=3), by_cell.sum(axis=2)
-        parts = by_user @ of_users[learns], by_product @ of_products, by_bin @ of_bins
-        of_buds = np.concatenate([*parts, by_bin.sum(axis=2, keepdims=True)], axis=2)
+        by_user = (cells[:n_buds] @ of_drawn) * users[:n_buds]
+        by_cell = (users[:n_buds] @ of_drawn.mT) * cells[:n_buds]
+        by_cell = by_cell.reshape(2, n_buds, self._shape[0], self._n_bins)
+        by_member = by_user, by_cell.sum(axis=3), by_cell.sum(axis=2)
+        above = np.concatenate(list(map(np.matmul, by_member, self._above)), axis=2)
 
-        users, cells, slopes = self._spread(request.leaves, self._slopes(role, levels), learns)
-        of_leaves = np.zeros((2, len(cells), of_buds.shape[2]))
-        of_leaves[:, :, -1] = ((users @ slopes.mT) * cells).sum(axis=2)
-        return np.concatenate([of_buds, of_leaves], axis=1)
+        sums = np.zeros((2, len(users), above.shape[2] + 1))
+        sums[:, :n_buds, :-1], sums[:, :n_buds, -1] = above, by_member[2].sum(axis=2)
+        sums[:, n_buds:, -1] = ((users[n_buds:] @ of_all.mT) * cells[n_buds:]).sum(axis=2)
+        return sums
 
     def curve_point(self, request: Request, node: int, levels: np.ndarray) -> _Tallies:
         """What the watched or the learned users add to a model's AUC or multiclass loss."""
@@ -245,39 +249,48 @@ class _Block:
         levels, buy = levels[:, users], self._buy[:, users]
         if role.multiclass:
             losses = -np.log(np.maximum(_softmax(levels)[buy], MIN_PROBABILITY))
-            columns = [TOTAL], [np.rint(losses * UNITS).sum()], [len(losses)]
-        else:
-            lowest = levels.min(initial=0)
-            counts = np.bincount((levels - lowest).ravel())
-            clicked = np.bincount(levels[buy] - lowest, minlength=len(counts))[counts > 0]
-            sizes = clicked, counts[counts > 0] - clicked
-            places = np.append(counts.nonzero()[0] + lowest, TOTAL)
-            columns = places, *(np.append(size, size.sum()) for size in sizes)
-        return _Tallies(request.model, [node], [len(columns[0])], *columns)
-
-    def _spread(
-        self, paths: np.ndarray, slopes: Sequence[np.ndarray], learns: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes' learning users and their cells, and both slopes by cell and learning user."""
-        users, cells = self._members(paths)
-        spread = np.zeros((2, cells.shape[1], np.count_nonzero(learns)))
-        whole = np.rint(np.compress(learns, slopes, -1) * UNITS)
-        spread[:, self._cells[:, learns], np.arange(spread.shape[2])] = whole
-        return users.compress(learns, -1).astype(float), cells.astype(float), spread
+            return _Tallies(request.model, [node], [np.rint(losses * UNITS).sum()], [len(losses)])
+        lowest = levels.min(initial=0)
+        counts = np.bincount((levels - lowest).ravel())
+        (places,) = counts.nonzero()
+        clicked = np.bincount(levels[buy] - lowest, minlength=len(counts))[places]
+        entries = [len(places)], places + lowest, clicked, counts[places] - clicked
+        return _Tallies(request.model, [node], [buy.sum()], [(~buy).sum()], *entries)
 
     def _slopes(
-        self, role: Role, levels: np.ndarray, drawn: np.ndarray | bool = True
+        self, role: Role, levels: np.ndarray, drawn: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The first and second derivative of the loss of the ``drawn`` examples."""
-        settings, buy = role.settings, self._buy
+        """Both derivatives of the loss in whole units, of the ``drawn`` examples and of all."""
+        buy = self._buy
         if role.multiclass:
-            chances, examples = _softmax(levels), buy & drawn
-            expected = examples.sum(axis=0) * chances
-            return expected - examples, expected * (1 - chances)
-        quotas = (~buy).sum(axis=0) * settings.negative_percent // 100
-        weights = np.where(buy, role.click_weight, self._draw_numbers <= quotas) * drawn
+            chances = _softmax(levels)
+
+            def slopes_of(examples: np.ndarray) -> np.ndarray:
+                expected = examples.sum(axis=0) * chances
+                return np.rint(UNITS * np.stack([expected - examples, expected * (1 - chances)]))
+
+            return slopes_of(buy & drawn), slopes_of(buy)
         chances = 1 / (1 + np.exp(np.minimum(levels / -LEVELS, 500)))
-        return weights * (chances - buy), weights * chances * (1 - chances)
+        weights = self._weights(role.settings.negative_percent, role.click_weight)
+        slopes = np.rint(weights * np.stack([chances - buy, chances * (1 - chances)]))
+        return slopes * drawn, slopes
+
+    def _weights(self, negative_percent: int, click_weight: float) -> np.ndarray:
+        """The units that each pair counts for. Most models agree on them."""
+        key = negative_percent, click_weight
+        if key not in self._known_weights:
+            quotas = (~self._buy).sum(axis=0) * negative_percent // 100
+            weights = np.where(self._buy, click_weight, self._draw_numbers <= quotas)
+            self._known_weights[key] = UNITS * weights
+        return self._known_weights[key]
+
+    def _by_cell(self, slopes: np.ndarray) -> np.ndarray:
+        """Both slopes with a row per product and score bin, of which a pair fills only its own."""
+        if self._n_bins == 1:
+            return slopes
+        spread = np.zeros((2, self._n_bins * self._spots.size))
+        spread[:, self._spots] = slopes
+        return spread.reshape(2, -1, self._shape[1])
 
     def _learns(self, role: Role) -> np.ndarray:
         return (self._folds != role.fold) & (self._lots >= role.aside_percent)
@@ -315,6 +328,18 @@ def _drawn(keys: np.ndarray, tickets: Sequence[int], seed: int, share: float) ->
     return np.multiply.outer(factors | np.uint64(1), keys) <= limit
 
 
+def _stored_levels(users: pa.RecordBatch, model: int) -> np.ndarray:
+    packed = users[levels_column(model)].cast(pa.binary())
+    _, offsets, data = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset)
+    return np.frombuffer(memoryview(data or b"")[bounds[0] : bounds[-1]], np.int32)
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), buffers).cast(pa.binary())
+
+
 def _flat(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy()
 
@@ -325,10 +350,12 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 def _rows(parts: Sequence[_Tallies]) -> Columns:
     _, *columns = zip(*parts)
-    nodes, counts, places, firsts, seconds = map(np.concatenate, columns)
+    nodes, *totals, counts, places, firsts, seconds = map(np.concatenate, columns)
     return {
         "model": np.repeat([part.model for part in parts], [len(part.nodes) for part in parts]),
         "node": nodes,
+        "first_total": totals[0].astype(np.int64),
+        "second_total": totals[1].astype(np.int64),
         "places": _lists(places.astype(np.int32), counts),
         "firsts": _lists(firsts.astype(np.int64), counts),
         "seconds": _lists(seconds.astype(np.int64), counts),

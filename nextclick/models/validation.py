@@ -1,4 +1,4 @@
-"""Judging models on folds: the hit rate as a Spark ML evaluator, and trials of boosting settings."""
+"""Judging models on folds: the hit rate as a Spark ML evaluator, and trials of settings."""
 
 from __future__ import annotations
 
