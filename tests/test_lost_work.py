@@ -48,7 +48,7 @@ def test_jobs_that_sort_in_ranges(spark, sample_dir, job):
 
 
 def test_training(spark, sample_dir):
-    job = partial(modelling.out_of_fold_scores, spark, sample_dir, settings=SMALL_MODEL)
+    job = partial(modelling.out_of_fold_scores, spark, sample_dir, learner=SMALL_MODEL)
     undisturbed = job().collect()
     with losing_work(spark, seconds_apart=1):
         assert_same_rows(job().collect(), undisturbed)

@@ -1,6 +1,7 @@
 """Training and scoring, judged on held-out users of a log with a planted pattern."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from statistics import mean
@@ -14,11 +15,13 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES
-from nextclick.models import boosting, tuning
-from nextclick.models.boosting import Recommender
+from nextclick.models import tuning
+from nextclick.models.fitting import Fit
 from nextclick.models.folds import FoldModels
-from nextclick.models.multiclass import ForestSettings
-from nextclick.models.settings import BoostingSettings
+from nextclick.models.multiclass import ForestSettings, MulticlassEnsemble
+from nextclick.models.recommender import Recommender
+from nextclick.models.settings import MULTICLASS_BOOSTING, BoostingSettings
+from nextclick.models.validation import Trials
 from nextclick.plans import modelling, training_sets, users
 from nextclick.plans.common import read_training_data
 from nextclick.plans.training_sets_sql import BUILD_TRAINING_SET, TRAINING_PAIRS
@@ -27,7 +30,7 @@ from tests.compare import assert_equals_sql, assert_same_rows, sql_rows
 from tests.made_up import A, B, C, D, click, messy_tables, view, write_tables
 
 QUICK = BoostingSettings(trees=2, max_depth=6, feature_share=1)
-IMPATIENT = BoostingSettings(patience=10)
+IMPATIENT = BoostingSettings(patience=10, min_improvement=0)
 SMALL_FOREST = ForestSettings(trees=12)
 
 
@@ -49,15 +52,16 @@ def auc_by_spark_ml(scored):
     return BinaryClassificationEvaluator(**options).evaluate(scored)
 
 
+def rounds_kept(recommender):
+    return dict(recommender.fitted.nodes.groupBy("fold").max("round").collect())
+
+
 def test_model_inputs_are_the_training_set(spark, messy_dir):
     data = read_training_data(spark, messy_dir, DEFAULT_RULES)
-    encoded, layout, pairs = data.users.toArrow(), data.space.layout, []
-    grid, buy = layout.grid(encoded), layout.targets(encoded)
-    for row, userid in enumerate(encoded["userid"].to_pylist()):
-        own = slice(grid.users.starts[row], grid.users.starts[row] + grid.users.counts[row])
-        indices, values = grid.users.inputs[own].tolist(), grid.users.values[own].tolist()
-        for product, indicator, target in zip(layout.products, grid.products.inputs, buy[:, row]):
-            pairs.append((userid, product, int(target), [*indices, int(indicator)], [*values, 1]))
+    pairs = [
+        (row.userid, row.product_id, row.buy, [*row.features.indices], [*row.features.values])
+        for row in data.space.layout.pairs(data.users).collect()
+    ]
     assert_same_rows(pairs, sql_rows(messy_dir, BUILD_TRAINING_SET))
 
     recorded = training_sets.group_folds(spark, messy_dir).select("userid", "fold")
@@ -75,14 +79,18 @@ def test_a_fold_shapes_neither_the_trees_that_score_it_nor_their_number(sample_d
     other_labels = F.lit(list(sample_data.space.layout.products[:2]))
     label = F.when(F.col("fold") == 2, other_labels).otherwise(F.col("label"))
     relabelled = replace(sample_data, users=sample_data.users.withColumn("label", label))
-    before, after = (
-        Recommender.train(data, IMPATIENT).models.sort("fold").collect()
-        for data in (sample_data, relabelled)
-    )
-    assert [one == other for one, other in zip(before, after)] == [False, False, True, False, False]
-    for model in before:
+    before, after = (Recommender.train(data, IMPATIENT) for data in (sample_data, relabelled))
+
+    def model_of(recommender, fold):
+        tables = recommender.fitted.models, recommender.fitted.nodes
+        return [sorted(table.where(F.col("fold") == fold).collect()) for table in tables]
+
+    same = [model_of(before, fold) == model_of(after, fold) for fold in range(5)]
+    assert same == [False, False, True, False, False]
+    for model in before.fitted.models.collect():
         best = 1 + model.valid_curve.index(max(model.valid_curve))
-        assert (len(model.trees), len(model.valid_curve)) == (best, best + IMPATIENT.patience)
+        assert rounds_kept(before)[model.fold] == best
+        assert len(model.valid_curve) == best + IMPATIENT.patience
 
 
 @pytest.mark.parametrize("balance_classes", [False, True])
@@ -93,19 +101,12 @@ def test_scores_are_calibrated_unless_classes_are_balanced(sample_data, balance_
     assert score == pytest.approx(0.5 if balance_classes else rate, rel=0.1)
 
 
-def test_the_bound_on_users_limits_only_the_fit(sample_data):
-    n_users = sample_data.users.count()
-    for bound, fitted in ((100, 100), (100_000, n_users)):
-        recommender = Recommender.train(sample_data, replace(QUICK, max_fit_users=bound))
-        assert recommender.models.groupBy().sum("fit_users").first()[0] == 4 * fitted
-        n_pairs = recommender.score_out_of_fold(sample_data.users).count()
-        assert n_pairs == n_users * len(sample_data.space.layout.products)
-
-
-def test_curves_and_stopping_cover_the_users_beyond_the_bound(sample_data):
-    settings = BoostingSettings(trees=40, patience=3, max_fit_users=100)
-    recommender = Recommender.train(sample_data, settings, stop_on_fold=True)
-    models = recommender.models.sort("fold").collect()
+def test_fits_curves_and_stopping_cover_all_users(sample_data):
+    settings = BoostingSettings(trees=40, patience=3, min_improvement=0)
+    fits = [Fit(settings, fold, stop_on_fold=True) for fold in range(5)]
+    recommender = Recommender.boost(sample_data, fits)
+    models, rounds = recommender.fitted.models.collect(), rounds_kept(recommender)
+    assert sum(model.fit_users for model in models) == 4 * sample_data.users.count()
     pairs = recommender.score(sample_data.users).select("fold", "buy", "fold_scores").collect()
     folds, buy, scores = map(np.array, zip(*pairs))
     for model in models:
@@ -113,14 +114,14 @@ def test_curves_and_stopping_cover_the_users_beyond_the_bound(sample_data):
             own = (folds == model.fold) == held_out
             hits, misses = (scores[own & (buy == value), model.fold] for value in (1, 0))
             auc = (np.sign(hits[:, None] - misses).mean() + 1) / 2
-            assert curve[model.best_round - 1] == pytest.approx(auc, abs=0.0025)
+            assert curve[model.best_round - 1] == pytest.approx(auc)
         assert model.best_round == np.argmax(model.valid_curve) + 1
-        assert len(model.trees) == len(model.valid_curve) == min(40, model.best_round + 3)
+        assert rounds[model.fold] == len(model.valid_curve) == min(40, model.best_round + 3)
 
 
 def test_out_of_fold_scores_and_their_report(spark, planted_dir, tmp_path):
     weak = BoostingSettings(trees=1, max_depth=3, row_share=1, feature_share=1)
-    scored = modelling.out_of_fold_scores(spark, planted_dir, settings=weak)
+    scored = modelling.out_of_fold_scores(spark, planted_dir, learner=weak)
     assert_equals_sql(scored.drop("fold", "score"), planted_dir, TRAINING_PAIRS)
     pairs = scored.collect()
     report = modelling.cross_validate_recommender(spark, planted_dir, str(tmp_path), settings=weak)
@@ -134,7 +135,7 @@ def test_out_of_fold_scores_and_their_report(spark, planted_dir, tmp_path):
 
 
 def test_test_scores_are_the_mean_of_the_fold_models(spark, planted_dir):
-    rows = modelling.fold_average_scores(spark, planted_dir, settings=QUICK).collect()
+    rows = modelling.fold_average_scores(spark, planted_dir, learner=QUICK).collect()
     assert len(rows) == 40 * 12
     for row in rows:
         assert len(row.fold_scores) == 5
@@ -166,7 +167,7 @@ def test_training_stops_where_its_curve_says(spark, sample_dir, sample_data, tmp
     assert [row.round_no for row in curve] == list(range(1, best.round_no + 4))
 
     kept = Recommender.load(OutputFolder(spark, str(tmp_path)))
-    assert len(kept.models.first().trees) == len(curve)
+    assert rounds_kept(kept) == {0: len(curve)}
     for users, auc in (("fold = 0", best.valid_auc), ("fold != 0", best.train_auc)):
         assert auc_by_spark_ml(kept.score(sample_data.users.where(users))) == pytest.approx(auc)
 
@@ -175,11 +176,43 @@ def test_the_ensemble_is_kept_as_of_its_best_rounds(spark, sample_dir, sample_da
     folds = modelling.train_fold_ensemble(spark, sample_dir, str(tmp_path)).sort("fold").collect()
     assert sum(row.users for row in folds) == spark.read.parquet(f"{tmp_path}/folds").count()
     kept = Recommender.load(OutputFolder(spark, str(tmp_path)))
-    report = boosting.fold_report([kept], sample_data.users).sort("fold").collect()
-    for row, model, judged in zip(folds, kept.models.sort("fold").collect(), report, strict=True):
+    scored, rounds = kept.score_out_of_fold(sample_data.users), rounds_kept(kept)
+    assert [row.fold for row in folds] == list(range(5))
+    for row in folds:
         assert row.rounds == len(row.auc_curve) == min(2000, row.best_round + 150)
-        assert row.best_round == 1 + row.auc_curve.index(row.valid_auc) == len(model.trees)
-        assert row.valid_auc == max(row.auc_curve) == pytest.approx(judged.valid_auc)
+        assert row.best_round == 1 + row.auc_curve.index(row.valid_auc) == rounds[row.fold]
+        auc = auc_by_spark_ml(scored.where(F.col("fold") == row.fold))
+        assert row.valid_auc == max(row.auc_curve) == pytest.approx(auc)
+
+
+def test_the_multiclass_ensemble_is_kept_as_of_its_best_rounds(
+    spark, sample_dir, sample_data, tmp_path
+):
+    settings = replace(MULTICLASS_BOOSTING, patience=4, learning_rate=0.5, lambda_l1=1)
+    folds = modelling.train_multiclass_ensemble(spark, sample_dir, str(tmp_path), settings=settings)
+    output = OutputFolder(spark, str(tmp_path))
+    kept = MulticlassEnsemble.load(output)
+    pairs, rounds = kept.score_out_of_fold(sample_data.users).collect(), rounds_kept(kept)
+    for row in folds.collect():
+        examples = [pair for pair in pairs if pair.fold == row.fold and pair.buy]
+        assert (row.users, row.examples) == (len({pair.userid for pair in examples}), len(examples))
+        assert row.rounds == len(row.loss_curve) == row.best_round + 4
+        assert row.best_round == 1 + row.loss_curve.index(min(row.loss_curve)) == rounds[row.fold]
+        assert row.valid_loss == pytest.approx(-np.log([pair.score for pair in examples]).mean())
+    assert output.read_report()["out_of_fold_hit_rate"] == pytest.approx(hit_rate(pairs, "score"))
+    totals = kept.score(sample_data.users).groupBy("userid").sum("score").collect()
+    assert [row[1] for row in totals] == pytest.approx([1.0] * output.read_table("folds").count())
+    with pytest.raises(ValueError, match="holds a MulticlassEnsemble"):
+        Recommender.load(output)
+
+
+def test_the_node_table_counts_the_splits_of_the_model_that_scores(sample_data):
+    recommender = Recommender.boost(sample_data, [Fit(replace(IMPATIENT, trees=6), fold=1)])
+    features = dict(sample_data.space.dictionary.select("feature_index", "feature").collect())
+    names = [*map(features.get, range(len(features))), *recommender.layout.later_names]
+    tested = re.findall(r"If \(feature (\d+)", recommender.classifiers.models[0].toDebugString)
+    usage = recommender.most_used_inputs(n=len(names)).select("feature", "splits").collect()
+    assert dict(usage) == Counter(names[int(number)] for number in tested) and len(usage) > 5
 
 
 def test_guided_trials_follow_the_results():
@@ -232,13 +265,13 @@ def test_feature_sets_are_compared_on_all_users(spark, planted_dir):
 
 
 def test_negative_ratios_are_compared_on_the_whole_catalog(spark, planted_dir, monkeypatch):
-    fit_models, used = boosting.fit_models, set()
+    run, used = Trials.run, set()
 
-    def recording(users, layout, fits):
-        used.update(replace(fit.settings, negative_percent=100) for fit in fits)
-        return fit_models(users, layout, fits)
+    def recording(users, layout, variants):
+        used.update(replace(settings, negative_percent=100) for settings in variants)
+        return run(users, layout, variants)
 
-    monkeypatch.setattr(boosting, "fit_models", recording)
+    monkeypatch.setattr(Trials, "run", recording)
     rows = modelling.compare_negative_ratios(spark, planted_dir).collect()
     assert used == {BoostingSettings()}
     assert [row[:3] for row in rows] == [(10, 900, 0), (30, 900, 600), (100, 900, 2700)]
@@ -326,6 +359,8 @@ def test_word2vec_sees_the_history_alone_and_in_several_tasks(
         (modelling.cross_validate_recommender, 5),
         (modelling.train_click_model, 0),
         (modelling.train_fold_ensemble, 5),
+        (modelling.train_multiclass_ensemble, 5),
+        (modelling.score_with_learners, 0),
         (modelling.stacked_scores, 0),
         (modelling.feature_importance, 0),
         (modelling.multiclass_scores, 0),

@@ -1,67 +1,149 @@
-"""Trees that are grown without building the pairs, against a search over the built pairs."""
+"""Trees that Spark grows without building the pairs, against a search over the built pairs."""
+
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from nextclick.models.fitting import FIRST_SCORES, Layout
+from nextclick.models.boosting import BoostedTrees
+from nextclick.models.cuts import find_cuts
+from nextclick.models.fitting import Fit, Training
+from nextclick.models.layout import FIRST_SCORES, Layout
 from nextclick.models.settings import BoostingSettings
-from nextclick.models.trees import TreeGrower
+from nextclick.models.tallies import LEVELS
 
-N_USERS, N_FEATURES, N_PRODUCTS = 40, 5, 6
+N_USERS, N_FEATURES, N_FOLDS, PRODUCTS = 90, 5, 3, "abcdef"
 SETTINGS = BoostingSettings(
-    max_leaves=9, max_depth=4, lambda_l1=0.5, lambda_l2=2.0, feature_share=1, min_leaf_pairs=0
+    trees=2,
+    stopping_percent=0,
+    max_leaves=9,
+    max_depth=4,
+    lambda_l1=0.5,
+    lambda_l2=2.0,
+    row_share=1,
+    feature_share=1,
+    min_split_gain=0.01,
+    min_tree_gain=0,
+    max_bins=500,
+    splits_per_pass=1,
+    trees_at_once=1,
 )
 
+DRAWS = np.random.default_rng(0)
+FEATURES = DRAWS.poisson(0.8, (N_USERS, N_FEATURES))
+SCORES = DRAWS.integers(1, 9, (N_USERS, len(PRODUCTS))) / 10
+BUY = DRAWS.uniform(0, 2, SCORES.shape) < SCORES + 0.3 * FEATURES[:, [0, 0, 1, 1, 2, 2]]
+BUY[~BUY.any(axis=1), 0] = True
+FOLDS = np.arange(N_USERS, dtype=np.int32) % N_FOLDS
+
+
+def encoded_users(spark, stacked=False):
+    columns = {
+        "userid": [f"u{user:02}" for user in range(N_USERS)],
+        "label": [[PRODUCTS[place] for place in np.flatnonzero(row)] for row in BUY],
+        "fold": FOLDS,
+        "feature_indices": [np.flatnonzero(row).astype(np.int32) for row in FEATURES],
+        "feature_values": [row[row > 0] for row in FEATURES],
+    }
+    first_scores = {FIRST_SCORES: list(SCORES)} if stacked else {}
+    return spark.createDataFrame(pa.table(columns | first_scores))
+
 
-def plain_tree(inputs, gradients, curvatures):
-    """What the best-first tree adds to each row of a dense matrix."""
+def log_odds_of(training):
+    """By fit, user and product."""
+    rows = training.scores().sort("fit", "userid").collect()
+    return np.array([row.log_odds for row in rows]).reshape(-1, *BUY.shape)
+
+
+def plain_tree(sides, gradients, curvatures, settings=SETTINGS):
+    """What the best-first tree adds to each example, given which are above each cut."""
 
     def value(rows):
         pull = gradients[rows].sum()
-        shrunk = np.sign(pull) * max(abs(pull) - SETTINGS.lambda_l1, 0)
-        return -shrunk / (curvatures[rows].sum() + SETTINGS.lambda_l2)
+        shrunk = np.sign(pull) * max(abs(pull) - settings.lambda_l1, 0)
+        return -shrunk / (curvatures[rows].sum() + settings.lambda_l2)
 
     def loss(rows):
         w = value(rows)
-        penalty = SETTINGS.lambda_l1 * abs(w) + SETTINGS.lambda_l2 * w * w / 2
+        penalty = settings.lambda_l1 * abs(w) + settings.lambda_l2 * w * w / 2
         return gradients[rows].sum() * w + curvatures[rows].sum() * w * w / 2 + penalty
 
-    leaves = [(np.ones(len(inputs), bool), 0)]
-    while len(leaves) < SETTINGS.max_leaves:
+    leaves = [(np.ones(len(gradients), bool), 0)]
+    while len(leaves) < settings.max_leaves:
         splits = [
-            (place, rows & (column < cut), rows & (column >= cut))
+            (round(loss(rows) - loss(rows & ~above) - loss(rows & above), 9), -place, cut)
             for place, (rows, depth) in enumerate(leaves)
-            if depth < SETTINGS.max_depth
-            for column in inputs.T
-            for cut in np.unique(column)
+            if depth < settings.max_depth
+            for cut, above in enumerate(sides)
+            if min(curvatures[rows & above].sum(), curvatures[rows & ~above].sum()) >= 1
         ]
-        place, *halves = min(splits, key=lambda s: loss(s[1]) + loss(s[2]) - loss(s[1] | s[2]))
-        depth = leaves.pop(place)[1]
-        leaves += [(half, depth + 1) for half in halves]
-    return sum(SETTINGS.learning_rate * value(rows) * rows for rows, _ in leaves)
+        gain, place, cut = max(splits, default=(0, 0, 0))
+        if gain <= settings.min_split_gain:
+            break
+        rows, depth = leaves.pop(-place)
+        leaves += [(rows & ~sides[cut], depth + 1), (rows & sides[cut], depth + 1)]
+    steps = [round(settings.learning_rate * value(rows) * LEVELS) / LEVELS for rows, _ in leaves]
+    return sum(step * rows for step, (rows, _) in zip(steps, leaves))
 
 
-@pytest.mark.parametrize("seed", range(3))
 @pytest.mark.parametrize("as_number", [False, True])
 @pytest.mark.parametrize("stacked", [False, True])
-def test_a_tree_is_the_best_first_tree_of_the_pairs(seed, as_number, stacked):
-    draws = np.random.default_rng(seed)
-    features = draws.poisson(0.8, (N_USERS, N_FEATURES))
-    first_scores = draws.integers(0, 9, (N_USERS, N_PRODUCTS)) / 10 * stacked
-    users = {
-        "feature_indices": [np.flatnonzero(row) for row in features],
-        "feature_values": [row[row > 0] for row in features],
-    } | ({FIRST_SCORES: list(first_scores)} if stacked else {})
-    grid = Layout(N_FEATURES, "abcdef", as_number).grid(pa.table(users))
-    slopes = np.stack([draws.normal(size=grid.shape), draws.uniform(0.1, 0.25, grid.shape)])
-    added = np.zeros(grid.shape)
-    grid.add(TreeGrower(grid, SETTINGS).grow(slopes, draws), added)
-
-    candidates = np.arange(N_PRODUCTS)[:, None] if as_number else np.eye(N_PRODUCTS)
-    pairs = [
-        [*features[user], *candidates[product], first_scores[user, product]]
-        for product in range(N_PRODUCTS)
-        for user in range(N_USERS)
-    ]
-    assert added.ravel() == pytest.approx(plain_tree(np.array(pairs), *slopes.reshape(2, -1)))
+def test_trees_are_the_best_first_trees_of_the_pairs(spark, as_number, stacked):
+    users, layout = encoded_users(spark, stacked), Layout(N_FEATURES, PRODUCTS, as_number)
+    training = Training(users, layout, [Fit(SETTINGS, fold) for fold in range(N_FOLDS)]).run()
+
+    candidates = np.arange(len(PRODUCTS))[:, None] if as_number else np.eye(len(PRODUCTS))
+    cells = np.ndindex(BUY.shape)
+    pairs = np.array([[*FEATURES[u], *candidates[p], SCORES[u, p]] for u, p in cells])
+    inputs = pairs.T if stacked else pairs.T[:-1]
+    sides = [column > value for column in inputs for value in np.unique(column)]
+    found, buy = log_odds_of(training), BUY.ravel()
+    for fold in range(N_FOLDS):
+        learns = np.repeat(FOLDS != fold, len(PRODUCTS))
+        prior = np.log((buy[learns].sum() + 0.5) / ((~buy[learns]).sum() + 0.5))
+        expected = np.full(len(buy), round(prior * LEVELS) / LEVELS)
+        for _ in range(SETTINGS.trees):
+            chances = 1 / (1 + np.exp(-expected))
+            slopes = learns * (chances - buy), learns * chances * (1 - chances)
+            expected += plain_tree(sides, *slopes)
+        assert found[fold].ravel() == pytest.approx(expected)
+
+    classifiers = BoostedTrees(training.models(), training.nodes()).as_classifiers(pairs.shape[1])
+    scored = classifiers.by_every_model(layout.pairs(users)).sort("userid", "product_id").collect()
+    in_the_jvm = np.array([row.fold_probs for row in scored])[:, :, 1].T
+    assert in_the_jvm == pytest.approx(1 / (1 + np.exp(-found.reshape(N_FOLDS, -1))))
+
+
+def test_a_multiclass_round_grows_the_best_tree_for_each_class(spark):
+    settings, learns = replace(SETTINGS, max_leaves=3, trees=3), FOLDS != 0
+    fit = Fit(settings, fold=0, stop_on_fold=True, multiclass=True)
+    training = Training(encoded_users(spark), Layout(N_FEATURES, PRODUCTS, True), [fit]).run()
+
+    def softmax(log_odds):
+        return np.exp(log_odds) / np.exp(log_odds).sum(axis=1, keepdims=True)
+
+    sides = [column > value for column in FEATURES.T for value in np.unique(column)]
+    sizes, n_examples = BUY[learns].sum(axis=0) + 0.5, learns * BUY.sum(axis=1)
+    priors = np.rint(np.log(sizes / sizes.sum()) * LEVELS) / LEVELS
+    expected, losses = np.tile(priors, (N_USERS, 1)), []
+    for _ in range(settings.trees):
+        for product, chances in enumerate(softmax(expected).T):
+            due = n_examples * chances
+            slopes = due - learns * BUY[:, product], due * (1 - chances)
+            expected[:, product] += plain_tree(sides, *slopes, settings)
+        losses.append(-np.log(softmax(expected)[~learns][BUY[~learns]]).mean())
+    assert log_odds_of(training)[0] == pytest.approx(expected)
+    assert training.models().first().valid_curve == pytest.approx(losses)
+
+
+def test_first_scores_are_cut_at_quantiles_of_the_likely_clicks(spark):
+    scores = np.random.default_rng(1).uniform(size=(4000, len(PRODUCTS)))
+    rows = [(f"u{n}", [0], [n % 100 + 1], own) for n, own in enumerate(scores.tolist())]
+    columns = ["userid", "feature_indices", "feature_values", FIRST_SCORES]
+    users = spark.createDataFrame(rows, columns)
+    layout = Layout(1, PRODUCTS)
+    inputs, thresholds = map(np.array, find_cuts(users, layout, max_bins=4, seed=1))
+    assert thresholds[inputs == 0].tolist() == [0, 13, 38, 63, 88]
+    by_weight = np.sqrt([0, 1 / 8, 3 / 8, 5 / 8, 7 / 8])
+    assert thresholds[inputs == layout.first_score_input] == pytest.approx(by_weight, abs=0.02)
