@@ -192,7 +192,7 @@ class Training:
         return levels.withColumn("log_odds", log_odds).drop("levels")
 
     def _requests(self) -> list[Request]:
-        wanted = {number: twin.best_round or 1 for number, twin in self._twins.items()}
+        wanted = {number: twin.safe_round for number, twin in self._twins.items()}
         asked = (run.request(n, wanted.get(n, math.inf)) for n, run in enumerate(self._runs))
         return [request for request in asked if request]
 
@@ -266,11 +266,12 @@ class Training:
 
         weight = unclicked / max(clicked, 1) if settings.balance_classes else 1.0
         role = Role(settings, fit.fold, aside_percent, fit.multiclass, weight)
-        log_odds, branch_cuts = [math.log((clicked * weight + 0.5) / (unclicked + 0.5))], []
+        log_odds = [math.log((clicked * weight + 0.5) / (unclicked + 0.5))]
         if fit.multiclass and self._layout.products:
-            log_odds, inputs = self._class_priors(role), enumerate(self._grid.cuts.inputs)
-            branch_cuts = [cut for cut, number in inputs if number == self._layout.n_user_inputs]
-        return Run(role, log_odds, branch_cuts, curves, settings.trees if can_run else 0)
+            log_odds = self._class_priors(role)
+        of_candidate = range(self._layout.n_user_inputs, self._layout.first_score_input)
+        cuts = [cut for cut, number in enumerate(self._grid.cuts.inputs) if number in of_candidate]
+        return Run(role, log_odds, cuts, curves, settings.trees if can_run else 0)
 
     def _class_sizes(self, groups: Sequence[_Group], percent: int) -> tuple[int, int]:
         """The clicked pairs of some groups, and ``percent`` of each user's unclicked ones."""

@@ -29,11 +29,12 @@ class Run:
         self,
         role: Role,
         log_odds: Sequence[float],
-        branch_cuts: Sequence[int],
+        candidate_cuts: Sequence[int],
         curves: Sequence[int],
         max_rounds: int,
     ) -> None:
-        self.role, self.max_rounds, self._branch_cuts = role, max_rounds, branch_cuts
+        self.role, self.max_rounds, self._candidate_cuts = role, max_rounds, candidate_cuts
+        self._branch_cuts = branch_cuts = candidate_cuts if role.multiclass else []
         self._width = role.settings.max_depth + len(branch_cuts).bit_length()
         self.prior = Tree.planted(0, branch_cuts)
         self.prior.values = [round(log_odds[branch] * LEVELS) for _, branch, _ in self.prior.buds]
@@ -49,6 +50,14 @@ class Run:
             return None
         return 1 + curve.index(min(curve) if self.role.multiclass else max(curve))
 
+    @property
+    def safe_round(self) -> int:
+        """The latest round that is as good. A model with other trees may be slower to match it."""
+        if (best := self.best_round) is None:
+            return 1
+        curve = self.curves[WATCHED]
+        return len(curve) - curve[::-1].index(curve[best - 1])
+
     def request(self, model: int, rounds_wanted: float = math.inf) -> Request | None:
         """What the next pass has to sum, or None if the model needs no further round for now."""
         settings, rounds = self.role.settings, len(self.trees)
@@ -81,7 +90,8 @@ class Run:
         for tree in self._growing:
             best = [findings[place + bud].best for bud in range(len(tree.buds))]
             place += len(best)
-            tree.grow(best, self.role.settings)
+            is_stump = best == [None] and not tree.parents
+            tree.grow([self._probe(tree)] if is_stump else best, self.role.settings)
         if grown:
             n_leaves = len(grown.parents) + 1
             grown.values = self._values(grown, [findings[place + leaf] for leaf in range(n_leaves)])
@@ -110,6 +120,14 @@ class Run:
         self.curves = dict(progress["curves"])
         self.mark_stored()
 
+    def _probe(self, tree: Tree) -> tuple[float, int] | None:
+        """A split on the candidate, by turns, for a root at which no split pays by itself.
+
+        If some users like a product as much as others dislike it, that shows only beneath one.
+        """
+        cuts = self._candidate_cuts
+        return (0.0, cuts[tree.number % len(cuts)]) if cuts else None
+
     def _has_stalled(self) -> bool:
         settings, to_beat, idle = self.role.settings, -math.inf, 0
         for point in self.curves.get(WATCHED, ()):

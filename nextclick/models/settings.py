@@ -16,8 +16,8 @@ class BoostingSettings:
         patience: Training stops this many rounds after the last improvement on held-out users.
         min_improvement: An improvement counts once it exceeds the last one's result by this much.
         stopping_percent: Share of a fold model's own training users that decide this. A twin of
-            the model learns without them, and the model itself grows as far as the twin's best
-            round. With 0, there is no twin and all ``trees`` are grown.
+            the model learns without them, and the model itself grows as far as the twin's last
+            best round. With 0, there is no twin and all ``trees`` are grown.
         max_depth: Greatest depth of a tree.
         max_leaves: Most leaves of a tree.
         learning_rate: Weight of every tree.
@@ -26,7 +26,8 @@ class BoostingSettings:
         row_share: Share of the examples that are drawn in each round to choose the splits. Leaf
             values come from all examples, or lucky draws would wear the L1 penalty down.
         feature_share: Share of the inputs that are drawn for each tree.
-        min_split_gain: A split has to take more than this off the penalised loss.
+        min_split_gain: A split has to take more than this off the penalised loss. A root at which
+            none does is split on the candidate all the same.
         min_tree_gain: A finished tree that takes no more than this off it gets the value 0.
         min_leaf_curvature: Least sum of the loss's second derivatives in a leaf. A pair with the
             click probability p counts ``p * (1 - p)``.

@@ -58,10 +58,10 @@ def rounds_kept(recommender):
 
 def test_model_inputs_are_the_training_set(spark, messy_dir):
     data = read_training_data(spark, messy_dir, DEFAULT_RULES)
-    pairs = [
-        (row.userid, row.product_id, row.buy, [*row.features.indices], [*row.features.values])
-        for row in data.space.layout.pairs(data.users).collect()
-    ]
+    pairs = []
+    for row in data.space.layout.pairs(data.users).collect():
+        inputs = {n: value for n, value in enumerate(row.features.toArray().tolist()) if value}
+        pairs.append((row.userid, row.product_id, row.buy, list(inputs), list(inputs.values())))
     assert_same_rows(pairs, sql_rows(messy_dir, BUILD_TRAINING_SET))
 
     recorded = training_sets.group_folds(spark, messy_dir).select("userid", "fold")
@@ -88,7 +88,7 @@ def test_a_fold_shapes_neither_the_trees_that_score_it_nor_their_number(sample_d
     same = [model_of(before, fold) == model_of(after, fold) for fold in range(5)]
     assert same == [False, False, True, False, False]
     for model in before.fitted.models.collect():
-        best = 1 + model.valid_curve.index(max(model.valid_curve))
+        best = len(model.valid_curve) - np.argmax(model.valid_curve[::-1])
         assert rounds_kept(before)[model.fold] == best
         assert len(model.valid_curve) == best + IMPATIENT.patience
 

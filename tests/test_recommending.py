@@ -38,7 +38,7 @@ def read_report(folder):
     return json.loads((folder / "report.json").read_text())
 
 
-def must_not_run(*_):
+def must_not_run(*_, **__):
     raise InterruptedError("stopped by the test")
 
 
