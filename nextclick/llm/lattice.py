@@ -9,7 +9,14 @@ import pandas as pd
 import pyarrow as pa
 
 from nextclick.llm.vocabularies import SPACE_MARK, SentencePieceVocabulary
-from nextclick.llm.words import text_bytes
+from nextclick.llm.words import owners, text_bytes
+
+# Two edges that are no pieces: the lack of any, and a free step that pads a short part.
+_NO_PIECE, _PADDING = -1, -2
+_THEIR_WEIGHTS = (0.0, -np.inf)
+
+# Longer parts are padded to a power of two, so that many share one recursion.
+_LONGEST_UNPADDED = 32
 
 
 class PieceLattice:
@@ -32,21 +39,24 @@ class PieceLattice:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             last_nodes.append(node)
         self._branches = pd.Index(list(children))
-        self._piece_at = np.full(len(children) + 1, -1, np.int32)
+        self._piece_at = np.full(len(children) + 1, _NO_PIECE, np.int32)
         self._piece_at[last_nodes] = np.arange(len(self.pieces))
+        self._in_a_piece = np.zeros((256, 256), bool)
+        for piece in self.pieces:
+            self._in_a_piece[list(piece[:-1]), list(piece[1:])] = True
 
     def log_marginals(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probability of all its segmentations."""
-        weights = np.append(weights, -np.inf)
+        weights = np.append(weights, _THEIR_WEIGHTS)
         result = np.zeros(len(words))
         for members, edges in self._lattices(words):
-            result[members] = _forward(edges, weights)[-1]
+            np.add.at(result, members, _forward(edges, weights)[-1])
         return result
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used on average when each word is cut ``counts`` times."""
         uses = np.zeros(len(weights))
-        weights = np.append(weights, -np.inf)
+        weights = np.append(weights, _THEIR_WEIGHTS)
         for members, edges in self._lattices(words):
             before, after = _forward(edges, weights), _backward(edges, weights)
             for length, layer in enumerate(edges, 1):
@@ -58,14 +68,26 @@ class PieceLattice:
         return uses
 
     def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Words of equal length, and their piece (or -1) by length less one, start and word."""
+        """Parts of like length: their words, and their pieces by length less one, start and part.
+
+        A word falls into parts between any two bytes that no piece has side by side. Every path
+        passes there, so its sum is the product of theirs.
+        """
         data, bounds = text_bytes(words)
-        lengths = np.diff(bounds)
-        for length in np.unique(lengths):
-            members = np.flatnonzero(lengths == length)
-            letters = np.full((length + 1, len(members)), ord(" "), np.uint8)
-            letters[1:] = data[bounds[members] + np.arange(length)[:, None]]
-            yield members, np.stack(list(self._layers(letters)))
+        data, holders = np.insert(data, bounds[:-1], ord(" ")), owners(np.diff(bounds) + 1)
+        opens = np.diff(holders, prepend=-1) > 0
+        opens[1:] |= ~self._in_a_piece[data[:-1], data[1:]]
+        starts = np.flatnonzero(opens)
+        lengths = np.diff(starts, append=len(data))
+        sizes = np.where(lengths > _LONGEST_UNPADDED, 2 ** np.frexp(lengths - 1)[1], lengths)
+        for size in np.unique(sizes):
+            parts, places = np.flatnonzero(sizes == size), np.arange(size)[:, None]
+            is_padding = places >= lengths[parts]
+            # No UTF-8 text has this byte, so no piece leads into it.
+            letters = np.where(is_padding, 0xFF, data.take(starts[parts] + places, mode="clip"))
+            edges = np.stack(list(self._layers(letters)))
+            edges[0, is_padding] = _PADDING
+            yield holders[starts[parts]], edges
 
     def _layers(self, letters: np.ndarray) -> Iterator[np.ndarray]:
         """Walk the trie from all places at once, one byte per layer."""
@@ -73,7 +95,7 @@ class PieceLattice:
         nodes = np.zeros(letters.size, np.int64)
         while len(starts):
             nodes = self._branches.get_indexer(nodes << 8 | letters.ravel()[ahead]) + 1
-            layer = np.full(letters.size, -1, np.int32)
+            layer = np.full(letters.size, _NO_PIECE, np.int32)
             layer[starts] = self._piece_at[nodes]
             yield layer.reshape(letters.shape)
             ahead = ahead + letters.shape[1]

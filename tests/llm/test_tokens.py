@@ -89,6 +89,23 @@ def test_lattice_sums_over_every_segmentation(lattice):
     assert np.allclose(lattice.expected_uses(pa.array(words), twice, weights), uses)
 
 
+def test_long_unspaced_words_equal_a_plain_recursion(lattice):
+    weights, draws = dict(zip(lattice.pieces, np.log(lattice.prior))), random.Random(1)
+    parts = [*"你好世界的一是😀=", "the", "station", "xxxx", prose(1, 15).replace(" ", "")]
+    words = ["".join(draws.choices(parts, k=count)).encode() for count in range(1, 60)]
+    expected = []
+    for word in (b" " + word for word in words):
+        reached = [0.0]
+        for end in range(1, len(word) + 1):
+            paths = [reached[n] + weights.get(word[n:end], -np.inf) for n in range(end)[-50:]]
+            reached.append(np.logaddexp.reduce(paths))
+        expected.append(reached[-1])
+    assert lattice.log_marginals(pa.array(words), np.log(lattice.prior)) == pytest.approx(expected)
+    uses = lattice.expected_uses(pa.array(words), np.ones(len(words)), np.log(lattice.prior))
+    n_bytes = sum(len(word) + 1 for word in words)
+    assert uses[:-1] @ list(map(len, lattice.pieces)) == pytest.approx(n_bytes)
+
+
 def test_scores_equal_a_plain_computation(spark, lattice, few_tokens_broadcast):
     tokens = [[*words_of(lower(row[1])), None] for row in ROWS]
     held_out = [row[0] is not None and row[0] % 4 == 1 for row in ROWS]
