@@ -70,6 +70,25 @@ class Family:
             result += self._signs_of(columns) @ other._signs_of(columns).T
         return result.astype(np.int64)
 
+    def settled(self, other: Family, threshold: Fraction) -> bool | None:
+        """True if the pivots prove all pairs with the other's sets similar, False if none.
+
+        Two sets are similar if they differ in at most a fixed share of their sizes. By the triangle
+        inequality, they differ as the pivots do, give or take their flips.
+        """
+        top, bottom = threshold.numerator, threshold.denominator
+        apart = (bottom + top) * len(np.setxor1d(self.pivot, other.pivot, assume_unique=True))
+
+        def room(family: Family, sign: int) -> np.ndarray:
+            changes = np.bincount(owners(family.flip_counts), family._signs, len(family.nodes))
+            unshared = family.sizes - len(family.pivot) - changes
+            differing = unshared + sign * family.flip_counts
+            return (bottom - top) * family.sizes - (bottom + top) * differing
+
+        if room(self, 1).min() + room(other, 1).min() >= apart:
+            return True
+        return False if room(self, -1).max() + room(other, -1).max() < apart else None
+
     @cached_property
     def _signs(self) -> np.ndarray:
         return np.where(_among(self.flips, self.pivot), -1.0, 1.0)

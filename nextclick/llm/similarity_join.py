@@ -49,6 +49,9 @@ def jaccard_join(
     linked to nothing, and a long one is compared in full. Rows with a repeated id, and repeated
     rows, are documents of their own. A null id comes after all others. Further columns are
     ignored. No rows give no rows.
+
+    A repeated task must meet its rows in the same order. That holds for stored tables and row-wise
+    functions of them, so store the result of a shuffle before passing it in.
     """
     least = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < least <= 1:
@@ -126,13 +129,8 @@ def _verify(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[
     found, n_found = [], 0
     for batch in batches:
         for left, right in zip(Family.unpack(batch["left"]), Family.unpack(batch["right"])):
-            overlaps = left.overlaps(right)
-            unions = np.add.outer(left.sizes, right.sizes) - overlaps
-            is_linked = threshold.denominator * overlaps >= threshold.numerator * unions
-            is_one_family = left.nodes[0] == right.nodes[0]
-            a, b = np.nonzero(np.triu(is_linked, 1) if is_one_family else is_linked)
-            found.append(np.stack([left.nodes[a], right.nodes[b], right.copies[b], left.copies[a]]))
-            n_found += len(a)
+            found.append(_links_between(left, right, threshold))
+            n_found += found[-1].shape[1]
             if n_found + len(found) > _LINKS_AT_ONCE:
                 yield _condense(np.hstack(found))
                 found, n_found = [], 0
@@ -140,6 +138,39 @@ def _verify(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield _condense(np.hstack(found))
 
 
+def _links_between(left: Family, right: Family, threshold: Fraction) -> np.ndarray:
+    """Input for :func:`_condense` that stands for all links of two families, or within one.
+
+    Where the links outnumber the sets, they are only counted, and few of them keep the components.
+    """
+    is_one_family, n_left = left.nodes[0] == right.nodes[0], len(left.nodes)
+    nodes = np.concatenate([left.nodes, right.nodes])
+    settled = left.settled(right, threshold) if n_left * len(right.nodes) > len(nodes) else None
+    if settled is not None:
+        gains = np.repeat([right.copies.sum(), left.copies.sum()], [n_left, len(right.nodes)])
+        if is_one_family:
+            nodes, gains = left.nodes, gains[:n_left] - left.copies
+        star = np.stack([nodes, np.full_like(nodes, nodes[0]), gains, np.zeros_like(nodes)])
+        return star if settled else star[:, :0]
+
+    overlaps = left.overlaps(right)
+    unions = np.add.outer(left.sizes, right.sizes) - overlaps
+    is_linked = threshold.denominator * overlaps >= threshold.numerator * unions
+    is_linked = np.triu(is_linked, 1) if is_one_family else is_linked
+    if np.count_nonzero(is_linked) <= len(nodes):
+        a, b = np.nonzero(is_linked)
+        return np.stack([left.nodes[a], right.nodes[b], right.copies[b], left.copies[a]])
+
+    # Each set is joined to its first partner. Only links between the parts so formed are listed.
+    gains = np.concatenate([is_linked @ right.copies, left.copies @ is_linked])
+    partners = np.concatenate([right.nodes[is_linked.argmax(1)], left.nodes[is_linked.argmax(0)]])
+    firsts = np.stack([nodes, np.where(gains > 0, partners, nodes), gains, np.zeros_like(nodes)])
+    parts = _condense(firsts)
+    roots = parts["other"][np.searchsorted(parts["node"], nodes)]
+    a, b = np.nonzero(is_linked & np.not_equal.outer(roots[:n_left], roots[n_left:]))
+    return np.hstack([firsts, [left.nodes[a], right.nodes[b], 0 * a, 0 * b]])
+
+
 def _condense(links: np.ndarray) -> Columns:
     """One row per node, from links given as two rows of nodes and two of what each end gains."""
     nodes, ends = np.unique(links[:2].ravel(), return_inverse=True)

@@ -2,12 +2,14 @@ import itertools
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from nextclick.llm import prefix_index
 from nextclick.llm.components import connected_components
+from nextclick.llm.families import Family
 from nextclick.llm.prefix_index import Entry, matching_entries
 from nextclick.llm.similarity_join import drop_near_duplicates, jaccard_join
 from tests.llm.corpora import (
@@ -69,6 +71,32 @@ def test_split_lists_and_families_lose_no_link(spark, as_if_large, monkeypatch):
     assert bag(actual) == bag(brute_force(corpus(), 5, Fraction(4, 5))[0])
 
 
+def test_families_that_their_pivots_settle_equal_brute_force(spark):
+    draws, base = random.Random(2), invented_words(random.Random(1), 400)
+    variant = base[:200] + invented_words(draws, 70) + base[270:]
+    texts = [edited(draws, words, 1) for words in (base, variant) for _ in range(100)]
+    rows = numbered(map(" ".join, texts + texts[:9]))
+    actual = jaccard_join(frame(spark, rows))["doc_id", "n_shingles", "n_links", "component_id"]
+    assert bag(actual.collect()) == bag(brute_force(rows, 5, Fraction(4, 5))[0])
+
+
+def test_pivots_never_settle_what_the_overlaps_deny():
+    draws, verdicts = np.random.default_rng(3), set()
+
+    def family(n_flips):
+        pivot = np.flatnonzero(draws.uniform(size=100) < draws.uniform(0.8, 1.05))
+        flips = [np.sort(draws.choice(100, n_flips, replace=False)) for _ in range(5)]
+        sizes = np.array([len(np.setxor1d(pivot, own)) + draws.integers(3) for own in flips])
+        return Family(np.arange(5), sizes, None, pivot, np.concatenate(flips), np.full(5, n_flips))
+
+    for left, right in ((family(n % 4), family(n % 3)) for n in range(500)):
+        overlaps, verdict = left.overlaps(right), left.settled(right, Fraction(4, 5))
+        is_linked = 9 * overlaps >= 4 * np.add.outer(left.sizes, right.sizes)
+        assert verdict is None or (is_linked == verdict).all()
+        verdicts.add(verdict)
+    assert verdicts == {True, False, None}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = [f"w{n}" for n in range(23)]
     rows = numbered([" ".join(words), " ".join(words[:20]), " ".join(words[4:])])
