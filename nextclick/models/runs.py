@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import count, islice
 from typing import Any
 
 import numpy as np
@@ -12,6 +13,9 @@ from nextclick.models.splits import Finding
 from nextclick.models.tallies import LEVELS, UNITS, WATCHED, Leaves, Request, Role, path_matrix
 from nextclick.models.trees import Tree
 
+# The most trees that one pass plants or finishes for a model.
+_MAX_PACE = 8
+
 
 class Run:
     """A model's finished and growing trees, and its learning curves. It never sees a user.
@@ -41,6 +45,7 @@ class Run:
         self.trees: list[Tree] = []
         self.curves: dict[int, list[float]] = {node: [] for node in curves}
         self._growing: list[Tree] = []
+        self._finishing: list[Tree] = []
         self._recent = [self._leaves(self.prior)]
 
     @property
@@ -62,42 +67,48 @@ class Run:
         """What the next pass has to sum, or None if the model needs no further round for now."""
         settings, rounds = self.role.settings, len(self.trees)
         due = tuple(node for node, curve in self.curves.items() if len(curve) < rounds)
-        if not due and (rounds >= min(self.max_rounds, rounds_wanted) or self._has_stalled()):
+        missing = max(min(self.max_rounds, rounds_wanted) - rounds, 0)
+        if not due and (not missing or self._has_stalled()):
             return None
 
-        n_planted = rounds + len(self._growing)
-        if len(self._growing) < settings.trees_at_once and n_planted < self.max_rounds:
-            self._growing.append(Tree.planted(n_planted, self._branch_cuts))
+        pace, n_planted = self._pace(), rounds + len(self._growing)
+        last = min(n_planted + pace, rounds + settings.trees_at_once, self.max_rounds)
+        self._growing += [Tree.planted(n, self._branch_cuts) for n in range(n_planted, last)]
         paths, tickets = [], []
         for tree in self._growing:
             of_tree = tree.paths() if tree.buds else []
             paths += [of_tree[node] for node, _, _ in tree.buds]
             tickets += [tree.number * len(tree.sizes) + branch for _, branch, _ in tree.buds]
-        grown = self._next_grown()
         buds = path_matrix(paths, self._width), np.array(tickets)
-        leaves = path_matrix(grown.leaf_paths() if grown else [], self._width)
+        self._finishing = [tree for tree in self._growing if tree.is_grown][: min(pace, missing)]
+        leaves = path_matrix(sum(map(Tree.leaf_paths, self._finishing), []), self._width)
         return Request(model, self.role, self.recent(), rounds, *buds, leaves, due)
 
     def advance(self, findings: Mapping[int, Finding]) -> None:
-        """Take in the findings for the last :meth:`request`. At most one tree is finished."""
+        """Take in the findings for the last :meth:`request`.
+
+        Trees are finished until one changes the log odds, which makes the next one's sums stale.
+        """
         for node in self.curves.keys() & findings.keys():
             first, second, _, wins = findings[node]
             point = first / UNITS / second if self.role.multiclass else wins / (first * second)
             self.curves[node].append(point)
-        if self._has_stalled():
-            return
-        grown, place = self._next_grown(), 0
+        in_order = map(findings.get, count())
         for tree in self._growing:
-            best = [findings[place + bud].best for bud in range(len(tree.buds))]
-            place += len(best)
+            best = [finding.best for finding in islice(in_order, len(tree.buds))]
             is_stump = best == [None] and not tree.parents
             tree.grow([self._probe(tree)] if is_stump else best, self.role.settings)
-        if grown:
-            n_leaves = len(grown.parents) + 1
-            grown.values = self._values(grown, [findings[place + leaf] for leaf in range(n_leaves)])
-            self._growing.remove(grown)
-            self.trees.append(grown)
-            self._recent.append(self._leaves(grown))
+        for tree in self._finishing:
+            if self._has_stalled():
+                return
+            tree.values = self._values(tree, list(islice(in_order, len(tree.parents) + 1)))
+            self._growing.remove(tree)
+            self.trees.append(tree)
+            if any(tree.values) or len(self.trees) == 1:
+                self._recent.append(self._leaves(tree))
+                return
+            for curve in self.curves.values():
+                curve.append(curve[-1])
 
     def recent(self) -> Leaves:
         """The leaves that the stored log odds lack."""
@@ -137,8 +148,10 @@ class Run:
                 to_beat, idle = result + settings.min_improvement, 0
         return idle >= settings.patience
 
-    def _next_grown(self) -> Tree | None:
-        return next((tree for tree in self._growing if tree.is_grown), None)
+    def _pace(self) -> int:
+        """How many trees a pass is likely to finish, by how many have lately added nothing."""
+        n_idle = sum(not any(tree.values) for tree in self.trees[-_MAX_PACE:])
+        return max(_MAX_PACE // (_MAX_PACE - n_idle + 1), 1)
 
     def _values(self, tree: Tree, leaves: Sequence[Finding]) -> list[int]:
         """The Newton steps that minimise the penalised loss, times the learning rate.

@@ -94,4 +94,5 @@ MULTICLASS_BOOSTING = BoostingSettings(
     lambda_l2=6.921,
     row_share=0.9544,
     feature_share=0.7032,
+    trees_at_once=32,
 )

@@ -90,7 +90,7 @@ def test_a_fold_shapes_neither_the_trees_that_score_it_nor_their_number(sample_d
     for model in before.fitted.models.collect():
         best = len(model.valid_curve) - np.argmax(model.valid_curve[::-1])
         assert rounds_kept(before)[model.fold] == best
-        assert len(model.valid_curve) == best + IMPATIENT.patience
+        assert len(model.valid_curve) == 1 + np.argmax(model.valid_curve) + IMPATIENT.patience
 
 
 @pytest.mark.parametrize("balance_classes", [False, True])

@@ -99,6 +99,15 @@ def test_trees_that_grow_together_take_about_one_pass_each(undisturbed):
     assert undisturbed.passes <= 2 * SETTINGS.trees + 2
 
 
+def test_trees_that_add_nothing_are_finished_several_to_a_pass(spark):
+    settings = replace(SETTINGS, trees=120, patience=120, lambda_l1=3, passes_per_snapshot=25)
+    training = Training(encoded_users(spark), LAYOUT, [Fit(settings, 0, stop_on_fold=True)]).run()
+    curve = training.models().first().train_curve
+    useful = {row["round"] for row in training.nodes().where("value != 0").collect()}
+    changes = {n + 1 for n in range(1, len(curve)) if curve[n] != curve[n - 1]}
+    assert len(curve) == 120 and set() < changes <= useful and training.passes < 70
+
+
 def test_fits_that_cannot_share_passes_are_refused(spark):
     with pytest.raises(ValueError, match="one seed"):
         Training(encoded_users(spark), LAYOUT, [*FITS, Fit(replace(SETTINGS, seed=1), 0)])
