@@ -68,7 +68,9 @@ def mine_collocations(
 
     def build() -> DataFrame:
         parsed = parse_chunks(texts, rules.max_words - 1, rules.chunk_words)
-        dictionary = store_result(spark, "chunks", lambda: parsed)
+        # The dictionary can be as large as the corpus, and lies beside every later shuffle.
+        with default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+            dictionary = store_result(spark, "chunks", lambda: parsed)
         tables = frequent_phrases(dictionary, rules.max_words, rules.min_count)
         counts = reduce(DataFrame.union, tables).withColumn("phrase", F.expr("string(phrase)"))
         candidates = counts.toDF("group", "phrase", "a").withColumn("words", F.split("phrase", " "))
