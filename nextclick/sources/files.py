@@ -54,6 +54,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and beneath a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def write_json(
     spark: SparkSession, path: str, content: dict[str, Any], indent: int | None = 2
 ) -> None:

@@ -131,6 +131,28 @@ class TestKeyedTable:
             assert_same_rows(table.read().collect(), expected.items())
         assert len(list(tmp_path.glob("*-snapshot"))) == 3
 
+    def test_only_large_changes_rewrite_a_large_table(self, spark, table, tmp_path):
+        def many(value):
+            return spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS key", f"{value} AS value")
+
+        table.replace(many(0), 0)
+        changed = {}
+        for version in range(1, 8):
+            change = {"7": version, f"new {version}": version}
+            table.upsert(self.rows(spark, **change).coalesce(1), version)
+            changed |= change
+        assert dict(table.read().where("value > 0").collect()) == changed
+        earlier = table.read(before=6).where("key = '7' OR key = 'new 6' OR key = 'new 1'")
+        assert dict(earlier.collect()) == {"7": 5, "new 1": 1}
+        assert sorted(int(path.name[:12]) for path in tmp_path.iterdir()) == [0, 3, 4, 5, 6, 7]
+        assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+        table.upsert(many(8), 8)
+        table.upsert(self.rows(spark, last=9), 9)
+        assert (tmp_path / f"{9:012d}-snapshot").exists()
+        counts = dict(table.read().groupBy("value").count().collect())
+        assert counts == dict.fromkeys(range(1, 10), 1) | {8: 20_000}
+
     def test_a_writer_expires_only_its_own_old_versions(self, spark, table, tmp_path):
         table.replace(self.rows(spark, a=0), 0)
         next_run = KeyedTable(spark, table.folder, self.SCHEMA, ["key"], snapshot_every=3)
