@@ -30,8 +30,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Run ``step`` over the Arrow batches of each partition. It yields columns by name."""
-    with _SHIPPING:
-        _ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,8 +43,7 @@ def map_batches(
 
 def map_groups(groups: GroupedData, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``step`` on each group as a whole. The caller must bound the size of the groups."""
-    with _SHIPPING:
-        _ship_library(groups.session.sparkContext)
+    ship_library(groups.session)
     arrow_schema = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -66,14 +64,19 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(transpose(rows, *arrow_schema.names), arrow_schema))
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the tasks import this library even where it isn't installed."""
+    with _SHIPPING:
+        _ship_once(spark.sparkContext)
+
+
 @cache
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
 @cache
-def _ship_library(context: SparkContext) -> None:
-    """Let the tasks import this library even where it isn't installed."""
+def _ship_once(context: SparkContext) -> None:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         pending = [("nextclick", resources.files("nextclick"))]

@@ -31,6 +31,7 @@ NETWORK = "nettype_list"
 SYSTEM = "uaos_list"
 
 SCALAR_KINDS = (TITLE, PRODUCT, MODULE, CLICKED_TITLE)
+COUNTED_ONCE = (TITLE, PRODUCT, CLICKED_TITLE)
 INDICATOR_KINDS = (TIER, TITLE, PRODUCT)
 FEATURE_KINDS = (TIER, *SCALAR_KINDS)
 DEVICE_KINDS = (NETWORK, SYSTEM)

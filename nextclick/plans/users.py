@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.operators import categories, facts
-from nextclick.operators.feature_store import FeatureStore
 from nextclick.operators.features import user_scalars, value_list
 from nextclick.operators.labels import attach_labels, history_users, label_sets
 from nextclick.operators.sequences import ordered_products
@@ -17,6 +16,7 @@ from nextclick.scratch import materialize, new_folder
 from nextclick.sources import shards
 from nextclick.sources.output import OutputFolder
 from nextclick.sources.tables import read_table
+from nextclick.streaming.feature_store import FeatureStore
 
 
 def user_features(

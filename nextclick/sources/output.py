@@ -103,6 +103,10 @@ class OutputFolder:
         """Read a table that :meth:`write_table` wrote."""
         return self.spark.read.parquet(self.path(name))
 
+    def stream_table(self, name: str, schema: str) -> DataFrame:
+        """Read such a table as a stream, whose query takes it in once and not in every batch."""
+        return self.spark.readStream.schema(schema).parquet(self.path(name))
+
     def write_recommendations(self, rows: DataFrame) -> DataFrame:
         """Write the result as CSV parts, each with a header, and return what was written."""
         path = self.path(RECOMMENDATIONS)

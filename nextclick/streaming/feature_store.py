@@ -10,30 +10,31 @@ from pyspark.sql import functions as F
 from nextclick.config import DEFAULT_RULES, LogRules
 from nextclick.functions.arrays import array_literal
 from nextclick.operators.events import parse_events
-from nextclick.operators.facts import SCALAR_KINDS, merge_facts, user_facts
+from nextclick.operators.facts import COUNTED_ONCE, SCALAR_KINDS, USER, is_kind, user_facts
 from nextclick.operators.features import scalar_names, user_scalars
-from nextclick.scratch import materialize, scratch_scope
+from nextclick.session import STATE_ON_DISK, default_settings
 from nextclick.sources import files, shards
 from nextclick.sources.keyed_table import KeyedTable
 from nextclick.sources.output import OutputFolder
+from nextclick.streaming.live_table import keep_current
+from nextclick.streaming.state import new_facts
 
 logger = logging.getLogger(__name__)
 
 _FACT_SCHEMA = (
     "dataset string, userid string, kind string, value string, "
-    "n_rows bigint, first_logdate int, last_logdate int"
+    "n_rows bigint, first_logdate int, last_logdate int, from_shard boolean"
 )
-# A merge looks facts up by their user, so the user comes first. There is only one dataset.
-_FACT_KEY = ("userid", "kind", "value")
 _LEDGER_SCHEMA = "shard string, n_bytes bigint, modified bigint, digest string"
 
 
 class FeatureStore:
-    """Scalar features per user, the facts behind them, and a ledger of the merged shards.
+    """Scalar features per user, a journal of the facts behind them, and a ledger of the shards.
 
-    The stored facts stand in for the old log: with them a product that is clicked again still
-    counts once. Each merge writes one version of all three tables, the ledger last. A merge that
-    was stopped is thus missing from the ledger, and is done again from the version before it.
+    A merge first enters the facts of its shards in the journal. A stream then takes that entry in,
+    and writes the users that it touches. Its state store stands in for the old log: with it a
+    product that is clicked again still counts once, and no earlier entry or user has to be read.
+    The ledger is written last. An entry that it lacks was stopped, and is finished first.
 
     A user's ``status`` is ``unchanged`` until a shard brings them history, ``updated`` from then
     on, and ``inserted`` for good if they weren't in the starting log.
@@ -48,7 +49,7 @@ class FeatureStore:
         scalars = [f"`{name}` bigint" for name in scalar_names(rules)]
         user_schema = ", ".join(["userid string", "status string", *scalars])
         self._users = KeyedTable(spark, output.path("user_features"), user_schema, ["userid"])
-        self._facts = KeyedTable(spark, output.path("user_facts"), _FACT_SCHEMA, _FACT_KEY)
+        self._journal = output.path("journal")
         self._ledger = KeyedTable(spark, output.path("merged_shards"), _LEDGER_SCHEMA, ["shard"])
 
     def read(self) -> DataFrame:
@@ -58,10 +59,7 @@ class FeatureStore:
     def start_from(self, log: DataFrame) -> None:
         """Write the starting table from a log, unless that has been done."""
         if self._next_version() == 0:
-            self._facts.replace(self._facts_of(log), 0)
-            users = self._scalars_of(self._facts.read())
-            self._users.replace(users.withColumn("status", F.lit("unchanged")), 0)
-            self._ledger.replace(self._ledger_rows([], {}), 0)
+            self._merge(log, self._ledger_rows([], {}), from_shard=False)
 
     def merge_new_shards(self, folder: str, shards_per_merge: int = 256) -> list[str]:
         """Merge the shards in ``folder`` that the ledger doesn't list, and return their names.
@@ -70,44 +68,82 @@ class FeatureStore:
         would lose rows and merging it might count some twice. Merged shards are read for that only
         if their size or modification time has changed.
         """
+        merged = self._finish_entry()
+        pending, digests = self._new_shards(folder)
+        for first in range(0, len(pending), shards_per_merge):
+            step = pending[first : first + shards_per_merge]
+            rows = shards.valid_rows(self._lines(folder, step))
+            merged += self._merge(rows, self._ledger_rows(step, digests), from_shard=True)
+        return sorted(merged)
+
+    def _new_shards(self, folder: str) -> tuple[list[Row], dict[str, str]]:
+        """The listed shards that the ledger lacks, and a digest of the lines of each."""
         if not files.exists(self._spark, folder):
-            return []
+            return [], {}
         ledger = self._ledger.read()
         listed = shards.list_shards(self._spark, folder)
         unsure = listed.join(ledger, ["shard", "n_bytes", "modified"], "left_anti")
         unsure = sorted(unsure.join(ledger.select("shard", "digest"), "shard", "left").collect())
         if not unsure:
-            return []
+            return [], {}
         digest = F.sum(F.xxhash64("raw_line").cast("decimal(38)")).cast("string")
         digests = dict(self._lines(folder, unsure).groupBy("shard").agg(digest).collect())
         changed = [row.shard for row in unsure if row.digest not in (None, digests[row.shard])]
         if changed:
             raise ValueError(f"Other shards were merged under these names before: {changed}")
-
-        pending = [row for row in unsure if row.digest is None]
-        for first in range(0, len(pending), shards_per_merge):
-            step = pending[first : first + shards_per_merge]
-            with scratch_scope(self._spark):
-                self._merge(self._lines(folder, step), self._ledger_rows(step, digests))
-        return [row.shard for row in pending]
+        return [row for row in unsure if row.digest is None], digests
 
     def _lines(self, folder: str, listed: list[Row]) -> DataFrame:
         return shards.read_lines(self._spark, [f"{folder}/{row.entry}" for row in listed])
 
-    def _merge(self, lines: DataFrame, ledger_rows: DataFrame) -> None:
+    def _merge(self, log: DataFrame, ledger_rows: DataFrame, from_shard: bool) -> list[str]:
+        entry = self._entry(self._next_version())
+        # The state store may already hold a complete entry, so that is never written again.
+        if not files.is_complete(self._spark, entry.root):
+            facts = self._facts_of(log).withColumn("from_shard", F.lit(from_shard))
+            entry.write_table("facts", facts)
+            entry.write_table("shards", ledger_rows)
+            files.mark_complete(self._spark, entry.root)
+        return self._finish_entry()
+
+    def _finish_entry(self) -> list[str]:
+        """Take in the complete entry that the ledger lacks, if any, and name its shards."""
         version = self._next_version()
-        arrived = materialize(self._facts_of(shards.valid_rows(lines)), "arrived")
-        touched = arrived.select("userid").distinct()
-        stored = self._facts.read_matching(touched, before=version)
-        facts = materialize(merge_facts(stored.unionByName(arrived)), "merged")
-
-        earlier = self._users.read_matching(touched, before=version).select("userid", "status")
-        status = F.when(F.col("status") != "inserted", "updated").otherwise("inserted")
-        users = self._scalars_of(facts).join(earlier, "userid", "left").withColumn("status", status)
-        self._facts.upsert(facts, version)
-        self._users.upsert(users, version)
+        entry = self._entry(version)
+        if not files.is_complete(self._spark, entry.root):
+            return []
+
+        def write_users(users: DataFrame, batch_no: int) -> None:
+            self._users.upsert(users, version)
+
+        with default_settings(self._spark, STATE_ON_DISK):
+            running = keep_current(self._touched_users(), self._users, write_users, every=None)
+        running.result()
+        ledger_rows = entry.read_table("shards")
         self._ledger.upsert(ledger_rows, version)
-        logger.info("merged new shards as version %d", version)
+        logger.info("merged journal entry %d", version)
+        return [row.shard for row in ledger_rows.collect()]
+
+    def _touched_users(self) -> DataFrame:
+        """A stream of the users' new rows. It has no limit on files, so an entry is one batch."""
+        entries = f"{files.escape_glob(self._journal)}/*/facts"
+        facts = self._spark.readStream.schema(_FACT_SCHEMA).parquet(entries)
+        once = facts.where(is_kind(*COUNTED_ONCE))
+        # A fact that is known already counts for nothing, but still shows that its user was there.
+        counted = (
+            facts.where(~is_kind(*COUNTED_ONCE))
+            .unionByName(new_facts(once), allowMissingColumns=True)
+            .unionByName(once.select(*USER, "from_shard"), allowMissingColumns=True)
+        )
+        status = (
+            F.when(F.bool_and("from_shard"), "inserted")
+            .when(F.bool_or("from_shard"), "updated")
+            .otherwise("unchanged")
+        )
+        return user_scalars(counted, self._title_rules, self._rules, [status.alias("status")])
+
+    def _entry(self, version: int) -> OutputFolder:
+        return OutputFolder(self._spark, f"{self._journal}/{version:012d}")
 
     def _next_version(self) -> int:
         last = self._ledger.last_version()
@@ -118,9 +154,6 @@ class FeatureStore:
         events = parse_events(log.withColumn("dataset", F.lit("train")), self._rules)
         return user_facts(events, SCALAR_KINDS)
 
-    def _scalars_of(self, facts: DataFrame) -> DataFrame:
-        return user_scalars(facts, self._title_rules, self._rules)
-
     def _ledger_rows(self, listed: list[Row], digests: dict[str, str]) -> DataFrame:
         entries = [row.asDict() | {"digest": digests[row.shard]} for row in listed]
         return self._spark.tvf.inline(array_literal(entries, f"struct<{_LEDGER_SCHEMA}>"))

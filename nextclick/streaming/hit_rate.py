@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.config import TOP_K
 from nextclick.operators.labels import label_clicks
 from nextclick.scratch import materialize
+from nextclick.session import STATE_ON_DISK, default_settings
 from nextclick.sources.keyed_table import KeyedTable
 from nextclick.sources.output import OutputFolder
 from nextclick.streaming.live_table import LiveTable, keep_current
+from nextclick.streaming.state import first_arrivals, fold_by_user
+
+PUBLISHED = "userid string, pred array<string>"
 
 _TOTALS = ("users", "hits", "points")
+_USER_STATE = "pred array<string>, products array<string>, first_days array<int>, days array<int>"
 
 
 def live_hit_rate(
@@ -24,45 +31,47 @@ def live_hit_rate(
     k: int = TOP_K,
     every: str | None = None,
 ) -> LiveTable:
-    """Keep the daily hit rate of ``published``, a table of users and their lists ``pred``.
+    """Keep the daily hit rate of ``published``, a stream with one ``PUBLISHED`` row per user.
 
-    The state is each label's first day, and the step that each day adds to the totals. A batch
-    takes back the steps of the users it touches and adds their new ones, so a late click corrects
-    its own day and all later ones without any other user being recomputed.
+    The state store holds each user's list and each label's first day, and a small table the step
+    that each day adds to the totals. A batch takes back the steps of the users it changes and adds
+    their new ones, so a late click corrects its own day and all later ones without any other user
+    being read. Clicks that come before their user's list count as soon as it is there.
     """
     spark = output.spark
-    first_clicks = KeyedTable(
-        spark,
-        output.path("first_clicks"),
-        "userid string, product_id string, hit int, logdate int",
-        ["userid", "product_id"],
-    )
     step_schema = "logdate int, users bigint, hits bigint, points bigint"
     steps = KeyedTable(spark, output.path("daily_steps"), step_schema, ["logdate"])
     score_schema = "logdate int, users bigint, hits bigint, hit_rate double"
     scores = KeyedTable(spark, output.path("hit_rate"), score_schema, ["logdate"])
 
     def update(batch: DataFrame, version: int) -> None:
-        hit = F.array_contains("pred", F.col("product_id")).cast("int")
-        judged = batch.distinct().join(published, "userid").withColumn("hit", hit)
-        clicks = materialize(judged.select(*first_clicks.schema.names), "arrived")
-        old = materialize(first_clicks.read_matching(clicks, before=version), "touched")
-        merged = old.unionByName(clicks).groupBy("userid", "product_id", "hit")
-        new = merged.agg(F.min("logdate").alias("logdate"))
-        first_clicks.upsert(new, version)
-
-        changes = (
-            steps.read(before=version)
-            .unionByName(_steps(old, k, sign=-1))
-            .unionByName(_steps(new, k, sign=1))
-            .unionByName(clicks.select("logdate", *[F.lit(0).alias(name) for name in _TOTALS]))
-        )
+        users = materialize(batch.where("pred IS NOT NULL"), "changed-users")
+        no_step = [F.lit(0).alias(name) for name in _TOTALS]
+        days = users.select(F.explode("days").alias("logdate"), *no_step)
+        changes = steps.read(before=version).unionByName(_steps(users, k)).unionByName(days)
         sums = [F.sum(name).alias(name) for name in _TOTALS]
         steps.replace(changes.groupBy("logdate").agg(*sums), version)
         scores.replace(_running_score(steps.read(), k), version)
 
-    arriving = label_clicks(events).select("userid", "product_id", "logdate")
-    return keep_current(arriving, scores, update, every)
+    key = ["userid", "product_id", "logdate"]
+    clicks = first_arrivals(label_clicks(events).where("userid IS NOT NULL").select(key), key)
+    lists = published.select("userid", F.coalesce("pred", F.array()).alias("pred"))
+    arriving = clicks.unionByName(lists.where("userid IS NOT NULL"), allowMissingColumns=True)
+    with default_settings(spark, STATE_ON_DISK):
+        return keep_current(fold_by_user(arriving, _with_rows, _USER_STATE), scores, update, every)
+
+
+def _with_rows(held: tuple | None, arrived: Iterable[tuple]) -> tuple:
+    """A user's state after some clicks, or after the row without a product that is their list."""
+    pred, products, first_days, days = held or (None, [], [], [])
+    firsts, days = dict(zip(products, first_days)), set(days)
+    for product, day, published in arrived:
+        if pd.isna(product):
+            pred = list(published)
+        else:
+            firsts[product] = int(min(day, firsts.get(product, day)))
+            days.add(int(day))
+    return pred, list(firsts), list(firsts.values()), sorted(days)
 
 
 def _full_points(k: int) -> int:
@@ -70,10 +79,12 @@ def _full_points(k: int) -> int:
     return math.lcm(*range(1, k + 1))
 
 
-def _steps(first_clicks: DataFrame, k: int, sign: int) -> DataFrame:
-    """What each label changes in the totals on the day of its first click."""
-    so_far = Window.partitionBy("userid").orderBy("logdate", "product_id")
-    hit = F.col("hit")
+def _steps(users: DataFrame, k: int) -> DataFrame:
+    """What each label changes in the totals on the day of its first click, times the ``sign``."""
+    label = F.inline(F.arrays_zip("products", "first_days")).alias("product_id", "logdate")
+    first_clicks = users.select("userid", "sign", "pred", label)
+    so_far = Window.partitionBy("userid", "sign").orderBy("logdate", "product_id")
+    sign, hit = F.col("sign"), F.array_contains("pred", F.col("product_id")).cast("int")
     labels, hits = F.count("*").over(so_far), F.sum(hit).over(so_far)
 
     def points(n_hits: Column, n_labels: Column) -> Column:

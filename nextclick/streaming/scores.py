@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from nextclick.arrow_steps import Columns, map_batches
 from nextclick.config import TOP_K
-from nextclick.operators.ranking import best_pair_scores, ranked_list, top_k, usable_scores
-from nextclick.scratch import materialize
+from nextclick.operators.ranking import usable_scores
+from nextclick.session import STATE_ON_DISK, default_settings
 from nextclick.sources.keyed_table import KeyedTable
 from nextclick.sources.output import OutputFolder
 from nextclick.streaming.live_table import LiveTable, keep_current
+from nextclick.streaming.state import fold_by_user
+
+_PAIR = "userid string, product_id string, score double"
+_BEST = "pred array<string>, scores array<double>"
+_BEST_FIRST = [("userid", "ascending"), ("score", "descending"), ("product_id", "ascending")]
 
 
 def best_products(
@@ -19,21 +30,32 @@ def best_products(
     """Keep each user's ``k`` best products as ``pred``, and their ``scores``, best first.
 
     A pair's score never falls, so a product that has dropped out can return only with a new and
-    higher score. The table is therefore all the state there is: ``k`` pairs per user.
+    higher score. A user's state is therefore just ``k`` pairs. A batch looks up its own users in
+    the state store, and writes only those whose list has changed.
     """
-    schema = "userid string, pred array<string>, scores array<double>"
+    schema = f"userid string, {_BEST}"
     table = KeyedTable(output.spark, output.path("best_products"), schema, ["userid"])
-
-    def merge(batch: DataFrame, version: int) -> None:
-        arrived = materialize(top_k(best_pair_scores(batch), k=k).drop("rank"), "arrived")
-        held = (
-            table.read_matching(arrived, before=version)
-            .select("userid", F.inline(F.arrays_zip("pred", "scores")))
-            .toDF("userid", "product_id", "score")
-        )
-        both = arrived.unionByName(held).repartition("userid")
-        lists = [ranked_list("product_id").alias("pred"), ranked_list("score").alias("scores")]
-        table.upsert(top_k(best_pair_scores(both), k=k).groupBy("userid").agg(*lists), version)
-
-    pairs = usable_scores(scores).select("userid", "product_id", "score")
-    return keep_current(pairs, table, merge, every)
+    typed = "string(userid) AS userid", "string(product_id) AS product_id", "double(score) AS score"
+    pairs = map_batches(usable_scores(scores).selectExpr(*typed), partial(_leading, k), _PAIR)
+    changed = fold_by_user(pairs, partial(_with_scores, k), _BEST).where("sign = 1")
+    with default_settings(output.spark, STATE_ON_DISK):
+        return keep_current(changed, table, table.upsert, every)
+
+
+def _leading(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each batch's ``k`` best pairs per user, so that a very active user shuffles few rows."""
+    for batch in batches:
+        pairs = pa.table(batch).group_by(["userid", "product_id"], use_threads=False)
+        best = pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
+        ranked, is_leading = best.sort_by(_BEST_FIRST), np.ones(len(best), bool)
+        is_leading[k:] = pc.not_equal(ranked["userid"][k:], ranked["userid"][:-k])
+        leading = ranked.filter(is_leading)
+        yield {name: leading[name].combine_chunks() for name in leading.column_names}
+
+
+def _with_scores(k: int, held: tuple | None, arrived: Iterable[tuple]) -> tuple:
+    scores = dict(zip(*held)) if held else {}
+    for product, score in arrived:
+        scores[product] = max(score, scores.get(product, score))
+    pred = sorted(scores, key=lambda product: (-scores[product], product))[:k]
+    return pred, [scores[product] for product in pred]

@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from nextclick.config import LogRules
 from nextclick.operators.events import parse_events
-from nextclick.operators.feature_store import FeatureStore
 from nextclick.plans import live, live_sql, profiling, users, users_sql
 from nextclick.sources import files, shards
 from nextclick.sources.output import OutputFolder
 from nextclick.sources.tables import read_table, stream_table
 from nextclick.streaming.clicks import leading_products
+from nextclick.streaming.feature_store import FeatureStore
 from tests.compare import assert_equals_sql, assert_same_rows
 from tests.made_up import LOOKUPS, SCHEMAS, A, B, click, messy_tables, write_table, write_tables
 
