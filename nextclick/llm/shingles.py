@@ -35,8 +35,9 @@ from nextclick.llm.words import (
     window_hashes,
 )
 
-# A bucket gets the shingles of about this much text.
+# A bucket gets the shingles of about this much text, and a task about so many buckets.
 BUCKET_TEXT_BYTES = 6 * 1024 * 1024
+BUCKETS_PER_TASK = 4
 
 _SLOT_BITS = (CHUNK_ROWS - 1).bit_length()
 _CHUNKS_PER_TASK = 1 << 20
@@ -57,6 +58,7 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(8 * n_cores, math.ceil(n_bytes / BUCKET_TEXT_BYTES))
+    n_tasks = math.ceil(n_buckets / BUCKETS_PER_TASK)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_number = TaskContext.get().partitionId() * _CHUNKS_PER_TASK
@@ -64,8 +66,10 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
             yield from _questions(number, chunk, width, n_buckets)
 
     questions = map_batches(texts, ask, f"{_MESSAGE}, bucket bigint")
-    answers = map_groups(questions.groupBy("bucket"), _answer, f"{_MESSAGE}, spread array<int>")
-    return map_groups(answers.groupBy("chunk"), partial(_assemble, threshold), _RESULT)
+    buckets = questions.repartition(n_tasks, "bucket").groupBy("bucket")
+    answers = map_groups(buckets, _answer, f"{_MESSAGE}, spread array<int>")
+    chunks = answers.repartition(n_tasks, "chunk").groupBy("chunk")
+    return map_groups(chunks, partial(_assemble, threshold), _RESULT)
 
 
 def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
