@@ -9,16 +9,16 @@ A chunk is written with a space between the words of a piece and a full stop bet
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.arrow_steps import Columns
+from nextclick.arrow_steps import Columns, map_groups
 from nextclick.llm.key_filter import KeyFilter
 from nextclick.llm.tasks import map_texts, store_result
 from nextclick.llm.words import (
@@ -26,17 +26,24 @@ from nextclick.llm.words import (
     bounds_of,
     byte_class,
     byte_slices,
+    flat_lists,
+    list_array,
     lower_words,
     scramble,
     split_words,
     window_hashes,
 )
+from nextclick.operators.joins import task_count
 
 # Phrases never reach across these characters, which end a piece.
 _BREAKS = byte_class(rb"[.,;:!?\x0A-\x0D]")
 _WORD_BYTES = ~_BREAKS & byte_class(rb"[^\x20\x09]")
 _SPACE, _STOP = b" ."
 
+# A bucket gets at most the keys of about so many words. A frequent key comes once per batch.
+_BUCKET_WORDS = 2_000_000
+_POSTINGS = "bucket bigint, keys array<bigint>, counts array<bigint>"
+
 
 def parse_chunks(texts: DataFrame, window: int, mean_words: int) -> DataFrame:
     """The distinct chunks of each ``group``'s texts: their ``text``, ``n_own`` and ``frequency``.
@@ -58,27 +65,34 @@ def count_words(dictionary: DataFrame) -> DataFrame:
 def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int) -> list[DataFrame]:
     """For 1 to ``max_words`` words, a stored table of each ``group``'s frequent ``phrase``s.
 
-    The ``count`` is exact. A phrase is shuffled only if a filter of bounded size holds both of its
-    parts that are one word shorter. A filter that overflows lets more through and loses nothing.
+    The ``count`` is exact. Phrases whose two longest parts are frequent are first counted by their
+    hashes, and only those with a frequent hash are shuffled as text. The hashes are looked up in
+    filters of bounded size. One that overflows lets more through and loses nothing.
     """
-    spark, tables = dictionary.sparkSession, []
+    spark = dictionary.sparkSession
     chunks = dictionary.withColumn("group_key", F.xxhash64("group"))
+    (n_words,) = dictionary.agg(F.zeroifnull(F.sum("n_own"))).first()
+    n_buckets = task_count(spark, n_words, _BUCKET_WORDS)
     schema = "group string, phrase binary, count bigint"
 
-    def count(width: int, is_frequent: Callable[[np.ndarray], np.ndarray] | None) -> DataFrame:
-        tallies = map_texts(chunks, partial(_tally, width, is_frequent), schema)
+    def count(width: int, known: Broadcast[KeyFilter] | None) -> DataFrame:
+        tallies = map_texts(chunks, partial(_tally, width, known), schema)
         totals = tallies.groupBy("group", "phrase").agg(F.sum("count").alias("count"))
         return totals.where(F.col("count") >= min_count)
 
-    def count_longer(shorter: DataFrame, width: int) -> DataFrame:
-        known = spark.sparkContext.broadcast(_filter_of(shorter, width - 1))
-        table = store_result(spark, "phrases", lambda: count(width, lambda k: known.value.holds(k)))
-        known.destroy()
-        return table
+    def count_hashes(width: int, shorter: Broadcast[KeyFilter]) -> DataFrame:
+        postings = map_texts(chunks, partial(_postings, width, shorter, n_buckets), _POSTINGS)
+        buckets = postings.repartition(n_buckets, "bucket").groupBy("bucket")
+        return map_groups(buckets, partial(_frequent_keys, min_count), "key bigint")
 
-    tables.append(store_result(spark, "phrases", lambda: count(1, None)))
+    tables = [store_result(spark, "phrases", partial(count, 1, None))]
+    known = spark.sparkContext.broadcast(_filter_of(tables[0]))
     for width in range(2, max_words + 1):
-        tables.append(count_longer(tables[-1], width))
+        keys = store_result(spark, "phrase-keys", partial(count_hashes, width, known))
+        known.destroy()
+        known = spark.sparkContext.broadcast(KeyFilter.of(keys, keys.count()))
+        tables.append(store_result(spark, "phrases", partial(count, width, known)))
+    known.destroy()
     return tables
 
 
@@ -109,21 +123,51 @@ def _rewritten(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def _tally(
-    width: int, is_frequent: Callable[[np.ndarray], np.ndarray] | None, chunks: pa.RecordBatch
-) -> Columns:
-    """The phrases of ``width`` words that some chunks own, weighted by the chunks' frequencies."""
+def _owned(width: int, chunks: pa.RecordBatch) -> tuple[Words, np.ndarray]:
+    """The words of some chunks, and those at which their own phrases of ``width`` words begin."""
     words = split_words(chunks["text"], _WORD_BYTES)
     n_own = np.minimum(chunks["n_own"].to_numpy(), words.counts - width + 1)
     is_open = np.arange(len(words.starts)) < (words.bounds[:-1] + n_own)[words.rows]
     goes_on = words.data[words.starts[1:] - 1] != _STOP
     for shift in range(width - 1):
         is_open[: len(goes_on[shift:])] &= goes_on[shift:]
-    firsts = np.flatnonzero(is_open)
-    if is_frequent:
-        keys = _keys(words, chunks["group_key"], width - 1)
-        firsts = firsts[is_frequent(keys[firsts])]
-        firsts = firsts[is_frequent(keys[firsts + 1])]
+    return words, np.flatnonzero(is_open)
+
+
+def _postings(
+    width: int, shorter: Broadcast[KeyFilter], n_buckets: int, chunks: pa.RecordBatch
+) -> Columns:
+    """Per bucket, the keys and counts of the phrases whose two longest parts may be frequent."""
+    words, firsts = _owned(width, chunks)
+    parts, wholes = _keys(words, chunks["group_key"], width - 1, width)
+    firsts = firsts[shorter.value.holds(parts[firsts])]
+    firsts = firsts[shorter.value.holds(parts[firsts + 1])]
+    keys, counts = _summed(wholes[firsts], chunks["frequency"].to_numpy()[words.rows[firsts]])
+    high_bits = (keys >> np.uint64(32)).view(np.int64)
+    buckets, sizes = np.unique(high_bits * n_buckets >> 32, return_counts=True)
+    lists = list_array(keys.view(np.int64), sizes), list_array(counts, sizes)
+    return dict(zip(("bucket", "keys", "counts"), (buckets, *lists)))
+
+
+def _frequent_keys(min_count: int, bucket: pa.Table) -> Columns:
+    keys, counts = _summed(*(flat_lists(bucket[name])[0] for name in ("keys", "counts")))
+    return {"key": keys[counts >= min_count]}
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _tally(width: int, known: Broadcast[KeyFilter] | None, chunks: pa.RecordBatch) -> Columns:
+    """The phrases of ``width`` words that some chunks own, weighted by the chunks' frequencies."""
+    words, firsts = _owned(width, chunks)
+    if known:
+        (keys,) = _keys(words, chunks["group_key"], width)
+        firsts = firsts[known.value.holds(keys[firsts])]
 
     rows, groups = words.rows[firsts], pc.dictionary_encode(chunks["group"])
     found = {
@@ -136,16 +180,18 @@ def _tally(
     return sums | {"group": groups.dictionary.take(sums["group"]), "count": sums["count_sum"]}
 
 
-def _keys(words: Words, group_keys: pa.Array, width: int) -> np.ndarray:
-    """For each word, a hash of its group and of the ``width`` words from there on."""
-    groups = scramble(group_keys.to_numpy().view(np.uint64))
-    return window_hashes(words.hashes(), width) ^ groups[words.rows]
+def _keys(words: Words, group_keys: pa.Array, *widths: int) -> list[np.ndarray]:
+    """For each width and word, a hash of its group and of so many words from there on."""
+    hashes, groups = words.hashes(), scramble(group_keys.to_numpy().view(np.uint64))[words.rows]
+    return [window_hashes(hashes, width) ^ groups for width in widths]
+
 
+def _filter_of(phrases: DataFrame) -> KeyFilter:
+    """The keys of phrases of one word."""
 
-def _filter_of(phrases: DataFrame, width: int) -> KeyFilter:
     def keys(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"], _WORD_BYTES)
-        return {"key": _keys(words, batch["group_key"], width)[::width].view(np.int64)}
+        (own,) = _keys(split_words(batch["text"], _WORD_BYTES), batch["group_key"], 1)
+        return {"key": own.view(np.int64)}
 
     texts = phrases.select(F.col("phrase").alias("text"), F.xxhash64("group").alias("group_key"))
     return KeyFilter.of(map_texts(texts, keys, "key bigint"), phrases.count())

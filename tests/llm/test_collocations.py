@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextclick.llm import collocations
+from nextclick.llm import chunk_dictionary, collocations
 from nextclick.llm.chunk_dictionary import count_words, parse_chunks
 from nextclick.llm.collocations import PhraseRules, mine_collocations
 from nextclick.llm.key_filter import KeyFilter
@@ -88,6 +88,23 @@ def test_a_passage_is_stored_once_wherever_it_stands(spark):
     assert dictionary.agg(F.sum("n_own")).first()[0] < 2 * 2000
 
 
+def test_rare_phrases_of_frequent_words_are_not_shuffled_as_text(spark, monkeypatch):
+    words, map_texts, sent = [f"w{n}" for n in range(100)], chunk_dictionary.map_texts, []
+
+    def recorded(rows, step, schema):
+        mapped = map_texts(rows, step, schema)
+        if "phrase" in mapped.columns:
+            sent.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(chunk_dictionary, "map_texts", recorded)
+    text = " ".join(random.Random(1).choices(words, k=8000)) + ". new york" * 30
+    dictionary = parse_chunks(spark.createDataFrame([("en", text)], ["group", "text"]), 1, 20)
+    _, pairs = chunk_dictionary.frequent_phrases(dictionary, max_words=2, min_count=30)
+    assert pairs.collect() == [("en", b"new york", 30)]
+    assert sent[0] == 102 and sent[1] < 20
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**13 + 7, 3 * 10**14 + 1, 7 * 10**13 + 3, 10**15 + 9
     table = spark.createDataFrame
