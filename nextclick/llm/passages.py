@@ -9,21 +9,25 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclick.arrow_steps import Columns, map_batches, transpose
 from nextclick.llm.alignment import Stretch, align
 from nextclick.llm.chaining import close_chains, neighbourhoods
 from nextclick.llm.documents import ROW_KEY, cut_spans, keyed_texts
+from nextclick.llm.hidden_sources import HiddenSources
 from nextclick.llm.seed_join import matching_runs
 from nextclick.llm.tape import CODE_BYTES, Tape, unpack, word_codes
-from nextclick.llm.tasks import map_texts, store_result
+from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result
 from nextclick.llm.words import flat_lists, lower_words, owners
 
 _IDS = (*ROW_KEY, "source_doc_id")
 _PLACES = ("start", "end", *Stretch._fields)
 
+# A text may have any number of hidden sources. Their chains are aligned in parts of so many.
+_CHAINS_PER_PART = 500
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -74,8 +78,10 @@ def find_repeated_passages(
     the chains are aligned and extended. A passage within another of its text is left out.
 
     Every ``min_words`` consecutive words are a seed as well, so the passages cover all that occur
-    earlier. An edited copy without such a run is missed only if its seeds are too few, or if
-    fragments of it stand both before its source and between the two.
+    earlier. Fragments of an edited copy can hide its source, if they stand both before that and
+    between the two. So where seeds outside the passages span ``min_words`` and cover
+    ``min_identity`` of their span, an exact join finds every earlier place that shares as much. A
+    copy with fewer words in seeds is found only through their first and latest occurrences.
 
     Returns the document's ``ROW_KEY``, ``source_doc_id``, the code points from ``start`` up to
     ``end``, the fields of :class:`Stretch`, and ``identity``. Words are split at ASCII white space
@@ -87,15 +93,30 @@ def find_repeated_passages(
     rows give no rows.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents).dropna(subset="doc_id")
-    fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
+    percent = int(100 * rules.min_identity)
+    hidden = HiddenSources(rules.seed_words, rules.min_words, rules.max_gap, percent)
 
     def build() -> DataFrame:
-        chains = store_result(spark, "chains", lambda: _chains(texts, rules))
-        # A text has no more chains than seeds, so its row is bounded by its own length.
-        per_text = chains.groupBy(*ROW_KEY).agg(F.collect_list("chain").alias("chains"))
-        work = texts.join(per_text.hint("merge"), list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
-        passages = map_texts(work, partial(_passages, rules), ", ".join(fields))
-        return passages.withColumn("identity", F.expr("n_equal / (n_equal + n_edits)"))
+        tape = Tape.record(texts, gap=max(rules.max_gap, rules.min_words) + 1)
+        short, long = (
+            store_result(spark, "runs", partial(matching_runs, tape, width, rules.min_words))
+            for width in (rules.seed_words, rules.min_words)
+        )
+        runs = _per_text(short.union(long))
+        chains = store_result(spark, "chains", partial(_chains, tape, runs, rules))
+        found = store_result(spark, "found", partial(_align, texts, chains, F.lit(0), rules))
+
+        spans = F.flatten(F.collect_list(F.array("first_word", "end_word"))).alias("spans")
+        starts = tape.texts.select("start", *ROW_KEY)
+        taken = found.drop("start").join(starts, list(ROW_KEY)).groupBy("start").agg(spans)
+        probes = hidden.probes(tape, _per_text(short).join(taken, "start", "left"))
+        if probes.isEmpty():
+            return found
+        runs = store_result(spark, "runs", partial(hidden.runs, tape, probes))
+        if runs.isEmpty():
+            return found
+        chains = store_result(spark, "chains", partial(_chains, tape, runs, rules))
+        return _with_further(found, texts, chains, rules)
 
     return store_result(spark, "passages", build)
 
@@ -106,15 +127,38 @@ def cut_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFram
     return cut_spans(documents, spans)
 
 
-def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _per_text(runs: DataFrame) -> DataFrame:
+    """A seed has two partners here, so a text's row and its chains are bounded by its length."""
+    return runs.groupBy("start").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+
+
+def _align(texts: DataFrame, chains: DataFrame, part: Column, rules: PassageRules) -> DataFrame:
+    """The outermost passages along each ``part`` of a text's chains."""
+    fields = [f"{name} bigint" for name in _IDS] + [f"{name} int" for name in _PLACES]
+    keys, listed = [*ROW_KEY, "part"], F.collect_list("chain").alias("chains")
+    parts = chains.withColumn("part", part).groupBy(keys).agg(listed)
+    work = texts.join(parts.hint("merge"), list(ROW_KEY)).dropDuplicates(keys)
+    passages = map_texts(work, partial(_passages, rules), ", ".join(fields))
+    return passages.withColumn("identity", F.expr("n_equal / (n_equal + n_edits)"))
+
+
+def _with_further(
+    found: DataFrame, texts: DataFrame, chains: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Of the ``found`` passages and those along further ``chains``, the outermost."""
+    wanted = broadcast_if_small(chains.select(*ROW_KEY).distinct())
+    of_text = Window.partitionBy(*ROW_KEY)
+    part = F.floor(F.row_number().over(of_text.orderBy("chain")) / _CHAINS_PER_PART)
+    further = _align(texts.join(wanted, list(ROW_KEY), "left_semi"), chains, part, rules)
+    in_order = of_text.orderBy("first_word", F.desc("end_word"), "source_doc_id", *_PLACES)
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    both = found.union(further).withColumn("reached", F.zeroifnull(reached))
+    return both.where("end_word > reached").drop("reached")
+
+
+def _chains(tape: Tape, runs: DataFrame, rules: PassageRules) -> DataFrame:
     """One row per ``chain`` of a text, with the ``codes`` of the source's words around it."""
-    spark = texts.sparkSession
-    tape = Tape.record(texts, gap=max(rules.max_gap, rules.min_words) + 1)
-    short, long = (
-        store_result(spark, "runs", partial(matching_runs, tape, width, rules.min_words))
-        for width in (rules.seed_words, rules.min_words)
-    )
-    runs = short.union(long).groupBy("start").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    spark = runs.sparkSession
     keyed = runs.join(tape.texts.select("start", *ROW_KEY), "start")
     schema = "doc_id bigint, text_hash bigint, start bigint, there bigint, runs array<bigint>"
     chained = map_batches(keyed, partial(map, partial(_chain, rules)), schema)

@@ -1,16 +1,17 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from nextclick.llm import alignment
+from nextclick.llm import alignment, passages
 from nextclick.llm.alignment import align, edit_script
 from nextclick.llm.chaining import best_chains
 from nextclick.llm.documents import keyed_texts
+from nextclick.llm.hidden_sources import HiddenSources
 from nextclick.llm.passages import cut_repeated_passages, find_repeated_passages
 from nextclick.llm.seed_join import matching_runs
 from nextclick.llm.tape import Tape
@@ -191,6 +192,42 @@ def test_a_passage_is_found_though_all_its_seeds_first_occur_in_fragments(spark)
     assert all(texts[row.doc_id][row.start : row.end] == " ".join(passage) for row in rows)
 
 
+def test_a_source_is_found_between_fragments_of_it(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(passages, "_CHAINS_PER_PART", 2)
+    draws, texts, expected = random.Random(4), [], []
+    for length, step in [(59, 6), (89, 10), (119, 20), (899, 30)]:
+        source = invented_words(draws, length)
+        fragments = 3 * [source[max(first, 0) : first + 20] for first in range(-10, length, 10)]
+        copy = [f"x{n}" if n % step == step - 1 else word for n, word in enumerate(source)]
+        source_id = len(texts) + len(fragments)
+        texts += [*fragments, source, source, source, *fragments, copy]
+        expected += [(source_id + n, source_id, 0, length, 0) for n in (1, 2)]
+        expected.append((len(texts) - 1, source_id, 0, length, length // step))
+    found = find_repeated_passages(frame(spark, numbered(map(" ".join, texts))))
+    rows = found.select("doc_id", "source_doc_id", "first_word", "end_word", "n_edits").collect()
+    assert sorted(rows) == expected
+
+
+@given(st.sets(st.integers(0, 70), max_size=25), st.randoms())
+def test_every_dense_stretch_holds_a_probe(places, draws):
+    search = HiddenSources(width=3, min_words=12, max_gap=6, percent=50)
+    seeds = np.array(sorted(places), int)
+
+    def in_dense_stretches(seeds):
+        found = set()
+        for first, last in combinations_with_replacement(range(len(seeds)), 2):
+            own = seeds[first : last + 1]
+            span, words = own[-1] + 3 - own[0], {seed + n for seed in own for n in range(3)}
+            if 12 <= span <= 2 * len(words) and all(b - a <= 9 for a, b in pairwise(own)):
+                found.update(own)
+        return found
+
+    spans = search.dense_stretches(seeds)
+    assert {seed for first, end in spans for seed in seeds[first:end]} == in_dense_stretches(seeds)
+    probes = search.rarest(seeds, np.array([draws.random() for _ in seeds]))
+    assert not in_dense_stretches(np.setdiff1d(seeds, probes))
+
+
 def test_a_source_may_overlap_a_passage_of_its_own_document(spark):
     lead, passage = prose(999, 10).split(), prose(1000, 90).split()
     texts = [lead + passage[:45], *[passage[first : first + 45] for first in (15, 30, 45)]]
