@@ -3,14 +3,17 @@
 Seeds form a *dense stretch* if they span a passage's length and cover most of it. Where a text has
 one outside the passages found so far, every earlier place that shares one with it is looked for.
 
-Its rarest seeds become probes, until the others form no dense stretch. So each such place holds a
-probe, and the probes are joined to all their earlier occurrences, however many there are.
+Its seeds are counted in the whole corpus, and the rarest become probes, until the others form no
+dense stretch. So each such place holds a probe, and the probes are joined to all their earlier
+occurrences, however many there are. A common seed is a probe only if seeds that are at least as
+common form a dense stretch by themselves.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,12 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextclick.arrow_steps import Columns, map_batches, transpose
+from nextclick.arrow_steps import Columns, local_table, map_batches, transpose
 from nextclick.llm.key_filter import KeyFilter
 from nextclick.llm.tape import CODE_BYTES, Tape, unpack, unpack_all
 from nextclick.llm.tasks import broadcast_if_small, map_texts, store_result
 from nextclick.llm.words import bounds_of, flat_lists, merge_spans, owners, ranges, window_hashes
-from nextclick.operators.joins import join_lookup
+from nextclick.operators.joins import join_lookup, measure
 
 _PROBE = ("start", "here", "key", "follows", "first", "context")
 _MATCHES_AT_ONCE = 256
@@ -52,21 +55,26 @@ class HiddenSources:
     def probes(self, tape: Tape, texts: DataFrame) -> DataFrame:
         """The stored probes of texts with ``start``, ``runs`` and passages' word ``spans``."""
         spark = texts.sparkSession
-        chosen = map_batches(texts, self._choose, "start bigint, places array<bigint>")
-        places = store_result(spark, "probe-places", lambda: chosen)
-        coded = tape.texts.select("start", "codes").join(broadcast_if_small(places), "start")
         schema = ", ".join(f"{name} bigint" for name in _PROBE[:-1]) + ", context binary"
+
+        def with_codes(stored: DataFrame) -> DataFrame:
+            return tape.texts.select("start", "codes").join(broadcast_if_small(stored), "start")
+
+        chosen = map_batches(texts, self._choose, "start bigint, places array<bigint>")
+        places = store_result(spark, "open-places", lambda: chosen)
+        if not measure(places).rows:
+            return local_table(spark, [], schema)
+        keyed = map_batches(with_codes(places), self._hash, "start bigint, here bigint, key bigint")
+        seeds = store_result(spark, "open-seeds", lambda: keyed)
+        coded = with_codes(store_result(spark, "counted", partial(self._counted, tape, seeds)))
         return store_result(spark, "probes", lambda: map_batches(coded, self._describe, schema))
 
     def runs(self, tape: Tape, probes: DataFrame) -> DataFrame:
         """Per text's ``start`` and source that share a dense stretch, their ``runs`` around it."""
         spark = probes.sparkSession
-        wanted = spark.sparkContext.broadcast(KeyFilter.of(probes, probes.count()))
-        texts = tape.texts.selectExpr("start", "codes AS text")
         schema = "key bigint, there bigint, before bigint"
-        scan = partial(map_texts, texts, partial(self._occurrences, wanted), schema)
-        seeds = store_result(spark, "occurrences", scan)
-        wanted.destroy()
+        with _scan(tape, probes, self._occurrences, schema) as occurrences:
+            seeds = store_result(spark, "occurrences", lambda: occurrences)
 
         # A match that only continues that of the probe before it leads to the same runs.
         matches = join_lookup(seeds, probes.select("key", "here", "follows"), "key")
@@ -107,7 +115,16 @@ class HiddenSources:
         """A dense stretch with no shorter one inside, and a run of probes that leads up to it."""
         return 3 * self.min_words + 2 * (self.max_gap + self.width)
 
+    def _counted(self, tape: Tape, seeds: DataFrame) -> DataFrame:
+        """Per text's ``start``, its ascending ``seeds``, each as a position and a count."""
+        with _scan(tape, seeds, self._count, "key bigint, n bigint") as parts:
+            summed = parts.groupBy("key").agg(F.sum("n").alias("n"))
+            counts = store_result(seeds.sparkSession, "seed-counts", lambda: summed)
+        listed = F.expr("flatten(sort_array(collect_list(array(here, n)))) AS seeds")
+        return join_lookup(seeds, counts, "key").groupBy("start").agg(listed)
+
     def _choose(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        """The ``places`` of the seeds in dense stretches that lie outside the passages."""
         for texts in _slices(batches, _TEXTS_AT_ONCE):
             here, there, n_words = flat_lists(texts["runs"])[0].reshape(-1, 3).T
             here, there = (ranges(first, n_words - self.width + 1) for first in (here, there))
@@ -117,20 +134,34 @@ class HiddenSources:
             order = np.flatnonzero(is_open)[np.lexsort((there[is_open], here[is_open]))]
             seeds, opening, counts = np.unique(here[order], return_index=True, return_counts=True)
             to_first, to_latest = seeds - there[order[np.stack([opening, opening + counts - 1])]]
-            # A guess at a seed's earlier occurrences. It is 1 only if none can be hidden.
-            guesses = np.where(to_latest < self.min_words, np.inf, to_first / to_latest)
+            may_hide = (to_first > to_latest) | (to_latest < self.min_words)
             starts, places = np.sort(starts), {}
             for first, end in self.dense_stretches(seeds):
-                if guesses[first:end].max() > 1:
+                if may_hide[first:end].any():
                     start = starts[starts.searchsorted(seeds[first], "right") - 1]
-                    probes = self.rarest(seeds[first:end], guesses[first:end])
-                    places.setdefault(start, []).extend(probes.tolist())
+                    places.setdefault(start, []).extend(seeds[first:end].tolist())
             yield transpose(places.items(), "start", "places")
 
+    def _hash(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for text in _slices(batches, 1):
+            start, (here, _) = text["start"][0].as_py(), flat_lists(text["places"])
+            keys = self._seeds(text["codes"])[2].view(np.int64)
+            yield {"start": np.full(len(here), start), "here": here, "key": keys[here - start]}
+
+    def _count(self, wanted: Broadcast[KeyFilter], texts: pa.RecordBatch) -> Columns:
+        keys, counts = np.unique(self._occurrences(wanted, texts)["key"], return_counts=True)
+        return {"key": keys, "n": counts}
+
     def _describe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """Each probe's hash, the word of the probe that it ``follows``, and the codes around it."""
         for text in _slices(batches, 1):
-            (start,), (packed,), (places,) = text.to_pydict().values()
+            start, packed = text["start"][0].as_py(), text["codes"][0].as_py()
+            seeds, counts = flat_lists(text["seeds"])[0].reshape(-1, 2).T
+            places = [
+                here
+                for first, end in self.dense_stretches(seeds)
+                for here in self.rarest(seeds[first:end], counts[first:end]).tolist()
+            ]
             codes, probed, rows = unpack(packed, CODE_BYTES), set(places), []
             keys = window_hashes(codes.view(np.uint64), self.width).view(np.int64)
             for here in places:
@@ -183,6 +214,16 @@ class HiddenSources:
         return rows, words, keys[places], np.where(words > 0, codes[places - 1], _NO_WORD)
 
 
+@contextmanager
+def _scan(
+    tape: Tape, keys: DataFrame, step: Callable[..., Columns], schema: str
+) -> Iterator[DataFrame]:
+    """The rows of a step over all texts, which is given a filter of the stored ``key`` column."""
+    wanted = keys.sparkSession.sparkContext.broadcast(KeyFilter.of(keys, keys.count()))
+    yield map_texts(tape.texts.selectExpr("start", "codes AS text"), partial(step, wanted), schema)
+    wanted.destroy()
+
+
 def _slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), n_rows):

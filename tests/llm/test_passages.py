@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from nextclick.llm import alignment, passages
+from nextclick.llm import alignment, hidden_sources, passages
 from nextclick.llm.alignment import align, edit_script
 from nextclick.llm.chaining import best_chains
 from nextclick.llm.documents import keyed_texts
@@ -208,6 +208,23 @@ def test_a_source_is_found_between_fragments_of_it(spark, as_if_large, monkeypat
     assert sorted(rows) == expected
 
 
+def test_a_common_line_beside_a_rare_phrase_is_not_joined_to_all_its_copies(spark, monkeypatch):
+    draws, sizes, store = random.Random(6), {}, hidden_sources.store_result
+    line, phrases = invented_words(draws, 36), [invented_words(draws, 18) for _ in range(40)]
+    texts = list(phrases)
+    for n, phrase in enumerate(phrases):
+        texts += [phrase, [*line, f"x{n}", *phrase]]
+
+    def store_and_count(spark, purpose, build):
+        rows = store(spark, purpose, build)
+        sizes[purpose] = rows.count()
+        return rows
+
+    monkeypatch.setattr(hidden_sources, "store_result", store_and_count)
+    assert find_repeated_passages(frame(spark, numbered(map(" ".join, texts)))).isEmpty()
+    assert sizes["matches"] <= 2 * len(phrases)
+
+
 @given(st.sets(st.integers(0, 70), max_size=25), st.randoms())
 def test_every_dense_stretch_holds_a_probe(places, draws):
     search = HiddenSources(width=3, min_words=12, max_gap=6, percent=50)
