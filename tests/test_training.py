@@ -113,3 +113,11 @@ def test_fits_that_cannot_share_passes_are_refused(spark):
         Training(encoded_users(spark), LAYOUT, [*FITS, Fit(replace(SETTINGS, seed=1), 0)])
     with pytest.raises(ValueError, match="as a number"):
         Training(encoded_users(spark), LAYOUT, [Fit(SETTINGS, 0, multiclass=True)])
+
+
+def test_pairs_are_put_in_order_only_if_a_fit_draws_some(spark, undisturbed, monkeypatch):
+    drawing = Fit(replace(SETTINGS, negative_percent=50), 0)
+    beside_a_draw = Training(encoded_users(spark), LAYOUT, [*FITS, drawing]).run()
+    assert outcome(beside_a_draw) == outcome(undisturbed)
+    monkeypatch.delattr(fitting, "draw_negatives")
+    assert Training(encoded_users(spark), LAYOUT, FITS)._first_state().count() == N_USERS
