@@ -9,6 +9,7 @@ import pytest
 from nextclick.models.cuts import Cuts
 from nextclick.models.layout import FIRST_SCORES, Layout
 from nextclick.models.settings import DEFAULT_BOOSTING
+from nextclick.models.spans import Spans, sum_type
 from nextclick.models.tallies import (
     LEVELS,
     UNITS,
@@ -89,3 +90,13 @@ def test_tiles_hold_every_flag_once_and_skip_most_zeros():
         held[cells] += flags[cells]
         area += flags[cells].size
     assert (held == flags).all() and area < flags.size / 3
+
+
+@pytest.mark.parametrize(("greatest", "kind"), [(UNITS, np.int32), (2**40, np.int64)])
+def test_a_dense_input_costs_one_addition_per_user_however_many_cuts_it_has(greatest, kind):
+    draws = np.random.default_rng(4)
+    flags = (draws.integers(0, 24, (50, 1, 1000)) == np.arange(25)[:, None]).reshape(-1, 1000)
+    by_user, spans = draws.integers(-greatest, greatest, (6, 1000)), Spans(flags)
+    assert sum_type(by_user) is kind
+    assert (spans.sums(by_user.astype(kind)) == flags @ by_user.T).all()
+    assert sum(users.size for users in spans.lists) < 1.1 * flags.sum()
