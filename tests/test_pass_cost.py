@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from nextclick.models.cell_sets import CellSets
 from nextclick.models.cuts import Cuts
 from nextclick.models.layout import FIRST_SCORES, Layout
 from nextclick.models.settings import DEFAULT_BOOSTING
@@ -100,3 +101,11 @@ def test_a_dense_input_costs_one_addition_per_user_however_many_cuts_it_has(grea
     assert sum_type(by_user) is kind
     assert (spans.sums(by_user.astype(kind)) == flags @ by_user.T).all()
     assert sum(users.size for users in spans.lists) < 1.1 * flags.sum()
+
+
+def test_nodes_with_the_same_products_share_one_sum_per_user():
+    ranges = [(0, 7), (2, 3), (0, 7), (3, 7), (2, 3), (3, 7), (0, 1)]
+    cells = np.array([[first <= n < end for n in range(N_PRODUCTS)] for first, end in ranges])
+    sets, slopes = CellSets(cells, n_bins=1), np.stack([STORED.T, DRAW_NUMBERS.T]).astype(float)
+    assert (sets.sums(slopes, None)[:, sets.set_of] == cells @ slopes).all()
+    assert len(sets.wide) == 2
