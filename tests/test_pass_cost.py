@@ -109,3 +109,27 @@ def test_nodes_with_the_same_products_share_one_sum_per_user():
     sets, slopes = CellSets(cells, n_bins=1), np.stack([STORED.T, DRAW_NUMBERS.T]).astype(float)
     assert (sets.sums(slopes, None)[:, sets.set_of] == cells @ slopes).all()
     assert len(sets.wide) == 2
+
+
+@pytest.mark.parametrize("length", [1, 20], ids=["classes", "ranges"])
+def test_a_recent_leaf_costs_less_than_a_row_of_all_products(length):
+    n_products, leaves = 120, np.arange(90)
+    cuts = [(number, 0.0) for number in range(N_INPUTS)]
+    cuts += [(N_INPUTS, float(place)) for place in range(n_products - 1)]
+    grid = Grid(Cuts(*map(list, zip(*cuts))), Layout(N_INPUTS, range(n_products), True))
+    paths = [(n, 2 * (N_INPUTS + n) + 1, 2 * (N_INPUTS + n + length)) for n in leaves]
+    recent = Leaves(path_matrix(paths, 3), (3 * leaves - 100).astype(np.int32))
+    assert sum(band.values.size for band in grid.steps(recent).bands) < len(paths) * n_products / 5
+
+    above = FEATURES[:50] > 0
+    users = {
+        "fold": FOLDS[:50],
+        "lot": LOTS[:50],
+        "above": [np.packbits(row).tobytes() for row in above],
+        levels_column(0): [np.full(n_products, 50 * LEVELS, np.int32).tobytes()] * 50,
+    }
+    (advanced,) = grid.advance([recent], [pa.record_batch(users)])
+    found = [np.frombuffer(row, np.int32) for row in advanced[levels_column(0)].to_pylist()]
+    distances = np.arange(n_products) - leaves[:, None]
+    values = recent.values[:, None] * ((0 < distances) & (distances <= length))
+    assert (found == 50 * LEVELS + (above[:, leaves // 2] == leaves % 2) @ values).all()
