@@ -133,3 +133,16 @@ def test_a_recent_leaf_costs_less_than_a_row_of_all_products(length):
     distances = np.arange(n_products) - leaves[:, None]
     values = recent.values[:, None] * ((0 < distances) & (distances <= length))
     assert (found == 50 * LEVELS + (above[:, leaves // 2] == leaves % 2) @ values).all()
+
+
+def test_log_odds_take_two_bytes_unless_they_need_four():
+    grid, column = Grid(Cuts([0], [0.0]), LAYOUT), levels_column(0)
+
+    def shifted(value):
+        leaves = Leaves(path_matrix([()], 1), np.array([value], np.int32))
+        return pa.concat_tables(map(pa.table, grid.advance([leaves], stored_users(grid))))
+
+    near, far = shifted(7), shifted(30 * LEVELS)
+    assert {len(row) for row in near[column].to_pylist()} == {2 * N_PRODUCTS}
+    (mixed,) = pa.concat_tables([near, far]).combine_chunks().to_batches()
+    assert (grid.levels(mixed, 0) == np.concatenate([STORED + 7, STORED + 30 * LEVELS])).all()
