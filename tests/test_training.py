@@ -1,5 +1,6 @@
 """How a training is spread over tasks, shared between fits, and resumed."""
 
+import gc
 from dataclasses import replace
 from itertools import count, product
 
@@ -121,3 +122,14 @@ def test_pairs_are_put_in_order_only_if_a_fit_draws_some(spark, undisturbed, mon
     assert outcome(beside_a_draw) == outcome(undisturbed)
     monkeypatch.delattr(fitting, "draw_negatives")
     assert Training(encoded_users(spark), LAYOUT, FITS)._first_state().count() == N_USERS
+
+
+def test_the_tasks_of_a_pass_leave_loaded_modules_out_of_garbage_collection(spark, monkeypatch):
+    class Probing(fitting.Grid):
+        def tally(self, requests, batches):
+            if not gc.get_freeze_count():
+                raise RuntimeError("every task would end with a full collection")
+            return super().tally(requests, batches)
+
+    monkeypatch.setattr(fitting, "Grid", Probing)
+    assert Training(encoded_users(spark), LAYOUT, [Fit(replace(SETTINGS, trees=1), 0)]).run().passes
