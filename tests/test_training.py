@@ -11,6 +11,7 @@ from nextclick.models import fitting
 from nextclick.models.fitting import Fit, Training
 from nextclick.models.layout import Layout
 from nextclick.models.settings import BoostingSettings
+from nextclick.session import forced_settings
 from tests.test_trees import N_FEATURES, N_FOLDS, N_USERS, PRODUCTS, encoded_users
 
 LAYOUT = Layout(N_FEATURES, PRODUCTS)
@@ -133,3 +134,16 @@ def test_the_tasks_of_a_pass_leave_loaded_modules_out_of_garbage_collection(spar
 
     monkeypatch.setattr(fitting, "Grid", Probing)
     assert Training(encoded_users(spark), LAYOUT, [Fit(replace(SETTINGS, trees=1), 0)]).run().passes
+
+
+def test_the_tasks_of_a_pass_fill_whole_waves_however_files_are_split(
+    spark, before_each_pass, monkeypatch
+):
+    n_tasks, split_size = set(), "spark.sql.files.maxPartitionBytes"
+    before_each_pass(lambda _, tallies: n_tasks.add(tallies.rdd.getNumPartitions()))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    monkeypatch.setattr(fitting, "_MAX_TASK_PAIRS", N_USERS * len(PRODUCTS) // 4)
+    with forced_settings(spark, {split_size: "1000"}):
+        Training(encoded_users(spark), LAYOUT, [Fit(replace(SETTINGS, trees=1), 0)]).run()
+        assert spark.conf.get(split_size) == "1000"
+    assert n_tasks == {6}
