@@ -147,3 +147,9 @@ def test_the_tasks_of_a_pass_fill_whole_waves_however_files_are_split(
         Training(encoded_users(spark), LAYOUT, [Fit(replace(SETTINGS, trees=1), 0)]).run()
         assert spark.conf.get(split_size) == "1000"
     assert n_tasks == {6}
+
+
+def test_idle_cores_help_to_add_up_the_histograms(spark, undisturbed, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    sizes = [1000, 1_200_000, 2_400_000, 30_000_000]
+    assert [undisturbed._n_summing_tasks(n_entries) for n_entries in sizes] == [2, 4, 8, 30]
